@@ -19,6 +19,11 @@ MISSING_MARKERS = (
 EMAIL_PATTERN = r"[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}\n?"
 
 
+def sql_string(text: str) -> str:
+    """The text as a Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def matches_wholly(text: Column, pattern: str) -> Column:
     """Whether the pattern covers the text from its first character to its very last."""
     return text.rlike(rf"\A(?:{pattern})\z")
@@ -28,9 +33,11 @@ def null_unless_matches(text: Column, pattern: str) -> Column:
     return F.when(matches_wholly(text, pattern), text)
 
 
-def missing_to_null(text: Column, markers: Sequence[str] = MISSING_MARKERS) -> Column:
-    """Null for a missing marker. Leave ``NA`` out of ``markers`` where it means Namibia."""
-    return F.when(~text.isin(*markers), text)
+def missing_to_null(column: str, markers: Sequence[str] = MISSING_MARKERS) -> Column:
+    """The named column with null for a missing marker. Leave ``NA`` out of ``markers`` where it means Namibia."""
+    if not markers:
+        return F.col(column)
+    return F.expr(f"CASE WHEN {column} NOT IN ({', '.join(map(sql_string, markers))}) THEN {column} END")
 
 
 def clean_email(email: Column) -> Column:

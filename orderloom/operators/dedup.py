@@ -1,7 +1,8 @@
 """One row per key.
 
 These are aggregations rather than windows: every task reduces its own rows before the shuffle,
-so a key with a billion copies reaches its reducer as one row per task.
+so a key with a billion copies reaches its reducer as one row per task. All columns travel
+together, so select only those that are needed first.
 """
 
 from __future__ import annotations
@@ -32,14 +33,17 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: str = POSITION) -> Da
     return _pick(rows, keys, order, F.max_by)
 
 
-def _pick(rows: DataFrame, keys: Sequence[str], order: str, value_at: Callable[[str, str], Column]) -> DataFrame:
-    # One aggregate per column, rather than one struct, lets Spark prune the columns that go unused.
-    picked = [value_at(name, order).alias(name) for name in rows.columns if name not in keys]
-    return rows.groupBy(*keys).agg(*picked).select(*rows.columns)
+def _pick(rows: DataFrame, keys: Sequence[str], order: str, value_at: Callable[[Column, str], Column]) -> DataFrame:
+    picked = rows.groupBy(*keys).agg(value_at(_values(rows, keys), order).alias("picked"))
+    return picked.select(*keys, "picked.*").select(*rows.columns)
+
+
+def _values(rows: DataFrame, keys: Sequence[str]) -> Column:
+    return F.struct(*(name for name in rows.columns if name not in keys))
 
 
 def keep_undisputed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row for each key whose rows are all equal (nulls equal); none for a key whose rows differ."""
-    values = F.struct(*(name for name in rows.columns if name not in keys))
+    values = _values(rows, keys)
     extremes = rows.groupBy(*keys).agg(F.min(values).alias("lowest"), F.max(values).alias("highest"))
     return extremes.where(F.col("lowest") == F.col("highest")).select(*keys, "lowest.*").select(*rows.columns)

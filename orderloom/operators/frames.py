@@ -41,7 +41,7 @@ def any_of(conditions: Iterable[Column]) -> Column:
 
 
 def all_present(columns: Iterable[str]) -> Column:
-    return all_of(F.col(name).isNotNull() for name in columns)
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
 def first_true(conditions: Mapping[str, Column]) -> Column:

@@ -14,10 +14,11 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from orderloom.operators.frames import evaluated_once
 from orderloom.session import shuffle_width
 
 # Several slices per task even out their random lengths.
@@ -25,6 +26,8 @@ CUTS_PER_TASK = 8
 # Bounds the cut points in the plan, and with them the broadcast table of slice summaries.
 MAX_CUTS = 20_000
 
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
+
 
 @dataclass(frozen=True)
 class Running:
@@ -70,16 +73,16 @@ def with_running(
     """
     order = [F.col(key) if isinstance(key, str) else key for key in order_by]
     group = _tuple_of([F.col(name) for name in partition_by] or [F.lit(0)])
-    key = F.struct(group.alias("group"), _tuple_of(order).alias("order"))
-    cuts = _cuts_in_hot_groups(rows, key)
-    if cuts is None:
+    keyed = rows.withColumn("_key", F.struct(group.alias("group"), _tuple_of(order).alias("order")))
+    cuts = _cuts_in_hot_groups(keyed)
+    if not cuts:
         window = _earlier_rows(partition_by, order)
         return rows.withColumns({name: m.over_window(m.value).over(window) for name, m in measures.items()})
 
-    sliced = rows.withColumn("_key", key).withColumn("_slice", cuts.slice_of(F.col("_key")))
+    sliced = _with_slice(keyed, cuts)
     window = _earlier_rows(["_slice", *partition_by], order)
     within = sliced.withColumns({name: m.over_window(m.value).over(window) for name, m in measures.items()})
-    carried = F.broadcast(_carried_into_slices(sliced, cuts, measures))
+    carried = F.broadcast(_carried_into_slices(sliced, measures))
     both = within.withColumn("_group", group).join(carried, ["_slice", "_group"], "left")
     whole = [m.combine(F.col(f"_carried_{name}"), F.col(name)).alias(name) for name, m in measures.items()]
     return both.select(*rows.columns, *whole)
@@ -93,55 +96,45 @@ def with_row_number(
     return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
 
 
-@dataclass(frozen=True)
-class _Cuts:
-    """``size`` sort keys as a constant ascending array. Slice n follows the n-th of them."""
-
-    keys: Column
-    size: int
-
-    def slice_of(self, key: Column) -> Column:
-        """The number of cuts below ``key``, by binary search."""
-        steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(self.size.bit_length()))))
-
-        def advance(found: Column, step: Column) -> Column:
-            return F.when(F.try_element_at(self.keys, found + step) < key, found + step).otherwise(found)
-
-        return F.aggregate(steps, F.lit(0), advance)
-
-    def group_at(self, index: Column) -> Column:
-        return F.get(self.keys, index)["group"]
+def _cuts_in_hot_groups(keyed: DataFrame) -> list[Row]:
+    """Randomly chosen sort keys, ascending, of the groups that would fill half a task or more.
 
-
-def _cuts_in_hot_groups(rows: DataFrame, key: Column) -> _Cuts | None:
-    """Randomly chosen sort keys of the groups that would fill half a task or more, if there are any."""
-    wanted = min(CUTS_PER_TASK * shuffle_width(rows.sparkSession), MAX_CUTS // 2)
-    keys = rows.select(key.alias("key"))
-    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
+    Each comes as the hash of its ``group`` and the whole ``key`` in JSON.
+    """
+    wanted = min(CUTS_PER_TASK * shuffle_width(keyed.sparkSession), MAX_CUTS // 2)
     drawn = (
-        keys.sample(fraction=min(1.0, wanted / max(rows.count(), 1)), seed=0)
-        .select(F.xxhash64("key.group").alias("group"), F.to_json("key", exact).alias("key"))
+        keyed.sample(fraction=min(1.0, wanted / max(keyed.count(), 1)), seed=0)
+        .agg(F.explode(F.sort_array(F.collect_list("_key"))).alias("key"))
+        .select(F.xxhash64("key.group").alias("group"), F.to_json("key", _EXACT_JSON).alias("key"))
         .collect()
     )
-    draws_in = Counter(row.group for row in drawn)
-    chosen = [row.key for row in drawn if 2 * draws_in[row.group] >= CUTS_PER_TASK][:MAX_CUTS]
-    if not chosen:
-        return None
-    as_array = F.from_json(F.lit(f"[{','.join(chosen)}]"), ArrayType(keys.schema["key"].dataType), exact)
-    return _Cuts(F.sort_array(as_array), len(chosen))
-
-
-def _carried_into_slices(sliced: DataFrame, cuts: _Cuts, measures: dict[str, Running]) -> DataFrame:
-    """Per slice, the measures over earlier slices for the two groups at its ends: at most two rows a slice."""
-    group, number = F.col("_key.group"), F.col("_slice")
-    ends = [cuts.group_at(number - 1), cuts.group_at(number)]
+    draws_in = Counter(cut.group for cut in drawn)
+    return [cut for cut in drawn if 2 * draws_in[cut.group] >= CUTS_PER_TASK][:MAX_CUTS]
+
+
+def _with_slice(keyed: DataFrame, cuts: list[Row]) -> DataFrame:
+    """Add ``_hot`` and, for the rows of hot groups, the number of cuts below their key as ``_slice``.
+
+    This is a binary search with one projection per step, which unlike a lambda runs as generated code.
+    """
+    hot = F.expr(f"xxhash64(_key.group) IN ({', '.join(f'{group}L' for group in {cut.group for cut in cuts})})")
+    sliced = keyed.withColumns({"_hot": hot, "_slice": F.lit(0)})
+    key_array, found = ArrayType(keyed.schema["_key"].dataType), F.col("_slice")
+    for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
+        probes = F.from_json(F.lit(f"[{','.join(cut.key for cut in cuts[step - 1 :: 2 * step])}]"), key_array, _EXACT_JSON)
+        beyond = F.col("_hot") & (F.get(probes, found) < F.col("_key"))
+        sliced = sliced.withColumn("_slice", 2 * found + F.when(beyond, 1).otherwise(0))
+    return evaluated_once(sliced, "_slice")
+
+
+def _carried_into_slices(sliced: DataFrame, measures: dict[str, Running]) -> DataFrame:
+    """Per slice of a hot group, the measures over the group's earlier slices: at most two rows per cut."""
     summaries = (
-        sliced.withColumn("_group", F.coalesce(*(F.when(group == end, end) for end in ends)))
-        .where(F.col("_group").isNotNull())
-        .groupBy("_group", "_slice")
+        sliced.where("_hot")
+        .groupBy(F.col("_key.group").alias("_group"), "_slice")
         .agg(*(m.over_slice(m.value, F.col("_key.order")).alias(name) for name, m in measures.items()))
     )
-    window = _earlier_rows(["_group"], [number])
+    window = _earlier_rows(["_group"], [F.col("_slice")])
     carried = [m.over_window(F.col(name)).over(window).alias(f"_carried_{name}") for name, m in measures.items()]
     return summaries.select("_slice", "_group", *carried)
 

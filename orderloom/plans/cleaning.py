@@ -26,7 +26,7 @@ from orderloom.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, POSITION, TEXT, Tab
 
 def without_markers(raw: DataFrame) -> DataFrame:
     """Records of a CSV feed with null for the missing markers in their text columns."""
-    return raw.withColumns({f.name: missing_to_null(F.col(f.name)) for f in raw.schema if f.dataType == TEXT})
+    return raw.withColumns({f.name: missing_to_null(f"`{f.name}`") for f in raw.schema if f.dataType == TEXT})
 
 
 def normalise_customers(records: DataFrame) -> DataFrame:
@@ -59,19 +59,20 @@ def _pad_codes(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumns({name: pad_code(F.col(name), width) for name, width in table.code_widths.items()})
 
 
-def first_per_email(raw_customers: DataFrame) -> DataFrame:
-    """The first normalised record of each clean email, whatever its id."""
-    return keep_first(normalise_customers(without_markers(raw_customers)), ["email"])
+def first_per_email(raw_customers: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+    """Of the first record of each clean email, whatever its id: ``src_pos``, ``email`` and other ``columns``."""
+    normalised = normalise_customers(without_markers(raw_customers))
+    return keep_first(normalised.select(*dict.fromkeys([POSITION, *columns, "email"])), ["email"])
 
 
 def kept_customer_ids(raw_customers: DataFrame) -> DataFrame:
     """The ids of :func:`clean_customers`, some of them more than once, at the cost of one shuffle less."""
-    return first_per_email(raw_customers).select("customer_id").where(F.col("customer_id").isNotNull())
+    return first_per_email(raw_customers, CUSTOMERS.key).select(*CUSTOMERS.key).where(all_present(CUSTOMERS.key))
 
 
 def clean_customers(raw: DataFrame) -> DataFrame:
     """The first record per email and, of those, the last per id. Rows keep their ``src_pos``."""
-    survivors = first_per_email(raw).where(all_present(CUSTOMERS.key))
+    survivors = first_per_email(raw, CUSTOMERS.columns).where(all_present(CUSTOMERS.key))
     return null_overlong_codes(keep_last(survivors, CUSTOMERS.key), CUSTOMERS)
 
 

@@ -64,7 +64,8 @@ def dedup_lost_revenue(raw: Frames) -> DataFrame:
     has_email = clean_email(F.col("email")).isNotNull()
     sent = raw.customers.groupBy("customer_id").agg(F.max(has_email).alias("had_valid_email"))
     lost = orphans(sent, cleaning.kept_customer_ids(raw.customers), "customer_id")
-    orders = lookup(keep_last(cleaning.usable_orders(raw.orders), ORDERS.key), lost, "customer_id")
+    usable = cleaning.usable_orders(raw.orders).select(POSITION, "order_id", "customer_id", "total_amount")
+    orders = lookup(keep_last(usable, ORDERS.key), lost, "customer_id")
     lines = raw.order_items.groupBy("order_id").agg(F.count_distinct("line_no").alias("lines"))
     return (
         orders.join(lines, "order_id", "left")

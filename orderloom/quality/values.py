@@ -33,7 +33,7 @@ def audit_times(records: DataFrame, column: str) -> DataFrame:
 
 def audit_money(records: DataFrame, column: str, markers: Sequence[str] = ()) -> DataFrame:
     """Per distinct text of a money column, its amount, how that came about, and its number of rows."""
-    text = missing_to_null(F.col("raw_value"), markers)
+    text = missing_to_null("raw_value", markers)
     distinct = records.groupBy(F.col(column).alias("raw_value")).agg(F.count("*").alias("row_count"))
     return distinct.withColumn("amount", parse_money(text)).select(
         F.lit(column).alias("column_name"),

@@ -53,7 +53,7 @@ def parse_csv(lines: DataFrame, table: Table, markers: Sequence[str] = MISSING_M
     )
     values, mistyped = {}, []
     for index, field in enumerate(table.feed_schema):
-        text = missing_to_null(F.col("fields")[field.name], markers)
+        text = missing_to_null(f"fields.{field.name}", markers)
         value = _convert(text, field.dataType)
         if field.dataType != TEXT:
             mistyped.append(text.isNotNull() & value.isNull())

@@ -15,6 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField
 
+from orderloom.functions.text import sql_string
 from orderloom.schema import TABLES, Frames, Table
 from orderloom.sources import files
 from orderloom.sources.scratch import scratch_folder
@@ -35,7 +36,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         self.spark = spark
         self.database = _checked_name(database)
-        where = f" LOCATION {_literal(location)}" if location else ""
+        where = f" LOCATION {sql_string(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`{where}")
         self.location = self._location_of(f"DATABASE `{database}`")
 
@@ -104,7 +105,7 @@ class Warehouse:
 
     def attach(self, table: Table, path: str) -> None:
         """Make existing files the content of a table, which is created if need be, without copying them."""
-        name, location = self.qualified(table.name), _literal(files.absolute(self.spark, path))
+        name, location = self.qualified(table.name), sql_string(files.absolute(self.spark, path))
         if self.exists(table.name):
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
         else:
@@ -146,10 +147,6 @@ def _checked_name(name: str) -> str:
     return name
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _columns_ddl(table: Table) -> str:
     def describe(field: StructField) -> str:
         default = f" DEFAULT {table.defaults[field.name]}" if field.name in table.defaults else ""
