@@ -11,6 +11,8 @@ discarded, not moved to the survivor.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,8 +68,9 @@ def first_per_email(raw_customers: DataFrame, columns: Sequence[str] = ()) -> Da
 
 
 def kept_customer_ids(raw_customers: DataFrame) -> DataFrame:
-    """The ids of :func:`clean_customers`, some of them more than once, at the cost of one shuffle less."""
-    return first_per_email(raw_customers, CUSTOMERS.key).select(*CUSTOMERS.key).where(all_present(CUSTOMERS.key))
+    """The ids of :func:`clean_customers`, without the cost of carrying the other columns."""
+    survivors = first_per_email(raw_customers, CUSTOMERS.key).where(all_present(CUSTOMERS.key))
+    return survivors.select(*CUSTOMERS.key).distinct()
 
 
 def clean_customers(raw: DataFrame) -> DataFrame:
@@ -96,8 +99,14 @@ def _order_faults() -> dict[str, Column]:
 
 
 def kept_order_ids(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """The ids of :func:`clean_orders`, some of them more than once, at the cost of one shuffle less."""
-    return drop_orphans(usable_orders(raw_orders), customers, "customer_id").select("order_id")
+    """The ids of :func:`clean_orders`, without the cost of carrying the other columns."""
+    return kept_order_positions(raw_orders, customers).select(*ORDERS.key)
+
+
+def kept_order_positions(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The ids of :func:`clean_orders` with the ``src_pos`` of the record that each comes from."""
+    eligible = drop_orphans(usable_orders(raw_orders), customers, "customer_id")
+    return eligible.groupBy(*ORDERS.key).agg(F.max(POSITION).alias(POSITION))
 
 
 def clean_orders(raw: DataFrame, customers: DataFrame) -> DataFrame:

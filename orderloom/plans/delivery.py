@@ -8,16 +8,17 @@ broken line, an unreadable time, or a kept row that breaks a rule of its table.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.text import MISSING_MARKERS
 from orderloom.operators.constraints import ConstraintError, require_none, violations
 from orderloom.operators.dedup import keep_first
-from orderloom.operators.frames import row_counts
+from orderloom.operators.frames import row_counts, union_all
 from orderloom.operators.joins import drop_orphans
 from orderloom.plans import cleaning
 from orderloom.plans.catalog import create_tables
@@ -25,10 +26,12 @@ from orderloom.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, POSITION, TABLES, F
 from orderloom.session import concurrently
 from orderloom.sources.csv_feed import read_csv
 from orderloom.sources.json_feed import read_jsonl
-from orderloom.sources.lines import PLAIN_FILES, FileLayout, Paths
+from orderloom.sources.lines import BROKEN_LINE, PLAIN_FILES, WRONG_HEADER, FileLayout, Paths
 from orderloom.sources.scratch import materialize
 from orderloom.sources.warehouse import Staged, Warehouse
 
+UNREADABLE_TIME = "unreadable time"
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -38,6 +41,7 @@ class Delivery:
     orders: Paths
     order_items: Paths
     layout: FileLayout = PLAIN_FILES
+    missing_markers: Sequence[str] = MISSING_MARKERS
 
 
 @dataclass(frozen=True)
@@ -72,9 +76,9 @@ def load_delivery(warehouse: Warehouse, delivery: Delivery) -> LoadReport:
 
 def read_delivery(spark: SparkSession, delivery: Delivery) -> Frames:
     """Every record of a delivery, normalised, with its ``file`` and any ``problem`` that would fail the run."""
-    customers = read_csv(spark, delivery.customers, CUSTOMERS, delivery.layout)
+    customers = read_csv(spark, delivery.customers, CUSTOMERS, delivery.layout, delivery.missing_markers)
     orders = read_jsonl(spark, delivery.orders, ORDERS, delivery.layout)
-    order_items = read_csv(spark, delivery.order_items, ORDER_ITEMS, delivery.layout)
+    order_items = read_csv(spark, delivery.order_items, ORDER_ITEMS, delivery.layout, delivery.missing_markers)
     return Frames(
         _minding_time(customers, "signup_date", cleaning.normalise_customers),
         _minding_time(orders, "order_ts", cleaning.normalise_orders).drop(POSITION),
@@ -88,10 +92,22 @@ def file_faults(records: DataFrame, table: Table) -> DataFrame:
     return faulty.select(F.lit(table.name).alias("table_name"), F.col("problem").alias("rule"), F.col("file").alias("row_key"))
 
 
+def audit_files(records: Frames, file_columns: Sequence[str] = ("file",)) -> DataFrame:
+    """Per file among the records of :func:`read_delivery`, its records and what would fail a run."""
+    problem = F.col("problem")
+    tagged = union_all(rows.select(F.lit(name).alias("feed"), *file_columns, problem) for name, rows in records._asdict().items())
+    return tagged.groupBy("feed", *file_columns).agg(
+        F.count("*").alias("records"),
+        F.max(problem.eqNullSafe(WRONG_HEADER)).alias("wrong_header"),
+        F.count_if(problem == BROKEN_LINE).alias("broken_lines"),
+        F.count_if(problem == UNREADABLE_TIME).alias("unreadable_times"),
+    )
+
+
 def _minding_time(records: DataFrame, column: str, normalise: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Normalise records; a time that was given but cannot be read becomes their problem."""
     normalised = normalise(records.withColumn("time_given", F.col(column).isNotNull()))
-    unreadable = F.when(F.col("time_given") & F.col(column).isNull(), f"unreadable {column}")
+    unreadable = F.when(F.col("time_given") & F.col(column).isNull(), UNREADABLE_TIME)
     return normalised.withColumn("problem", F.coalesce("problem", unreadable)).drop("time_given", "line_text")
 
 

@@ -1,14 +1,16 @@
-"""The four data-quality views over loaded tables.
+"""The four data-quality views over loaded tables, and a check of all their rules.
 
-Each is Spark SQL text that serves both as the definition stored in the catalog and as a function
-over any frames.
+Each view is Spark SQL text that serves both as the definition stored in the catalog and as a
+function over any frames.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from orderloom.schema import UNKNOWN_STATUS
+from orderloom.operators.constraints import violations
+from orderloom.operators.frames import union_all
+from orderloom.schema import TABLES, UNKNOWN_STATUS, Frames
 
 DUPLICATE_CUSTOMERS = """
     SELECT lower(email) AS normalised_email,
@@ -58,3 +60,9 @@ def invalid_order_items(order_items: DataFrame) -> DataFrame:
 def invalid_order_status(orders: DataFrame) -> DataFrame:
     """Orders whose status was not recognised when they were loaded."""
     return orders.sparkSession.sql(INVALID_ORDER_STATUS, orders=orders)
+
+
+def table_violations(tables: Frames) -> DataFrame:
+    """Every broken key, reference, required value, value rule and code length, which no catalog enforces."""
+    rows = dict(zip(TABLES, tables))
+    return union_all(violations(rows[table], table, rows.get(table.parent)) for table in TABLES)

@@ -9,12 +9,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from orderloom.functions.money import money_outcome, parse_money
-from orderloom.functions.text import coerce_enum, missing_to_null
+from orderloom.functions.text import clean_email, coerce_enum, exceeds_width, fit_code, missing_to_null
 from orderloom.functions.times import MICROS_PER_DAY, micros_between, parse_utc, utc_day, whole_seconds
 from orderloom.operators.frames import evaluated_once, union_all
-from orderloom.operators.running import max_before, with_running
+from orderloom.operators.running import last_before, max_before, with_running
+from orderloom.plans.cleaning import usable_orders
 from orderloom.quality.feeds import as_read
-from orderloom.schema import ID, KNOWN_STATUSES, POSITION, TABLES, TEXT, UNKNOWN_STATUS, Frames, Table
+from orderloom.schema import (
+    CUSTOMERS,
+    ID,
+    KNOWN_STATUSES,
+    ORDER_ITEMS,
+    ORDERS,
+    POSITION,
+    TABLES,
+    TEXT,
+    UNKNOWN_STATUS,
+    Frames,
+    Table,
+)
 from orderloom.sources.scratch import materialize
 
 
@@ -44,6 +57,46 @@ def audit_money(records: DataFrame, column: str, markers: Sequence[str] = ()) ->
     )
 
 
+def cleaning_repairs(raw: Frames) -> DataFrame:
+    """How many records each silent repair of a load would change, zeros included, before any is dropped."""
+    email, price = F.col("email"), parse_money(F.col("unit_price"))
+    mended = {
+        CUSTOMERS: {
+            ("email", "lower-cased"): clean_email(email) != email,
+            ("email", "set to null"): email.isNotNull() & clean_email(email).isNull(),
+            ("signup_date", "set to null"): F.col("signup_date").isNotNull() & parse_utc(F.col("signup_date")).isNull(),
+        },
+        ORDERS: {("status", "set to unknown"): ~coerce_enum(F.col("status")).eqNullSafe(F.col("status"))},
+        ORDER_ITEMS: {("unit_price", "sign dropped"): price < 0},
+    }
+
+    def count(table: Table, records: DataFrame) -> DataFrame:
+        repairs = dict(mended[table])
+        for name, width in table.code_widths.items():
+            repairs[name, "padded or trimmed"] = fit_code(F.col(name), width) != F.col(name)
+            repairs[name, "set to null"] = exceeds_width(F.col(name), width)
+        counts = [F.struct(*map(F.lit, (table.name, *names)), F.count_if(changes)) for names, changes in repairs.items()]
+        return records.agg(F.inline(F.array(*counts))).toDF("table_name", "column_name", "repair", "row_count")
+
+    return union_all(map(count, TABLES, as_read(raw)))
+
+
+def order_corrections(raw_orders: DataFrame) -> DataFrame:
+    """Each usable record that changes the previous version of its order, with what it changes."""
+    values = [name for name in ORDERS.columns if name not in ORDERS.key]
+    versions = materialize(usable_orders(raw_orders), "versions")
+    paired = with_running(versions, ORDERS.key, [POSITION], previous=last_before(F.struct(POSITION, *values)))
+    previous = F.col("previous")
+    changed = F.array_compact(F.array(*(F.when(~F.col(name).eqNullSafe(previous[name]), name) for name in values)))
+    return paired.where(previous.isNotNull() & (F.size(changed) > 0)).select(
+        POSITION,
+        "order_id",
+        previous[POSITION].alias("previous_src_pos"),
+        F.array_join(changed, ",").alias("changed_columns"),
+        (F.col("total_amount") - previous["total_amount"]).alias("amount_change"),
+    )
+
+
 def unknown_status_values(raw_orders: DataFrame) -> DataFrame:
     """The status texts that a load turns into ``unknown``: how often, where, and what was probably meant."""
     odd = raw_orders.where(coerce_enum(F.col("status")) == UNKNOWN_STATUS)

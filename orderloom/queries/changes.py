@@ -37,6 +37,12 @@ def upsert_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return incremental.upsert(stored_warehouse(data), ORDER_ITEMS, incoming)
 
 
+def upsert_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge all three cleaned feeds, parents first; the rows inserted, updated and unchanged per table."""
+    data = Dataset(spark, data_dir)
+    return incremental.upsert_extract(stored_warehouse(data), data.raw)
+
+
 def refresh_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved daily metrics of the stored orders, after recomputing only the days that the extract touches."""
     data = Dataset(spark, data_dir)

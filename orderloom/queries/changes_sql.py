@@ -31,6 +31,13 @@ MERGED_CUSTOMERS = f"WITH {_INCOMING_ROWS} {_CUSTOMERS_AFTER}"
 MERGED_ORDERS = f"WITH {_INCOMING_ROWS} {_ORDERS_AFTER}"
 MERGED_ORDER_ITEMS = f"WITH {_INCOMING_ROWS} {_ITEMS_AFTER}"
 
+MERGE_ACTIONS = f"""
+    WITH {_INCOMING_ROWS}
+    SELECT 'customers' AS table_name, action, count(*) AS row_count FROM ({_CUSTOMERS_AFTER}) GROUP BY action
+    UNION ALL SELECT 'orders', action, count(*) FROM ({_ORDERS_AFTER}) GROUP BY action
+    UNION ALL SELECT 'order_items', action, count(*) FROM ({_ITEMS_AFTER}) GROUP BY action
+"""
+
 UPDATED_DAILY_METRICS = f"""
     WITH {_INCOMING_ROWS},
     earlier AS ({daily_metrics_of("loaded_orders")}),

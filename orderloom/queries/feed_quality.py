@@ -45,6 +45,16 @@ def conform_money_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.audit_money(data.raw_orders, "total_amount").unionByName(prices)
 
 
+def cleaning_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often a load would mend an email, date, code, status or price sign without saying so."""
+    return values.cleaning_repairs(Dataset(spark, data_dir).raw)
+
+
+def order_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that correct an earlier version of their order, which a load silently overwrites."""
+    return values.order_corrections(Dataset(spark, data_dir).raw_orders)
+
+
 def unknown_status_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The original texts behind the status ``unknown``."""
     return values.unknown_status_values(Dataset(spark, data_dir).raw_orders)

@@ -5,12 +5,16 @@ from orderloom.queries.cleaning_sql import (
     KEPT_ROWS,
     KNOWN_STATUSES,
     LATEST_PER_ORDER,
+    MARKERS,
     NUMBER,
     USABLE_ORDERS,
+    code,
+    email,
     exact_number,
     instant,
     money,
     present,
+    status,
 )
 
 _UNION = "\nUNION ALL\n"
@@ -88,6 +92,39 @@ PARSED_MONEY = f"""
     GROUP BY ALL
 """
 
+_COUNTRY = present("country_code")
+
+CLEANING_REPAIRS = _UNION.join(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, '{repair}' AS repair, count(*) AS row_count
+        FROM raw_{table} WHERE {applies}"""
+    for table, column, repair, applies in (
+        ("customers", "email", "lower-cased", f"{email('email')} <> email"),
+        ("customers", "email", "set to null", f"email NOT IN {MARKERS} AND {email('email')} IS NULL"),
+        ("customers", "signup_date", "set to null", f"signup_date NOT IN {MARKERS} AND {instant('signup_date')} IS NULL"),
+        ("customers", "country_code", "padded or trimmed", f"{code(_COUNTRY, 2)} <> country_code"),
+        ("customers", "country_code", "set to null", f"length(rtrim({_COUNTRY}, ' ')) > 2"),
+        ("orders", "status", "set to unknown", f"{status('status')} IS DISTINCT FROM status"),
+        ("orders", "currency", "padded or trimmed", f"{code('currency', 3)} <> currency"),
+        ("orders", "currency", "set to null", "length(rtrim(currency, ' ')) > 3"),
+        ("order_items", "unit_price", "sign dropped", f"{money('unit_price')} < 0"),
+    )
+)
+
+_CHANGED_COLUMNS = ", ".join(
+    f"CASE WHEN later.{name} IS DISTINCT FROM earlier.{name} THEN '{name}' END"
+    for name in ("customer_id", "order_ts", "status", "total_amount", "currency")
+)
+
+ORDER_CORRECTIONS = f"""
+    WITH {USABLE_ORDERS}
+    SELECT later.src_pos, later.order_id, earlier.src_pos AS previous_src_pos,
+           concat_ws(',', {_CHANGED_COLUMNS}) AS changed_columns,
+           later.total_amount - earlier.total_amount AS amount_change
+    FROM usable_orders later
+    ASOF JOIN usable_orders earlier ON later.order_id = earlier.order_id AND later.src_pos > earlier.src_pos
+    WHERE changed_columns <> ''
+"""
+
 UNKNOWN_STATUS_VALUES = f"""
     SELECT status AS raw_status, count(*) AS row_count, count(DISTINCT order_id) AS order_count,
            min(src_pos) AS first_src_pos, max(src_pos) AS last_src_pos,

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.money import parse_money
 from orderloom.operators.frames import frame_of
-from orderloom.plans.delivery import Delivery, load_delivery
-from orderloom.schema import COUNT, CUSTOMERS, MONEY, ORDER_ITEMS, ORDERS, TEXT, Table, struct_of
+from orderloom.plans.delivery import Delivery, audit_files, load_delivery, read_delivery
+from orderloom.schema import COUNT, CUSTOMERS, MONEY, ORDER_ITEMS, ORDERS, TEXT, Frames, Table, struct_of
 from orderloom.session import concurrently
 from orderloom.sources.archive import NAMES, RESTORED_LAYOUT, RestoredFiles, restore_files
 from orderloom.sources.csv_feed import read_csv
@@ -47,8 +47,7 @@ def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The time that each run took, and the cause of a failure, go to the log.
     """
-    archives = Dataset(spark, data_dir).archived_lines
-    feeds = [restored.delivery_folders() for restored in concurrently(spark, [partial(restore_files, a) for a in archives])]
+    feeds = [restored.delivery_folders() for restored in _restore_all(Dataset(spark, data_dir))]
 
     def run(name: str) -> dict[str, object]:
         paths = ([feed[name]] if name in feed else [] for feed in feeds)
@@ -60,6 +59,17 @@ def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return frame_of(spark, outcomes, RUN_OUTCOME)
 
 
+def delivery_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file, its records and the faults that its sender has to mend before it can be loaded."""
+    roots = (restored.root for restored in _restore_all(Dataset(spark, data_dir)))
+    records = read_delivery(spark, Delivery(*roots, RESTORED_LAYOUT))
+    return audit_files(Frames(*map(RestoredFiles.with_names, records)), NAMES)
+
+
+def _restore_all(data: Dataset) -> list[RestoredFiles]:
+    return concurrently(data.spark, [partial(restore_files, archive) for archive in data.archived_lines])
+
+
 def _listing(records: DataFrame, table: Table) -> DataFrame:
     fields = [parse_money(F.col(f.name)).alias(f.name) if f.dataType == MONEY else f.name for f in table.schema]
     return RestoredFiles.with_names(records).select(*NAMES, *fields, "problem")

@@ -116,3 +116,16 @@ DELIVERY_OUTCOMES = f"""
            CASE WHEN ok THEN (SELECT count(*) FROM i WHERE i.delivery = d.delivery) END AS order_items_loaded
     FROM deliveries d
 """
+
+FILE_AUDIT = f"""
+    WITH {_CUSTOMER_RECORDS}, {ORDER_RECORDS}, {_ITEM_RECORDS}
+    SELECT feed, delivery, file_name, count(*) AS records, count(*) FILTER (problem = 'wrong header') > 0 AS wrong_header,
+           count(*) FILTER (problem = 'broken line') AS broken_lines,
+           count(written) - count({instant("written")}) AS unreadable_times
+    FROM (
+        SELECT 'customers' AS feed, delivery, file_name, problem, signup_date AS written FROM customer_records
+        UNION ALL SELECT 'orders', delivery, file_name, problem, order_ts FROM order_records
+        UNION ALL SELECT 'order_items', delivery, file_name, problem, NULL FROM item_records
+    )
+    GROUP BY ALL
+"""

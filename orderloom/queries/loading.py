@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.operators.frames import frame_of, row_counts
 from orderloom.plans import catalog, cleaning, load, refresh
 from orderloom.plans.export import export_tables
-from orderloom.schema import COUNT, CUSTOMERS, INT, ORDER_ITEMS, ORDERS, TABLES, TEXT, struct_of
+from orderloom.schema import COUNT, CUSTOMERS, INT, ORDER_ITEMS, ORDERS, TABLES, TEXT, Table, struct_of
 from orderloom.session import concurrently
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.jdbc import JdbcDatabase, rehearsal_database
@@ -39,21 +39,30 @@ def load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order_items table after loading the raw feed: the complete, undisputed lines of kept orders."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    customers = cleaning.kept_customer_ids(data.raw_customers)
-    orders = materialize(cleaning.kept_order_ids(data.raw_orders, customers), "order-ids")
+    orders = _kept_order_ids(data)
     load.check_and_publish(warehouse, [load.prepare_order_items(warehouse, data.raw_order_items, orders)])
     return warehouse.read(ORDER_ITEMS.name)
 
 
+def quarantine_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine table of the customer feed: each record that a load leaves out, as sent, with its reason."""
+    raw = Dataset(spark, data_dir).raw_customers
+    return _quarantined(CUSTOMERS, cleaning.rejected_customers(raw, cleaning.clean_customers(raw)))
+
+
 def quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of the order feed: each record that a load leaves out, as sent, with its reason."""
-    data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
+    data = Dataset(spark, data_dir)
     customers = cleaning.kept_customer_ids(data.raw_customers)
-    loaded = cleaning.clean_orders(data.raw_orders, customers)
-    rejected = cleaning.rejected_orders(data.raw_orders, loaded, data.raw_customers, customers)
-    quarantine = load.quarantine_for(ORDERS, rejected)
-    warehouse.replace(quarantine, rejected)
-    return warehouse.read(quarantine.name)
+    loaded = cleaning.kept_order_positions(data.raw_orders, customers)
+    return _quarantined(ORDERS, cleaning.rejected_orders(data.raw_orders, loaded, data.raw_customers, customers))
+
+
+def quarantine_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantine table of the item feed: each line that a load leaves out, as sent, with its reason."""
+    data = Dataset(spark, data_dir)
+    raw, orders = data.raw_order_items, _kept_order_ids(data)
+    return _quarantined(ORDER_ITEMS, cleaning.rejected_order_items(raw, cleaning.clean_order_items(raw, orders), orders))
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,3 +112,14 @@ def export_to_database(spark: SparkSession, data_dir: str, database: JdbcDatabas
         return load.load_summary(export_tables(stored, database or JdbcDatabase(url)))
     with rehearsal_database(spark) as rehearsal:
         return materialize(load.load_summary(export_tables(stored, rehearsal)), "export-summary")
+
+
+def _kept_order_ids(data: Dataset) -> DataFrame:
+    customers = cleaning.kept_customer_ids(data.raw_customers)
+    return materialize(cleaning.kept_order_ids(data.raw_orders, customers), "order-ids")
+
+
+def _quarantined(table: Table, rejected: DataFrame) -> DataFrame:
+    warehouse, quarantine = Warehouse.scratch(rejected.sparkSession), load.quarantine_for(table, rejected)
+    warehouse.replace(quarantine, rejected)
+    return warehouse.read(quarantine.name)

@@ -1,12 +1,33 @@
 """The results of :mod:`orderloom.queries.loading` in DuckDB SQL."""
 
-from orderloom.queries.cleaning_sql import KEPT_CUSTOMERS, KEPT_ROWS, daily_metrics_of
+from orderloom.queries.cleaning_sql import KEPT_CUSTOMERS, KEPT_ROWS, daily_metrics_of, money, present
 
 LOADED_CUSTOMERS = f"WITH {KEPT_CUSTOMERS} SELECT * FROM kept_customers"
 LOADED_ORDERS = f"WITH {KEPT_ROWS} SELECT * EXCLUDE (src_pos) FROM kept_orders"
 LOADED_ORDER_ITEMS = f"WITH {KEPT_ROWS} SELECT * FROM kept_items"
 REFRESHED_DAILY_METRICS = f"WITH {KEPT_ROWS} {daily_metrics_of('kept_orders')}"
 
+QUARANTINED_CUSTOMERS = f"""
+    WITH {KEPT_CUSTOMERS}
+    SELECT *, CASE WHEN src_pos NOT IN (SELECT src_pos FROM first_customers) THEN 'duplicate email'
+                   WHEN customer_id IS NULL THEN 'missing customer_id' ELSE 'superseded' END AS reason
+    FROM raw_customers
+    WHERE src_pos NOT IN (SELECT max(src_pos) FROM first_customers WHERE customer_id IS NOT NULL GROUP BY customer_id)
+"""
+
+QUARANTINED_ORDER_ITEMS = f"""
+    WITH {KEPT_ROWS}
+    SELECT * FROM (
+        SELECT r.*,
+               CASE WHEN order_id IS NULL OR line_no IS NULL OR {present("r.sku")} IS NULL OR r.quantity IS NULL
+                         OR {money("r.unit_price")} IS NULL THEN 'incomplete line'
+                    WHEN order_id NOT IN (SELECT order_id FROM kept_orders) THEN 'unknown order'
+                    WHEN k.sku IS NULL THEN 'conflicting line' END AS reason
+        FROM raw_order_items r LEFT JOIN kept_items k USING (order_id, line_no)
+    )
+    WHERE reason IS NOT NULL
+"""
+
 QUARANTINED_ORDERS = f"""
     WITH {KEPT_ROWS}
     SELECT r.*,

@@ -29,6 +29,11 @@ def dq_invalid_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.invalid_order_status(Dataset(spark, data_dir).stored_orders)
 
 
+def check_loaded_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored row that a database with the tables' constraints would refuse, with the rule it breaks."""
+    return tables.table_violations(Dataset(spark, data_dir).stored)
+
+
 def reconcile_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that explain why order revenue and line revenue differ."""
     data = Dataset(spark, data_dir)

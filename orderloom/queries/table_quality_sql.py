@@ -1,6 +1,6 @@
 """The results of :mod:`orderloom.queries.table_quality` in DuckDB SQL."""
 
-from orderloom.queries.cleaning_sql import STORED_ORDERS, email
+from orderloom.queries.cleaning_sql import KNOWN_STATUSES, STORED_ORDERS, email
 
 DUPLICATE_CUSTOMERS = """
     SELECT normalised_email, len(customer_ids) AS occurrences, customer_ids
@@ -20,6 +20,26 @@ INVALID_ORDER_ITEMS = """
     FROM stored_order_items WHERE least(quantity, unit_price) <= 0
 """
 
+# Stored tables have unique keys and all required values by construction; these rules remain.
+_RULES = {
+    ("customers", "customer_id"): {
+        "email_lowercase": "email <> lower(email)",
+        "country_code_length": "length(rtrim(country_code, ' ')) > 2",
+    },
+    ("orders", "order_id"): {
+        "status_allowed": f"status NOT IN {KNOWN_STATUSES} AND status <> 'unknown'",
+        "currency_length": "length(rtrim(currency, ' ')) > 3",
+        "foreign_key": "customer_id NOT IN (SELECT customer_id FROM stored_customers)",
+    },
+    ("order_items", "order_id, line_no"): {"foreign_key": "order_id NOT IN (SELECT order_id FROM stored_orders)"},
+}
+TABLE_VIOLATIONS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{rule}' AS rule, CAST(to_json(struct_pack({key})) AS VARCHAR) AS row_key
+        FROM stored_{table} WHERE {broken}"""
+    for (table, key), rules in _RULES.items()
+    for rule, broken in rules.items()
+)
+
 ORDER_TOTAL_DIFFERENCES = """
     SELECT order_id,
            CASE WHEN total_amount IS NULL THEN 'no order' WHEN count(line_no) = 0 THEN 'no lines'

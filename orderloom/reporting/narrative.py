@@ -66,10 +66,15 @@ class ReportFacts:
     worthless_skus: Finding
 
 
+def report_path(warehouse: Warehouse) -> str:
+    """Where a warehouse's report is saved by default."""
+    return f"{warehouse.location}/report.md"
+
+
 def write_report(warehouse: Warehouse, path: str | None = None) -> DataFrame:
-    """Save the report, by default as ``report.md`` in the warehouse's folder; return its numbered lines."""
+    """Save the report as one Markdown file, and return its numbered lines."""
     text = compose_report(gather_facts(warehouse))
-    files.write_text(warehouse.spark, path or f"{warehouse.location}/report.md", text)
+    files.write_text(warehouse.spark, path or report_path(warehouse), text)
     lines = [{"line_no": number, "line": line} for number, line in enumerate(text.splitlines(), 1)]
     return frame_of(warehouse.spark, lines, REPORT_LINES)
 

@@ -19,7 +19,7 @@ from orderloom.sources.lines import FileLayout
 from orderloom.sources.scratch import scratch_folder
 
 # Many tasks share the writing of a long file, and a lone CR or LF inside a line survives.
-RESTORED_LAYOUT = FileLayout(line_end="\r\n", in_parts=True)
+RESTORED_LAYOUT = FileLayout(line_end="\r\n", parts_of=("start", "file_name"))
 
 NAMES = ("delivery", "file_name")
 # Keeps Spark from taking a folder name for a number, a date or null.

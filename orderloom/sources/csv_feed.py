@@ -16,6 +16,7 @@ from pyspark.sql.types import BooleanType, DataType, IntegralType
 from orderloom.functions.text import MISSING_MARKERS, matches_wholly, missing_to_null, null_unless_matches
 from orderloom.operators.frames import any_of, evaluated_once
 from orderloom.operators.joins import lookup
+from orderloom.operators.running import sum_before, with_running
 from orderloom.schema import POSITION, TEXT, Table
 from orderloom.sources.lines import BROKEN_LINE, PLAIN_FILES, WRONG_HEADER, FileLayout, Paths, read_lines
 
@@ -32,7 +33,27 @@ def read_csv(
     markers: Sequence[str] = MISSING_MARKERS,
 ) -> DataFrame:
     """The records of a table's CSV files, as :func:`parse_csv` returns them."""
-    return parse_csv(read_lines(spark, paths, layout), table, markers)
+    lines = read_lines(spark, paths, layout)
+    return parse_csv(rejoin_quoted_lines(lines) if layout.quoted_line_breaks else lines, table, markers)
+
+
+def rejoin_quoted_lines(lines: DataFrame) -> DataFrame:
+    """Join the lines of each record whose quoted fields hold line breaks, with LF between them.
+
+    A line with an odd number of quotes opens or closes such a record, so a running count of those
+    lines tells where each line belongs. Unlike Spark's ``multiLine`` option, this keeps files splittable.
+    """
+    odd = F.regexp_count("line_text", F.lit('"')).bitwiseAND(1)
+    counted = with_running(lines, ["file"], [POSITION], odd_before=sum_before(odd)).fillna({"odd_before": 0})
+    spans_lines = (odd == 1) | (F.col("odd_before").bitwiseAND(1) == 1)
+    origin = [name for name in lines.columns if name not in (POSITION, "line_text")]
+    in_order = F.sort_array(F.collect_list(F.struct(POSITION, "line_text")))["line_text"]
+    records = (
+        counted.where(spans_lines)
+        .groupBy(*origin, F.shiftright("odd_before", 1))
+        .agg(F.min(POSITION).alias(POSITION), F.array_join(in_order, "\n").alias("line_text"))
+    )
+    return counted.where(~spans_lines).select(*lines.columns).unionByName(records.select(*lines.columns))
 
 
 def parse_csv(lines: DataFrame, table: Table, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:

@@ -22,11 +22,14 @@ class FileLayout:
 
     Attributes:
         line_end: The only sequence that ends a line. By default LF, CR and CRLF all do.
-        in_parts: Each folder holds one long file cut into parts, so only its first part has a header.
+        parts_of: Where long files are cut into parts, of which only the first has a header, the
+            partition columns that name the file to which a part belongs.
+        quoted_line_breaks: A quoted CSV field may run over several lines, which costs a shuffle.
     """
 
     line_end: str | None = None
-    in_parts: bool = False
+    parts_of: tuple[str, ...] = ()
+    quoted_line_breaks: bool = False
 
 
 PLAIN_FILES = FileLayout()
@@ -53,7 +56,6 @@ def with_source_order(scan: DataFrame) -> DataFrame:
 def read_lines(spark: SparkSession, paths: Paths, layout: FileLayout = PLAIN_FILES) -> DataFrame:
     """Lines of files, folders or globs: ``line_text``, ``src_pos``, ``file`` and any partition columns."""
     scan = spark.read.schema("value string").text(as_list(paths), lineSep=layout.line_end)
-    path = F.col(POSITION)["path"]
-    folder = F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)))
-    lines = with_source_order(scan).withColumnRenamed("value", "line_text")
-    return lines.withColumn("file", folder if layout.in_parts else path)
+    names = [name for name in layout.parts_of if name in scan.columns]
+    file = F.concat_ws("/", *names) if names else F.col(POSITION)["path"]
+    return with_source_order(scan).withColumnRenamed("value", "line_text").withColumn("file", file)

@@ -135,11 +135,8 @@ class ItemRelease(StreamJob):
         self.arrived.merge(batch_id, batch.where(~F.col("is_line")).select("order_id").distinct())
         lines = batch.where("is_line").select(*ORDER_ITEMS.columns).unionByName(self.waiting.read(before=batch_id))
         arrived = self.arrived.read(keys=lines.select("order_id").distinct())
-        writes = [
-            partial(self.released.append, batch_id, drop_orphans(lines, arrived, "order_id")),
-            partial(self.waiting.replace, batch_id, orphans(lines, arrived, "order_id")),
-        ]
-        concurrently(self.spark, writes)
+        waiting = self.waiting.replace(batch_id, orphans(lines, arrived, "order_id"))
+        self.released.append(batch_id, orphans(lines, waiting.select("order_id").distinct(), "order_id"))
 
     def result(self) -> DataFrame:
         return self.released.read()

@@ -39,11 +39,11 @@ class OrderLedger:
         self.versions = MergedTable(spark, folder, schema, partial(keep_last, keys=ORDERS.key))
         self.history = history
 
-    def post(self, usable: DataFrame, batch_id: int) -> DataFrame:
-        """Record a batch of usable orders; return its signed ``orders`` and ``amount`` by customer and day."""
+    def post(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Record a batch of raw orders; return its signed ``orders`` and ``amount`` by customer and day."""
         contribution = F.struct("customer_id", utc_day("order_ts").alias("date"), "total_amount")
-        latest = keep_last(usable.select("order_id", POSITION, "customer_id", "order_ts", "total_amount"), ORDERS.key)
-        keys = latest.select("order_id")
+        latest = keep_last(cleaning.usable_orders(batch).drop("status", "currency"), ORDERS.key)
+        keys = batch.select("order_id").distinct()
         known = self.versions.read(before=batch_id, keys=keys)
         known = known.select("order_id", F.col(POSITION).alias("known_pos"), F.col("counted").alias("withdrawn"))
         newer = (
@@ -70,9 +70,6 @@ class DailyMetrics(StreamJob):
         self.ledger = OrderLedger(spark, f"{folder}/ledger")
         self.daily = BatchTable(spark, f"{folder}/daily_metrics", SAVED_DAILY_METRICS.schema)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return cleaning.usable_orders(stream)
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         figures = ["date", "orders_count", "total_revenue"]
         changes = self.ledger.post(batch, batch_id).select("date", "orders", "amount").toDF(*figures)
@@ -104,9 +101,6 @@ class TopCustomers(StreamJob):
             loaded = self.history.select("customer_id", F.lit(1).alias("orders"), F.col("total_amount").alias("amount"))
             self._add_and_publish(loaded, self.HISTORY_BATCH)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return cleaning.usable_orders(stream)
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._add_and_publish(self.ledger.post(batch, batch_id).drop("date"), batch_id)
 
