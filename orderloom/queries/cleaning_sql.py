@@ -6,6 +6,8 @@ Timestamps come out as plain UTC times, so no statement depends on DuckDB's time
 MARKERS = """('', 'NA', 'N/A', 'n/a', '#N/A', '#N/A N/A', '#NA', '<NA>', 'NULL', 'null', 'None',
     'NaN', 'nan', '-NaN', '-nan', '1.#IND', '-1.#IND', '1.#QNAN', '-1.#QNAN')"""
 KNOWN_STATUSES = "('placed', 'processing', 'shipped', 'cancelled', 'refunded')"
+# Widened, because DuckDB would otherwise multiply within 18 digits.
+LINE_AMOUNT = "CAST(unit_price AS DECIMAL(23, 2)) * quantity"
 NUMBER = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 
 

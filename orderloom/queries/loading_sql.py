@@ -1,6 +1,6 @@
 """The results of :mod:`orderloom.queries.loading` in DuckDB SQL."""
 
-from orderloom.queries.cleaning_sql import KEPT_CUSTOMERS, KEPT_ROWS, daily_metrics_of, money, present
+from orderloom.queries.cleaning_sql import KEPT_CUSTOMERS, KEPT_ROWS, LINE_AMOUNT, daily_metrics_of, money, present
 
 LOADED_CUSTOMERS = f"WITH {KEPT_CUSTOMERS} SELECT * FROM kept_customers"
 LOADED_ORDERS = f"WITH {KEPT_ROWS} SELECT * EXCLUDE (src_pos) FROM kept_orders"
@@ -47,7 +47,7 @@ LOADED_TOTALS = f"""
     FROM (
         SELECT 'customers' AS table_name, count(*) AS row_count, NULL AS amount FROM kept_customers
         UNION ALL SELECT 'orders', count(*), coalesce(sum(total_amount), 0) FROM kept_orders
-        UNION ALL SELECT 'order_items', count(*), coalesce(sum(quantity * unit_price), 0) FROM kept_items
+        UNION ALL SELECT 'order_items', count(*), coalesce(sum({LINE_AMOUNT}), 0) FROM kept_items
     )
 """
 
@@ -60,7 +60,7 @@ RESET_STAGES = """
     FROM (VALUES ('before', 1, 7), ('reset', 0, 0), ('reloaded', 1, 0)) AS stages (stage, filled, view_count)
 """
 
-EXPORTED_TOTALS = """
+EXPORTED_TOTALS = f"""
     WITH o AS (SELECT * FROM stored_orders SEMI JOIN stored_customers USING (customer_id)),
          i AS (SELECT * FROM stored_order_items SEMI JOIN o USING (order_id))
     SELECT table_name, row_count, null_cells, CAST(coalesce(characters, 0) AS BIGINT) AS text_characters,
@@ -77,7 +77,7 @@ EXPORTED_TOTALS = """
         FROM o
         UNION ALL
         SELECT 'order_items', count(*), count(*) - count(category), sum(length(concat(sku, category))),
-               coalesce(sum(quantity * unit_price), 0)
+               coalesce(sum({LINE_AMOUNT}), 0)
         FROM i
     )
 """

@@ -2,7 +2,7 @@
 
 from orderloom.queries import sales_sql as sales
 from orderloom.queries import table_quality_sql as quality
-from orderloom.queries.cleaning_sql import STORED_ORDERS
+from orderloom.queries.cleaning_sql import LINE_AMOUNT, STORED_ORDERS
 
 _QUALITY_VIEWS = {
     "vw_dq_duplicate_customers": quality.DUPLICATE_CUSTOMERS,
@@ -88,10 +88,10 @@ DAILY_ANOMALIES = f"""
     FROM ({sales.EVERY_DAY}) WHERE orders_count = 0 OR total_revenue = 0
 """
 
-ZERO_REVENUE_SKUS = """
+ZERO_REVENUE_SKUS = f"""
     SELECT sku, count(*) AS line_count, CAST(sum(quantity) AS BIGINT) AS units_sold,
            count(*) FILTER (least(quantity, unit_price) <= 0) AS flagged_lines
-    FROM stored_order_items GROUP BY sku HAVING sum(unit_price * quantity) = 0
+    FROM stored_order_items GROUP BY sku HAVING sum({LINE_AMOUNT}) = 0
 """
 
 CUSTOMERS_MISSING_EMAIL = "SELECT * EXCLUDE (email) FROM stored_customers WHERE email IS NULL"

@@ -1,6 +1,6 @@
 """The exact results of :mod:`orderloom.queries.sales` in DuckDB SQL."""
 
-from orderloom.queries.cleaning_sql import STORED_ORDERS, daily_metrics_of
+from orderloom.queries.cleaning_sql import LINE_AMOUNT, STORED_ORDERS, daily_metrics_of
 
 DAILY_METRICS = f"WITH {STORED_ORDERS} {daily_metrics_of('loaded_orders')} ORDER BY date"
 
@@ -12,7 +12,7 @@ LIFETIME_SPEND = """
 """
 TOP_CUSTOMERS = f"{LIFETIME_SPEND} ORDER BY lifetime_spend DESC, customer_id LIMIT 10"
 
-LINE_TOTALS = """CAST(sum(unit_price * quantity) AS DECIMAL(33, 2)) AS total_revenue,
+LINE_TOTALS = f"""CAST(sum({LINE_AMOUNT}) AS DECIMAL(33, 2)) AS total_revenue,
     CAST(sum(quantity) AS BIGINT) AS units_sold"""
 SKU_SALES = f"SELECT sku, {LINE_TOTALS} FROM stored_order_items GROUP BY sku"
 TOP_SKUS = f"{SKU_SALES} ORDER BY total_revenue DESC, sku LIMIT 10"

@@ -1,6 +1,6 @@
 """The results of :mod:`orderloom.queries.table_quality` in DuckDB SQL."""
 
-from orderloom.queries.cleaning_sql import KNOWN_STATUSES, STORED_ORDERS, email
+from orderloom.queries.cleaning_sql import KNOWN_STATUSES, LINE_AMOUNT, STORED_ORDERS, email
 
 DUPLICATE_CUSTOMERS = """
     SELECT normalised_email, len(customer_ids) AS occurrences, customer_ids
@@ -40,12 +40,12 @@ TABLE_VIOLATIONS = " UNION ALL ".join(
     for rule, broken in rules.items()
 )
 
-ORDER_TOTAL_DIFFERENCES = """
+ORDER_TOTAL_DIFFERENCES = f"""
     SELECT order_id,
            CASE WHEN total_amount IS NULL THEN 'no order' WHEN count(line_no) = 0 THEN 'no lines'
-                WHEN total_amount <> sum(unit_price * quantity) THEN 'amount differs' END AS finding,
+                WHEN total_amount <> sum({LINE_AMOUNT}) THEN 'amount differs' END AS finding,
            total_amount, count(line_no) AS line_count,
-           CAST(coalesce(sum(unit_price * quantity), 0) AS DECIMAL(33, 2)) AS lines_amount,
+           CAST(coalesce(sum({LINE_AMOUNT}), 0) AS DECIMAL(33, 2)) AS lines_amount,
            CAST(coalesce(total_amount, 0) - lines_amount AS DECIMAL(33, 2)) AS difference
     FROM (SELECT * FROM stored_orders FULL JOIN stored_order_items USING (order_id))
     GROUP BY order_id, total_amount HAVING finding IS NOT NULL

@@ -36,7 +36,7 @@ def from_folder_name(name: str) -> Column:
 
 @dataclass(frozen=True)
 class RestoredFiles:
-    """The files of an archive below ``root``, with paths that sort in reading order."""
+    """The files of an archive below ``root``, a folder per delivery, in which paths sort in reading order."""
 
     spark: SparkSession
     root: str
