@@ -9,10 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.frames import union_all
+from orderloom.operators.frames import sum_by, union_all
 from orderloom.operators.joins import drop_orphans, lookup
 from orderloom.sources.scratch import materialize
 
+# Once tails are this short, listing all their subsets costs less than a pass for each further size.
+SHORT_TAIL = 12
+FEW_SUBSETS = 64
+
 
 def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
     """Every set of two or more ``items``, ascending, that at least ``min_baskets`` ``baskets`` contain.
@@ -26,15 +30,26 @@ def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
     baskets = drop_orphans(members, frequent, "item").groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("tail"))
     state = baskets.select(F.slice("tail", 1, 0).alias("prefix"), "tail", F.lit(1).alias("baskets"))
 
-    levels = []
-    while not levels or not levels[-1].isEmpty():
-        grown = _grow_prefixes(materialize(_merged(state), "projections"))
-        extended = grown.select("prefix", F.explode("tail").alias("item"), "baskets")
-        counted = extended.groupBy("prefix", "item").agg(F.sum("baskets").alias("baskets"))
-        levels.append(materialize(counted.where(F.col("baskets") >= min_baskets), "itemsets"))
-        extensions = levels[-1].groupBy("prefix").agg(F.collect_list("item").alias("extensions"))
+    found = []
+    while True:
+        state = materialize(_merged(state), "projections")
+        longest, subsets_per_row = state.agg(F.max(F.size("tail")), F.avg(F.pow(2.0, F.size("tail")))).first()
+        if longest is None or (longest <= SHORT_TAIL and subsets_per_row <= FEW_SUBSETS):
+            return union_all([*found, _count_all_subsets(state).where(F.col("baskets") >= min_baskets)])
+        grown = _grow_prefixes(state)
+        counted = sum_by(grown.select("prefix", F.explode("tail").alias("item"), "baskets"), ["prefix", "item"])
+        level = materialize(counted.where(F.col("baskets") >= min_baskets), "itemsets")
+        found.append(level.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets"))
+        extensions = level.groupBy("prefix").agg(F.collect_list("item").alias("extensions"))
         state = lookup(grown, extensions, "prefix").withColumn("tail", F.array_intersect("tail", "extensions"))
-    return union_all(levels).select(F.array_append("prefix", F.col("item")).alias("items"), "baskets")
+
+
+def _count_all_subsets(state: DataFrame) -> DataFrame:
+    """Count each prefix with every choice of two or more items of its tail, a choice being a bit mask."""
+    masks = F.sequence(F.lit(1), F.expr("shiftleft(1, size(tail)) - 1"))
+    choices = state.withColumn("mask", F.explode(masks)).where(F.bit_count("mask") > 1)
+    chosen = F.filter("tail", lambda _, index: F.getbit("mask", index) == 1)
+    return sum_by(choices.select(F.concat("prefix", chosen).alias("items"), "baskets"), ["items"])
 
 
 def _merged(state: DataFrame) -> DataFrame:

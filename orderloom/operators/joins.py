@@ -40,3 +40,13 @@ def flag_present(rows: DataFrame, keys: DataFrame, on: str | Sequence[str], flag
     """Add a boolean ``flag`` that says whether a row's key occurs in ``keys``, however often."""
     present = keys.select(*_names(on)).distinct().withColumn(flag, F.lit(True))
     return lookup(rows, present, on, "left").withColumn(flag, F.col(flag).isNotNull())
+
+
+def in_range_of(other: DataFrame, column: str) -> Column:
+    """A never-null condition: ``column`` lies between its lowest and highest value in ``other``.
+
+    Ids are issued roughly in time order, so an extract or batch spans a narrow range of a table's
+    keys. Filtering the table by that range first lets Parquet skip the rest and keeps it out of the join.
+    """
+    low, high = other.agg(F.min(column), F.max(column)).first()
+    return F.lit(False) if low is None else F.col(column).isNotNull() & F.col(column).between(low, high)

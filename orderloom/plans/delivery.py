@@ -76,9 +76,9 @@ def load_delivery(warehouse: Warehouse, delivery: Delivery) -> LoadReport:
 
 def read_delivery(spark: SparkSession, delivery: Delivery) -> Frames:
     """Every record of a delivery, normalised, with its ``file`` and any ``problem`` that would fail the run."""
-    customers = read_csv(spark, delivery.customers, CUSTOMERS, delivery.layout, delivery.missing_markers)
+    read = partial(read_csv, spark, layout=delivery.layout, markers=delivery.missing_markers, with_wrong_headers=True)
+    customers, order_items = read(delivery.customers, CUSTOMERS), read(delivery.order_items, ORDER_ITEMS)
     orders = read_jsonl(spark, delivery.orders, ORDERS, delivery.layout)
-    order_items = read_csv(spark, delivery.order_items, ORDER_ITEMS, delivery.layout, delivery.missing_markers)
     return Frames(
         _minding_time(customers, "signup_date", cleaning.normalise_customers),
         _minding_time(orders, "order_ts", cleaning.normalise_orders).drop(POSITION),
@@ -96,9 +96,10 @@ def audit_files(records: Frames, file_columns: Sequence[str] = ("file",)) -> Dat
     """Per file among the records of :func:`read_delivery`, its records and what would fail a run."""
     problem = F.col("problem")
     tagged = union_all(rows.select(F.lit(name).alias("feed"), *file_columns, problem) for name, rows in records._asdict().items())
+    wrong_header = F.max(problem.eqNullSafe(WRONG_HEADER))
     return tagged.groupBy("feed", *file_columns).agg(
-        F.count("*").alias("records"),
-        F.max(problem.eqNullSafe(WRONG_HEADER)).alias("wrong_header"),
+        (F.count("*") - wrong_header.cast("int")).alias("records"),
+        wrong_header.alias("wrong_header"),
         F.count_if(problem == BROKEN_LINE).alias("broken_lines"),
         F.count_if(problem == UNREADABLE_TIME).alias("unreadable_times"),
     )

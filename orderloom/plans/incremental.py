@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from orderloom.analytics.sales import daily_totals
-from orderloom.functions.times import utc_day
+from orderloom.functions.times import MICROS_PER_DAY, utc_day
 from orderloom.operators.frames import union_all
-from orderloom.operators.joins import drop_orphans, orphans
+from orderloom.operators.joins import drop_orphans, in_range_of, orphans
 from orderloom.operators.merge import merge_by_key
 from orderloom.plans import cleaning
 from orderloom.schema import COUNT, CUSTOMERS, MONEY, ORDER_ITEMS, ORDER_SUM, ORDERS, Frames, Table, struct_of
@@ -50,7 +50,8 @@ def append_extract(warehouse: Warehouse, raw: Frames) -> DataFrame:
 
 def _count_conflicts(warehouse: Warehouse, offer: Staged) -> DataFrame:
     table = offer.table
-    loaded = warehouse.read(table.name).select(*table.key, F.lit(True).alias("loaded"))
+    nearby = warehouse.read(table.name).where(in_range_of(offer.rows, table.key[0]))
+    loaded = nearby.select(*table.key, F.lit(True).alias("loaded"))
     return offer.rows.join(loaded, list(table.key), "left").agg(
         F.lit(table.name).alias("table_name"),
         F.count("*").alias("offered_rows"),
@@ -68,9 +69,15 @@ def known_order_ids(raw_orders: DataFrame, customers: DataFrame, loaded_orders:
     return cleaning.kept_order_ids(raw_orders, customers).unionByName(loaded_orders.select("order_id"))
 
 
-def upsert(warehouse: Warehouse, table: Table, incoming: DataFrame) -> DataFrame:
-    """Merge clean rows into a table by key. Returns the rows written, each with its ``action``."""
-    return warehouse.replace(table, merge_by_key(warehouse.read(table.name), incoming, table.key)).rows
+def upsert(warehouse: Warehouse, table: Table, incoming: DataFrame, raw: DataFrame) -> DataFrame:
+    """Merge rows cleaned from the feed ``raw`` into a table by key; return the table with each row's ``action``.
+
+    Only loaded rows within the feed's range of ids are shuffled. The others are copied as they are.
+    """
+    loaded, at_stake = warehouse.read(table.name), in_range_of(raw, table.key[0])
+    untouched = loaded.where(~at_stake).withColumn("action", F.lit("unchanged"))
+    merged = merge_by_key(loaded.where(at_stake), incoming, table.key)
+    return warehouse.replace(table, untouched.unionByName(merged)).rows
 
 
 def upsert_extract(warehouse: Warehouse, raw: Frames) -> DataFrame:
@@ -78,13 +85,13 @@ def upsert_extract(warehouse: Warehouse, raw: Frames) -> DataFrame:
 
     Every step may be repeated without effect, so a run that stopped is finished by running it again.
     """
-    customers = upsert(warehouse, CUSTOMERS, cleaning.clean_customers(raw.customers))
+    customers = upsert(warehouse, CUSTOMERS, cleaning.clean_customers(raw.customers), raw.customers)
     incoming = cleaning.clean_orders(raw.orders, customers)
     if warehouse.exists(SAVED_DAILY_METRICS.name):
         incoming = materialize(incoming, "orders")
         refresh_daily_metrics(warehouse, incoming)
-    orders = upsert(warehouse, ORDERS, incoming)
-    order_items = upsert(warehouse, ORDER_ITEMS, cleaning.clean_order_items(raw.order_items, orders))
+    orders = upsert(warehouse, ORDERS, incoming, raw.orders)
+    order_items = upsert(warehouse, ORDER_ITEMS, cleaning.clean_order_items(raw.order_items, orders), raw.order_items)
     merged = Frames(customers, orders, order_items)._asdict()
     actions = union_all(rows.select(F.lit(name).alias("table_name"), "action") for name, rows in merged.items())
     return actions.groupBy("table_name", "action").agg(F.count("*").alias("row_count"))
@@ -102,19 +109,18 @@ def refresh_daily_metrics(warehouse: Warehouse, incoming: DataFrame) -> DataFram
     goes. Call it before the merge, while the orders table still tells which days they leave.
     ``incoming`` is read several times, so materialize it. Returns the table with a ``changed`` flag.
     """
+    saved, figures = warehouse.read(SAVED_DAILY_METRICS.name), ["order_id", "order_ts", "total_amount"]
+    loaded, incoming = warehouse.read(ORDERS.name).select(*figures), incoming.select(*figures)
+    replaced = drop_orphans(loaded.where(in_range_of(incoming, "order_id")), incoming, "order_id")
+    # At most one value per calendar day, however many orders there are.
+    days = replaced.unionByName(incoming).agg(F.collect_set(F.unix_date(utc_day("order_ts")))).first()[0]
 
-    def dated(orders: DataFrame) -> DataFrame:
-        return orders.select("order_id", "order_ts", "total_amount", utc_day("order_ts").alias("day"))
-
-    saved = warehouse.read(SAVED_DAILY_METRICS.name)
-    loaded, incoming = dated(warehouse.read(ORDERS.name)), dated(incoming)
-    # One row per calendar day, so its size does not depend on the number of orders.
-    touched = F.broadcast(drop_orphans(loaded, incoming, "order_id").unionByName(incoming).select("day").distinct())
+    def touched(day: Column) -> Column:
+        return F.unix_date(day).isin(days)
 
-    staying = orphans(loaded.join(touched, "day", "left_semi"), incoming, "order_id")
+    since = F.col("order_ts") >= F.timestamp_micros(F.lit(min(days, default=0) * MICROS_PER_DAY))
+    staying = orphans(loaded.where(since & touched(utc_day("order_ts"))), incoming, "order_id")
     recomputed = daily_totals(staying.unionByName(incoming))
-    figures = ["date", "orders_count", "total_revenue"]
-    unchanged = F.lit(False).alias("changed")
-    compared = recomputed.join(saved.select(*figures, unchanged), figures, "left").fillna({"changed": True})
-    untouched = saved.join(touched, F.col("date") == F.col("day"), "left_anti").select("*", unchanged)
-    return warehouse.replace(SAVED_DAILY_METRICS, untouched.unionByName(compared)).rows
+    unchanged = saved.withColumn("changed", F.lit(False))
+    compared = recomputed.join(unchanged, saved.columns, "left").fillna({"changed": True})
+    return warehouse.replace(SAVED_DAILY_METRICS, unchanged.where(~touched(F.col("date"))).unionByName(compared)).rows

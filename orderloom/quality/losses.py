@@ -17,8 +17,8 @@ from orderloom.sources.scratch import materialize
 
 def load_reconciliation(raw: Frames) -> DataFrame:
     """Per table, its raw rows split into loaded, orphaned and otherwise dropped."""
-    customers = materialize(cleaning.kept_customer_ids(raw.customers).distinct(), "customer-ids")
-    orders = materialize(cleaning.kept_order_ids(raw.orders, customers).distinct(), "order-ids")
+    customers = materialize(cleaning.kept_customer_ids(raw.customers), "customer-ids")
+    orders = materialize(cleaning.kept_order_ids(raw.orders, customers), "order-ids")
     return union_all(
         [
             _account_for(CUSTOMERS, raw.customers, customers),

@@ -20,13 +20,14 @@ def append_all_or_nothing(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customers after merging the cleaned extract by id, each inserted, updated or unchanged."""
     data = Dataset(spark, data_dir)
-    return incremental.upsert(stored_warehouse(data), CUSTOMERS, cleaning.clean_customers(data.raw_customers))
+    incoming = cleaning.clean_customers(data.raw_customers)
+    return incremental.upsert(stored_warehouse(data), CUSTOMERS, incoming, data.raw_customers)
 
 
 def upsert_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """All orders after merging new, late and corrected ones, each inserted, updated or unchanged."""
     data = Dataset(spark, data_dir)
-    return incremental.upsert(stored_warehouse(data), ORDERS, _incoming_orders(data))
+    return incremental.upsert(stored_warehouse(data), ORDERS, _incoming_orders(data), data.raw_orders)
 
 
 def upsert_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +35,7 @@ def upsert_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     orders = incremental.known_order_ids(data.raw_orders, _known_customers(data), data.stored_orders)
     incoming = cleaning.clean_order_items(data.raw_order_items, orders)
-    return incremental.upsert(stored_warehouse(data), ORDER_ITEMS, incoming)
+    return incremental.upsert(stored_warehouse(data), ORDER_ITEMS, incoming, data.raw_order_items)
 
 
 def upsert_extract(spark: SparkSession, data_dir: str) -> DataFrame:

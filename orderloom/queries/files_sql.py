@@ -83,8 +83,17 @@ CUSTOMER_FILE_RECORDS = f"WITH {_CUSTOMER_RECORDS} SELECT * EXCLUDE (src_pos) FR
 ORDER_FILE_RECORDS = f"WITH {ORDER_RECORDS} SELECT * FROM order_records"
 ITEM_FILE_RECORDS = f"WITH {_ITEM_RECORDS} SELECT * FROM item_records"
 
+_WRONG_HEADERS = f"""
+    wrong_headers AS (
+        SELECT 'customers' AS feed, delivery, file_name FROM customer_csv_lines WHERE line_text <> ''
+        GROUP BY ALL HAVING arg_min(line_text, src_pos) NOT IN ('{_CUSTOMER_HEADER}', '{_CUSTOMER_HEADER},is_active')
+        UNION ALL
+        SELECT 'order_items', delivery, file_name FROM item_csv_lines WHERE line_text <> ''
+        GROUP BY ALL HAVING arg_min(line_text, src_pos) <> '{_ITEM_HEADER}'
+    )"""
+
 DELIVERY_OUTCOMES = f"""
-    WITH {_CUSTOMER_RECORDS}, {ORDER_RECORDS}, {_ITEM_RECORDS},
+    WITH {_CUSTOMER_RECORDS}, {ORDER_RECORDS}, {_ITEM_RECORDS}, {_WRONG_HEADERS},
     c AS (
         SELECT * FROM customer_records
         QUALIFY row_number() OVER (PARTITION BY delivery, {email("email")} ORDER BY src_pos) = 1
@@ -92,7 +101,8 @@ DELIVERY_OUTCOMES = f"""
     o AS (SELECT * FROM order_records SEMI JOIN c USING (delivery, customer_id)),
     i AS (SELECT * FROM item_records SEMI JOIN o USING (delivery, order_id)),
     failed AS (
-        SELECT delivery FROM customer_records
+        SELECT delivery FROM wrong_headers
+        UNION SELECT delivery FROM customer_records
         WHERE problem IS NOT NULL OR (signup_date IS NOT NULL AND {instant("signup_date")} IS NULL)
         UNION SELECT delivery FROM order_records
         WHERE problem IS NOT NULL OR (order_ts IS NOT NULL AND {instant("order_ts")} IS NULL)
@@ -118,14 +128,15 @@ DELIVERY_OUTCOMES = f"""
 """
 
 FILE_AUDIT = f"""
-    WITH {_CUSTOMER_RECORDS}, {ORDER_RECORDS}, {_ITEM_RECORDS}
-    SELECT feed, delivery, file_name, count(*) AS records, count(*) FILTER (problem = 'wrong header') > 0 AS wrong_header,
-           count(*) FILTER (problem = 'broken line') AS broken_lines,
-           count(written) - count({instant("written")}) AS unreadable_times
-    FROM (
+    WITH {_CUSTOMER_RECORDS}, {ORDER_RECORDS}, {_ITEM_RECORDS}, {_WRONG_HEADERS},
+    all_records AS (
         SELECT 'customers' AS feed, delivery, file_name, problem, signup_date AS written FROM customer_records
         UNION ALL SELECT 'orders', delivery, file_name, problem, order_ts FROM order_records
         UNION ALL SELECT 'order_items', delivery, file_name, problem, NULL FROM item_records
     )
+    SELECT feed, delivery, file_name, count(*) - count(is_header) AS records, count(is_header) > 0 AS wrong_header,
+           count(*) FILTER (problem = 'broken line') AS broken_lines,
+           count(written) - count({instant("written")}) AS unreadable_times
+    FROM (SELECT * FROM all_records UNION ALL BY NAME SELECT *, true AS is_header FROM wrong_headers)
     GROUP BY ALL
 """

@@ -31,10 +31,13 @@ def read_csv(
     table: Table,
     layout: FileLayout = PLAIN_FILES,
     markers: Sequence[str] = MISSING_MARKERS,
+    with_wrong_headers: bool = False,
 ) -> DataFrame:
     """The records of a table's CSV files, as :func:`parse_csv` returns them."""
     lines = read_lines(spark, paths, layout)
-    return parse_csv(rejoin_quoted_lines(lines) if layout.quoted_line_breaks else lines, table, markers)
+    if layout.quoted_line_breaks:
+        lines = rejoin_quoted_lines(lines)
+    return parse_csv(lines, table, markers, with_wrong_headers)
 
 
 def rejoin_quoted_lines(lines: DataFrame) -> DataFrame:
@@ -56,19 +59,22 @@ def rejoin_quoted_lines(lines: DataFrame) -> DataFrame:
     return counted.where(~spans_lines).select(*lines.columns).unionByName(records.select(*lines.columns))
 
 
-def parse_csv(lines: DataFrame, table: Table, markers: Sequence[str] = MISSING_MARKERS) -> DataFrame:
+def parse_csv(
+    lines: DataFrame, table: Table, markers: Sequence[str] = MISSING_MARKERS, with_wrong_headers: bool = False
+) -> DataFrame:
     """Add the table's feed columns and ``problem`` to each line that is neither empty nor a header.
 
     ``lines`` has ``file``, ``src_pos`` and ``line_text``. The problem is ``wrong header`` throughout
     a file whose first non-empty line is not the table's column list, and ``broken line`` for faulty
     quoting, a wrong number of fields, or an integer or boolean field that holds something else.
+    ``with_wrong_headers`` keeps a wrong header line too, so that it shows even if nothing follows it.
     """
     lines = lines.where(F.col("line_text") != "")
-    body = lookup(lines, _headers(lines, table), "file").where(F.col(POSITION) != F.col("header.position"))
+    width, is_record = F.col("header.width"), F.col(POSITION) != F.col("header.position")
+    body = lookup(lines, _headers(lines, table), "file").where(is_record | (width.isNull() & with_wrong_headers))
     all_text = ", ".join(f"{name} string" for name in table.columns)
     split = body.withColumn("fields", F.from_csv("line_text", all_text, DIALECT))
 
-    width = F.col("header.width")
     well_formed = any_of(
         (width == n) & matches_wholly(F.col("line_text"), f"{FIELD}(?:,{FIELD}){{{n - 1}}}") for n in _widths(table)
     )

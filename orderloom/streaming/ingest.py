@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.operators.dedup import keep_last
-from orderloom.operators.joins import drop_orphans, orphans
+from orderloom.operators.joins import orphans
 from orderloom.plans import cleaning
 from orderloom.schema import COUNT, ID, ORDER_ITEMS, ORDERS, POSITION, TEXT, struct_of
 from orderloom.session import concurrently
 from orderloom.sources.json_feed import parse_jsonl
 from orderloom.streaming.job import StreamJob
-from orderloom.streaming.tables import BatchTable, MergedTable
+from orderloom.streaming.tables import BatchTable, MergedTable, named_in
 
 
 class OrderFileIngest(StreamJob):
@@ -134,7 +134,7 @@ class ItemRelease(StreamJob):
         batch = batch.where(F.col("order_id").isNotNull())
         self.arrived.merge(batch_id, batch.where(~F.col("is_line")).select("order_id").distinct())
         lines = batch.where("is_line").select(*ORDER_ITEMS.columns).unionByName(self.waiting.read(before=batch_id))
-        arrived = self.arrived.read(keys=lines.select("order_id").distinct())
+        arrived = self.arrived.read(only=named_in(lines, "order_id"))
         waiting = self.waiting.replace(batch_id, orphans(lines, arrived, "order_id"))
         self.released.append(batch_id, orphans(lines, waiting.select("order_id").distinct(), "order_id"))
 

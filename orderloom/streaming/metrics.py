@@ -17,12 +17,11 @@ from orderloom.functions.money import average_sql
 from orderloom.functions.times import utc_day
 from orderloom.operators.dedup import keep_last
 from orderloom.operators.frames import sum_by
-from orderloom.operators.joins import drop_orphans
 from orderloom.plans import cleaning
 from orderloom.plans.incremental import SAVED_DAILY_METRICS
 from orderloom.schema import COUNT, ID, LINE_SUM, MONEY, ORDER_ITEMS, ORDER_SUM, ORDERS, POSITION, TEXT, struct_of
 from orderloom.streaming.job import StreamJob
-from orderloom.streaming.tables import BatchTable, MergedTable
+from orderloom.streaming.tables import BatchTable, MergedTable, named_in
 
 # What an order contributes to the totals.
 CONTRIBUTION = struct_of(customer_id=ID, date=DateType(), total_amount=MONEY)
@@ -43,8 +42,8 @@ class OrderLedger:
         """Record a batch of raw orders; return its signed ``orders`` and ``amount`` by customer and day."""
         contribution = F.struct("customer_id", utc_day("order_ts").alias("date"), "total_amount")
         latest = keep_last(cleaning.usable_orders(batch).drop("status", "currency"), ORDERS.key)
-        keys = batch.select("order_id").distinct()
-        known = self.versions.read(before=batch_id, keys=keys)
+        of_this_batch = named_in(batch, "order_id")
+        known = self.versions.read(before=batch_id, only=of_this_batch)
         known = known.select("order_id", F.col(POSITION).alias("known_pos"), F.col("counted").alias("withdrawn"))
         newer = (
             latest.select("order_id", POSITION, contribution.alias("counted"))
@@ -52,7 +51,7 @@ class OrderLedger:
             .where(F.col("known_pos").isNull() | (F.col(POSITION) > F.col("known_pos")))
         )
         if self.history is not None:
-            loaded = drop_orphans(self.history, keys, "order_id").select("order_id", contribution.alias("loaded"))
+            loaded = of_this_batch(self.history).select("order_id", contribution.alias("loaded"))
             newer = newer.join(loaded, "order_id", "left").withColumn("withdrawn", F.coalesce("withdrawn", "loaded"))
 
         posted = self.versions.merge(batch_id, newer)

@@ -14,11 +14,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from orderloom.operators.joins import drop_orphans
+from orderloom.operators.joins import drop_orphans, in_range_of
 from orderloom.sources import files
 
 COMPACT_EVERY = 16
 
+RowFilter = Callable[[DataFrame], DataFrame]
+
 
 class _Commit(NamedTuple):
     batch_id: int
@@ -112,7 +114,13 @@ class MergedTable(BatchTable):
             self.replace(batch_id, self.read())
         return written
 
-    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The combined rows; with ``keys``, only those that match its columns, and only these are combined."""
+    def read(self, before: int | None = None, only: RowFilter | None = None) -> DataFrame:
+        """The combined rows. ``only`` may select whole keys first, so that just these are combined."""
         rows = super().read(before)
-        return self.combine(rows if keys is None else drop_orphans(rows, keys, keys.columns))
+        return self.combine(only(rows) if only else rows)
+
+
+def named_in(batch: DataFrame, column: str) -> RowFilter:
+    """A filter for the rows of a large table whose ``column`` holds a value that a batch names."""
+    in_range, keys = in_range_of(batch, column), batch.select(column).distinct()
+    return lambda rows: drop_orphans(rows.where(in_range), keys, column)

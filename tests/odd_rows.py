@@ -162,6 +162,7 @@ ORDER_JSONL_LINES = _archive(
 ITEM_CSV_LINES = _archive(
     ("shop 1/é", "i.csv", [_ITEMS, '1,1,"12"" A",-1,-2.5,', "2,1,A,1,free,Tea", "2,1,A,1,1,Tea", ",1,A,1,1,Tea"]),
     ("007", "i.csv", [_ITEMS, "1,1,A,2147483648,1,Tea", '1,1,"A,1,1,Tea', "1,1,A,1,1,Tea,"]),
+    ("nothing but a wrong header", "i.csv", ["", _CUSTOMERS]),
 )
 
 TABLES = {
