@@ -24,7 +24,9 @@ def sku_pair_affinity(order_items: DataFrame, min_orders: int = MIN_ORDERS) -> D
     return pairs.withColumn("lift", both * baskets / (a * b))
 
 
-def frequent_sku_sets(order_items: DataFrame, min_orders: int = MIN_ORDERS, min_share: Fraction = MIN_SHARE) -> DataFrame:
+def frequent_sku_sets(
+    order_items: DataFrame, min_orders: int = MIN_ORDERS, min_share: Fraction = MIN_SHARE
+) -> DataFrame:
     """Candidates for bundles: all sets of SKUs in at least ``min_orders`` baskets and ``min_share`` of all."""
     members, baskets = _members(order_items)
     found = frequent_itemsets(members, max(min_orders, math.ceil(baskets * min_share)))

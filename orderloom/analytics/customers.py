@@ -36,7 +36,8 @@ def signup_cohort_retention(customers: DataFrame, orders: DataFrame) -> DataFram
     sizes = members.groupBy("cohort_month").agg(F.count("*").alias("cohort_size"))
 
     # One row per customer and month makes buyers a plain count, and leaves no hot key for the join.
-    active = orders.groupBy("customer_id", utc_month("order_ts").alias("month")).agg(F.sum("total_amount").alias("spend"))
+    month = utc_month("order_ts").alias("month")
+    active = orders.groupBy("customer_id", month).agg(F.sum("total_amount").alias("spend"))
     months_since = 12 * (F.year("month") - F.year("cohort_month")) + F.month("month") - F.month("cohort_month")
     cells = (
         lookup(active, members, "customer_id")

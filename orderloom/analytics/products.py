@@ -60,6 +60,9 @@ def top_skus_per_category(order_items: DataFrame, n: int = TOP_N) -> DataFrame:
     return (
         with_row_number(contests, ["category", "by_revenue"], [-score, "sku"], "rank")
         .groupBy(*totals.columns)
-        .agg(F.max(F.when(by_revenue, rank)).alias("revenue_rank"), F.max(F.when(~by_revenue, rank)).alias("units_rank"))
+        .agg(
+            F.max(F.when(by_revenue, rank)).alias("revenue_rank"),
+            F.max(F.when(~by_revenue, rank)).alias("units_rank"),
+        )
         .where(F.least("revenue_rank", "units_rank") <= n)
     )

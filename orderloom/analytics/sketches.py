@@ -57,7 +57,10 @@ def frequent_values(rows: DataFrame, column: str, min_share: float, sketches: in
     per_sketch = (
         rows.where(F.col(column).isNotNull())
         .groupBy(F.pmod(F.xxhash64(column), F.lit(sketches)))
-        .agg(F.count("*").alias("rows"), F.call_function("approx_top_k", column, F.lit(listed), F.lit(tracked)).alias("top"))
+        .agg(
+            F.count("*").alias("rows"),
+            F.call_function("approx_top_k", column, F.lit(listed), F.lit(tracked)).alias("top"),
+        )
     )
     merged = per_sketch.agg(F.sum("rows").alias("rows"), F.flatten(F.collect_list("top")).alias("top"))
     return (

@@ -26,15 +26,17 @@ def sku_category_prediction(order_items: DataFrame) -> DataFrame:
         F.count("*").alias("lines"), F.sum(price).alias("prices"), F.count(price).alias("priced")
     )
     skus = per_category.groupBy("sku").agg(
-        commonest_category("lines").alias("known_category"), F.try_divide(F.sum("prices"), F.sum("priced")).alias("price")
+        commonest_category("lines").alias("known_category"),
+        F.try_divide(F.sum("prices"), F.sum("priced")).alias("price"),
     )
     skus = materialize(skus, "skus")
     baskets = order_items.select("sku", "order_id").distinct()
 
     code = F.upper(F.trim("sku"))
-    traits = {"spelling": code, "code_family": F.regexp_extract(code, r"^\D*", 0), "price_band": F.floor(F.log2("price"))}
-    by_trait = skus.select("sku", "known_category", F.inline(F.array(*(_group(kind, key) for kind, key in traits.items()))))
-    by_order = lookup(baskets, skus, "sku").select("sku", "known_category", F.inline(F.array(_group("order", F.col("order_id")))))
+    by_trait = _memberships(
+        skus, spelling=code, code_family=F.regexp_extract(code, r"^\D*", 0), price_band=F.floor(F.log2("price"))
+    )
+    by_order = _memberships(lookup(baskets, skus, "sku"), order=F.col("order_id"))
     members = materialize(by_trait.unionByName(by_order), "peers")
 
     orders = members.where(F.col("kind") == "order").groupBy("sku").agg(F.count("*").alias("orders_count"))
@@ -46,8 +48,10 @@ def sku_category_prediction(order_items: DataFrame) -> DataFrame:
     )
 
 
-def _group(kind: str, key: Column) -> Column:
-    return F.struct(F.lit(kind).alias("kind"), F.xxhash64(F.lit(kind), key).alias("group"), F.lit(VOTES[kind]).alias("votes"))
+def _memberships(skus: DataFrame, **keys: Column) -> DataFrame:
+    """One row per SKU and ``kind`` of peer group, with the ``group`` that its key names and the group's ``votes``."""
+    groups = [F.struct(F.lit(kind), F.xxhash64(F.lit(kind), key), F.lit(VOTES[kind])) for kind, key in keys.items()]
+    return skus.select("sku", "known_category", F.inline(F.array(*groups)).alias("kind", "group", "votes"))
 
 
 def _elect(members: DataFrame) -> DataFrame:
@@ -69,6 +73,6 @@ def _commonest_among_others(skus: DataFrame) -> Column:
     """The commonest known category once a SKU's own is discounted, which is one of the two commonest."""
     own = F.col("known_category")
     leaders = skus.where(own.isNotNull()).groupBy(own).count().orderBy(F.desc("count"), own).take(2)
-    standings = [F.struct(own.eqNullSafe(name).cast("long") - count, F.lit(name).alias("name")) for name, count in leaders]
+    standings = [F.struct(own.eqNullSafe(name).cast("long") - n, F.lit(name).alias("name")) for name, n in leaders]
     nobody = F.struct(F.lit(0).cast("long"), F.lit(None).cast("string").alias("name"))
     return F.array_min(F.array(nobody, *standings))["name"]

@@ -25,7 +25,7 @@ def repeat_purchase_scores(customers: DataFrame, orders: DataFrame, period: Peri
     lookback, idle, span = F.col("lookback_orders"), F.col("idle_days"), F.col("span_days")
     # The orders that the customer's own pace would have brought during the silence.
     missed = idle * lookback / (span + 30)
-    features = [F.log1p("past_orders"), F.log1p("late_orders"), F.log1p(lookback), idle / LOOKBACK_DAYS, F.log1p(missed)]
+    features = [idle / LOOKBACK_DAYS, *map(F.log1p, ("past_orders", "late_orders", lookback, missed))]
     score = fit_probability(_habits(customers, orders, period.previous), F.col("ordered_again"), features)
     habits = _habits(customers, orders, period)
     return habits.select("customer_id", "past_orders", "ordered_again", F.round(score, 6).alias("score"))
@@ -64,11 +64,16 @@ def customer_segments(customers: DataFrame, orders: DataFrame, segments: int = 5
     )
     recency = F.datediff(orders.agg(utc_day(F.max("order_ts"))).scalar(), "last_day")
     known = per_customer.join(customers.select("customer_id"), "customer_id")
-    profiles = materialize(known.select("customer_id", recency.alias("recency_days"), "orders_count", "lifetime_spend"), "profiles")
+    profiles = known.select("customer_id", recency.alias("recency_days"), "orders_count", "lifetime_spend")
+    profiles = materialize(profiles, "profiles")
 
     axes = [F.col("recency_days"), F.log1p("orders_count"), F.log1p(F.greatest("lifetime_spend", F.lit(0)))]
-    spreads = profiles.agg(*(F.struct(F.avg(axis), F.stddev_pop(axis), F.min(axis) < F.max(axis)) for axis in axes)).first()
-    varying = {f"axis{i}": (axis - mean) / sd for i, (axis, (mean, sd, varies)) in enumerate(zip(axes, spreads)) if varies}
+    spreads = profiles.agg(*(F.struct(F.avg(x), F.stddev_pop(x), F.min(x) < F.max(x)) for x in axes)).first()
+    varying = {
+        f"axis{number}": (axis - mean) / deviation
+        for number, (axis, (mean, deviation, varies)) in enumerate(zip(axes, spreads))
+        if varies
+    }
     if not varying:
         return profiles.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=list(varying), outputCol="features").transform(profiles.withColumns(varying))

@@ -76,7 +76,8 @@ def sku_demand_forecast(orders: DataFrame, order_items: DataFrame, period: Perio
 def _demand_history(orders: DataFrame, order_items: DataFrame, period: Period) -> DataFrame:
     """Per SKU, its category in history as a never-null ``shelf``, and its lines and units by period."""
     day, quantity = F.col("day"), F.col("quantity")
-    past, season, past_last_year = (p.contains(day) for p in (period.previous, period.shifted(-12), period.previous.shifted(-12)))
+    past, season = period.previous.contains(day), period.shifted(-12).contains(day)
+    past_last_year = period.previous.shifted(-12).contains(day)
     learned_from = past | season | past_last_year
     counts = {
         "lines": F.count_if(learned_from),

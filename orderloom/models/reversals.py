@@ -34,7 +34,9 @@ def order_reversal_risk(orders: DataFrame, period: Period) -> DataFrame:
     labelled = orders.withColumns(
         {"reversed": outcome, "label": F.when(in_history, outcome).cast("int"), "purchase": F.xxhash64(*SAME_PURCHASE)}
     )
-    records = labelled.groupBy("customer_id").agg(F.count(label).alias("judged"), or_zero(F.sum(label)).alias("reversals"))
+    records = labelled.groupBy("customer_id").agg(
+        F.count(label).alias("judged"), or_zero(F.sum(label)).alias("reversals")
+    )
     repeats = labelled.groupBy("purchase").agg(F.min("order_ts").alias("first_ts"), F.count("*").alias("times"))
     with_repeats = lookup(labelled, repeats.where(F.col("times") > 1), "purchase", "left")
     evidence = lookup(with_repeats, records, "customer_id").select(

@@ -48,20 +48,24 @@ def sku_recommendations(tables: Frames, period: Period, n: int = TOP_N) -> DataF
 
 
 def _scored_heads(tastes: DataFrame, shelved: DataFrame, all_buyers: int, n: int) -> DataFrame:
-    """For each customer and shelf, the first ``known_skus + n`` SKUs of that shelf with their ``score``."""
+    """For each customer and shelf, the first ``known_skus + n`` SKUs of that shelf with their ``score``.
+
+    Places beyond the end of a shelf have neither.
+    """
     shelf_sizes = shelved.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers"))
     ranked = lookup(with_row_number(shelved, ["shelf"], [-F.col("buyers"), "sku"], "rank"), shelf_sizes, "shelf")
-    # The hint stops Spark, whose size estimate ignores the explode, from broadcasting the larger side.
-    wanted = tastes.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("known_skus") + n))).hint("merge")
+    wanted = tastes.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("known_skus") + n)))
     own_taste = F.when(F.size("shelf") > 0, F.col("known_skus") / F.col("shelf_buyers")).otherwise(0.0)
     score = F.col("buyers") * (own_taste + PRIOR_SKUS / max(all_buyers, 1))
-    return lookup(wanted, ranked, ["shelf", "rank"]).select("customer_id", "sku", score.alias("score"))
+    # Spark's size estimate ignores the explode; a left join rules out broadcasting that side.
+    return lookup(wanted, ranked, ["shelf", "rank"], "left").select("customer_id", "sku", score.alias("score"))
 
 
 def _best_new_skus(scored: DataFrame, known: DataFrame, n: int) -> DataFrame:
+    """Each customer's ``n`` best ``skus``. A pair that occurs without a score, as known ones do, is ruled out."""
     pair = ["customer_id", "sku"]
     merged = scored.unionByName(known.select(*pair), allowMissingColumns=True).groupBy(*pair)
-    new = merged.agg(F.max("score").alias("score"), F.max(F.col("score").isNull()).alias("known")).where(~F.col("known"))
+    new = merged.agg(F.max("score").alias("score"), F.max(F.col("score").isNull()).alias("out")).where(~F.col("out"))
     place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "sku"))
     best = new.withColumn("place", place).where(F.col("place") <= n)
     return best.groupBy("customer_id").agg(F.sort_array(F.collect_list(F.struct("place", "sku")))["sku"].alias("skus"))

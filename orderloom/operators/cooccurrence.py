@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup, orphans
+from orderloom.operators.joins import drop_orphans, lookup, orphans
 from orderloom.session import shuffle_width
 from orderloom.sources.scratch import materialize
 
@@ -25,19 +25,19 @@ TILE = 64
 def frequent_pairs(members: DataFrame, min_baskets: int, tile: int = TILE) -> DataFrame:
     """The pairs of items that occur together in at least ``min_baskets`` baskets.
 
-    ``members`` has one row per ``basket`` and ``item``, and is read twice. The result has
+    ``members`` has one row per ``basket`` and ``item``, and is read several times. The result has
     ``item_a`` below ``item_b``, ``baskets_both``, and each item's own ``baskets_a`` and ``baskets_b``.
     """
     support = members.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_baskets)
     sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > tile)
-    useful = lookup(members, support.select("item"), "item", "left_semi")
-    sized = materialize(lookup(useful, sizes, "basket", "left"), "members")
-    in_small, in_large = sized.where(F.col("size").isNull()), sized.where(F.col("size").isNotNull())
+    support, sizes = materialize(support, "items"), materialize(sizes, "large-baskets")
+    useful = drop_orphans(members, support, "item")
+    in_small, in_large = orphans(useful, sizes, "basket"), materialize(lookup(useful, sizes, "basket"), "members")
 
     # Spark applies a limit on a row number within each task too, so a hot item is cut before the shuffle.
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     set_aside = in_large.withColumn("nth", F.row_number().over(largest_first)).where(F.col("nth") < min_baskets)
-    remaining = in_small.unionByName(orphans(in_large, set_aside, ["basket", "item"]))
+    remaining = in_small.unionByName(orphans(in_large, set_aside, ["basket", "item"]), allowMissingColumns=True)
 
     counts = _add_set_aside(_count_by_tiles(remaining, tile), set_aside, in_large, min_baskets)
     for side in "ab":

@@ -29,9 +29,13 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     met = filed.toDF("hash", "cut_1", "id_1").join(filed.toDF("hash", "cut_2", "id_2"), "hash")
     pairs = met.where((F.col("id_1") < F.col("id_2")) & same_gap).select("id_1", "id_2").distinct()
     for side in "12":
-        pairs = lookup(pairs, texts.select(F.col("id").alias(f"id_{side}"), F.struct("text", "id").alias(f"end_{side}")), f"id_{side}")
+        ends = texts.select("id", F.struct("text", "id")).toDF(f"id_{side}", f"end_{side}")
+        pairs = lookup(pairs, ends, f"id_{side}")
 
     first, second = F.least("end_1", "end_2"), F.greatest("end_1", "end_2")
     return pairs.where(F.levenshtein("end_1.text", "end_2.text", 1) == 1).select(
-        first["text"].alias("text_a"), second["text"].alias("text_b"), first["id"].alias("id_a"), second["id"].alias("id_b")
+        first["text"].alias("text_a"),
+        second["text"].alias("text_b"),
+        first["id"].alias("id_a"),
+        second["id"].alias("id_b"),
     )

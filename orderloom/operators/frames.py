@@ -24,7 +24,8 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
     """``name`` and ``row_count`` of several frames, zeros included, as one query."""
-    return union_all(rows.agg(F.lit(name).alias("name"), F.count("*").alias("row_count")) for name, rows in frames.items())
+    counts = (rows.agg(F.lit(name).alias("name"), F.count("*").alias("row_count")) for name, rows in frames.items())
+    return union_all(counts)
 
 
 def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -27,7 +27,8 @@ def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
     than the number of frequent items, however large its basket.
     """
     frequent = members.groupBy("item").count().where(F.col("count") >= min_baskets)
-    baskets = drop_orphans(members, frequent, "item").groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("tail"))
+    useful = drop_orphans(members, materialize(frequent, "items"), "item")
+    baskets = useful.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("tail"))
     state = baskets.select(F.slice("tail", 1, 0).alias("prefix"), "tail", F.lit(1).alias("baskets"))
 
     found = []

@@ -16,7 +16,8 @@ def merge_by_key(current: DataFrame, incoming: DataFrame, keys: Sequence[str]) -
     """
     values = F.struct(*(name for name in current.columns if name not in keys))
     old, new = F.col("old"), F.col("new")
-    both = current.select(*keys, values.alias("old")).join(incoming.select(*keys, values.alias("new")), list(keys), "full")
+    before, after = current.select(*keys, values.alias("old")), incoming.select(*keys, values.alias("new"))
+    both = before.join(after, list(keys), "full")
     action = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged")
     merged = both.select(*keys, F.coalesce(new, old).alias("values"), action.alias("action"))
     return merged.select(*keys, "values.*", "action").select(*current.columns, "action")

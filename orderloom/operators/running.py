@@ -121,7 +121,8 @@ def _with_slice(keyed: DataFrame, cuts: list[Row]) -> DataFrame:
     sliced = keyed.withColumns({"_hot": hot, "_slice": F.lit(0)})
     key_array, found = ArrayType(keyed.schema["_key"].dataType), F.col("_slice")
     for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
-        probes = F.from_json(F.lit(f"[{','.join(cut.key for cut in cuts[step - 1 :: 2 * step])}]"), key_array, _EXACT_JSON)
+        keys = ",".join(cut.key for cut in cuts[step - 1 :: 2 * step])
+        probes = F.from_json(F.lit(f"[{keys}]"), key_array, _EXACT_JSON)
         beyond = F.col("_hot") & (F.get(probes, found) < F.col("_key"))
         sliced = sliced.withColumn("_slice", 2 * found + F.when(beyond, 1).otherwise(0))
     return evaluated_once(sliced, "_slice")

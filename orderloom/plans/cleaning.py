@@ -23,7 +23,9 @@ from orderloom.operators.constraints import apply_defaults
 from orderloom.operators.dedup import keep_first, keep_last, keep_undisputed
 from orderloom.operators.frames import all_present, evaluated_once, first_true
 from orderloom.operators.joins import drop_orphans, flag_present, lookup, orphans
-from orderloom.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, POSITION, TEXT, Table
+from orderloom.schema import CUSTOMERS, DAY, INSTANT, MONEY, ORDER_ITEMS, ORDERS, POSITION, TEXT, Table
+
+_PARSERS = {DAY: parse_utc_date, INSTANT: parse_utc, MONEY: parse_money}
 
 
 def without_markers(raw: DataFrame) -> DataFrame:
@@ -31,25 +33,28 @@ def without_markers(raw: DataFrame) -> DataFrame:
     return raw.withColumns({f.name: missing_to_null(f"`{f.name}`") for f in raw.schema if f.dataType == TEXT})
 
 
+def conform(records: DataFrame, table: Table) -> DataFrame:
+    """Give feed records the table's types and defaults, and pad their codes. Unreadable text becomes null."""
+    parsed = {f.name: _PARSERS[f.dataType](F.col(f.name)) for f in table.schema if f.dataType in _PARSERS}
+    padded = {name: pad_code(F.col(name), width) for name, width in table.code_widths.items()}
+    typed = apply_defaults(records, table).withColumns(parsed | padded)
+    filtered_on = [name for name in parsed if name in table.required]
+    return evaluated_once(typed, *filtered_on) if filtered_on else typed
+
+
 def normalise_customers(records: DataFrame) -> DataFrame:
-    """Lower-case valid emails and null the rest; read signup dates; pad country codes."""
-    converted = {"email": clean_email(F.col("email")), "signup_date": parse_utc_date(F.col("signup_date"))}
-    return _pad_codes(apply_defaults(records, CUSTOMERS).withColumns(converted), CUSTOMERS)
+    """Conform customers, lower-case their valid emails and null the rest."""
+    return conform(records, CUSTOMERS).withColumn("email", clean_email(F.col("email")))
 
 
 def normalise_orders(records: DataFrame) -> DataFrame:
-    """Read times and amounts, null where unreadable; make odd statuses ``unknown``; pad currencies."""
-    converted = {
-        "order_ts": parse_utc(F.col("order_ts")),
-        "status": coerce_enum(F.col("status")),
-        "total_amount": parse_money(F.col("total_amount")),
-    }
-    return _pad_codes(evaluated_once(records.withColumns(converted), "order_ts", "total_amount"), ORDERS)
+    """Conform orders and make every unrecognised status ``unknown``."""
+    return conform(records, ORDERS).withColumn("status", coerce_enum(F.col("status")))
 
 
 def normalise_order_items(records: DataFrame) -> DataFrame:
-    """Read prices, null where unreadable, and drop their sign. Quantities keep theirs."""
-    return evaluated_once(records.withColumn("unit_price", repair_sign(parse_money(F.col("unit_price")))), "unit_price")
+    """Conform lines and drop the sign of their prices. Quantities keep theirs."""
+    return conform(records, ORDER_ITEMS).withColumn("unit_price", repair_sign(F.col("unit_price")))
 
 
 def null_overlong_codes(rows: DataFrame, table: Table) -> DataFrame:
@@ -57,10 +62,6 @@ def null_overlong_codes(rows: DataFrame, table: Table) -> DataFrame:
     return rows.withColumns({name: fit_code(F.col(name), width) for name, width in table.code_widths.items()})
 
 
-def _pad_codes(rows: DataFrame, table: Table) -> DataFrame:
-    return rows.withColumns({name: pad_code(F.col(name), width) for name, width in table.code_widths.items()})
-
-
 def first_per_email(raw_customers: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     """Of the first record of each clean email, whatever its id: ``src_pos``, ``email`` and other ``columns``."""
     normalised = normalise_customers(without_markers(raw_customers))

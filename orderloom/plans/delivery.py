@@ -1,8 +1,8 @@
 """Load a delivery of files strictly: all of it, or none.
 
 Cleaning mends what it can (email case, time zones, odd statuses, price signs) and drops duplicate
-customers and orphans. Anything else fails the run before a table is touched: a wrong header, a
-broken line, an unreadable time, or a kept row that breaks a rule of its table.
+customers and orphans. Anything else fails the run before a table is touched: a missing file, a
+wrong header, a broken line, an unreadable time, or a kept row that breaks a rule of its table.
 """
 
 from __future__ import annotations
@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import MISSING_MARKERS
-from orderloom.operators.constraints import ConstraintError, require_none, violations
+from orderloom.operators.constraints import ConstraintError, require_none
 from orderloom.operators.dedup import keep_first
 from orderloom.operators.frames import row_counts, union_all
 from orderloom.operators.joins import drop_orphans
 from orderloom.plans import cleaning
 from orderloom.plans.catalog import create_tables
+from orderloom.plans.incremental import append_checked
 from orderloom.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, POSITION, TABLES, Frames, Table
 from orderloom.session import concurrently
 from orderloom.sources.csv_feed import read_csv
@@ -65,20 +66,23 @@ def load_delivery(warehouse: Warehouse, delivery: Delivery) -> LoadReport:
     started = time.perf_counter()
     create_tables(warehouse)
     try:
-        staged = _stage_checked(warehouse, delivery)
-    except ConstraintError as error:
+        staged = _stage_clean_rows(warehouse, delivery)
+        append_checked(warehouse, staged)
+    except (ConstraintError, FileNotFoundError) as error:
         return LoadReport("failed", round(time.perf_counter() - started, 3), cause=str(error))
     loaded = dict(row_counts({part.table.name: part.rows for part in staged}).collect())
-    for part in staged:
-        warehouse.append(part)
     return LoadReport("ok", round(time.perf_counter() - started, 3), *(loaded[table.name] for table in TABLES))
 
 
 def read_delivery(spark: SparkSession, delivery: Delivery) -> Frames:
     """Every record of a delivery, normalised, with its ``file`` and any ``problem`` that would fail the run."""
-    read = partial(read_csv, spark, layout=delivery.layout, markers=delivery.missing_markers, with_wrong_headers=True)
-    customers, order_items = read(delivery.customers, CUSTOMERS), read(delivery.order_items, ORDER_ITEMS)
-    orders = read_jsonl(spark, delivery.orders, ORDERS, delivery.layout)
+    dialect = {"layout": delivery.layout, "markers": delivery.missing_markers, "with_wrong_headers": True}
+    readers = [
+        partial(read_csv, spark, delivery.customers, CUSTOMERS, **dialect),
+        partial(read_jsonl, spark, delivery.orders, ORDERS, delivery.layout),
+        partial(read_csv, spark, delivery.order_items, ORDER_ITEMS, **dialect),
+    ]
+    customers, orders, order_items = concurrently(spark, readers)
     return Frames(
         _minding_time(customers, "signup_date", cleaning.normalise_customers),
         _minding_time(orders, "order_ts", cleaning.normalise_orders).drop(POSITION),
@@ -89,13 +93,14 @@ def read_delivery(spark: SparkSession, delivery: Delivery) -> Frames:
 def file_faults(records: DataFrame, table: Table) -> DataFrame:
     """The problems among records of :func:`read_delivery`, as violations whose row key is the file."""
     faulty = records.where(F.col("problem").isNotNull())
-    return faulty.select(F.lit(table.name).alias("table_name"), F.col("problem").alias("rule"), F.col("file").alias("row_key"))
+    return faulty.select(F.lit(table.name), "problem", "file").toDF("table_name", "rule", "row_key")
 
 
 def audit_files(records: Frames, file_columns: Sequence[str] = ("file",)) -> DataFrame:
     """Per file among the records of :func:`read_delivery`, its records and what would fail a run."""
     problem = F.col("problem")
-    tagged = union_all(rows.select(F.lit(name).alias("feed"), *file_columns, problem) for name, rows in records._asdict().items())
+    feeds = records._asdict().items()
+    tagged = union_all(rows.select(F.lit(name).alias("feed"), *file_columns, problem) for name, rows in feeds)
     wrong_header = F.max(problem.eqNullSafe(WRONG_HEADER))
     return tagged.groupBy("feed", *file_columns).agg(
         (F.count("*") - wrong_header.cast("int")).alias("records"),
@@ -112,24 +117,18 @@ def _minding_time(records: DataFrame, column: str, normalise: Callable[[DataFram
     return normalised.withColumn("problem", F.coalesce("problem", unreadable)).drop("time_given", "line_text")
 
 
-def _stage_checked(warehouse: Warehouse, delivery: Delivery) -> list[Staged]:
+def _stage_clean_rows(warehouse: Warehouse, delivery: Delivery) -> list[Staged]:
     spark = warehouse.spark
     feeds = read_delivery(spark, delivery)
     records = Frames(*concurrently(spark, [partial(materialize, feed, "records") for feed in feeds]))
     require_none(map(file_faults, records, TABLES))
 
-    def stage(table: Table, rows: DataFrame) -> Staged:
+    def stage(table: Table, rows: DataFrame, parent: Staged | None = None) -> Staged:
+        if parent:
+            link = parent.table.key
+            rows = drop_orphans(rows, parent.rows.select(*link).distinct(), link)
         return warehouse.stage(table, rows.select(*table.columns), "delivery")
 
-    customers = stage(CUSTOMERS, keep_first(records.customers, ["email"]))
-    orders = stage(ORDERS, drop_orphans(records.orders, customers.rows, "customer_id"))
-    order_items = stage(ORDER_ITEMS, drop_orphans(records.order_items, orders.rows, "order_id"))
-    loaded = warehouse.tables()
-    require_none(
-        [
-            violations(customers.rows, CUSTOMERS, existing=loaded.customers),
-            violations(orders.rows, ORDERS, customers.rows, loaded.orders),
-            violations(order_items.rows, ORDER_ITEMS, orders.rows, loaded.order_items),
-        ]
-    )
-    return [customers, orders, order_items]
+    customers = stage(CUSTOMERS, keep_first(records.customers.select(POSITION, *CUSTOMERS.columns), ["email"]))
+    orders = stage(ORDERS, records.orders, customers)
+    return [customers, orders, stage(ORDER_ITEMS, records.order_items, orders)]

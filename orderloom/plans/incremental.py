@@ -2,27 +2,65 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
 
 from orderloom.analytics.sales import daily_totals
 from orderloom.functions.times import MICROS_PER_DAY, utc_day
+from orderloom.operators.constraints import require_none, violations
 from orderloom.operators.frames import union_all
 from orderloom.operators.joins import drop_orphans, in_range_of, orphans
 from orderloom.operators.merge import merge_by_key
 from orderloom.plans import cleaning
-from orderloom.schema import COUNT, CUSTOMERS, MONEY, ORDER_ITEMS, ORDER_SUM, ORDERS, Frames, Table, struct_of
+from orderloom.schema import (
+    COUNT,
+    CUSTOMERS,
+    DAY,
+    MONEY,
+    ORDER_ITEMS,
+    ORDER_SUM,
+    ORDERS,
+    TABLES,
+    Frames,
+    Table,
+    struct_of,
+)
 from orderloom.sources.scratch import materialize
 from orderloom.sources.warehouse import Staged, Warehouse
 
 SAVED_DAILY_METRICS = Table(
     "daily_metrics",
-    struct_of(date=DateType(), orders_count=COUNT, total_revenue=ORDER_SUM, average_order_value=MONEY),
+    struct_of(date=DAY, orders_count=COUNT, total_revenue=ORDER_SUM, average_order_value=MONEY),
     key=("date",),
 )
 
 
+def append_checked(warehouse: Warehouse, offers: Sequence[Staged]) -> None:
+    """Append staged rows to their tables, parents first, as a database with constraints would.
+
+    If any row breaks a rule, ``ConstraintError`` is raised and no table changes. A parent may be
+    loaded already or be among the offers.
+    """
+    offered = {offer.table: offer.rows for offer in offers}
+
+    def loaded_near(table: Table, rows: DataFrame) -> DataFrame:
+        loaded = warehouse.read(table.name)
+        return loaded.where("false" if loaded.isEmpty() else in_range_of(rows, table.key[0]))
+
+    def check(table: Table, rows: DataFrame) -> DataFrame:
+        parents = None
+        if parent := table.parent:
+            sources = (loaded_near(parent, rows), offered.get(parent))
+            parents = union_all(source.select(*parent.key) for source in sources if source is not None)
+        return violations(rows, table, parents, existing=loaded_near(table, rows))
+
+    require_none(check(table, rows) for table, rows in offered.items())
+    for offer in sorted(offers, key=lambda offer: TABLES.index(offer.table)):
+        warehouse.append(offer)
+
+
 def append_extract(warehouse: Warehouse, raw: Frames) -> DataFrame:
     """Append a cleaned extract, parents first, unless any of its keys is loaded already.
 

@@ -82,9 +82,9 @@ def screen_for_missing_orders(orders: DataFrame, order_items: DataFrame) -> Data
 def _rows_per_key(key: Sequence[str], **frames: DataFrame) -> DataFrame:
     """Per non-null key, its rows in each named frame. One aggregation does it, so hot keys cost nothing."""
     tagged = union_all(
-        rows.where(all_present(key)).select(*key, F.lit(side).alias("side")) for side, rows in enumerate(frames.values())
+        rows.where(all_present(key)).select(*key, F.lit(name).alias("side")) for name, rows in frames.items()
     )
-    return tagged.groupBy(*key).agg(*(F.count_if(F.col("side") == side).alias(name) for side, name in enumerate(frames)))
+    return tagged.groupBy(*key).agg(*(F.count_if(F.col("side") == name).alias(name) for name in frames))
 
 
 def _name_of(table: Table) -> Column:

@@ -26,7 +26,8 @@ def identity_clusters(*customers: DataFrame) -> DataFrame:
     an email are linked to its lowest holder rather than to each other, so a filler address that
     millions share costs one link per holder.
     """
-    records = union_all(rows.select("customer_id", "email") for rows in customers).where(F.col("customer_id").isNotNull())
+    records = union_all(rows.select("customer_id", "email") for rows in customers)
+    records = records.where(F.col("customer_id").isNotNull())
     cleaned = evaluated_once(records.withColumn("email", clean_email(F.col("email"))), "email")
     holders = cleaned.where(F.col("email").isNotNull())
     extremes = holders.groupBy("email").agg(F.min("customer_id").alias("lowest"), F.max("customer_id").alias("highest"))

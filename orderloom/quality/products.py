@@ -79,5 +79,6 @@ def price_outliers(order_items: DataFrame, factor: int = 10) -> DataFrame:
     price, median = F.col("unit_price"), F.col("median_price")
     priced = order_items.where(price > 0).select("order_id", "line_no", "sku", "unit_price")
     direction = F.when(price >= median * factor, "high").when(price * factor <= median, "low")
-    compared = lookup(priced, median_prices(priced), "sku").withColumn("direction", direction)
+    medians = materialize(median_prices(priced), "medians")
+    compared = lookup(priced, medians, "sku").withColumn("direction", direction)
     return compared.where(F.col("direction").isNotNull())

@@ -75,7 +75,7 @@ def cleaning_repairs(raw: Frames) -> DataFrame:
         for name, width in table.code_widths.items():
             repairs[name, "padded or trimmed"] = fit_code(F.col(name), width) != F.col(name)
             repairs[name, "set to null"] = exceeds_width(F.col(name), width)
-        counts = [F.struct(*map(F.lit, (table.name, *names)), F.count_if(changes)) for names, changes in repairs.items()]
+        counts = [F.struct(*map(F.lit, (table.name, *names)), F.count_if(due)) for names, due in repairs.items()]
         return records.agg(F.inline(F.array(*counts))).toDF("table_name", "column_name", "repair", "row_count")
 
     return union_all(map(count, TABLES, as_read(raw)))
@@ -130,7 +130,9 @@ def profile_columns(raw: Frames) -> DataFrame:
 def _profile(table: Table, records: DataFrame) -> DataFrame:
     def cell(field: StructField, value: Column) -> Column:
         text, number = (value, F.lit(None)) if field.dataType == TEXT else (F.lit(None), value)
-        return F.struct(F.lit(field.name).alias("column_name"), text.cast(TEXT).alias("text"), number.cast(ID).alias("number"))
+        return F.struct(
+            F.lit(field.name).alias("column_name"), text.cast(TEXT).alias("text"), number.cast(ID).alias("number")
+        )
 
     cells = records.select(F.inline(F.array(*(cell(field, F.col(field.name)) for field in table.feed_schema))))
     values = cells.groupBy(*cells.columns).agg(F.count("*").alias("rows"))

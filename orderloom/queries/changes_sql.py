@@ -1,6 +1,12 @@
 """The results of :mod:`orderloom.queries.changes` in DuckDB SQL."""
 
-from orderloom.queries.cleaning_sql import ALONE_ON_ITS_LINE, KEPT_ROWS, LATEST_PER_ORDER, STORED_ORDERS, daily_metrics_of
+from orderloom.queries.cleaning_sql import (
+    ALONE_ON_ITS_LINE,
+    KEPT_ROWS,
+    LATEST_PER_ORDER,
+    STORED_ORDERS,
+    daily_metrics_of,
+)
 
 _INCOMING_ROWS = f"""{KEPT_ROWS}, {STORED_ORDERS},
     incoming_orders AS (

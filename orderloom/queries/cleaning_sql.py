@@ -16,7 +16,8 @@ def present(text: str) -> str:
 
 
 def email(text: str) -> str:
-    return rf"CASE WHEN regexp_full_match(lower({text}), '[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{{2,}}\n?') THEN lower({text}) END"
+    valid = r"[a-z0-9._%+-]+@[a-z0-9.-]+\.[a-z]{2,}\n?"
+    return f"CASE WHEN regexp_full_match(lower({text}), '{valid}') THEN lower({text}) END"
 
 
 def code(text: str, width: int) -> str:

@@ -100,7 +100,12 @@ CLEANING_REPAIRS = _UNION.join(
     for table, column, repair, applies in (
         ("customers", "email", "lower-cased", f"{email('email')} <> email"),
         ("customers", "email", "set to null", f"email NOT IN {MARKERS} AND {email('email')} IS NULL"),
-        ("customers", "signup_date", "set to null", f"signup_date NOT IN {MARKERS} AND {instant('signup_date')} IS NULL"),
+        (
+            "customers",
+            "signup_date",
+            "set to null",
+            f"signup_date NOT IN {MARKERS} AND {instant('signup_date')} IS NULL",
+        ),
         ("customers", "country_code", "padded or trimmed", f"{code(_COUNTRY, 2)} <> country_code"),
         ("customers", "country_code", "set to null", f"length(rtrim({_COUNTRY}, ' ')) > 2"),
         ("orders", "status", "set to unknown", f"{status('status')} IS DISTINCT FROM status"),
@@ -195,7 +200,7 @@ REVENUE_LOST_TO_DEDUP = f"""
     ),
     latest AS (SELECT * FROM usable_orders {LATEST_PER_ORDER})
     SELECT customer_id, count(*) AS orders_lost, CAST(sum(total_amount) AS DECIMAL(22, 2)) AS revenue_lost,
-           CAST(sum((SELECT count(DISTINCT line_no) FROM raw_order_items i WHERE i.order_id = latest.order_id)) AS BIGINT)
+           sum((SELECT count(DISTINCT line_no) FROM raw_order_items i WHERE i.order_id = latest.order_id))::BIGINT
                AS lines_lost,
            had_valid_email
     FROM latest JOIN lost USING (customer_id) GROUP BY customer_id, had_valid_email

@@ -21,7 +21,9 @@ from orderloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-RUN_OUTCOME = struct_of(delivery=TEXT, status=TEXT, customers_loaded=COUNT, orders_loaded=COUNT, order_items_loaded=COUNT)
+RUN_OUTCOME = struct_of(
+    delivery=TEXT, status=TEXT, customers_loaded=COUNT, orders_loaded=COUNT, order_items_loaded=COUNT
+)
 
 
 def read_customers_csv(spark: SparkSession, data_dir: str) -> DataFrame:

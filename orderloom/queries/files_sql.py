@@ -13,7 +13,8 @@ def _csv_fields(lines: str) -> str:
     return f"""(
         SELECT src_pos, delivery, file_name, header,
                [{present(unquoted)} FOR x IN regexp_extract_all(line_text || ',', '{_FIELD},', 1)] AS f,
-               regexp_full_match(line_text || ',', '({_FIELD},)*') AND len(f) = len(string_split(header, ',')) AS shapely
+               regexp_full_match(line_text || ',', '({_FIELD},)*')
+                   AND len(f) = len(string_split(header, ',')) AS shapely
         FROM (
             SELECT *, first_value(line_text) OVER file AS header FROM {lines} WHERE line_text <> ''
             WINDOW file AS (PARTITION BY delivery, file_name ORDER BY src_pos) QUALIFY row_number() OVER file > 1
@@ -58,13 +59,15 @@ def _json_type(key: str) -> str:
 
 
 def _no_json_id(key: str) -> str:
-    return f"""({_json_type(key)} NOT IN ('NULL', 'BIGINT', 'UBIGINT') OR {_no_integer(f"(j ->> '{key}')", "BIGINT")})"""
+    too_large = _no_integer(f"(j ->> '{key}')", "BIGINT")
+    return f"({_json_type(key)} NOT IN ('NULL', 'BIGINT', 'UBIGINT') OR {too_large})"
 
 
 ORDER_RECORDS = f"""
     order_records AS (
         SELECT delivery, file_name, CAST(g ->> 'order_id' AS BIGINT) AS order_id,
-               CAST(g ->> 'customer_id' AS BIGINT) AS customer_id, g ->> 'order_ts' AS order_ts, g ->> 'status' AS status,
+               CAST(g ->> 'customer_id' AS BIGINT) AS customer_id,
+               g ->> 'order_ts' AS order_ts, g ->> 'status' AS status,
                {money("(g ->> 'total_amount')")} AS total_amount, g ->> 'currency' AS currency, problem
         FROM (
             SELECT *, CASE WHEN j IS NULL OR json_type(j) <> 'OBJECT'

@@ -62,7 +62,8 @@ def quarantine_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of the item feed: each line that a load leaves out, as sent, with its reason."""
     data = Dataset(spark, data_dir)
     raw, orders = data.raw_order_items, _kept_order_ids(data)
-    return _quarantined(ORDER_ITEMS, cleaning.rejected_order_items(raw, cleaning.clean_order_items(raw, orders), orders))
+    loaded = cleaning.clean_order_items(raw, orders)
+    return _quarantined(ORDER_ITEMS, cleaning.rejected_order_items(raw, loaded, orders))
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

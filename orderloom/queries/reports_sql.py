@@ -18,7 +18,8 @@ _SALES_VIEWS = {
 
 
 def _counts(views: dict[str, str], column: str) -> str:
-    return " UNION ALL ".join(f"SELECT '{name}' AS view_name, count(*) AS {column} FROM ({sql})" for name, sql in views.items())
+    counts = (f"SELECT '{name}' AS view_name, count(*) AS {column} FROM ({sql})" for name, sql in views.items())
+    return " UNION ALL ".join(counts)
 
 
 VIEW_ROW_COUNTS = _counts(_SALES_VIEWS | _QUALITY_VIEWS, "row_count")
@@ -51,8 +52,18 @@ _SECTIONS = (
         "customer_id email full_name lifetime_spend",
         "lifetime_spend DESC, customer_id",
     ),
-    ("Top 10 SKUs by Revenue and Units Sold", sales.TOP_SKUS, "sku total_revenue units_sold", "total_revenue DESC, sku"),
-    ("DQ — Duplicate Customers", quality.DUPLICATE_CUSTOMERS, "normalised_email occurrences customer_ids", "normalised_email"),
+    (
+        "Top 10 SKUs by Revenue and Units Sold",
+        sales.TOP_SKUS,
+        "sku total_revenue units_sold",
+        "total_revenue DESC, sku",
+    ),
+    (
+        "DQ — Duplicate Customers",
+        quality.DUPLICATE_CUSTOMERS,
+        "normalised_email occurrences customer_ids",
+        "normalised_email",
+    ),
     ("DQ — Orphaned Orders (missing customer)", quality.ORPHANED_ORDERS, _ORDER_COLUMNS, "order_id"),
     (
         "DQ — Invalid Order Items (qty/price ≤ 0)",

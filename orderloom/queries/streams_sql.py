@@ -67,6 +67,7 @@ DAILY_QUALITY = f"""
     )
     SELECT date, count(*) AS row_count, count(*) FILTER (odd_status) AS unknown_status,
            count(*) FILTER (odd_amount) AS bad_amount, count(*) FILTER (odd_customer) AS unknown_customer,
-           count(*) FILTER (odd_status OR odd_amount OR odd_customer) AS faulty_rows, 5 * faulty_rows > row_count AS alert
+           count(*) FILTER (odd_status OR odd_amount OR odd_customer) AS faulty_rows,
+           5 * faulty_rows > row_count AS alert
     FROM judged GROUP BY date
 """

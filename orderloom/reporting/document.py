@@ -53,7 +53,9 @@ SECTIONS = (
     Section("DQ — Duplicate Customers", catalog.DUPLICATE_CUSTOMERS, {"text": "normalised_email"}),
     Section("DQ — Orphaned Orders (missing customer)", catalog.ORPHANED_ORDERS, {"id": "order_id"}),
     Section(
-        "DQ — Invalid Order Items (qty/price ≤ 0)", catalog.INVALID_ORDER_ITEMS, {"id": "order_id", "sub_id": "line_no"}
+        "DQ — Invalid Order Items (qty/price ≤ 0)",
+        catalog.INVALID_ORDER_ITEMS,
+        {"id": "order_id", "sub_id": "line_no"},
     ),
     Section("DQ — Orders with Unknown Status", catalog.INVALID_ORDER_STATUS, {"id": "order_id"}),
 )

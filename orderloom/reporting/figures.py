@@ -24,6 +24,18 @@ def headline(daily: DataFrame) -> DataFrame:
     )
 
 
+def last_two_weeks(daily: DataFrame) -> DataFrame:
+    """One row from daily metrics: orders and revenue of the ``last`` seven days and of the ``previous`` seven."""
+    aged = daily.withColumn("week", F.floor(F.datediff(daily.agg(F.max("date")).scalar(), "date") / 7))
+    return aged.agg(
+        *(
+            or_zero(F.sum(F.when(F.col("week") == week, F.col(column)))).alias(f"{period}_{figure}")
+            for week, period in enumerate(("last", "previous"))
+            for figure, column in (("orders", "orders_count"), ("revenue", "total_revenue"))
+        )
+    )
+
+
 def quality_summary(views: Mapping[str, DataFrame]) -> DataFrame:
     """The number of ``findings`` of each named quality view, zeros included."""
     return row_counts(views).toDF("view_name", "findings")

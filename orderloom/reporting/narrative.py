@@ -52,6 +52,7 @@ class ReportFacts:
 
     headline: Row
     best_day: Row | None
+    last_weeks: Row
     recent_months: list[Row]
     top_customers: list[Row]
     top_skus: list[Row]
@@ -89,9 +90,10 @@ def gather_facts(warehouse: Warehouse) -> ReportFacts:
     figure_queries = {
         "headline": figures.headline(daily),
         "best_day": daily.orderBy(F.desc("total_revenue"), "date").limit(1),
+        "last_weeks": figures.last_two_weeks(daily),
         "recent_months": months.orderBy(F.desc("month")).limit(MONTHS_SHOWN),
-        "top_customers": view[catalog.TOP_CUSTOMERS].orderBy(F.desc("lifetime_spend"), "customer_id").limit(LEADERS_SHOWN),
-        "top_skus": view[catalog.TOP_SKUS].orderBy(F.desc("total_revenue"), "sku").limit(LEADERS_SHOWN),
+        "top_customers": _leaders(view[catalog.TOP_CUSTOMERS], "lifetime_spend", "customer_id"),
+        "top_skus": _leaders(view[catalog.TOP_SKUS], "total_revenue", "sku"),
         "customer_share": figures.top_share(sales.lifetime_spend(customers, orders), "lifetime_spend", 2),
         "sku_share": figures.top_share(sales.sku_sales(order_items), "total_revenue", 1),
     }
@@ -109,6 +111,7 @@ def gather_facts(warehouse: Warehouse) -> ReportFacts:
     return ReportFacts(
         headline=rows["headline"][0],
         best_day=next(iter(rows["best_day"]), None),
+        last_weeks=rows["last_weeks"][0],
         recent_months=rows["recent_months"][::-1],
         top_customers=rows["top_customers"],
         top_skus=rows["top_skus"],
@@ -134,6 +137,10 @@ def compose_report(facts: ReportFacts) -> str:
     return "\n\n".join(blocks) + "\n"
 
 
+def _leaders(view: DataFrame, measure: str, key: str) -> DataFrame:
+    return view.orderBy(F.desc(measure), key).limit(LEADERS_SHOWN)
+
+
 def _extent(findings: DataFrame, key: str) -> DataFrame:
     return findings.agg(F.count("*"), F.min(key), F.max(key))
 
@@ -143,7 +150,11 @@ def _checks(facts: ReportFacts) -> list[tuple[str, str, Finding]]:
     return [
         ("Duplicate customers", "Emails held by several customers: **{:,}**, including {}.", facts.duplicate_emails),
         ("Orphaned orders", "Orders without a customer: **{:,}**, including {}.", facts.orphaned_orders),
-        ("Invalid order items", "Lines without a positive quantity or price: **{:,}**, as in {}.", facts.invalid_lines),
+        (
+            "Invalid order items",
+            "Lines without a positive quantity or price: **{:,}**, on orders including {}.",
+            facts.invalid_lines,
+        ),
         ("Unknown order status", "Orders with an unrecognised status: **{:,}**, including {}.", facts.unknown_statuses),
     ]
 
@@ -167,13 +178,18 @@ def _key_metrics(facts: ReportFacts) -> Iterable[str]:
     yield "### Order trends"
     yield _table(
         ["Month", "Orders", "Revenue", "Average order"],
-        [(f"{m.month:%Y-%m}", f"{m.orders_count:,}", _money(m.total_revenue), _money(m.average)) for m in facts.recent_months],
+        [
+            (f"{m.month:%Y-%m}", f"{m.orders_count:,}", _money(m.total_revenue), _money(m.average))
+            for m in facts.recent_months
+        ],
     )
     if best := facts.best_day:
-        usual = facts.headline.orders_count / facts.headline.days_with_orders
+        usual, weeks = facts.headline.orders_count / facts.headline.days_with_orders, facts.last_weeks
         yield (
             f"A trading day averages {usual:,.1f} orders. "
-            f"The best was {best.date}, with {best.orders_count:,} worth {_money(best.total_revenue)}."
+            f"The best was {best.date}, with {best.orders_count:,} worth {_money(best.total_revenue)}. "
+            f"The last seven days had {weeks.last_orders:,} worth {_money(weeks.last_revenue)}, "
+            f"against {weeks.previous_orders:,} worth {_money(weeks.previous_revenue)} in the seven before."
         )
     yield "### Top customers"
     yield _table(
@@ -182,7 +198,8 @@ def _key_metrics(facts: ReportFacts) -> Iterable[str]:
     )
     yield "### Top SKUs"
     yield _table(
-        ["SKU", "Revenue", "Units"], [(_label(s.sku), _money(s.total_revenue), f"{s.units_sold:,}") for s in facts.top_skus]
+        ["SKU", "Revenue", "Units"],
+        [(_label(s.sku), _money(s.total_revenue), f"{s.units_sold:,}") for s in facts.top_skus],
     )
 
 

@@ -24,6 +24,9 @@ ID = LongType()
 COUNT = LongType()
 INT = IntegerType()
 TEXT = StringType()
+FLAG = BooleanType()
+DAY = DateType()
+INSTANT = TimestampType()
 MONEY = DecimalType(12, 2)
 ORDER_SUM = DecimalType(22, 2)
 LINE_SUM = DecimalType(33, 2)
@@ -90,8 +93,7 @@ class Table:
     @property
     def feed_schema(self) -> StructType:
         """The same columns as a feed delivers them, with times and money still as text."""
-        as_text = (DateType, TimestampType, DecimalType)
-        return struct_of(**{f.name: TEXT if isinstance(f.dataType, as_text) else f.dataType for f in self.schema})
+        return struct_of(**{f.name: TEXT if f.dataType in (DAY, INSTANT, MONEY) else f.dataType for f in self.schema})
 
 
 CUSTOMERS = Table(
@@ -100,9 +102,9 @@ CUSTOMERS = Table(
         customer_id=ID,
         email=TEXT,
         full_name=TEXT,
-        signup_date=DateType(),
+        signup_date=DAY,
         country_code=TEXT,
-        is_active=BooleanType(),
+        is_active=FLAG,
     ),
     key=("customer_id",),
     required=("customer_id",),
@@ -116,7 +118,7 @@ ORDERS = Table(
     schema=struct_of(
         order_id=ID,
         customer_id=ID,
-        order_ts=TimestampType(),
+        order_ts=INSTANT,
         status=TEXT,
         total_amount=MONEY,
         currency=TEXT,

@@ -16,7 +16,7 @@ from orderloom.operators.joins import lookup
 from orderloom.schema import POSITION
 from orderloom.sources import files
 from orderloom.sources.lines import FileLayout
-from orderloom.sources.scratch import scratch_folder
+from orderloom.sources.scratch import materialize, scratch_folder
 
 # Many tasks share the writing of a long file, and a lone CR or LF inside a line survives.
 RESTORED_LAYOUT = FileLayout(line_end="\r\n", parts_of=("start", "file_name"))
@@ -59,7 +59,7 @@ def restore_files(archive: DataFrame) -> RestoredFiles:
     spark = archive.sparkSession
     root = scratch_folder(spark, "restored").path
     sortable = F.lpad(F.hex(F.min(POSITION).bitwiseXOR(-(2**63))), 16, "0")
-    starts = archive.groupBy(*NAMES).agg(sortable.alias("start"))
+    starts = materialize(archive.groupBy(*NAMES).agg(sortable.alias("start")), "files")
     folders = ["delivery", "start", "file_name"]
     (
         lookup(archive, starts, NAMES)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, IntegralType
 
@@ -19,6 +19,7 @@ from orderloom.operators.joins import lookup
 from orderloom.operators.running import sum_before, with_running
 from orderloom.schema import POSITION, TEXT, Table
 from orderloom.sources.lines import BROKEN_LINE, PLAIN_FILES, WRONG_HEADER, FileLayout, Paths, read_lines
+from orderloom.sources.scratch import materialize
 
 # A field is either enclosed in quotes, with inner quotes doubled, or free of quotes and commas.
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -46,6 +47,7 @@ def rejoin_quoted_lines(lines: DataFrame) -> DataFrame:
     A line with an odd number of quotes opens or closes such a record, so a running count of those
     lines tells where each line belongs. Unlike Spark's ``multiLine`` option, this keeps files splittable.
     """
+    lines = materialize(lines, "lines")
     odd = F.regexp_count("line_text", F.lit('"')).bitwiseAND(1)
     counted = with_running(lines, ["file"], [POSITION], odd_before=sum_before(odd)).fillna({"odd_before": 0})
     spans_lines = (odd == 1) | (F.col("odd_before").bitwiseAND(1) == 1)
@@ -70,8 +72,7 @@ def parse_csv(
     ``with_wrong_headers`` keeps a wrong header line too, so that it shows even if nothing follows it.
     """
     lines = lines.where(F.col("line_text") != "")
-    width, is_record = F.col("header.width"), F.col(POSITION) != F.col("header.position")
-    body = lookup(lines, _headers(lines, table), "file").where(is_record | (width.isNull() & with_wrong_headers))
+    body, width = _without_headers(lines, table, with_wrong_headers), F.col("width")
     all_text = ", ".join(f"{name} string" for name in table.columns)
     split = body.withColumn("fields", F.from_csv("line_text", all_text, DIALECT))
 
@@ -102,11 +103,32 @@ def _widths(table: Table) -> list[int]:
     return widths
 
 
+def _without_headers(lines: DataFrame, table: Table, with_wrong_headers: bool) -> DataFrame:
+    """The lines after each file's first, with the ``width`` that its header gives it, null if wrong.
+
+    Positions cannot be compared between two scans, so the header is recognised by its content.
+    Only a file that may repeat that content is looked at again, to give back all but the first copy.
+    """
+    headers = materialize(_headers(lines, table), "headers")
+    like_header = F.xxhash64("line_text") == F.col("header_hash")
+    ordinary = lookup(lines, headers, "file").where(~like_header)
+    copies = lookup(lines, headers.where("may_repeat"), "file").where(like_header)
+    numbered = copies.withColumn("copy", F.row_number().over(Window.partitionBy("file").orderBy(POSITION)))
+    repeats = numbered.where((F.col("copy") > 1) | (F.col("width").isNull() & with_wrong_headers))
+    return ordinary.unionByName(repeats.drop("copy")).select(*lines.columns, "width")
+
+
 def _headers(lines: DataFrame, table: Table) -> DataFrame:
-    """Per file, the position of its first line and the number of columns listed there, null if wrong."""
-    width = F.coalesce(*(F.when(F.col("line_text") == ",".join(table.columns[:n]), n) for n in _widths(table)))
-    first = F.min(F.struct(F.col(POSITION).alias("position"), width.alias("width")))
-    return lines.groupBy("file").agg(first.alias("header"))
+    """Per file, the hash of its first line, how many columns that lists, and whether it may occur again."""
+    line, accepted = F.col("line_text"), {n: ",".join(table.columns[:n]) for n in _widths(table)}
+    width = F.coalesce(*(F.when(line == header, n) for n, header in accepted.items()))
+    candidates = lines.select("file", POSITION, F.xxhash64(line).alias("header_hash"), width.alias("width"))
+    summary = candidates.groupBy("file").agg(
+        F.min_by(F.struct("header_hash", "width"), POSITION).alias("first"),
+        F.count_if(F.col("header_hash").isin(*(F.xxhash64(F.lit(text)) for text in accepted.values()))).alias("copies"),
+    )
+    may_repeat = F.col("first.width").isNull() | (F.col("copies") > 1)
+    return summary.select("file", "first.*", may_repeat.alias("may_repeat"))
 
 
 def _convert(text: Column, kind: DataType) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,15 +36,12 @@ class FileLayout:
 PLAIN_FILES = FileLayout()
 
 
-def as_list(paths: Paths) -> list[str]:
-    return [paths] if isinstance(paths, str) else list(paths)
-
-
 def with_source_order(scan: DataFrame) -> DataFrame:
     """Add ``src_pos``, a value that sorts the rows of a file scan by path and then top down.
 
     It must be applied directly to the scan. There the row counter depends on nothing but the
-    file splits, so a task that is run again gives every row the same position.
+    file splits, so a task that is run again gives every row the same position. Another scan may be
+    split differently, as when executors have come or gone: same order, but other values.
     """
     position = F.struct(
         F.col("_metadata.file_path").alias("path"),
@@ -55,7 +53,13 @@ def with_source_order(scan: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, paths: Paths, layout: FileLayout = PLAIN_FILES) -> DataFrame:
     """Lines of files, folders or globs: ``line_text``, ``src_pos``, ``file`` and any partition columns."""
-    scan = spark.read.schema("value string").text(as_list(paths), lineSep=layout.line_end)
+    reader = spark.read.schema("value string")
+    try:
+        scan = reader.text([paths] if isinstance(paths, str) else list(paths), lineSep=layout.line_end)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise FileNotFoundError(f"no such file: {error.getMessageParameters()['path']}") from None
     names = [name for name in layout.parts_of if name in scan.columns]
     file = F.concat_ws("/", *names) if names else F.col(POSITION)["path"]
     return with_source_order(scan).withColumnRenamed("value", "line_text").withColumn("file", file)

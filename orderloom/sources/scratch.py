@@ -35,6 +35,8 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
     This cuts the lineage, and unlike a cache lets every later reader prune columns and push filters.
+    It also gives the planner the true size of a summary, so that a small one is broadcast before
+    the large side of its join has been shuffled.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, label).path

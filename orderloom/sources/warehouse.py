@@ -8,6 +8,7 @@ deletes a file. :meth:`Warehouse.retired_folders` lists what housekeeping may re
 
 from __future__ import annotations
 
+import atexit
 import re
 from dataclasses import dataclass
 from uuid import uuid4
@@ -42,8 +43,16 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty database whose files last as long as the application."""
-        return cls(spark, f"orderloom_{uuid4().hex}", scratch_folder(spark, "warehouse").path)
+        """A new, empty database that lasts as long as the application."""
+        warehouse = cls(spark, f"orderloom_{uuid4().hex}", scratch_folder(spark, "warehouse").path)
+
+        def drop_from_metastore() -> None:
+            if SparkSession.getActiveSession() is not None:
+                spark.sql(f"DROP DATABASE IF EXISTS `{warehouse.database}` CASCADE")
+
+        if spark.conf.get("spark.sql.catalogImplementation") == "hive":
+            atexit.register(drop_from_metastore)
+        return warehouse
 
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{_checked_name(name)}`"

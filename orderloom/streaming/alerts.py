@@ -6,24 +6,23 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType
 
 from orderloom.functions.times import utc_day
 from orderloom.operators.frames import any_of, sum_by
 from orderloom.operators.joins import drop_orphans, flag_present
 from orderloom.plans import cleaning
-from orderloom.schema import COUNT, UNKNOWN_STATUS, struct_of
+from orderloom.schema import COUNT, DAY, FLAG, UNKNOWN_STATUS, struct_of
 from orderloom.streaming.job import StreamJob
 from orderloom.streaming.tables import BatchTable
 
 DAILY_QUALITY = struct_of(
-    date=DateType(),
+    date=DAY,
     row_count=COUNT,
     unknown_status=COUNT,
     bad_amount=COUNT,
     unknown_customer=COUNT,
     faulty_rows=COUNT,
-    alert=BooleanType(),
+    alert=FLAG,
 )
 
 

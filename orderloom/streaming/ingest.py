@@ -28,7 +28,8 @@ class OrderFileIngest(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.orders = BatchTable(spark, f"{folder}/orders", StructType([*struct_of(delivery=TEXT), *ORDERS.schema]))
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine", struct_of(delivery=TEXT, line_text=TEXT, reason=TEXT))
+        rejected = struct_of(delivery=TEXT, line_text=TEXT, reason=TEXT)
+        self.quarantine = BatchTable(spark, f"{folder}/quarantine", rejected)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return parse_jsonl(stream, ORDERS)

@@ -10,7 +10,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType
+from pyspark.sql.types import StructType
 
 from orderloom.analytics.sales import TOP_N, sku_sales
 from orderloom.functions.money import average_sql
@@ -19,12 +19,12 @@ from orderloom.operators.dedup import keep_last
 from orderloom.operators.frames import sum_by
 from orderloom.plans import cleaning
 from orderloom.plans.incremental import SAVED_DAILY_METRICS
-from orderloom.schema import COUNT, ID, LINE_SUM, MONEY, ORDER_ITEMS, ORDER_SUM, ORDERS, POSITION, TEXT, struct_of
+from orderloom.schema import COUNT, DAY, ID, LINE_SUM, MONEY, ORDER_ITEMS, ORDER_SUM, ORDERS, POSITION, TEXT, struct_of
 from orderloom.streaming.job import StreamJob
 from orderloom.streaming.tables import BatchTable, MergedTable, named_in
 
 # What an order contributes to the totals.
-CONTRIBUTION = struct_of(customer_id=ID, date=DateType(), total_amount=MONEY)
+CONTRIBUTION = struct_of(customer_id=ID, date=DAY, total_amount=MONEY)
 
 
 class OrderLedger:
@@ -116,26 +116,25 @@ class TopCustomers(StreamJob):
 class TopSkus(StreamJob):
     """Publish the ``n`` SKUs with the highest revenue from a stream of raw lines, counting resent lines once.
 
-    Repeats are recognised by an aggregation rather than by ``dropDuplicates``, which would shuffle
-    every copy of a line to one task. A line is new if all its sightings bear one batch's timestamp.
+    A line may come again after any time, so every line has to be remembered. That is done in a
+    table: ``dropDuplicates`` would hold the whole feed on the executors' own disks, and would
+    shuffle every copy of a line to one task.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, n: int = TOP_N):
         super().__init__(spark, folder)
         self.n = n
+        line = StructType([ORDER_ITEMS.schema[name] for name in ORDER_ITEMS.required])
+        self.counted = MergedTable(spark, f"{folder}/counted_lines", line, combine=lambda distinct: distinct)
         totals = struct_of(sku=TEXT, total_revenue=LINE_SUM, units_sold=COUNT)
         self.sales = MergedTable(spark, f"{folder}/sku_sales", totals, partial(sum_by, keys=["sku"]))
         self.top = BatchTable(spark, f"{folder}/top_skus", totals)
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        sightings = cleaning.usable_order_items(stream).withColumn("seen", F.current_timestamp())
-        lines = sightings.groupBy(*ORDER_ITEMS.required).agg((F.min("seen") == F.max("seen")).alias("is_new"))
-        return lines.where("is_new")
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.sales.merge(batch_id, sku_sales(batch))
+        lines = cleaning.usable_order_items(batch).select(*ORDER_ITEMS.required).distinct()
+        earlier = self.counted.read(before=batch_id, only=named_in(batch, "order_id"))
+        new = self.counted.merge(batch_id, lines.join(earlier, lines.columns, "left_anti"))
+        self.sales.merge(batch_id, sku_sales(new))
         self.top.replace(batch_id, self.sales.read().orderBy(F.desc("total_revenue"), "sku").limit(self.n))
 
     def result(self) -> DataFrame:

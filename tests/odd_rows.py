@@ -43,7 +43,7 @@ _ORDERS = [
 STORED_ORDERS = [(o, c, utc(at), status, Decimal(amount), code) for o, c, at, status, amount, code in _ORDERS]
 
 _LINES = [
-    *((order, n, sku, 1, "2.00", "Tea") for order in (10, 11, 12, 14, 15) for n, sku in enumerate(["A-1", "B|2", "é-3"], 1)),
+    *((o, n, sku, 1, "2.00", "Tea") for o in (10, 11, 12, 14, 15) for n, sku in enumerate(["A-1", "B|2", "é-3"], 1)),
     (15, 7, "A-1", 2, "20.00", "TEA"),
     (15, 9, "A-1", 3, "0.00", None),
     (16, 1, "a-1 ", 1, "5.00", "Pots"),

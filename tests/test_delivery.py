@@ -1,5 +1,6 @@
 """From the files of the sample delivery to its views and report, against figures worked out by hand."""
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -99,6 +100,11 @@ def test_faults_of_files_fail_the_run_even_on_rows_that_would_be_dropped(warehou
     assert all(table.isEmpty() for table in warehouse.tables())
 
 
+def test_a_missing_file_fails_the_run(warehouse, delivery):
+    report = load_delivery(warehouse, replace(delivery, orders=f"{delivery.orders}.gone"))
+    assert report.status == "failed" and report.cause.endswith("purchases.jsonl.gone")
+
+
 def test_rules_apply_to_kept_rows_only_and_a_late_failure_leaves_no_parents(warehouse, tmp_path):
     delivery = write_delivery(
         tmp_path,

@@ -88,6 +88,14 @@ def test_each_file_has_its_own_header(spark, tmp_path):
     ]
 
 
+def test_headers_are_found_although_the_files_are_split_differently_each_time(spark, tmp_path):
+    for name, header in enumerate([ITEM_HEADER, ITEM_HEADER, "wrong"]):
+        write(tmp_path / f"{name}.csv", header, *["1,1,A,1,1,x"] * (100 + name), *[header] * name)
+    records = read_csv(spark, str(tmp_path), ORDER_ITEMS)
+    with settings(spark, TINY_SPLITS):
+        assert dict(tuples(records.groupBy("problem").count())) == {None: 201, "broken line": 1, "wrong header": 104}
+
+
 def test_the_first_record_wins_across_splits_and_files(spark, tmp_path):
     write(tmp_path / "1.csv", CUSTOMER_HEADER, *(f"{900 - n},u{n % 50}@example.com,,,,true" for n in range(120)))
     write(tmp_path / "2.csv", CUSTOMER_HEADER, *(f"{500 - n},u{n % 60}@example.com,,,,true" for n in range(400)))

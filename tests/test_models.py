@@ -123,7 +123,8 @@ def test_suggestions_beat_the_best_sellers(spark, medium_dir):
     buyers = Counter(sku for skus in known.values() for sku in skus)
     popular = sorted(buyers, key=lambda sku: (-buyers[sku], sku))
     baseline = sum(len(later[c].intersection([s for s in popular if s not in known[c]][:10])) for c in known)
-    assert sum(len(later[row.customer_id].intersection(row.suggested_skus)) for row in rows.itertuples()) >= 1.1 * baseline
+    hits = sum(len(later[row.customer_id].intersection(row.suggested_skus)) for row in rows.itertuples())
+    assert hits >= 1.1 * baseline
 
 
 @pytest.mark.parametrize("folder", ["odd_dir", "small_dir"])
@@ -162,7 +163,8 @@ def test_later_statuses_influence_no_reversal_score(small):
 
 def test_a_skus_own_category_never_influences_its_prediction(spark):
     def predicted(*lines):
-        rows = frame(spark, [(n, 1, sku, 1, 10**n, category) for n, (sku, category) in enumerate(lines)], "stored_order_items")
+        records = [(order, 1, sku, 1, 10**order, category) for order, (sku, category) in enumerate(lines)]
+        rows = frame(spark, records, "stored_order_items")
         return dict(tuples(categories.sku_category_prediction(rows).select("sku", "predicted_category")))
 
     assert predicted(("A1", "Tea"), ("B1", None)) == {"A1": None, "B1": "Tea"}

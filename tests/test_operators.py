@@ -50,7 +50,8 @@ def test_match_latest_equals_a_search_of_all_candidates(spark):
     matched = match_latest(rows, F.col("is_source"), ["key"], "at", ["id"], ["id"])
 
     def latest(key, time):
-        return max(((at, n) for n, k, at, source in records if source and k == key and at <= time), default=(0, None))[1]
+        candidates = [(at, n) for n, k, at, source in records if source and k == key and at <= time]
+        return max(candidates)[1] if candidates else None
 
     assert dict(tuples(matched.select("id", "source.id"))) == {n: latest(k, at) for n, k, at, s in records if not s}
 
@@ -84,7 +85,8 @@ def test_one_edit_pairs_of_all_short_texts(spark):
 
 
 def members_of(spark, baskets):
-    return frame(spark, [(n, item) for n, basket in enumerate(baskets) for item in basket], "basket bigint, item string")
+    members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    return frame(spark, members, "basket bigint, item string")
 
 
 @pytest.mark.parametrize("min_baskets", [1, 3, 5])

@@ -68,7 +68,8 @@ def test_estimates_when_the_sketches_overflow(spark):
     check_quantiles(order_value_quantiles(orders), orders)
 
     common = F.floor(F.pow(F.rand(1), 3) * 300)
-    skus = spark.range(400_000).select(F.when(F.rand(2) < 0.4, common).otherwise(-F.col("id")).cast("string").alias("sku"))
+    sku = F.when(F.rand(2) < 0.4, common).otherwise(-F.col("id"))
+    skus = spark.range(400_000).select(sku.cast("string").alias("sku"))
     estimates = frequent_values(skus, "sku", 0.002)
     check_frequent(estimates, skus)
     assert len(values(estimates, "sku")) > 20

@@ -99,13 +99,15 @@ def test_a_correction_moves_spend_and_a_stale_version_moves_nothing(spark, odd,
     job.prepare()
     standings = [tuples(job.result().select("customer_id", "lifetime_spend"))]
     for batch_id, (position, customer, amount) in enumerate([(5, 2, "7"), (4, 3, "99"), (6, 4, "0")]):
-        job.write_batch(frame(spark, [(position, 10, customer, "20240101", None, amount, None)], "raw_orders"), batch_id)
+        batch = frame(spark, [(position, 10, customer, "20240101", None, amount, None)], "raw_orders")
+        job.write_batch(batch, batch_id)
         standings.append(tuples(job.result().select("customer_id", "lifetime_spend")))
     assert standings == [[(1, 10)], [(2, 7)], [(2, 7)], [(4, 0)]]
 
 
 def test_files_are_picked_up_from_the_folders_of_their_deliveries(spark, tmp_path):
-    job, line = OrderFileIngest(spark, str(tmp_path / "job")), '{"order_id":1,"customer_id":2,"order_ts":"20240101","total_amount":3}'
+    job = OrderFileIngest(spark, str(tmp_path / "job"))
+    line = '{"order_id": 1, "customer_id": 2, "order_ts": "20240101", "total_amount": 3}'
     for delivery in ("web", "shop 1+2"):
         (tmp_path / "inbox" / delivery).mkdir(parents=True)
         (tmp_path / "inbox" / delivery / "a.jsonl").write_text(line)

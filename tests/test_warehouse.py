@@ -1,5 +1,6 @@
 """What loads and changes leave in a warehouse, beyond the rows that they return."""
 
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
@@ -18,7 +19,7 @@ from orderloom.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, TABLES
 from orderloom.sources.jdbc import JdbcDatabase, rehearsal_database
 from orderloom.sources.warehouse import Warehouse
 from tests import odd_rows
-from tests.support import bag, run_sql, tuples, values
+from tests.support import bag, frame, run_sql, tuples, utc, values
 
 SPARK_FAILURE = (PySparkException, Py4JJavaError)
 LOADED = (loading_sql.LOADED_CUSTOMERS, loading_sql.LOADED_ORDERS, loading_sql.LOADED_ORDER_ITEMS)
@@ -71,7 +72,11 @@ def test_a_load_that_dies_in_a_write_shows_nothing_and_resumes(warehouse, odd):
     assert warehouse.folder_of(CUSTOMERS) == customers_folder
     assert len(warehouse.retired_folders(ORDER_ITEMS)) == 1
     assert contents(warehouse) == [bag(run_sql(odd.folder, sql)) for sql in LOADED]
-    quarantined = (loading_sql.QUARANTINED_CUSTOMERS, loading_sql.QUARANTINED_ORDERS, loading_sql.QUARANTINED_ORDER_ITEMS)
+    quarantined = (
+        loading_sql.QUARANTINED_CUSTOMERS,
+        loading_sql.QUARANTINED_ORDERS,
+        loading_sql.QUARANTINED_ORDER_ITEMS,
+    )
     for table, sql in zip(TABLES, quarantined):
         assert bag(warehouse.read(f"{table.name}_quarantine")) == bag(run_sql(odd.folder, sql))
 
@@ -84,6 +89,20 @@ def test_a_fault_in_cleaning_is_caught_before_any_table_changes(odd, monkeypatch
     assert contents(warehouse) == [bag(rows) for rows in odd.stored]
 
 
+def test_a_checked_append_finds_parents_among_loaded_rows(spark, odd):
+    warehouse = stored_warehouse(odd)
+
+    def append(order_id, customer_id):
+        raw = frame(spark, [(order_id, customer_id, "20240101", "placed", "1.005", "X")], ORDERS.feed_schema)
+        incremental.append_checked(warehouse, [warehouse.stage(ORDERS, cleaning.conform(raw, ORDERS))])
+
+    append(500, 6)
+    with pytest.raises(ConstraintError, match="orders: foreign_key.*orders: primary_key"):
+        append(500, 404)
+    added = warehouse.read("orders").where("order_id = 500")
+    assert tuples(added) == [(500, 6, utc("2024-01-01"), "placed", Decimal("1.01"), "X  ")]
+
+
 def test_an_append_without_conflicts_goes_through_once(odd):
     warehouse = stored_warehouse(odd)
     new_only = odd.raw._replace(customers=odd.raw_customers.where("customer_id BETWEEN 30 AND 39"))
