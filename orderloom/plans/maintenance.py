@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.frames import union_all
 from orderloom.operators.joins import lookup, orphans
-from orderloom.schema import CUSTOMERS, ID, ORDER_ITEMS, ORDERS, Table
+from orderloom.schema import CUSTOMERS, ID, ORDERS, TABLES, Table
 from orderloom.session import concurrently
 from orderloom.sources.scratch import materialize
 from orderloom.sources.warehouse import Warehouse
@@ -23,18 +23,16 @@ def cascade_delete(warehouse: Warehouse, table: Table, condition: Column | str)
     Returns one row per deleted row: its ``table_name``, and the ids that lead down to it. Rows that
     lacked a parent before are not touched.
     """
-    deleted = {table: warehouse.read(table.name).where(condition)}
-    for child in (ORDERS, ORDER_ITEMS):
+    rows = warehouse.read(table.name)
+    doomed = F.coalesce(F.expr(condition) if isinstance(condition, str) else condition, F.lit(False))
+    deleted, surviving = {table: _ids_of(rows.where(doomed))}, {table: rows.where(~doomed)}
+    for child in TABLES:
         if child.parent in deleted:
-            deleted[child] = lookup(warehouse.read(child.name), _ids_of(deleted[child.parent]), child.parent.key)
-    _replace_children_first(warehouse, {t: orphans(warehouse.read(t.name), gone, t.key) for t, gone in deleted.items()})
-    return union_all(
-        gone.select(
-            F.lit(t.name).alias("table_name"),
-            *(name if name in gone.columns else F.lit(None).cast(ID).alias(name) for name in _ID_COLUMNS),
-        )
-        for t, gone in deleted.items()
-    )
+            rows, link = warehouse.read(child.name), child.parent.key
+            deleted[child.parent] = parents = materialize(deleted[child.parent], "deleted")
+            deleted[child], surviving[child] = _ids_of(lookup(rows, parents, link)), orphans(rows, parents, link)
+    _replace_children_first(warehouse, surviving)
+    return union_all(_as_deleted(ids, owner) for owner, ids in deleted.items())
 
 
 def merge_duplicate_customers(warehouse: Warehouse) -> DataFrame:
@@ -64,6 +62,11 @@ def _ids_of(rows: DataFrame) -> DataFrame:
     return rows.select(*(name for name in _ID_COLUMNS if name in rows.columns))
 
 
+def _as_deleted(ids: DataFrame, table: Table) -> DataFrame:
+    path = (name if name in ids.columns else F.lit(None).cast(ID).alias(name) for name in _ID_COLUMNS)
+    return ids.select(F.lit(table.name).alias("table_name"), *path)
+
+
 def _replace_children_first(warehouse: Warehouse, parents_first: dict[Table, DataFrame]) -> None:
     """Stage all tables, then publish them so that a reader never meets a new orphan."""
     writes = [partial(warehouse.stage, table, rows.select(*table.columns)) for table, rows in parents_first.items()]

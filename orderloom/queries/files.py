@@ -54,7 +54,7 @@ def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     def run(name: str) -> dict[str, object]:
         paths = ([feed[name]] if name in feed else [] for feed in feeds)
         report = load_delivery(Warehouse.scratch(spark), Delivery(*paths, RESTORED_LAYOUT))
-        log.info("delivery %s: %s", name, report)
+        log.log(logging.WARNING if report.cause else logging.INFO, "delivery %s: %s", name, report)
         return {"delivery": name, **vars(report)}
 
     outcomes = concurrently(spark, [partial(run, name) for name in sorted(set().union(*feeds))])

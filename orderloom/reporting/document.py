@@ -12,20 +12,22 @@ from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from orderloom.operators.frames import union_all
+from orderloom.operators.frames import frame_of
 from orderloom.operators.running import with_row_number
 from orderloom.plans import catalog
 from orderloom.reporting import markdown
-from orderloom.schema import ID, LINE_SUM, TEXT, Table, struct_of
+from orderloom.schema import ID, INT, LINE_SUM, TEXT, Table, struct_of
 from orderloom.session import concurrently
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, scratch_folder
 from orderloom.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+DOCUMENT_LINES = struct_of(section=INT, line_no=ID, line=TEXT)
 REPORT_DATA = Table("report_data", struct_of(line=TEXT), file_format="text")
 
 EMPTY_VIEW = "_No rows returned._"
@@ -69,13 +71,18 @@ def document_lines(warehouse: Warehouse) -> DataFrame:
 
     Each view is computed on its own, so one that fails is noted in its section and spoils no other.
     """
-    jobs = [partial(_render, warehouse, number, section) for number, section in enumerate(SECTIONS, 1)]
-    openings, bodies = zip(*concurrently(warehouse.spark, jobs))
-    parts = list(openings)
-    if bodies := [body for body in bodies if body is not None]:
-        numbered = with_row_number(union_all(bodies), ["section"], SORT_KEY.fieldNames(), "row")
-        parts.append(numbered.select("section", (F.col("row") + _LINES_BEFORE_ROWS).alias("line_no"), "line"))
-    return union_all(parts)
+    spark = warehouse.spark
+    folder = scratch_folder(spark, "sections").path
+    jobs = [partial(_render, warehouse, section, f"{folder}/section={n}") for n, section in enumerate(SECTIONS, 1)]
+    openings = [
+        {"section": number, "line_no": line_no, "line": line}
+        for number, (section, lines) in enumerate(zip(SECTIONS, concurrently(spark, jobs)), 1)
+        for line_no, line in enumerate([f"#### {section.title}", "", *lines], 1)
+    ]
+    rendered = spark.read.schema(StructType([*SORT_KEY, *struct_of(line=TEXT, section=INT)])).parquet(folder)
+    numbered = with_row_number(rendered, ["section"], SORT_KEY.names, "row")
+    rows = numbered.select("section", (F.col("row") + _LINES_BEFORE_ROWS).alias("line_no"), "line")
+    return frame_of(spark, openings, DOCUMENT_LINES).unionByName(rows)
 
 
 def write_document(warehouse: Warehouse) -> DataFrame:
@@ -88,21 +95,15 @@ def write_document(warehouse: Warehouse) -> DataFrame:
     return lines
 
 
-def _render(warehouse: Warehouse, number: int, section: Section) -> tuple[DataFrame, DataFrame | None]:
-    """The numbered opening lines of a section, and its rendered rows with their sort key."""
-
-    def heading_and(*lines: str) -> Column:
-        return F.lit([f"#### {section.title}", "", *lines])
-
-    label = F.lit(number).alias("section")
+def _render(warehouse: Warehouse, section: Section, folder: str) -> list[str]:
+    """Write a view's rows as lines with their sort key, and return the lines that go above them."""
     try:
         view = warehouse.read(section.view.name)
         key = [F.expr(section.order.get(part.name, "NULL")).cast(part.dataType).alias(part.name) for part in SORT_KEY]
-        body = materialize(view.select(label, *key, markdown.row_line(view.schema).alias("line")), "section")
-        opening = heading_and(EMPTY_VIEW) if body.isEmpty() else heading_and(*markdown.header_lines(view.columns))
+        view.select(*key, markdown.row_line(view.schema).alias("line")).write.parquet(folder)
     except (PySparkException, Py4JJavaError) as error:
         log.warning("view %s failed", section.view.name, exc_info=True)
         cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-        body, opening = None, heading_and(f"_The view {section.view.name} failed: {cause.strip().splitlines()[0]}_")
-    lines = warehouse.spark.tvf.posexplode(opening)
-    return lines.select(label, (F.col("pos") + 1).cast(ID).alias("line_no"), F.col("col").alias("line")), body
+        return [f"_The view {section.view.name} failed: {cause.strip().splitlines()[0]}_"]
+    is_empty = warehouse.spark.read.schema(SORT_KEY).parquet(folder).isEmpty()
+    return [EMPTY_VIEW] if is_empty else markdown.header_lines(view.columns)
