@@ -9,21 +9,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DataType, IntegralType
 
-from orderloom.functions.text import MISSING_MARKERS, matches_wholly, missing_to_null, null_unless_matches
+from orderloom.functions.text import MISSING_MARKERS, matches_wholly, missing_to_null
 from orderloom.operators.frames import any_of, evaluated_once
 from orderloom.operators.joins import lookup
 from orderloom.operators.running import sum_before, with_running
-from orderloom.schema import POSITION, TEXT, Table
+from orderloom.schema import FLAG, ID, INT, POSITION, Table
 from orderloom.sources.lines import BROKEN_LINE, PLAIN_FILES, WRONG_HEADER, FileLayout, Paths, read_lines
 from orderloom.sources.scratch import materialize
 
 # A field is either enclosed in quotes, with inner quotes doubled, or free of quotes and commas.
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 DIALECT = {"escape": '"'}
+# How typed fields must be written. A bare cast would also take "+1", " 1" and "yes".
+SPELLINGS = {ID: r"-?\d+", INT: r"-?\d+", FLAG: "(?i)true|false"}
 
 
 def read_csv(
@@ -72,27 +73,37 @@ def parse_csv(
     ``with_wrong_headers`` keeps a wrong header line too, so that it shows even if nothing follows it.
     """
     lines = lines.where(F.col("line_text") != "")
-    body, width = _without_headers(lines, table, with_wrong_headers), F.col("width")
-    all_text = ", ".join(f"{name} string" for name in table.columns)
-    split = body.withColumn("fields", F.from_csv("line_text", all_text, DIALECT))
+    split = _split(_without_headers(lines, table, with_wrong_headers), table)
 
-    well_formed = any_of(
-        (width == n) & matches_wholly(F.col("line_text"), f"{FIELD}(?:,{FIELD}){{{n - 1}}}") for n in _widths(table)
-    )
-    values, mistyped = {}, []
+    width, values = F.col("width"), []
+    sound = F.col("quoted").isNotNull() | (F.array_size("plain") == width)
     for index, field in enumerate(table.feed_schema):
-        text = missing_to_null(f"fields.{field.name}", markers)
-        value = _convert(text, field.dataType)
-        if field.dataType != TEXT:
-            mistyped.append(text.isNotNull() & value.isNull())
+        text = missing_to_null(f"coalesce(get(plain, {index}), quoted.{field.name})", markers)
+        value = text.try_cast(field.dataType)
+        if field.dataType in SPELLINGS:
+            sound &= text.isNull() | (matches_wholly(text, SPELLINGS[field.dataType]) & value.isNotNull())
         if field.name in table.defaults:
             value = F.when(width > index, value).otherwise(F.expr(table.defaults[field.name]))
-        values[field.name] = value
+        values.append(value.alias(field.name))
+
+    parsed = evaluated_once(split.withColumn("record", F.when(sound, F.struct(*values))), "record")
+    problem = F.when(width.isNull(), WRONG_HEADER).when(F.col("record").isNull(), BROKEN_LINE)
+    return parsed.select(*lines.columns, "record.*", problem.alias("problem"))
 
-    problem = F.when(width.isNull(), WRONG_HEADER).when(~well_formed | any_of(mistyped), BROKEN_LINE)
-    judged = evaluated_once(evaluated_once(split, "fields").withColumn("problem", problem), "problem")
-    trusted = [F.when(F.col("problem").isNull(), value).alias(name) for name, value in values.items()]
-    return judged.select(*lines.columns, *trusted, "problem")
+
+def _split(lines: DataFrame, table: Table) -> DataFrame:
+    """Add a line's fields: as the array ``plain`` if it has no quotes, which is quick, or else as ``quoted``.
+
+    ``quoted`` is a struct, and null unless the quoting is right and the fields are as many as the header's.
+    """
+    line, width = F.col("line_text"), F.col("width")
+    well_formed = any_of((width == n) & matches_wholly(line, f"{FIELD}(?:,{FIELD}){{{n - 1}}}") for n in _widths(table))
+    all_text = ", ".join(f"{name} string" for name in table.columns)
+    fields = {
+        "plain": F.when(~line.contains('"'), F.split(line, ",")),
+        "quoted": F.when(line.contains('"') & well_formed, F.from_csv(line, all_text, DIALECT)),
+    }
+    return evaluated_once(lines.withColumns(fields), *fields)
 
 
 def _widths(table: Table) -> list[int]:
@@ -129,12 +140,3 @@ def _headers(lines: DataFrame, table: Table) -> DataFrame:
     )
     may_repeat = F.col("first.width").isNull() | (F.col("copies") > 1)
     return summary.select("file", "first.*", may_repeat.alias("may_repeat"))
-
-
-def _convert(text: Column, kind: DataType) -> Column:
-    """The field as its declared type, or null. A bare cast would also take ``+1``, `` 1`` and ``yes``."""
-    if isinstance(kind, IntegralType):
-        return null_unless_matches(text, r"-?\d+").try_cast(kind)
-    if isinstance(kind, BooleanType):
-        return null_unless_matches(text, "(?i)true|false").try_cast(kind)
-    return text

@@ -1,21 +1,27 @@
 """JSON Lines feeds, read strictly.
 
-Spark's JSON source turns any token into a string and ignores whatever follows the first object
-of a line. Here fields are read as variants, which keep the type of their token, and a line that
-is not exactly one standard object with the right types carries a ``problem`` instead of values.
+Spark's JSON source turns any token into a string, passes numbers through a double, and ignores
+whatever follows the first object of a line. Here a line that is not exactly one standard object
+with the right types carries a ``problem`` instead of values, and amounts keep their written digits.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegralType, StructField
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
 
 from orderloom.operators.frames import all_of, evaluated_once
-from orderloom.schema import Table
+from orderloom.schema import ID, MONEY, TEXT, Table, struct_of
 from orderloom.sources.lines import BROKEN_LINE, PLAIN_FILES, FileLayout, Paths, read_lines
 
-STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STANDARD_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
 
 
 def read_jsonl(spark: SparkSession, paths: Paths, table: Table, layout: FileLayout = PLAIN_FILES) -> DataFrame:
@@ -28,53 +34,61 @@ def parse_jsonl(lines: DataFrame, table: Table) -> DataFrame:
 
     Fields are bound by exact name. Other keys are ignored, absent keys are null, and a repeated
     key takes its last value. Money may be a number or a string, and comes out as text.
-    """
-    parsed = lines.where(F.col("line_text") != "").withColumn("record", _single_object(table))
-    tokens = {field.name: F.col("record")[field.name] for field in table.schema}
-    kinds = F.struct(*(F.schema_of_variant(token).alias(name) for name, token in tokens.items()))
-    typed = evaluated_once(evaluated_once(parsed, "record").withColumn("kinds", kinds), "kinds")
 
-    sound = F.col("record").isNotNull() & all_of(_has_right_type(field) for field in table.schema)
-    judged = evaluated_once(typed.withColumn("problem", F.when(~sound, BROKEN_LINE)), "problem")
-    trusted = [F.when(F.col("problem").isNull(), _value(field)).alias(field.name) for field in table.schema]
-    return judged.select(*lines.columns, *trusted, "problem")
+    Most lines can be parsed straight into the feed's types. Only those where that might hide a
+    wrong type or lose a digit take the slower way through variants, which keep their token's type.
+    """
+    direct = _from_only_object(table.feed_schema, lambda fields: fields.dropFields("_end"))
+    variants = struct_of(**dict.fromkeys(table.columns, VariantType()))
+    careful = _from_only_object(variants, lambda tokens: _checked_values(tokens, table))
+    record = F.when(_needs_care(table), careful).otherwise(direct)
+    parsed = evaluated_once(lines.where(F.col("line_text") != "").withColumn("record", record), "record")
+    return parsed.select(*lines.columns, "record.*", F.when(F.col("record").isNull(), BROKEN_LINE).alias("problem"))
+
+
+def _needs_care(table: Table) -> Column:
+    """Whether a line has an escape that could disguise a key, or a column's key before an unusual token."""
+    usual = {TEXT: '"', ID: r"-?\d{1,18}\s*[,}]", MONEY: r'"|-?[\d.]{1,15}\s*[,}]'}
+    unusual = "|".join(rf'{f.name}"\s*+:\s*+(?!null|{usual.get(f.dataType, usual[TEXT])})' for f in table.schema)
+    line = F.col("line_text")
+    return line.contains("\\u") | line.rlike(f'"(?:{unusual})')
 
 
-def _single_object(table: Table) -> Column:
-    """The line's fields as a struct of variants, or null unless the line is exactly one object.
+def _from_only_object(schema: StructType, convert: Callable[[Column], Column]) -> Column:
+    """``convert`` applied to the line's fields, or null unless the line is exactly one object.
 
-    The line is parsed as the first element of an array whose second element is its own hash.
+    The line is parsed as the first element of an array whose second element holds its own hash.
     Trailing text either spoils that array or displaces the hash.
     """
-    line = F.col("line_text")
-    fields = ", ".join(f"{name}: variant" for name in table.columns)
-    wrapped = F.concat(F.lit("["), line, F.lit(',{"_end":"'), F.hex(F.xxhash64(line)), F.lit('"}]'))
-    elements = F.from_json(wrapped, f"array<struct<{fields}, _end: string>>", STANDARD_JSON)
+    seal = F.hex(F.xxhash64("line_text"))
+    sealed = F.concat(F.lit('{"pair":['), "line_text", F.lit(',{"_end":"'), seal, F.lit('"}]}'))
+    pair = ArrayType(StructType([*schema, *struct_of(_end=TEXT)]))
+    envelope = F.from_json(sealed, struct_of(pair=pair, corrupt=TEXT), STANDARD_JSON)
 
     def first_if_alone(parsed: Column) -> Column:
-        reached_end = F.get(parsed, 1)["_end"] == F.hex(F.xxhash64(line))
-        return F.when(reached_end, F.get(parsed, 0))
-
-    return F.get(F.transform(F.array(elements), first_if_alone), 0)
-
-
-def _has_right_type(field: StructField) -> Column:
-    kind = F.coalesce(F.col("kinds")[field.name], F.lit("VOID"))
-    if isinstance(field.dataType, IntegralType):
-        return kind.isin("VOID", "BIGINT")
-    if isinstance(field.dataType, DecimalType):
-        return kind.isin("VOID", "STRING", "BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
-    return kind.isin("VOID", "STRING")
-
-
-def _value(field: StructField) -> Column:
-    token = F.col("record")[field.name]
-    if isinstance(field.dataType, IntegralType):
-        return token.try_cast(field.dataType)
-    text = token.try_cast("string")
-    if isinstance(field.dataType, DecimalType):
-        # A variant holds a number with an exponent as a double, so its written digits are read again.
-        inexact = (F.col("kinds")[field.name] == "DOUBLE") & F.abs(token.try_cast("double")).between(1e-30, 1e30)
-        exact = F.from_json("line_text", f"{field.name} {field.dataType.simpleString()}")[field.name]
-        return F.coalesce(F.when(inexact, exact.cast("string")), text)
-    return text
+        first, second = F.get(parsed["pair"], 0), F.get(parsed["pair"], 1)
+        return F.when(parsed["corrupt"].isNull() & first.isNotNull() & (second["_end"] == seal), convert(first))
+
+    # Mapping over a one-element array lets the lambda use the parsed line often but parse it once.
+    return F.get(F.transform(F.array(envelope), first_if_alone), 0)
+
+
+def _checked_values(tokens: Column, table: Table) -> Column:
+    """A struct of variants as the feed's types, or null if any has the wrong type."""
+    well_typed = all_of(_may_be(tokens[field.name], field.dataType) for field in table.schema)
+    return F.when(well_typed, F.struct(*(_value(tokens[f.name], f).alias(f.name) for f in table.schema)))
+
+
+def _may_be(token: Column, column_type: DataType) -> Column:
+    accepted = {ID: "BIGINT", MONEY: "STRING|BIGINT|DECIMAL|DOUBLE"}.get(column_type, "STRING")
+    return token.isNull() | F.schema_of_variant(token).rlike(f"^(VOID|{accepted})")
+
+
+def _value(token: Column, field: StructField) -> Column:
+    value = token.try_cast(ID if field.dataType == ID else TEXT)
+    if field.dataType != MONEY:
+        return value
+    # A variant holds a number with an exponent as a double, so its written digits are read again.
+    inexact = (F.schema_of_variant(token) == "DOUBLE") & F.abs(token.try_cast("double")).between(1e-30, 1e30)
+    exact = F.from_json("line_text", StructType([field]))[field.name]
+    return F.coalesce(F.when(inexact, exact.cast(TEXT)), value)

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 import random
 from decimal import Decimal
 
@@ -12,7 +13,7 @@ from orderloom.operators.dedup import keep_first
 from orderloom.schema import CUSTOMERS, ORDER_ITEMS, ORDERS
 from orderloom.sources.archive import RESTORED_LAYOUT, RestoredFiles, restore_files
 from orderloom.sources.csv_feed import read_csv
-from orderloom.sources.json_feed import read_jsonl
+from orderloom.sources.json_feed import parse_jsonl, read_jsonl
 from orderloom.sources.lines import FileLayout, read_lines
 from tests.support import frame, settings, tuples, values
 
@@ -141,6 +142,38 @@ def test_broken_json_lines_carry_no_values(spark, tmp_path):
     ]
 
 
+def damaged_copies(lines, snippets, count):
+    """Lines with up to three random insertions, deletions or replacements each."""
+    rng = random.Random(5)
+    for _ in range(count):
+        line = rng.choice(lines)
+        for _ in range(rng.randint(1, 3)):
+            at = rng.randint(0, len(line))
+            line = line[:at] + rng.choice(snippets) + line[at + rng.choice([0, 0, 1, 1, 4]) :]
+        yield line
+
+
+def test_damaged_json_is_judged_like_the_standard_library_does(spark):
+    def expect(line):
+        try:
+            record = json.loads(line, parse_float=Decimal, parse_constant=int)
+            fields = [record.get(name) for name in ORDERS.columns]
+        except (ValueError, AttributeError):
+            return None
+        kinds = [[int], [int], [str], [str], [int, Decimal, str], [str]]
+        if all(field is None or type(field) in kind for field, kind in zip(fields, kinds)):
+            return (*fields[:4], fields[5])
+
+    originals = [
+        '{"order_id": 12, "customer_id":3, "order_ts": "a", "status": "b c", "total_amount": 1.5, "currency": "E"}',
+        '{"status":"1","x":{"status":[1]},"order_id":"7","order_id":7,"status":"2","total_amount":"1"}',
+    ]
+    lines = set(damaged_copies(originals, ["", *'"{}[]:,\\ \t.-0e', "null", "true", '", "', "\\u0041"], 6000))
+    records = parse_jsonl(frame(spark, [(line,) for line in lines], "line_text string"), ORDERS)
+    found = {line: None if problem else tuple(rest) for line, *rest, problem in tuples(records.drop("total_amount"))}
+    assert {line: found[line] for line in lines if found[line] != expect(line)} == {}
+
+
 def test_an_archive_is_restored_exactly_even_in_many_parts(spark):
     names = [("web", "b.csv"), ("web", "a.csv"), ("100%/ü*", "_x"), ("", "")]
     lines = [(7 * n - 99, *names[n // 100], f"line {n}" + ["", "\r", "\nmore"][n % 3]) for n in range(400)]
