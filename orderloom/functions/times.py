@@ -22,7 +22,7 @@ class TimeFormat(NamedTuple):
 
 
 _YEAR = r"(?!0000)\d{4}"
-_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
+_ZONE = r"(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)"
 
 # The accepted forms of time text: year first, which alone may name an offset, and the others.
 YEAR_FIRST = rf"{_YEAR}(?:-\d\d-|/\d\d/)\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d{{1,6}})?{_ZONE}?)?"
@@ -52,9 +52,14 @@ def parse_utc(text: Column, other_formats: Sequence[TimeFormat] = OTHER_FORMATS)
 
 
 def _parse_year_first(text: Column) -> Column:
-    names_zone = text.endswith("Z") | F.substring(text, -len("+00:00"), 1).isin("+", "-")
-    completion = F.when(~text.contains(":"), "T00:00:00Z").when(names_zone, "").otherwise("Z")
-    return F.concat(F.replace(text, F.lit("/"), F.lit("-")), completion).try_cast("timestamp")
+    """Read the clock time as if in UTC and then apply the offset, since the cast stops at 18 hours."""
+    has_time = text.contains(":")
+    has_offset = has_time & F.substring(text, -6, 1).isin("+", "-")
+    clock = F.when(has_offset, F.left(text, F.length(text) - 6)).otherwise(F.replace(text, F.lit("Z")))
+    as_if_utc = F.concat(F.replace(clock, F.lit("/"), F.lit("-")), F.when(has_time, "Z").otherwise("T00:00:00Z"))
+    signed_hhmm = F.when(has_offset, F.replace(F.substring(text, -6, 6), F.lit(":")).try_cast("long")).otherwise(0)
+    minutes_east = F.call_function("div", signed_hhmm, F.lit(100)) * 60 + signed_hhmm % 100
+    return F.timestamp_micros(F.unix_micros(as_if_utc.try_cast("timestamp")) - minutes_east * 60 * MICROS_PER_SECOND)
 
 
 def utc_day(instant: Column | str) -> Column:

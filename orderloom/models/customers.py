@@ -77,5 +77,6 @@ def customer_segments(customers: DataFrame, orders: DataFrame, segments: int = 5
     if not varying:
         return profiles.withColumn("segment", F.lit(0))
     points = VectorAssembler(inputCols=list(varying), outputCol="features").transform(profiles.withColumns(varying))
-    model = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment").fit(points)
+    # The block solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, tol=0.01, solver="row", predictionCol="segment").fit(points)
     return model.transform(points).select(*profiles.columns, "segment")

@@ -6,9 +6,10 @@ order, withdraws what the earlier version had contributed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,12 +17,12 @@ from orderloom.analytics.sales import TOP_N, sku_sales
 from orderloom.functions.money import average_sql
 from orderloom.functions.times import utc_day
 from orderloom.operators.dedup import keep_last
-from orderloom.operators.frames import sum_by
+from orderloom.operators.frames import frame_of, sum_by
 from orderloom.plans import cleaning
 from orderloom.plans.incremental import SAVED_DAILY_METRICS
 from orderloom.schema import COUNT, DAY, ID, LINE_SUM, MONEY, ORDER_ITEMS, ORDER_SUM, ORDERS, POSITION, TEXT, struct_of
 from orderloom.streaming.job import StreamJob
-from orderloom.streaming.tables import BatchTable, MergedTable, named_in
+from orderloom.streaming.tables import BatchTable, MergedTable, RowFilter, named_in
 
 # What an order contributes to the totals.
 CONTRIBUTION = struct_of(customer_id=ID, date=DAY, total_amount=MONEY)
@@ -61,6 +62,39 @@ class OrderLedger:
         )
 
 
+class Leaderboard:
+    """The ``n`` rows with the highest ``measure``, ties to the lower ``key``, published after each batch.
+
+    Usually only the previous leaders and the keys that a batch changed are ranked. Everyone else
+    was below the last place, and needs looking at only if that place has become easier to reach.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: str, measure: str, n: int):
+        self.table = BatchTable(spark, folder, schema)
+        self.key, self.measure, self.n = key, measure, n
+
+    def publish(self, batch_id: int, changes: DataFrame, standings: Callable[[RowFilter | None], DataFrame]) -> None:
+        """``standings`` returns the current rows of the keys that a filter selects, or without one of all keys."""
+        previous = self.table.read(before=batch_id)
+        old, new = self._best(previous).collect(), []
+        if len(old) == self.n:
+            contenders = changes.select(self.key).unionByName(previous.select(self.key))
+            new = self._best(standings(named_in(contenders, self.key))).collect()
+        if len(new) < self.n or self._place(new[-1]) > self._place(old[-1]):
+            new = self._best(standings(None)).collect()
+        board = frame_of(self.table.spark, [row.asDict() for row in new], self.table.schema)
+        self.table.replace(batch_id, self._best(board))
+
+    def read(self) -> DataFrame:
+        return self._best(self.table.read())
+
+    def _best(self, rows: DataFrame) -> DataFrame:
+        return rows.orderBy(F.desc(self.measure), self.key).limit(self.n)
+
+    def _place(self, row: Row) -> tuple:
+        return -row[self.measure], row[self.key]
+
+
 class DailyMetrics(StreamJob):
     """Keep order count, revenue and average order value per UTC day from a stream of raw orders."""
 
@@ -88,15 +122,15 @@ class TopCustomers(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame, history: DataFrame, n: int = TOP_N):
         super().__init__(spark, folder)
-        self.customers, self.history, self.n = customers, history, n
+        self.customers, self.history = customers, history
         self.ledger = OrderLedger(spark, f"{folder}/ledger", history)
         totals = struct_of(customer_id=ID, orders=COUNT, amount=ORDER_SUM)
         self.spend = MergedTable(spark, f"{folder}/spend", totals, partial(sum_by, keys=["customer_id"]))
         ranking = struct_of(customer_id=ID, email=TEXT, full_name=TEXT, lifetime_spend=ORDER_SUM)
-        self.top = BatchTable(spark, f"{folder}/top_customers", ranking)
+        self.top = Leaderboard(spark, f"{folder}/top_customers", ranking, "customer_id", "lifetime_spend", n)
 
     def prepare(self) -> None:
-        if not self.top.exists():
+        if not self.top.table.exists():
             loaded = self.history.select("customer_id", F.lit(1).alias("orders"), F.col("total_amount").alias("amount"))
             self._add_and_publish(loaded, self.HISTORY_BATCH)
 
@@ -104,13 +138,14 @@ class TopCustomers(StreamJob):
         self._add_and_publish(self.ledger.post(batch, batch_id).drop("date"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.top.read().orderBy(F.desc("lifetime_spend"), "customer_id")
+        return self.top.read()
 
     def _add_and_publish(self, changes: DataFrame, batch_id: int) -> None:
-        self.spend.merge(batch_id, sum_by(changes, ["customer_id"]))
-        spenders = self.spend.read().where(F.col("orders") > 0).withColumnRenamed("amount", "lifetime_spend")
-        ranked = spenders.join(self.customers, "customer_id").orderBy(F.desc("lifetime_spend"), "customer_id")
-        self.top.replace(batch_id, ranked.limit(self.n))
+        self.top.publish(batch_id, self.spend.merge(batch_id, sum_by(changes, ["customer_id"])), self._standings)
+
+    def _standings(self, only: RowFilter | None) -> DataFrame:
+        spenders = self.spend.read(only=only).where(F.col("orders") > 0).withColumnRenamed("amount", "lifetime_spend")
+        return spenders.join(self.customers, "customer_id")
 
 
 class TopSkus(StreamJob):
@@ -123,19 +158,18 @@ class TopSkus(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, n: int = TOP_N):
         super().__init__(spark, folder)
-        self.n = n
         line = StructType([ORDER_ITEMS.schema[name] for name in ORDER_ITEMS.required])
         self.counted = MergedTable(spark, f"{folder}/counted_lines", line, combine=lambda distinct: distinct)
         totals = struct_of(sku=TEXT, total_revenue=LINE_SUM, units_sold=COUNT)
         self.sales = MergedTable(spark, f"{folder}/sku_sales", totals, partial(sum_by, keys=["sku"]))
-        self.top = BatchTable(spark, f"{folder}/top_skus", totals)
+        self.top = Leaderboard(spark, f"{folder}/top_skus", totals, "sku", "total_revenue", n)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         lines = cleaning.usable_order_items(batch).select(*ORDER_ITEMS.required).distinct()
         earlier = self.counted.read(before=batch_id, only=named_in(batch, "order_id"))
         new = self.counted.merge(batch_id, lines.join(earlier, lines.columns, "left_anti"))
-        self.sales.merge(batch_id, sku_sales(new))
-        self.top.replace(batch_id, self.sales.read().orderBy(F.desc("total_revenue"), "sku").limit(self.n))
+        changes = self.sales.merge(batch_id, sku_sales(new))
+        self.top.publish(batch_id, changes, lambda only: self.sales.read(only=only))
 
     def result(self) -> DataFrame:
-        return self.top.read().orderBy(F.desc("total_revenue"), "sku")
+        return self.top.read()

@@ -4,18 +4,21 @@ import csv
 import io
 import json
 import random
+import re
 from decimal import Decimal
+from itertools import product
 
 from pyspark.sql import functions as F
 
 from orderloom.functions.money import parse_money
+from orderloom.functions.text import MISSING_MARKERS
 from orderloom.operators.dedup import keep_first
 from orderloom.schema import CUSTOMERS, ORDER_ITEMS, ORDERS
 from orderloom.sources.archive import RESTORED_LAYOUT, RestoredFiles, restore_files
 from orderloom.sources.csv_feed import read_csv
 from orderloom.sources.json_feed import parse_jsonl, read_jsonl
 from orderloom.sources.lines import FileLayout, read_lines
-from tests.support import frame, settings, tuples, values
+from tests.support import damaged_copies, frame, settings, tuples, values
 
 CUSTOMER_HEADER = ",".join(CUSTOMERS.columns)
 ITEM_HEADER = ",".join(ORDER_ITEMS.columns)
@@ -142,15 +145,20 @@ def test_broken_json_lines_carry_no_values(spark, tmp_path):
     ]
 
 
-def damaged_copies(lines, snippets, count):
-    """Lines with up to three random insertions, deletions or replacements each."""
-    rng = random.Random(5)
-    for _ in range(count):
-        line = rng.choice(lines)
-        for _ in range(rng.randint(1, 3)):
-            at = rng.randint(0, len(line))
-            line = line[:at] + rng.choice(snippets) + line[at + rng.choice([0, 0, 1, 1, 4]) :]
-        yield line
+def test_damaged_csv_is_accepted_only_if_it_can_be_written_that_way(spark, tmp_path):
+    def expect(line):
+        fields = next(csv.reader([line]))
+        spellings = [['"' + f.replace('"', '""') + '"', *([] if set(f) & set('",') else [f])] for f in fields]
+        if len(fields) != 6 or line not in map(",".join, product(*spellings)):
+            return None
+        fields = [None if field in MISSING_MARKERS else field for field in fields]
+        if all(fields[index] is None or re.fullmatch("-?[0-9]+", fields[index]) for index in (0, 1, 3)):
+            return tuple(int(field) if field and index in (0, 1, 3) else field for index, field in enumerate(fields))
+
+    lines = list(damaged_copies(["12,3,A-1,-4,5.5,Tea", '"12",,"A,""1""",NA,"",x'], ["", *'"",, \\-0\t\0', '""'], 4000))
+    records = read_csv(spark, write(tmp_path / "items.csv", ITEM_HEADER, *lines), ORDER_ITEMS)
+    found = [None if problem else tuple(rest) for *rest, problem in in_order(records, *ORDER_ITEMS.columns, "problem")]
+    assert {line: record for line, record in zip(lines, found, strict=True) if record != expect(line)} == {}
 
 
 def test_damaged_json_is_judged_like_the_standard_library_does(spark):

@@ -117,6 +117,11 @@ def test_segments_are_compact(spark, medium_dir):
     assert set(rows.segment) == set(range(5)) and within <= 0.32 * points.size
 
 
+def test_fewer_customers_than_segments_get_one_each(odd):
+    found = customers.customer_segments(odd.stored_customers.where("customer_id IN (1, 2)"), odd.stored_orders)
+    assert bag(found.select("segment")) == bag([(0,), (1,)])
+
+
 def test_suggestions_beat_the_best_sellers(spark, medium_dir):
     rows = run(spark, predictions.sku_recommendations, medium_dir)
     known, later = purchases(medium_dir)

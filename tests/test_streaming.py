@@ -105,6 +105,17 @@ def test_a_correction_moves_spend_and_a_stale_version_moves_nothing(spark, odd,
     assert standings == [[(1, 10)], [(2, 7)], [(2, 7)], [(4, 0)]]
 
 
+def test_the_leaderboard_finds_an_untouched_sku_when_a_leader_falls(spark, tmp_path):
+    job = TopSkus(spark, str(tmp_path), n=2)
+    batches = [{"a": 9, "b": 7, "c": 5, "d": 1}, {"d": 6}, {"a": -4, "d": -2}, {"a": -1}]
+    leaders = []
+    for batch_id, units in enumerate(batches):
+        lines = [(batch_id, 1, sku, quantity, "1", None) for sku, quantity in units.items()]
+        job.write_batch(frame(spark, lines, "raw_order_items"), batch_id)
+        leaders.append("".join(values(job.result(), "sku")))
+    assert leaders == ["ab", "ab", "ba", "bc"]
+
+
 def test_files_are_picked_up_from_the_folders_of_their_deliveries(spark, tmp_path):
     job = OrderFileIngest(spark, str(tmp_path / "job"))
     line = '{"order_id": 1, "customer_id": 2, "order_ts": "20240101", "total_amount": 3}'
