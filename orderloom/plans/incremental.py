@@ -136,7 +136,10 @@ def upsert_extract(warehouse: Warehouse, raw: Frames) -> DataFrame:
 
 
 def save_daily_metrics(warehouse: Warehouse) -> None:
-    """Compute the ``daily_metrics`` table from all loaded orders."""
+    """Compute the ``daily_metrics`` table from all loaded orders.
+
+    Upserts keep it current. After any other change to the orders it has to be saved again.
+    """
     warehouse.replace(SAVED_DAILY_METRICS, daily_totals(warehouse.read(ORDERS.name)))
 
 

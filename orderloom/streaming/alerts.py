@@ -13,7 +13,7 @@ from orderloom.operators.joins import drop_orphans, flag_present
 from orderloom.plans import cleaning
 from orderloom.schema import COUNT, DAY, FLAG, UNKNOWN_STATUS, struct_of
 from orderloom.streaming.job import StreamJob
-from orderloom.streaming.tables import BatchTable
+from orderloom.streaming.tables import StreamTable
 
 DAILY_QUALITY = struct_of(
     date=DAY,
@@ -36,7 +36,7 @@ class QualityAlerts(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame, tolerated: Fraction = Fraction(1, 5)):
         super().__init__(spark, folder)
         self.customers, self.tolerated = customers, tolerated
-        self.daily = BatchTable(spark, f"{folder}/daily_quality", DAILY_QUALITY)
+        self.daily = StreamTable(spark, f"{folder}/daily_quality", DAILY_QUALITY)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         named = drop_orphans(self.customers, batch.select("customer_id").distinct(), "customer_id")

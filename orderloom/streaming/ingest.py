@@ -15,7 +15,7 @@ from orderloom.schema import COUNT, ID, ORDER_ITEMS, ORDERS, POSITION, TEXT, str
 from orderloom.session import concurrently
 from orderloom.sources.json_feed import parse_jsonl
 from orderloom.streaming.job import StreamJob
-from orderloom.streaming.tables import BatchTable, MergedTable, named_in
+from orderloom.streaming.tables import StreamTable, named_in
 
 
 class OrderFileIngest(StreamJob):
@@ -27,9 +27,9 @@ class OrderFileIngest(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.orders = BatchTable(spark, f"{folder}/orders", StructType([*struct_of(delivery=TEXT), *ORDERS.schema]))
+        self.orders = StreamTable(spark, f"{folder}/orders", StructType([*struct_of(delivery=TEXT), *ORDERS.schema]))
         rejected = struct_of(delivery=TEXT, line_text=TEXT, reason=TEXT)
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine", rejected)
+        self.quarantine = StreamTable(spark, f"{folder}/quarantine", rejected)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return parse_jsonl(stream, ORDERS)
@@ -37,9 +37,9 @@ class OrderFileIngest(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            self.orders.append(batch_id, cleaning.usable_orders(batch))
+            self.orders.add(batch_id, cleaning.usable_orders(batch))
             unusable = cleaning.unusable_orders(batch)
-            self.quarantine.append(batch_id, unusable.withColumn("reason", F.coalesce("problem", "reason")))
+            self.quarantine.add(batch_id, unusable.withColumn("reason", F.coalesce("problem", "reason")))
         finally:
             batch.unpersist()
 
@@ -68,7 +68,7 @@ class CustomerDedup(StreamJob):
         super().__init__(spark, folder)
         schema = struct_of(src_pos=ID, email=TEXT, customer_id=ID, full_name=TEXT, rows_seen=COUNT)
         newest = partial(keep_last, keys=["email"], order="rows_seen")
-        self.customers = MergedTable(spark, f"{folder}/customers", schema, newest)
+        self.customers = StreamTable(spark, f"{folder}/customers", schema, newest)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         records = cleaning.normalise_customers(cleaning.without_markers(stream))
@@ -76,7 +76,7 @@ class CustomerDedup(StreamJob):
         return records.groupBy("email").agg(*first, F.count("*").alias("rows_seen"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.customers.merge(batch_id, batch)
+        self.customers.add(batch_id, batch)
 
     def result(self) -> DataFrame:
         return self.customers.read()
@@ -92,14 +92,14 @@ class OrderUpsert(StreamJob):
         super().__init__(spark, folder)
         merged = StructType([*ORDERS.schema, *struct_of(src_pos=ID, versions=COUNT)])
         rejected = StructType([*struct_of(src_pos=ID), *ORDERS.feed_schema, *struct_of(reason=TEXT)])
-        self.orders = MergedTable(spark, f"{folder}/orders", merged, self._latest_versions)
-        self.quarantine = BatchTable(spark, f"{folder}/quarantine", rejected)
+        self.orders = StreamTable(spark, f"{folder}/orders", merged, self._latest_versions)
+        self.quarantine = StreamTable(spark, f"{folder}/quarantine", rejected)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         changes = self._latest_versions(cleaning.usable_orders(batch).withColumn("versions", F.lit(1)))
         writes = [
-            partial(self.orders.merge, batch_id, changes),
-            partial(self.quarantine.append, batch_id, cleaning.unusable_orders(batch)),
+            partial(self.orders.add, batch_id, changes),
+            partial(self.quarantine.add, batch_id, cleaning.unusable_orders(batch)),
         ]
         concurrently(self.spark, writes)
 
@@ -123,9 +123,9 @@ class ItemRelease(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.arrived = MergedTable(spark, f"{folder}/arrived", struct_of(order_id=ID), DataFrame.distinct)
-        self.waiting = BatchTable(spark, f"{folder}/waiting", ORDER_ITEMS.feed_schema)
-        self.released = BatchTable(spark, f"{folder}/released", ORDER_ITEMS.feed_schema)
+        self.arrived = StreamTable(spark, f"{folder}/arrived", struct_of(order_id=ID), DataFrame.distinct)
+        self.waiting = StreamTable(spark, f"{folder}/waiting", ORDER_ITEMS.feed_schema)
+        self.released = StreamTable(spark, f"{folder}/released", ORDER_ITEMS.feed_schema)
 
     def transform(self, orders: DataFrame, order_items: DataFrame) -> DataFrame:
         lines = order_items.withColumn("is_line", F.lit(True))
@@ -133,11 +133,11 @@ class ItemRelease(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.where(F.col("order_id").isNotNull())
-        self.arrived.merge(batch_id, batch.where(~F.col("is_line")).select("order_id").distinct())
+        self.arrived.add(batch_id, batch.where(~F.col("is_line")).select("order_id").distinct())
         lines = batch.where("is_line").select(*ORDER_ITEMS.columns).unionByName(self.waiting.read(before=batch_id))
         arrived = self.arrived.read(only=named_in(lines, "order_id"))
         waiting = self.waiting.replace(batch_id, orphans(lines, arrived, "order_id"))
-        self.released.append(batch_id, orphans(lines, waiting.select("order_id").distinct(), "order_id"))
+        self.released.add(batch_id, orphans(lines, waiting.select("order_id").distinct(), "order_id"))
 
     def result(self) -> DataFrame:
         return self.released.read()

@@ -22,7 +22,7 @@ from orderloom.plans import cleaning
 from orderloom.plans.incremental import SAVED_DAILY_METRICS
 from orderloom.schema import COUNT, DAY, ID, LINE_SUM, MONEY, ORDER_ITEMS, ORDER_SUM, ORDERS, POSITION, TEXT, struct_of
 from orderloom.streaming.job import StreamJob
-from orderloom.streaming.tables import BatchTable, MergedTable, RowFilter, named_in
+from orderloom.streaming.tables import BEFORE_FIRST_BATCH, RowFilter, StreamTable, named_in
 
 # What an order contributes to the totals.
 CONTRIBUTION = struct_of(customer_id=ID, date=DAY, total_amount=MONEY)
@@ -36,7 +36,7 @@ class OrderLedger:
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame | None = None):
         schema = struct_of(order_id=ID, src_pos=ID, counted=CONTRIBUTION, withdrawn=CONTRIBUTION)
-        self.versions = MergedTable(spark, folder, schema, partial(keep_last, keys=ORDERS.key))
+        self.versions = StreamTable(spark, folder, schema, partial(keep_last, keys=ORDERS.key))
         self.history = history
 
     def post(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -55,7 +55,7 @@ class OrderLedger:
             loaded = of_this_batch(self.history).select("order_id", contribution.alias("loaded"))
             newer = newer.join(loaded, "order_id", "left").withColumn("withdrawn", F.coalesce("withdrawn", "loaded"))
 
-        posted = self.versions.merge(batch_id, newer)
+        posted = self.versions.add(batch_id, newer)
         entries = posted.select(F.stack(F.lit(2), F.lit(1), "counted", F.lit(-1), "withdrawn").alias("orders", "entry"))
         return entries.where(F.col("entry").isNotNull()).select(
             "entry.customer_id", "entry.date", "orders", (F.col("orders") * F.col("entry.total_amount")).alias("amount")
@@ -70,7 +70,7 @@ class Leaderboard:
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, key: str, measure: str, n: int):
-        self.table = BatchTable(spark, folder, schema)
+        self.table = StreamTable(spark, folder, schema)
         self.key, self.measure, self.n = key, measure, n
 
     def publish(self, batch_id: int, changes: DataFrame, standings: Callable[[RowFilter | None], DataFrame]) -> None:
@@ -101,7 +101,7 @@ class DailyMetrics(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.ledger = OrderLedger(spark, f"{folder}/ledger")
-        self.daily = BatchTable(spark, f"{folder}/daily_metrics", SAVED_DAILY_METRICS.schema)
+        self.daily = StreamTable(spark, f"{folder}/daily_metrics", SAVED_DAILY_METRICS.schema)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         figures = ["date", "orders_count", "total_revenue"]
@@ -117,22 +117,19 @@ class DailyMetrics(StreamJob):
 class TopCustomers(StreamJob):
     """Publish the ``n`` highest-spending of ``customers`` as raw orders stream in on top of ``history``."""
 
-    # The spend of the loaded orders is recorded as if by a batch before the first.
-    HISTORY_BATCH = -1
-
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame, history: DataFrame, n: int = TOP_N):
         super().__init__(spark, folder)
         self.customers, self.history = customers, history
         self.ledger = OrderLedger(spark, f"{folder}/ledger", history)
         totals = struct_of(customer_id=ID, orders=COUNT, amount=ORDER_SUM)
-        self.spend = MergedTable(spark, f"{folder}/spend", totals, partial(sum_by, keys=["customer_id"]))
+        self.spend = StreamTable(spark, f"{folder}/spend", totals, partial(sum_by, keys=["customer_id"]))
         ranking = struct_of(customer_id=ID, email=TEXT, full_name=TEXT, lifetime_spend=ORDER_SUM)
         self.top = Leaderboard(spark, f"{folder}/top_customers", ranking, "customer_id", "lifetime_spend", n)
 
     def prepare(self) -> None:
         if not self.top.table.exists():
             loaded = self.history.select("customer_id", F.lit(1).alias("orders"), F.col("total_amount").alias("amount"))
-            self._add_and_publish(loaded, self.HISTORY_BATCH)
+            self._add_and_publish(loaded, BEFORE_FIRST_BATCH)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._add_and_publish(self.ledger.post(batch, batch_id).drop("date"), batch_id)
@@ -141,7 +138,7 @@ class TopCustomers(StreamJob):
         return self.top.read()
 
     def _add_and_publish(self, changes: DataFrame, batch_id: int) -> None:
-        self.top.publish(batch_id, self.spend.merge(batch_id, sum_by(changes, ["customer_id"])), self._standings)
+        self.top.publish(batch_id, self.spend.add(batch_id, sum_by(changes, ["customer_id"])), self._standings)
 
     def _standings(self, only: RowFilter | None) -> DataFrame:
         spenders = self.spend.read(only=only).where(F.col("orders") > 0).withColumnRenamed("amount", "lifetime_spend")
@@ -159,16 +156,16 @@ class TopSkus(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, n: int = TOP_N):
         super().__init__(spark, folder)
         line = StructType([ORDER_ITEMS.schema[name] for name in ORDER_ITEMS.required])
-        self.counted = MergedTable(spark, f"{folder}/counted_lines", line, combine=lambda distinct: distinct)
+        self.counted = StreamTable(spark, f"{folder}/counted_lines", line)
         totals = struct_of(sku=TEXT, total_revenue=LINE_SUM, units_sold=COUNT)
-        self.sales = MergedTable(spark, f"{folder}/sku_sales", totals, partial(sum_by, keys=["sku"]))
+        self.sales = StreamTable(spark, f"{folder}/sku_sales", totals, partial(sum_by, keys=["sku"]))
         self.top = Leaderboard(spark, f"{folder}/top_skus", totals, "sku", "total_revenue", n)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         lines = cleaning.usable_order_items(batch).select(*ORDER_ITEMS.required).distinct()
         earlier = self.counted.read(before=batch_id, only=named_in(batch, "order_id"))
-        new = self.counted.merge(batch_id, lines.join(earlier, lines.columns, "left_anti"))
-        changes = self.sales.merge(batch_id, sku_sales(new))
+        new = self.counted.add(batch_id, lines.join(earlier, lines.columns, "left_anti"))
+        changes = self.sales.add(batch_id, sku_sales(new))
         self.top.publish(batch_id, changes, lambda only: self.sales.read(only=only))
 
     def result(self) -> DataFrame:

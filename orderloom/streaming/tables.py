@@ -8,91 +8,45 @@ therefore produces the same table however often it is stopped and replayed.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderloom.operators.joins import drop_orphans, in_range_of
-from orderloom.sources import files
+from orderloom.sources.files import NewFolder, names_in
 
+# The id under which a job may record what precedes its stream, whose batches count from 0.
+BEFORE_FIRST_BATCH = -1
 COMPACT_EVERY = 16
 
 RowFilter = Callable[[DataFrame], DataFrame]
 
 
 class _Commit(NamedTuple):
-    batch_id: int
-    is_snapshot: bool
+    """A folder that holds what the batches ``first`` to ``last`` contribute."""
+
+    first: int
+    last: int
     folder: str
 
     @classmethod
     def from_marker(cls, marker: str) -> _Commit:
-        """Markers are named ``<kind>_<batch id>-<folder's suffix>-<marker's suffix>``."""
-        kind, batch_id = marker.rsplit("-", 2)[0].split("_")
-        return cls(int(batch_id), kind == "snapshot", marker.rpartition("-")[0])
-
-
-class BatchTable:
-    """A table whose content is its latest snapshot plus the rows appended since."""
-
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType):
-        self.spark = spark
-        self.folder = folder
-        self.schema = schema
-        self._written: list[tuple[_Commit, files.NewFolder, files.NewFolder]] = []
-
-    def exists(self) -> bool:
-        return bool(self._live())
+        """Markers are named ``batches_<first>_<last>-<folder's suffix>-<marker's suffix>``."""
+        _, first, last = marker.rsplit("-", 2)[0].split("_")
+        return cls(int(first), int(last), marker.rpartition("-")[0])
 
-    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Add a batch's rows. Returns a scan of them, which spares computing them again."""
-        return self._write(batch_id, "increment", rows)
-
-    def replace(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole content as of this batch. Returns a scan of them."""
-        written = self._write(batch_id, "snapshot", rows)
-        self._remove_own_writes_before(self._live(before=batch_id))
-        return written
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The content now, or as it was before the given batch."""
-        return self._scan([commit.folder for commit in self._live(before)])
+class StreamTable:
+    """A table that batches add to or replace, without ever rewriting all of it.
 
-    def _scan(self, folders: list[str]) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(*(f"{self.folder}/{name}" for name in folders))
-        # Known emptiness lets the optimizer drop the joins and unions that the table takes part in.
-        return rows if folders else rows.where("false")
+    With ``combine``, which reduces any rows to one per key with the same result in any order and
+    grouping, adding is merging: a batch writes only its changes, and reading combines them.
 
-    def _write(self, batch_id: int, kind: str, rows: DataFrame) -> DataFrame:
-        data = files.NewFolder(self.spark, self.folder, f"{kind}_{batch_id}")
-        rows.to(self.schema).write.mode("append").parquet(data.path)
-        marker = files.NewFolder(self.spark, f"{self.folder}/_commits", data.name)
-        self._written.append((_Commit.from_marker(marker.name), marker, data))
-        return self._scan([data.name])
-
-    def _live(self, before: int | None = None) -> list[_Commit]:
-        commits = map(_Commit.from_marker, files.names_in(self.spark, f"{self.folder}/_commits"))
-        one_each = {commit[:2]: commit for commit in commits if before is None or commit.batch_id < before}
-        in_order = sorted(one_each.values())
-        last_snapshot = max((index for index, commit in enumerate(in_order) if commit.is_snapshot), default=0)
-        return in_order[last_snapshot:]
-
-    def _remove_own_writes_before(self, needed: list[_Commit]) -> None:
-        """Remove what this object wrote and neither the content nor a replay of this batch still needs."""
-        while needed and self._written[0][0][:2] < needed[0][:2]:
-            _, marker, data = self._written.pop(0)
-            marker.remove()
-            data.remove()
-
-
-class MergedTable(BatchTable):
-    """A table with one row per key, into which batches are merged without rewriting it.
-
-    ``combine`` reduces any rows of the table's schema to one per key, and must give the same
-    result in any order and grouping. A batch only appends; reading combines. Every so many
-    batches the combined rows are saved as a snapshot, which bounds the work of a reader.
+    Every 16 batches their folders are compacted into one, every 256 those, and so on. A reader thus
+    opens few folders, and a row is rewritten only a few times however long the stream runs.
     """
 
     def __init__(
@@ -100,25 +54,71 @@ class MergedTable(BatchTable):
         spark: SparkSession,
         folder: str,
         schema: StructType,
-        combine: Callable[[DataFrame], DataFrame],
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         compact_every: int = COMPACT_EVERY,
     ):
-        super().__init__(spark, folder, schema)
+        self.spark = spark
+        self.folder = folder
+        self.schema = schema
         self.combine = combine
         self.compact_every = compact_every
+        self._written: dict[_Commit, tuple[NewFolder, NewFolder]] = {}
 
-    def merge(self, batch_id: int, changes: DataFrame) -> DataFrame:
-        """Merge a batch's changes. Returns a scan of them."""
-        written = self.append(batch_id, changes)
-        if sum(not commit.is_snapshot for commit in self._live()) >= self.compact_every:
-            self.replace(batch_id, self.read())
-        return written
+    def exists(self) -> bool:
+        return bool(self._live())
 
-    def read(self, before: int | None = None, only: RowFilter | None = None) -> DataFrame:
-        """The combined rows. ``only`` may select whole keys first, so that just these are combined."""
-        rows = super().read(before)
+    def read(self, before: float = math.inf, only: RowFilter | None = None) -> DataFrame:
+        """The content now or before a batch. ``only`` may select whole keys, so that just these are combined."""
+        rows = self._scan(self._live(before))
         return self.combine(only(rows) if only else rows)
 
+    def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Append or merge a batch's rows. Returns a scan of them, which spares computing them again."""
+        written = self._write(batch_id, batch_id, rows)
+        span = 1
+        while batch_id > 0 and (batch_id + 1) % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        if span > 1:
+            first = batch_id + 1 - span
+            self._write(first, batch_id, self.combine(self._scan(c for c in self._live() if c.first >= first)))
+        return written
+
+    def replace(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole content as of this batch. Returns a scan of them."""
+        return self._write(BEFORE_FIRST_BATCH, batch_id, rows)
+
+    def _scan(self, commits: Iterable[_Commit]) -> DataFrame:
+        paths = [f"{self.folder}/{commit.folder}" for commit in commits]
+        rows = self.spark.read.schema(self.schema).parquet(*paths)
+        # Known emptiness lets the optimizer drop the joins and unions that the table takes part in.
+        return rows if paths else rows.where("false")
+
+    def _write(self, first: int, last: int, rows: DataFrame) -> DataFrame:
+        data = NewFolder(self.spark, self.folder, f"batches_{first}_{last}")
+        rows.to(self.schema).write.mode("append").parquet(data.path)
+        marker = NewFolder(self.spark, f"{self.folder}/_commits", data.name)
+        commit = _Commit.from_marker(marker.name)
+        self._written[commit] = (marker, data)
+        self._remove_superseded(before=last - self.compact_every)
+        return self._scan([commit])
+
+    def _live(self, before: float = math.inf) -> list[_Commit]:
+        """The fewest commits that cover every batch before the given one exactly once, newest first."""
+        commits = map(_Commit.from_marker, names_in(self.spark, f"{self.folder}/_commits"))
+        live = []
+        for commit in sorted(commits, key=lambda c: (-c.last, c.first)):
+            if commit.last < before:
+                live.append(commit)
+                before = commit.first
+        return live
+
+    def _remove_superseded(self, before: int) -> None:
+        """Remove this object's own folders that were superseded so long ago that no replay or reader needs them."""
+        old = {commit for commit in self._written if commit.last < before}
+        for commit in old.difference(self._live(before) if old else ()):
+            for folder in self._written.pop(commit):
+                folder.remove()
+
 
 def named_in(batch: DataFrame, column: str) -> RowFilter:
     """A filter for the rows of a large table whose ``column`` holds a value that a batch names."""

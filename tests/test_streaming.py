@@ -13,7 +13,7 @@ from orderloom.streaming.alerts import QualityAlerts
 from orderloom.streaming.ingest import CustomerDedup, ItemRelease, OrderFileIngest, OrderUpsert, order_file_stream
 from orderloom.streaming.metrics import DailyMetrics, TopCustomers, TopSkus
 from orderloom.streaming.replay import backlog_of_lines, backlog_of_records, replay
-from orderloom.streaming.tables import MergedTable
+from orderloom.streaming.tables import StreamTable
 from tests.support import bag, frame, run_sql, tuples, values
 
 
@@ -128,9 +128,10 @@ def test_files_are_picked_up_from_the_folders_of_their_deliveries(spark, tmp_pat
 
 def test_a_merged_table_counts_replayed_batches_once_and_does_not_pile_up_folders(spark, tmp_path):
     schema = struct_of(name=TEXT, total=COUNT)
-    table = MergedTable(spark, str(tmp_path), schema, partial(sum_by, keys=["name"]), compact_every=2)
-    for batch_id in [0, 0, 1, 1, 2, 3, 3, 4, 5, 6, 7]:
-        table.merge(batch_id, frame(spark, [("a", 10**batch_id)], schema))
+    table = StreamTable(spark, str(tmp_path), schema, partial(sum_by, keys=["name"]), compact_every=2)
+    for batch_id in [0, 0, 1, 1, 2, 3, 3, 4, 5, 6, 7, 8, 9, 10]:
+        table.add(batch_id, frame(spark, [("a", 10**batch_id)], schema))
         assert tuples(table.read()) == [("a", int("1" * (batch_id + 1)))]
-    assert tuples(table.read(before=7)) == [("a", 1_111_111)]
-    assert len(list(Path(tmp_path, "_commits").iterdir())) == 4
+    assert tuples(table.read(before=9)) == [("a", 111_111_111)]
+    kept = sorted(path.name.split("-")[0] for path in Path(tmp_path).glob("batches_*"))
+    assert kept == ["batches_0_7", "batches_10_10", "batches_8_8", "batches_8_9", "batches_9_9"]
