@@ -34,7 +34,10 @@ def null_unless_matches(text: Column, pattern: str) -> Column:
 
 
 def missing_to_null(column: str, markers: Sequence[str] = MISSING_MARKERS) -> Column:
-    """The named column with null for a missing marker. Leave ``NA`` out of ``markers`` where it means Namibia."""
+    """A column, given by name or as SQL, with null for a missing marker.
+
+    Leave ``NA`` out of ``markers`` where it means Namibia.
+    """
     if not markers:
         return F.col(column)
     return F.expr(f"CASE WHEN {column} NOT IN ({', '.join(map(sql_string, markers))}) THEN {column} END")

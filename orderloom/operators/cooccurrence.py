@@ -55,7 +55,8 @@ def _count_by_tiles(members: DataFrame, tile: int) -> DataFrame:
     within = tiles.select(F.explode("items").alias("x"), "items").select("x", F.explode("items").alias("y"))
 
     meetings = (
-        tiles.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
+        tiles.where(F.col("tiles") > 1)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .where(F.col("other") != F.col("tile"))
         .select(F.struct("basket", F.least("tile", "other"), F.greatest("tile", "other")).alias("meeting"), "items")
         .repartition(shuffle_width(members.sparkSession), "meeting")

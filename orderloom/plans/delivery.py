@@ -26,9 +26,10 @@ from orderloom.plans.incremental import append_checked
 from orderloom.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, POSITION, TABLES, Frames, Table
 from orderloom.session import concurrently
 from orderloom.sources.csv_feed import read_csv
+from orderloom.sources.files import NewFolder
 from orderloom.sources.json_feed import read_jsonl
 from orderloom.sources.lines import BROKEN_LINE, PLAIN_FILES, WRONG_HEADER, FileLayout, Paths
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, scratch_folder
 from orderloom.sources.warehouse import Staged, Warehouse
 
 UNREADABLE_TIME = "unreadable time"
@@ -66,7 +67,8 @@ def load_delivery(warehouse: Warehouse, delivery: Delivery) -> LoadReport:
     started = time.perf_counter()
     create_tables(warehouse)
     try:
-        staged = _stage_clean_rows(warehouse, delivery)
+        with scratch_folder(warehouse.spark, "delivery") as scratch:
+            staged = _stage_clean_rows(warehouse, _sound_records(delivery, scratch))
         append_checked(warehouse, staged)
     except (ConstraintError, FileNotFoundError) as error:
         return LoadReport("failed", round(time.perf_counter() - started, 3), cause=str(error))
@@ -117,12 +119,15 @@ def _minding_time(records: DataFrame, column: str, normalise: Callable[[DataFram
     return normalised.withColumn("problem", F.coalesce("problem", unreadable)).drop("time_given", "line_text")
 
 
-def _stage_clean_rows(warehouse: Warehouse, delivery: Delivery) -> list[Staged]:
-    spark = warehouse.spark
-    feeds = read_delivery(spark, delivery)
-    records = Frames(*concurrently(spark, [partial(materialize, feed, "records") for feed in feeds]))
+def _sound_records(delivery: Delivery, scratch: NewFolder) -> Frames:
+    """Parse the files once, and fail before anything is shuffled if they have faults."""
+    feeds = read_delivery(scratch.spark, delivery)
+    records = Frames(*concurrently(scratch.spark, [partial(materialize, feed, "records", scratch) for feed in feeds]))
     require_none(map(file_faults, records, TABLES))
+    return records
 
+
+def _stage_clean_rows(warehouse: Warehouse, records: Frames) -> list[Staged]:
     def stage(table: Table, rows: DataFrame, parent: Staged | None = None) -> Staged:
         if parent:
             link = parent.table.key

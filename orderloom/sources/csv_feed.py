@@ -22,6 +22,7 @@ from orderloom.sources.scratch import materialize
 
 # A field is either enclosed in quotes, with inner quotes doubled, or free of quotes and commas.
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+# The second option defaults to NUL, which the parser would then drop from quoted fields.
 DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 # How typed fields must be written. A bare cast would also take "+1", " 1" and "yes".
 SPELLINGS = {ID: r"-?\d+", INT: r"-?\d+", FLAG: "(?i)true|false"}

@@ -44,7 +44,8 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 class NewFolder:
     """A folder that this process has just created under a name of its own.
 
-    It is the only kind of path that the library ever moves things in or removes.
+    It is the only kind of path that the library ever moves things in or removes. Used in a ``with``
+    statement, it is removed at the end of the block.
     """
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
@@ -54,6 +55,12 @@ class NewFolder:
         self._file_system, self._location = _resolve(spark, self.path)
         self._file_system.mkdirs(self._location)
 
+    def __enter__(self) -> NewFolder:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.remove()
+
     def move(self, source: str, target: str) -> None:
         """Rename an entry; both paths are relative to this folder."""
         _, old = _resolve(self.spark, f"{self.path}/{source}")

@@ -31,14 +31,16 @@ def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
     return folder
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, within: NewFolder | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
     This cuts the lineage, and unlike a cache lets every later reader prune columns and push filters.
     It also gives the planner the true size of a summary, so that a small one is broadcast before
     the large side of its join has been shuffled.
+
+    The table lasts as long as the application, or as the scratch folder that it is placed ``within``.
     """
     spark = rows.sparkSession
-    path = scratch_folder(spark, label).path
+    path = (NewFolder(spark, within.path, label) if within else scratch_folder(spark, label)).path
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
