@@ -104,12 +104,12 @@ def _cuts_in_hot_groups(keyed: DataFrame) -> list[Row]:
     wanted = min(CUTS_PER_TASK * shuffle_width(keyed.sparkSession), MAX_CUTS // 2)
     drawn = (
         keyed.sample(fraction=min(1.0, wanted / max(keyed.count(), 1)), seed=0)
-        .agg(F.explode(F.sort_array(F.collect_list("_key"))).alias("key"))
-        .select(F.xxhash64("key.group").alias("group"), F.to_json("key", _EXACT_JSON).alias("key"))
-        .collect()
+        .orderBy("_key")
+        .select(F.xxhash64("_key.group").alias("group"), F.to_json("_key", _EXACT_JSON).alias("key"))
+        .take(MAX_CUTS)
     )
     draws_in = Counter(cut.group for cut in drawn)
-    return [cut for cut in drawn if 2 * draws_in[cut.group] >= CUTS_PER_TASK][:MAX_CUTS]
+    return [cut for cut in drawn if 2 * draws_in[cut.group] >= CUTS_PER_TASK]
 
 
 def _with_slice(keyed: DataFrame, cuts: list[Row]) -> DataFrame:
