@@ -145,8 +145,8 @@ def _extent(findings: DataFrame, key: str) -> DataFrame:
     return findings.agg(F.count("*"), F.min(key), F.max(key))
 
 
-def _checks(facts: ReportFacts) -> list[tuple[str, str, Finding]]:
-    """Per quality view: its heading, what its rows are, and what it found."""
+def _quality_views(facts: ReportFacts) -> list[tuple[str, str, Finding]]:
+    """Per quality view: its heading, the sentence for a count and examples, and what it found."""
     return [
         ("Duplicate customers", "Emails held by several customers: **{:,}**, including {}.", facts.duplicate_emails),
         ("Orphaned orders", "Orders without a customer: **{:,}**, including {}.", facts.orphaned_orders),
@@ -161,7 +161,7 @@ def _checks(facts: ReportFacts) -> list[tuple[str, str, Finding]]:
 
 def _summary(facts: ReportFacts) -> str:
     total = facts.headline
-    counts = [finding.count for _, _, finding in _checks(facts) if finding.count]
+    counts = [finding.count for _, _, finding in _quality_views(facts) if finding.count]
     health = "All four quality checks are clean."
     if counts:
         health = f"⚠️ Quality findings number **{sum(counts):,}**, from {len(counts)} of the four checks."
@@ -204,7 +204,7 @@ def _key_metrics(facts: ReportFacts) -> Iterable[str]:
 
 
 def _quality_findings(facts: ReportFacts) -> Iterable[str]:
-    for heading, sentence, finding in _checks(facts):
+    for heading, sentence, finding in _quality_views(facts):
         yield f"### {heading}"
         yield "⚠️ " + sentence.format(finding.count, finding.examples) if finding.count else "None found."
 

@@ -1,13 +1,17 @@
 """The written data document and business report."""
 
 import re
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import Row
 
 from orderloom.queries import reports
 from orderloom.queries.warehouses import reporting_warehouse
 from orderloom.reporting.document import REPORT_DATA, write_document
+from orderloom.reporting.narrative import LEADERS_SHOWN, MONTHS_SHOWN, Finding, ReportFacts, compose_report
 from tests.support import tuples, values
 
 HEADINGS = ["## Executive Summary", "## Key Metrics", "## Data Quality Findings", "## Notable Observations"]
@@ -45,3 +49,20 @@ def test_the_report_has_four_parts_and_stays_short(spark, request, folder):
     assert max(len(text.split()), len(re.findall(r"\w+", text))) < 600
     if folder == "odd_dir":
         assert "1 | Ann \\| Trade Desk | 41.00" in lines
+
+
+def test_the_report_stays_short_when_every_check_fails_and_every_name_is_long():
+    day, many, much, name = date(2024, 1, 1), 10**12, Decimal(10**15), "a b " * 1000
+    totals = {"orders_count": many, "total_revenue": much}
+    facts = ReportFacts(
+        Row(first_day=day, last_day=day, days_with_orders=9999, **totals),
+        Row(date=day, **totals),
+        Row(last_orders=many, last_revenue=much, previous_orders=many, previous_revenue=much),
+        [Row(month=day, average=much, **totals)] * MONTHS_SHOWN,
+        [Row(customer_id=many, full_name=name, lifetime_spend=much)] * LEADERS_SHOWN,
+        [Row(sku=name, total_revenue=much, units_sold=many)] * LEADERS_SHOWN,
+        0.5,
+        0.5,
+        *[Finding(many, name, name.upper())] * 7,
+    )
+    assert len(compose_report(facts).split()) < 600
