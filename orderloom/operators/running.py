@@ -26,7 +26,8 @@ CUTS_PER_TASK = 8
 # Bounds the cut points in the plan, and with them the broadcast table of slice summaries.
 MAX_CUTS = 20_000
 
-_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
+# JSON options under which a value comes back unchanged.
+EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX"}
 
 
 @dataclass(frozen=True)
@@ -105,7 +106,7 @@ def _cuts_in_hot_groups(keyed: DataFrame) -> list[Row]:
     drawn = (
         keyed.sample(fraction=min(1.0, wanted / max(keyed.count(), 1)), seed=0)
         .orderBy("_key")
-        .select(F.xxhash64("_key.group").alias("group"), F.to_json("_key", _EXACT_JSON).alias("key"))
+        .select(F.xxhash64("_key.group").alias("group"), F.to_json("_key", EXACT_JSON).alias("key"))
         .take(MAX_CUTS)
     )
     draws_in = Counter(cut.group for cut in drawn)
@@ -122,7 +123,7 @@ def _with_slice(keyed: DataFrame, cuts: list[Row]) -> DataFrame:
     key_array, found = ArrayType(keyed.schema["_key"].dataType), F.col("_slice")
     for step in (1 << bit for bit in reversed(range(len(cuts).bit_length()))):
         keys = ",".join(cut.key for cut in cuts[step - 1 :: 2 * step])
-        probes = F.from_json(F.lit(f"[{keys}]"), key_array, _EXACT_JSON)
+        probes = F.from_json(F.lit(f"[{keys}]"), key_array, EXACT_JSON)
         beyond = F.col("_hot") & (F.get(probes, found) < F.col("_key"))
         sliced = sliced.withColumn("_slice", 2 * found + F.when(beyond, 1).otherwise(0))
     return evaluated_once(sliced, "_slice")
