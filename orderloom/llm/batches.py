@@ -85,14 +85,14 @@ def text_slices(batches: Batches, max_bytes: int = SLICE_BYTES) -> Batches:
 
 
 def whole_groups(batches: Batches, key: str) -> Batches:
-    """Regroup rows that are sorted by the integer column ``key`` so that no key spans two batches."""
+    """Regroup rows whose equal values of the integer column ``key`` are adjacent, so that none spans two batches."""
     held: list[pa.RecordBatch] = []
     for batch in filter(len, batches):
         keys = batch[key].to_numpy()
         if held and held[-1][key][-1].as_py() == keys[-1]:
             held.append(batch)
             continue
-        last_group = np.searchsorted(keys, keys[-1])
+        last_group = run_bounds(keys)[-2]
         if held or last_group:
             yield pa.concat_batches([*held, batch.slice(0, last_group)])
         held = [batch.slice(last_group)]

@@ -23,3 +23,8 @@ def unpack_row(rows: DataFrame, added: Sequence[str]) -> DataFrame:
 def text_or_empty() -> Column:
     """The ``text`` column, with null read as the empty text."""
     return F.coalesce("text", F.lit("")).alias("text")
+
+
+def document_key() -> Column:
+    """A never-null ``key`` that orders documents by ``doc_id``, nulls first, and tells apart texts under one id."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("digest")).alias("key")

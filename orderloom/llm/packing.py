@@ -60,6 +60,13 @@ def pack_documents(
     return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
+def unpack_pieces(sequences: DataFrame) -> DataFrame:
+    """One row per piece of packed sequences, with its ``sequence_id`` and the ``ids`` that the sequence holds for it."""
+    own_ids = F.col("ids").substr((4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int"))
+    pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
+    return pieces.select("doc_id", "start", "length", own_ids.alias("ids"), "doc_tokens", "sequence_id", "offset")
+
+
 @dataclass
 class _PartialPartition:
     """Some items dealt over the windows: a min-heap of the windows in use, each its load and its items."""

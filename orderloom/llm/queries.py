@@ -14,14 +14,19 @@ from orderloom.llm.chat import format_conversations
 from orderloom.llm.columns import text_or_empty
 from orderloom.llm.decontamination import find_contamination
 from orderloom.llm.host_quality import judge_documents
-from orderloom.llm.packing import pack_documents
+from orderloom.llm.jaccard_join import JaccardJoin
+from orderloom.llm.language import identify_languages, train_language_model
+from orderloom.llm.line_templates import TemplateTree
+from orderloom.llm.packing import pack_documents, unpack_pieces
 from orderloom.llm.sharding import assign_shards
+from orderloom.llm.token_counts import characters_within, count_prefixes, total_tokens
 from orderloom.llm.token_files import read_token_files, write_token_files
 from orderloom.sources.scratch import materialize, scratch_folder
 
 FILE_END_ID = 2
 SEQUENCE_END_ID = 1
 SEQUENCE_TOKENS = 2048
+TOKEN_LIMIT = 512
 SHARDS = 8
 
 
@@ -29,6 +34,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class and number of links, at a Jaccard similarity of 0.8 on five-word n-grams."""
+    return JaccardJoin().classes(read_table(spark, data_dir, "documents"))
+
+
 def stored_token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as compressed token files; per document, what reading them back gives."""
     path = f"{scratch_folder(spark, 'tokens').path}/stream"
@@ -38,15 +48,8 @@ def stored_token_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens; one row per piece of a document."""
-    return piece_checksums(pack_documents(read_table(spark, data_dir, "documents"), SEQUENCE_TOKENS, SEQUENCE_END_ID))
-
-
-def piece_checksums(sequences: DataFrame) -> DataFrame:
-    """The pieces of packed sequences, each with the checksum of the ids that its sequence holds for it."""
-    own_ids = F.col("ids").substr((4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int"))
-    return sequences.select("sequence_id", "ids", F.inline("pieces")).select(
-        "doc_id", "start", "length", F.crc32(own_ids).alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
-    )
+    sequences = pack_documents(read_table(spark, data_dir, "documents"), SEQUENCE_TOKENS, SEQUENCE_END_ID)
+    return unpack_pieces(sequences).withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +61,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *measures, base_failed, "kept", *reasons)
 
 
+def without_template_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's text without the lines whose template five or more documents share."""
+    return TemplateTree().drop_recurring_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the words that lie in ten-word windows of benchmark items, and a digest of those items."""
     findings = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -71,6 +79,27 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def token_budgets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's bytes and tokens, and how many of its characters fit 512 tokens."""
+    over_limit = total_tokens() > TOKEN_LIMIT
+    fitting = F.when(over_limit, characters_within(TOKEN_LIMIT)).otherwise(F.size("prefix_tokens") - 1)
+    return count_prefixes(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        total_tokens().cast("long").alias("n_tokens"),
+        over_limit.alias("over_limit"),
+        fitting.cast("long").alias("chars_within_limit"),
+    )
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, by a model that has not seen the third of them that is ``held_out``."""
+    documents = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3).eqNullSafe(1)
+    predicted = identify_languages(documents, train_language_model(documents.where(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
 def curve_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's place in eight shards of equal row count, clustered by language, source and size."""
     content = text_or_empty().cast("binary")
