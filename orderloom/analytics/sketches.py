@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import utc_day, utc_month
+from orderloom.session import shuffle_width
 
 # 2**14 registers give a standard error of 0.8%; small counts are exact.
 HLL_PRECISION = 14
@@ -43,26 +44,28 @@ def order_value_quantiles(orders: DataFrame) -> DataFrame:
     return grouped.withColumns({name: F.col("estimates")[i] for i, name in enumerate(QUANTILES)}).drop("estimates")
 
 
-def frequent_values(rows: DataFrame, column: str, min_share: float, sketches: int = 8) -> DataFrame:
+def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame:
     """The values that hold ``min_share`` of a column's non-null rows, with their ``estimated_rows``.
 
     Every such value is listed and none that holds under half that share. An estimate is off by at
-    most a quarter of ``min_share`` of the rows. Values are dealt by hash to several frequent-items
-    sketches, so that no single task has to merge the sketches of all the others.
+    most a quarter of ``min_share`` of the rows. The tasks' frequent-items sketches are merged in two
+    rounds, so that no task merges more than about the square root of their number.
     """
     threshold = 0.75 * min_share
     listed = math.ceil(2 / min_share)
     # A sketch that tracks m items errs by less than 3.5 / m of the rows that it has seen.
     tracked = math.ceil(3.5 / (0.25 * min_share))
-    per_sketch = (
+    mergers = math.isqrt(max(shuffle_width(rows.sparkSession), len(rows.inputFiles())))
+    per_merger = (
         rows.where(F.col(column).isNotNull())
-        .groupBy(F.pmod(F.xxhash64(column), F.lit(sketches)))
-        .agg(
-            F.count("*").alias("rows"),
-            F.call_function("approx_top_k", column, F.lit(listed), F.lit(tracked)).alias("top"),
-        )
+        .withColumn("merger", F.spark_partition_id() % mergers)
+        .groupBy("merger")
+        .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(`{column}`, {tracked})").alias("sketch"))
+    )
+    merged = per_merger.groupBy(F.lit(True)).agg(
+        F.sum("rows").alias("rows"),
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {listed})").alias("top"),
     )
-    merged = per_sketch.agg(F.sum("rows").alias("rows"), F.flatten(F.collect_list("top")).alias("top"))
     return (
         merged.select("rows", F.inline("top"))
         .where(F.col("count") >= threshold * F.col("rows"))

@@ -33,6 +33,11 @@ def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))
 
 
+def as_column(expression: Column | str) -> Column:
+    """A column, or SQL text as one."""
+    return F.expr(expression) if isinstance(expression, str) else expression
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(lambda left, right: left & right, conditions, F.lit(True))
 

@@ -7,11 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.bitmaps import bit_of, word_of
 from orderloom.operators.constraints import rule_conditions
 from orderloom.operators.frames import all_present, one_row_per_match, union_all
 from orderloom.operators.joins import lookup
 from orderloom.plans.cleaning import without_markers
 from orderloom.schema import ID, POSITION, TABLES, Frames, Table
+from orderloom.sources.scratch import materialize_summary
 
 
 def as_read(raw: Frames) -> Frames:
@@ -67,16 +69,17 @@ def missing_parents(raw: Frames, stored: Frames) -> DataFrame:
 def screen_for_missing_orders(orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """The order ids that lines name but ``orders`` lacks, each with its number of ``item_rows``.
 
-    Sent ids are packed 64 to a word before the shuffle. Ids are issued nearly in sequence, so that
-    takes a few bits per order, as a Bloom filter would; but it misses nothing, and it is joined
-    like any table instead of having to fit in every executor.
+    Both feeds' ids are packed 64 to a word before the shuffle. Ids are issued nearly in sequence, so
+    that takes a few bits per order, as a Bloom filter would; but it misses nothing. Lines are then
+    counted only for the words in which an id is missing.
     """
-    word = F.shiftright("order_id", 6).alias("word")
-    bit = F.expr("shiftleft(1L, CAST(order_id & 63 AS INT))")
-    sent = orders.groupBy(word).agg(F.bit_or(bit).alias("bits"))
-    named = order_items.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(F.count("*").alias("item_rows"))
-    screened = lookup(named.select("*", word), sent, "word", "left")
-    return screened.where(F.coalesce("bits", F.lit(0)).bitwiseAND(bit) == 0).select("order_id", "item_rows")
+    word, bit = word_of("order_id"), bit_of("order_id")
+    named = order_items.where(F.col("order_id").isNotNull()).select("order_id", word)
+    both = named.select("word", bit.alias("named"), F.lit(0).alias("sent")).union(orders.select(word, F.lit(0), bit))
+    words = both.groupBy("word").agg(F.bit_or("named").bitwiseAND(F.bitwise_not(F.bit_or("sent"))).alias("missing"))
+    gaps = materialize_summary(words.where(F.col("missing") != 0), "missing-orders")
+    unmatched = lookup(named, gaps, "word").where(F.col("missing").bitwiseAND(bit) != 0)
+    return unmatched.groupBy("order_id").agg(F.count("*").alias("item_rows"))
 
 
 def _rows_per_key(key: Sequence[str], **frames: DataFrame) -> DataFrame:

@@ -31,6 +31,12 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in and below a folder."""
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small UTF-8 file, replacing the content of an earlier one."""
     write_bytes(spark, path, text.encode("utf-8"))

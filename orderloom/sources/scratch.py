@@ -7,9 +7,10 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.session import runs_in_one_process
-from orderloom.sources.files import NewFolder
+from orderloom.sources.files import NewFolder, size_of
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+MAX_BROADCAST_BYTES = 8 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,3 +45,15 @@ def materialize(rows: DataFrame, label: str, within: NewFolder | None = None) ->
     path = (NewFolder(spark, within.path, label) if within else scratch_folder(spark, label)).path
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_summary(rows: DataFrame, label: str) -> DataFrame:
+    """:func:`materialize` for the usually small side of a join, which is broadcast if it turns out to be small.
+
+    It is written without compression or dictionaries, so that its size on disk bounds its size in memory.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, label).path
+    rows.write.mode("append").option("parquet.enable.dictionary", False).parquet(path, compression="none")
+    summary = spark.read.schema(rows.schema).parquet(path)
+    return summary.hint("broadcast") if size_of(spark, path) <= MAX_BROADCAST_BYTES else summary

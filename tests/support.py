@@ -76,6 +76,10 @@ def values(rows, column):
     return [value for (value,) in tuples(rows.select(column))]
 
 
+def contents(warehouse):
+    return [bag(table) for table in warehouse.tables()]
+
+
 def _comparable(value):
     if isinstance(value, float):
         return float(f"{value:.11g}")
@@ -100,5 +104,22 @@ def settings(spark, changes):
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def failing_once(warehouse, method, table):
+    """Within the block, the first call of a warehouse's method for a table fails."""
+    original, failures = getattr(warehouse, method), [OSError("storage is down")]
+
+    def unreliable(target, *rest):
+        if target is table and failures:
+            raise failures.pop()
+        return original(target, *rest)
+
+    setattr(warehouse, method, unreliable)
+    try:
+        yield
+    finally:
+        delattr(warehouse, method)
+
+
 def physical_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
