@@ -2,54 +2,74 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.times import utc_day
+from orderloom.models.calendar import DailyCounts
 from orderloom.models.period import Period
 from orderloom.models.regression import fit_probability
 from orderloom.sources.scratch import materialize
 
-LOOKBACK_DAYS = 365
-LATELY_DAYS = 60
+# The shares of all earlier orders that lie before each day on which the model practises its question.
+PRACTICE_CUTS = (0.4, 0.6, 0.8)
+# A customer's pace is measured several times, each with older orders fading at another rate.
+HALF_LIVES_DAYS = (30, 120, 480)
 
 
 def repeat_purchase_scores(customers: DataFrame, orders: DataFrame, period: Period) -> DataFrame:
     """Each customer who ordered in the previous period, with the probability of ordering in this one.
 
-    The model learns the same question one period earlier, where the answer is already history.
-    ``ordered_again`` gives the true outcome beside the ``score``.
+    The model learns the same question on days inside whatever history there is, allowing for the time
+    that was left to answer it. ``ordered_again`` gives the true outcome beside the ``score``.
     """
-    lookback, idle, span = F.col("lookback_orders"), F.col("idle_days"), F.col("span_days")
-    # The orders that the customer's own pace would have brought during the silence.
-    missed = idle * lookback / (span + 30)
-    features = [idle / LOOKBACK_DAYS, *map(F.log1p, ("past_orders", "late_orders", lookback, missed))]
-    score = fit_probability(_habits(customers, orders, period.previous), F.col("ordered_again"), features)
-    habits = _habits(customers, orders, period)
-    return habits.select("customer_id", "past_orders", "ordered_again", F.round(score, 6).alias("score"))
-
-
-def _habits(customers: DataFrame, orders: DataFrame, period: Period) -> DataFrame:
-    """How each recent customer ordered in the year before a period, and whether they ordered in it."""
-    day = F.col("day")
-    age = period.days_until_start(day)
-    looked_at = age.between(1, LOOKBACK_DAYS)
-    per_customer = (
-        orders.select("customer_id", utc_day("order_ts").alias("day"))
-        .where(looked_at | period.contains(day))
-        .groupBy("customer_id")
+    days = period.day_numbers()
+    history = DailyCounts.of(orders, utc_day("order_ts")).before(days[0])
+    shares = np.cumsum(history.counts) / history.counts.sum()
+    cuts = {int(day) for share in PRACTICE_CUTS for day in history.days[shares >= share][:1]}
+    habits = _habits(orders, history, [*cuts, int(days[0])], period)
+    habits = materialize(habits.join(customers.select("customer_id"), "customer_id"), "habits")
+
+    paces = [F.col(f"pace_{half_life}") for half_life in HALF_LIVES_DAYS]
+    # The last feature is the orders that the customer's own pace would have brought during the silence.
+    features = [*(F.log1p(pace * len(days)) for pace in paces), F.log1p(paces[-1] * F.col("idle_days"))]
+    practice = F.col("cut") < int(days[0])
+    score = fit_probability(habits.where(practice), F.col("ordered_again"), features, F.col("horizon") / len(days))
+    scored = habits.where(~practice).withColumn("score", F.round(score, 6))
+    return scored.select("customer_id", "past_orders", "ordered_again", "score")
+
+
+def _habits(orders: DataFrame, history: DailyCounts, cuts: Iterable[int], period: Period) -> DataFrame:
+    """Per ``cut`` day and recent customer: the orders per observed day before it, and whether one followed in time."""
+    ahead, recent_days = period.day_numbers(), len(period.previous.day_numbers())
+
+    def question(cut: int) -> str:
+        ages = cut - history.before(cut).days
+        observed = (f"{(0.5 ** (ages / half_life)).sum()}D AS days_{half_life}" for half_life in HALF_LIVES_DAYS)
+        horizon = min(ahead[0] - cut, len(ahead)) if cut < ahead[0] else len(ahead)
+        return f"struct({cut} AS cut, {horizon} AS horizon, {', '.join(observed)})"
+
+    age = F.col("cut") - F.unix_date(utc_day("order_ts"))
+    paces = (
+        F.sum(F.when(age > 0, F.try_divide(F.pow(0.5, age / days), f"days_{days}"))).alias(f"pace_{days}")
+        for days in HALF_LIVES_DAYS
+    )
+    return (
+        orders.select("customer_id", "order_ts", F.inline(F.array(*map(F.expr, map(question, cuts)))))
+        .groupBy("customer_id", "cut", "horizon")
         .agg(
-            F.count_if(period.previous.contains(day)).alias("past_orders"),
-            F.count_if(age.between(1, LATELY_DAYS)).alias("late_orders"),
-            F.count_if(looked_at).alias("lookback_orders"),
-            F.min(F.when(looked_at, age)).alias("idle_days"),
-            (F.max(F.when(looked_at, age)) - F.min(F.when(looked_at, age))).alias("span_days"),
-            F.max(period.contains(day)).alias("ordered_again"),
+            F.count_if(age.between(1, recent_days)).alias("past_orders"),
+            F.min(F.when(age > 0, age)).alias("idle_days"),
+            F.max(age.between(1 - F.col("horizon"), 0)).alias("ordered_again"),
+            *paces,
         )
+        .where(F.col("past_orders") > 0)
     )
-    return per_customer.where(F.col("past_orders") > 0).join(customers.select("customer_id"), "customer_id")
 
 
 def customer_segments(customers: DataFrame, orders: DataFrame, segments: int = 5, seed: int = 1) -> DataFrame:

@@ -1,98 +1,104 @@
-"""Forecasts of orders per day and of units per SKU. Only days before the period influence them."""
+"""Forecasts of orders per day and of units per SKU. All days before the period influence them, and no others."""
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import or_zero
 from orderloom.functions.times import utc_day
+from orderloom.models.calendar import DAYS_PER_YEAR, DailyCounts
 from orderloom.models.period import Period
-from orderloom.models.regression import fit_count
+from orderloom.operators.frames import frame_of
 from orderloom.operators.joins import lookup
 from orderloom.quality.products import commonest_category
+from orderloom.schema import COUNT, DAY, NUMBER, struct_of
 from orderloom.sources.scratch import materialize
 
-DAYS_PER_YEAR = 365.25
-YEARLY_HARMONICS = 2
+DAILY_FORECAST = struct_of(date=DAY, actual_orders=COUNT, expected_orders=NUMBER)
 
 # How many lines of its own a category or SKU needs before they count as much as the overall figure.
-SEASON_PRIOR_LINES = 50
+SEASON_PRIOR_LINES = 8
 QUANTITY_PRIOR_LINES = 30
-# Growth outside this range says more about where history begins than about demand.
-GROWTH_RANGE = (0.5, 2.0)
 
 
 def daily_orders_forecast(orders: DataFrame, period: Period) -> DataFrame:
     """Each day of the period with its ``expected_orders`` and, for comparison, its ``actual_orders``.
 
-    A Poisson regression learns the weekly pattern and, given a year of history, trend and season.
-    Days without any order are left out of it: they are the failed ingestions that it should expose.
+    Days without any order are not learned from: they are the failed ingestions that it should expose.
     """
-    day = F.col("date")
-    per_day = materialize(orders.groupBy(utc_day("order_ts").alias("date")).count(), "daily-orders")
-    history = per_day.where(period.starts_after(day))
-
-    features = [F.weekday(day) == weekday for weekday in range(1, 7)]
-    if (history.agg(F.datediff(F.max(day), F.min(day))).first()[0] or 0) >= DAYS_PER_YEAR:
-        years = -period.days_until_start(day) / DAYS_PER_YEAR
-        waves = [wave(years * math.tau * k) for k in range(1, YEARLY_HARMONICS + 1) for wave in (F.sin, F.cos)]
-        features += [years, *waves]
-    expected = fit_count(history, F.col("count"), features)
-
-    calendar = orders.sparkSession.tvf.explode(period.days()).toDF("date")
-    return calendar.join(per_day, "date", "left").select(
-        "date", or_zero("count").alias("actual_orders"), F.round(expected, 4).alias("expected_orders")
-    )
+    counted = DailyCounts.of(orders, utc_day("order_ts"))
+    actual = dict(zip(counted.days.tolist(), counted.counts.tolist()))
+    days = period.day_numbers()
+    expected = counted.before(days[0]).forecast(days).round(4)
+    rows = ((day, actual.get(day, 0), forecast) for day, forecast in zip(days.tolist(), expected))
+    return frame_of(orders.sparkSession, [dict(zip(DAILY_FORECAST.names, row)) for row in rows], DAILY_FORECAST)
 
 
-def sku_demand_forecast(orders: DataFrame, order_items: DataFrame, period: Period) -> DataFrame:
+def sku_demand_forecast(
+    orders: DataFrame, order_items: DataFrame, period: Period, half_life_days: float = 730
+) -> DataFrame:
     """Each SKU that sold in the previous period, with its ``past_units``, ``actual_units`` and ``predicted_units``.
 
-    Most SKUs sell too little to show a season of their own, so the forecast is a product of
-    estimates, each made where there is enough data: the SKU's lines in three earlier periods, the
-    share of such lines that its category sold in this season a year ago, the growth of all lines
-    over a year, and the SKU's units per line.
+    Most SKUs sell too little to show a trend or season of their own, so the forecast is a product of
+    estimates, each made where there is enough data: the lines expected of all SKUs together, the SKU's
+    share of all lines so far, the season of its category's share, and its units per line. In those
+    shares a line counts half as much for every ``half_life_days`` of its age.
     """
-    per_sku = materialize(_demand_history(orders, order_items, period), "demand")
-    total = per_sku.agg(*(or_zero(F.sum(name)).alias(name) for name in per_sku.columns[2:])).first()
-    growth = total.past_lines / total.past_lines_last_year if total.past_lines_last_year else 1.0
-    growth = min(max(growth, GROWTH_RANGE[0]), GROWTH_RANGE[1])
-
-    def shrunk_ratio(part: Column, lines: Column, overall_part: int, prior_lines: int) -> Column:
-        return (part + prior_lines * overall_part / max(total.lines, 1)) / (lines + prior_lines)
-
-    season = shrunk_ratio(F.sum("season_lines"), F.sum("lines"), total.season_lines, SEASON_PRIOR_LINES)
-    seasons = per_sku.groupBy("shelf").agg(season.alias("season"))
-    per_line = shrunk_ratio(F.col("units"), F.col("lines"), total.units, QUANTITY_PRIOR_LINES)
-    predicted = F.col("lines") * F.col("season") * growth * per_line if total.season_lines else F.col("past_units")
-    return lookup(per_sku.where(F.col("past_units") > 0), seasons, "shelf").select(
-        "sku", "past_units", "actual_units", predicted.cast("double").alias("predicted_units")
-    )
-
-
-def _demand_history(orders: DataFrame, order_items: DataFrame, period: Period) -> DataFrame:
-    """Per SKU, its category in history as a never-null ``shelf``, and its lines and units by period."""
     day, quantity = F.col("day"), F.col("quantity")
-    past, season = period.previous.contains(day), period.shifted(-12).contains(day)
-    past_last_year = period.previous.shifted(-12).contains(day)
-    learned_from = past | season | past_last_year
-    counts = {
-        "lines": F.count_if(learned_from),
-        "past_lines": F.count_if(past),
-        "season_lines": F.count_if(season),
-        "past_lines_last_year": F.count_if(past_last_year),
-        "units": F.sum(F.when(learned_from, quantity).otherwise(0)),
-        "past_units": F.sum(F.when(past, quantity).otherwise(0)),
-        "actual_units": F.sum(F.when(period.contains(day), quantity).otherwise(0)),
+    dated = orders.select("order_id", utc_day("order_ts").alias("day"))
+    sold = lookup(order_items.where(quantity > 0), dated, "order_id").select("sku", "category", "quantity", "day")
+    sold = materialize(sold, "sales")
+    ahead = period.day_numbers()
+    history = DailyCounts.of(sold, day).before(ahead[0])
+    expected = history.forecast(ahead)
+
+    weight = F.when(period.starts_after(day), F.pow(0.5, period.days_until_start(day) / half_life_days)).otherwise(0)
+    angle = math.tau * F.unix_date(day) / DAYS_PER_YEAR
+    sums = {
+        "lines": weight,
+        "units": weight * quantity,
+        "sines": weight * F.sin(angle),
+        "cosines": weight * F.cos(angle),
+        "past_units": F.when(period.previous.contains(day), quantity).otherwise(0),
+        "actual_units": F.when(period.contains(day), quantity).otherwise(0),
     }
-    dated = orders.select("order_id", utc_day("order_ts").alias("day")).where(learned_from | period.contains(day))
-    return (
-        lookup(order_items.where(quantity > 0), dated, "order_id")
-        .groupBy("sku", F.when(learned_from, F.col("category")).alias("category"))
-        .agg(*(count.alias(name) for name, count in counts.items()))
+    per_sku = materialize(
+        sold.groupBy("sku", F.when(period.starts_after(day), F.col("category")).alias("category"))
+        .agg(F.count("*").alias("votes"), *(F.sum(value).alias(name) for name, value in sums.items()))
         .groupBy("sku")
-        .agg(F.array(commonest_category("lines")).alias("shelf"), *(F.sum(name).alias(name) for name in counts))
+        .agg(F.array(commonest_category("votes")).alias("shelf"), *(F.sum(name).alias(name) for name in sums)),
+        "demand",
+    )
+    all_lines, all_units = (total or 1.0 for total in per_sku.agg(F.sum("lines"), F.sum("units")).first())
+    weighted = DailyCounts(history.days, history.counts * 0.5 ** ((ahead[0] - history.days) / half_life_days))
+    seasons = per_sku.groupBy("shelf").agg(_season_factor(weighted, DailyCounts(ahead, expected)).alias("season"))
+    per_line = (F.col("units") + QUANTITY_PRIOR_LINES * all_units / all_lines) / (F.col("lines") + QUANTITY_PRIOR_LINES)
+    predicted = float(expected.sum()) * F.col("lines") / all_lines * F.col("season") * per_line
+    return lookup(per_sku.where(F.col("past_units") > 0), seasons, "shelf").select(
+        "sku", "past_units", "actual_units", F.round(predicted, 4).alias("predicted_units")
     )
+
+
+def _season_factor(history: DailyCounts, ahead: DailyCounts) -> Column:
+    """An aggregate over a category's SKUs: its share of the lines ahead, relative to its share so far.
+
+    The share is regressed on the sine and cosine of the time of year, which takes only their sums over the
+    category's lines. Each principal direction is shrunk by how little of it the history has covered.
+    """
+
+    def on_circle(counted: DailyCounts) -> tuple[np.ndarray, np.ndarray]:
+        angles = math.tau * counted.days / DAYS_PER_YEAR
+        return np.stack((np.sin(angles), np.cos(angles))), counted.counts / (counted.counts.sum() or 1)
+
+    points, shares = on_circle(history)
+    centre = points @ shares
+    variances, directions = np.linalg.eigh((points * shares) @ points.T - np.outer(centre, centre))
+    lines, factor = F.sum("lines"), F.lit(1.0)
+    for variance, direction in zip(variances.tolist(), directions.T):
+        sine, cosine, usual, move = map(float, (*direction, direction @ centre, direction @ np.dot(*on_circle(ahead))))
+        leaning = sine * F.sum("sines") + cosine * F.sum("cosines") - usual * lines
+        factor += (move - usual) * leaning / (variance * lines + SEASON_PRIOR_LINES)
+    return F.greatest(factor, F.lit(0.0))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,9 +43,9 @@ class Period:
     def days_until_start(self, day: Column) -> Column:
         return F.datediff(_literal(self.first_day), day)
 
-    def days(self) -> Column:
-        """An array of all its days."""
-        return F.sequence(_literal(self.first_day), _literal(self.last_day))
+    def day_numbers(self) -> np.ndarray:
+        """All its days, counted from 1970."""
+        return np.arange(self.first_day, self.shifted(self.months).first_day, dtype="datetime64[D]").astype(np.int64)
 
 
 def _literal(day: date) -> Column:

@@ -1,8 +1,8 @@
-"""Generalised linear models that are fitted by MLlib and applied as plain column expressions."""
+"""Logistic regression that is fitted by MLlib and applied as a plain column expression."""
 
 from __future__ import annotations
 
-import math
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
@@ -10,39 +10,36 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.money import or_zero
+from orderloom.operators.frames import frame_of
 from orderloom.sources.scratch import materialize
 
-# Keeps the fit finite when a feature is constant or separates the outcomes.
-RIDGE = 1e-4
+log = logging.getLogger(__name__)
 
+# The weight of the prior on the coefficients, in examples. It keeps a fit on few examples modest.
+PRIOR_EXAMPLES = 4
 
-def fit_probability(examples: DataFrame, outcome: Column, features: Sequence[Column]) -> Column:
-    """Logistic regression: an expression in ``features`` for the probability that ``outcome`` is true."""
-    training, rows, positives = _training_set(examples, outcome, features)
-    if not 0 < positives < rows:
-        return F.lit((positives + 1) / (rows + 2))
-    return 1 / (1 + F.exp(-_linear_predictor(training, features, "binomial")))
 
+def fit_probability(
+    examples: DataFrame, outcome: Column, features: Sequence[Column], exposure: Column | None = None
+) -> Column:
+    """An expression in ``features`` for the probability that ``outcome`` is true.
 
-def fit_count(examples: DataFrame, count: Column, features: Sequence[Column]) -> Column:
-    """Poisson regression: an expression in ``features`` for the expected ``count``."""
-    training, rows, total = _training_set(examples, count, features)
-    if rows <= len(features) or not total:
-        return F.lit(total / max(rows, 1))
-    # However far a trend is extrapolated, one count is not expected to exceed all counts ever seen.
-    return F.exp(F.least(_linear_predictor(training, features, "poisson"), F.lit(math.log(total))))
-
-
-def _training_set(examples: DataFrame, label: Column, features: Sequence[Column]) -> tuple[DataFrame, int, float]:
-    """The examples as vectors, written once for the passes of the fit, with their number and summed label."""
+    One average example of each outcome is added, as in Laplace's rule, so the fit exists for any input.
+    An example that had only the share ``exposure`` of the usual time to come true has its odds scaled by that.
+    """
     names = [f"x{index}" for index in range(len(features))]
-    numeric = examples.select(*(column.cast("double") for column in (label, *features))).toDF("label", *names)
-    training = materialize(numeric, "training")
-    rows, total = training.agg(F.count("*"), F.sum("label")).first()
-    return VectorAssembler(inputCols=names, outputCol="features").transform(training), rows, total or 0.0
-
-
-def _linear_predictor(training: DataFrame, features: Sequence[Column], family: str) -> Column:
-    model = GeneralizedLinearRegression(family=family, regParam=RIDGE, tol=1e-3).fit(training)
+    offset = F.lit(0) if exposure is None else F.log(exposure)
+    numeric = examples.select(*(column.cast("double") for column in (outcome, offset, *features)))
+    training = materialize(numeric.toDF("label", "offset", *names), "training")
+    count, *averages = training.agg(F.count("*"), *(or_zero(F.avg(name)) for name in training.columns)).first()
+    average = dict(zip(training.columns, averages))
+    if average["label"] in (0, 1):
+        log.warning("%d examples do not show both outcomes, so the scores cannot tell cases apart", count)
+
+    smoothing = frame_of(examples.sparkSession, [average | {"label": label} for label in (0.0, 1.0)], training.schema)
+    vectors = VectorAssembler(inputCols=names, outputCol="features").transform(training.union(smoothing))
+    ridge = PRIOR_EXAMPLES / (count + 2)
+    model = GeneralizedLinearRegression(family="binomial", offsetCol="offset", regParam=ridge, tol=1e-3).fit(vectors)
     terms = (float(weight) * feature.cast("double") for weight, feature in zip(model.coefficients, features))
-    return sum(terms, F.lit(model.intercept))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

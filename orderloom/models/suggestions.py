@@ -12,10 +12,12 @@ from orderloom.operators.joins import drop_orphans, lookup
 from orderloom.operators.running import with_row_number
 from orderloom.quality.products import main_categories
 from orderloom.schema import Frames
+from orderloom.session import shuffle_width
 from orderloom.sources.scratch import materialize
 
 # Everyone's taste weighs as much as this many SKUs of a customer's own.
 PRIOR_SKUS = 6
+RANKS_PER_BLOCK = 256
 
 
 def sku_recommendations(tables: Frames, period: Period, n: int = TOP_N) -> DataFrame:
@@ -54,13 +56,20 @@ def _scored_heads(tastes: DataFrame, shelved: DataFrame, all_buyers: int, n: int
     """
     shelf_sizes = shelved.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers"))
     ranked = lookup(with_row_number(shelved, ["shelf"], [-F.col("buyers"), "sku"], "rank"), shelf_sizes, "shelf")
-    wanted = tastes.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("known_skus") + n)))
+    wanted = with_ranks(tastes, F.col("known_skus") + n)
     own_taste = F.when(F.size("shelf") > 0, F.col("known_skus") / F.col("shelf_buyers")).otherwise(0.0)
     score = F.col("buyers") * (own_taste + PRIOR_SKUS / max(all_buyers, 1))
     # Spark's size estimate ignores the explode; a left join rules out broadcasting that side.
     return lookup(wanted, ranked, ["shelf", "rank"], "left").select("customer_id", "sku", score.alias("score"))
 
 
+def with_ranks(rows: DataFrame, last: Column) -> DataFrame:
+    """Each row once per ``rank`` from 1 to ``last``. Blocks of ranks are dealt over the tasks before they expand."""
+    blocks = rows.withColumn("rank", F.explode(F.sequence(F.lit(1), last, F.lit(RANKS_PER_BLOCK))))
+    dealt = blocks.repartition(shuffle_width(rows.sparkSession), *blocks.columns)
+    return dealt.withColumn("rank", F.explode(F.sequence("rank", F.least(F.col("rank") + RANKS_PER_BLOCK - 1, last))))
+
+
 def _best_new_skus(scored: DataFrame, known: DataFrame, n: int) -> DataFrame:
     """Each customer's ``n`` best ``skus``. A pair that occurs without a score, as known ones do, is ruled out."""
     pair = ["customer_id", "sku"]

@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -23,6 +24,7 @@ from pyspark.sql.types import (
 ID = LongType()
 COUNT = LongType()
 INT = IntegerType()
+NUMBER = DoubleType()
 TEXT = StringType()
 FLAG = BooleanType()
 DAY = DateType()

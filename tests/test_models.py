@@ -1,5 +1,6 @@
 """Each model must beat a simple rule on held-out days, and must not see what it predicts."""
 
+import os
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -8,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.models import categories, customers, demand, reversals, suggestions
+from orderloom.models.calendar import DailyCounts
 from orderloom.models.period import Period
 from orderloom.queries import predictions
 from orderloom.queries.predictions import SECOND_HALF_OF_2023 as PERIOD
 from orderloom.schema import Frames
 from orderloom.sources.dataset import Dataset
-from tests.support import bag, frame, run_sql, tuples
+from tests.support import bag, frame, run_sql, tuples, values
 
 PAST = "order_ts >= '2023-01-01' AND order_ts < '2023-07-01'"
 AHEAD = "order_ts >= '2023-07-01' AND order_ts < '2024-01-01'"
@@ -78,6 +80,11 @@ def small(spark, small_dir):
     return Dataset(spark, small_dir)
 
 
+@pytest.fixture
+def large(spark):
+    return Dataset(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1"))
+
+
 @pytest.mark.parametrize("query", FACTS, ids=lambda query: query.__name__)
 @pytest.mark.parametrize("folder", ["odd_dir", "empty_dir"])
 def test_little_or_no_history_still_gives_usable_values(spark, request, folder, query):
@@ -103,6 +110,40 @@ def test_repeat_purchase_scores_separate_outcomes(spark, medium_dir):
     assert area_under_curve(rows.ordered_again, rows.score) >= 0.7
 
 
+@pytest.mark.parametrize("first_day", ["2022-01-01", "2022-07-01", "2022-12-30", "2023-01-01"])
+def test_forecasts_and_scores_hold_up_on_any_length_of_history(large, first_day):
+    orders = large.stored_orders.where(f"order_ts >= TIMESTAMP '{first_day} 00:00:00Z'")
+    days = demand.daily_orders_forecast(orders, PERIOD).toPandas()
+    [(constant,)] = tuples(run_sql(large.folder, f"SELECT count(*) / 181 FROM stored_orders WHERE {PAST}"))
+    assert error(days.actual_orders, days.expected_orders) <= 0.8 * error(days.actual_orders, constant)
+    skus = demand.sku_demand_forecast(orders, large.stored_order_items, PERIOD).toPandas()
+    assert error(skus.actual_units, skus.predicted_units) <= 0.9 * error(skus.actual_units, skus.past_units)
+    buyers = customers.repeat_purchase_scores(large.stored_customers, orders, PERIOD).toPandas()
+    assert area_under_curve(buyers.ordered_again, buyers.score) >= 0.7
+    assert buyers.score.mean() == pytest.approx(buyers.ordered_again.mean(), abs=0.1)
+
+
+@pytest.mark.parametrize("stray_day", ["2022-03-01", "1970-01-01"])
+def test_one_stray_old_order_barely_moves_the_forecast(large, stray_day):
+    recent = large.stored_orders.where("order_ts >= TIMESTAMP '2023-01-01 00:00:00Z'")
+    stray = recent.limit(1).withColumn("order_ts", F.lit(f"{stray_day} 12:00:00Z").cast("timestamp"))
+    plain, disturbed = (demand.daily_orders_forecast(rows, PERIOD).toPandas() for rows in (recent, recent.union(stray)))
+    assert error(plain.expected_orders, disturbed.expected_orders) < 0.05 * plain.expected_orders.sum()
+
+
+def test_a_shop_that_triples_every_year_is_forecast_to_go_on():
+    days = np.arange(19_000, 19_900)
+    counts = np.random.default_rng(1).poisson(50 * 3 ** ((days - days[0]) / 365))
+    forecast = DailyCounts(days[:720], counts[:720]).forecast(days[720:])
+    assert forecast.sum() == pytest.approx(counts[720:].sum(), rel=0.05)
+
+
+def test_the_ranks_of_a_customer_who_knows_everything_spread_over_tasks(spark):
+    ranked = suggestions.with_ranks(frame(spark, [(20_000,), (3,)], "known long"), F.col("known"))
+    per_task = values(ranked.withColumn("task", F.spark_partition_id()).groupBy("task").count(), "count")
+    assert sum(per_task) == ranked.distinct().count() == 20_003 and max(per_task) < 8_000
+
+
 def test_reversal_scores_separate_outcomes(spark, medium_dir):
     rows = run(spark, predictions.order_reversal_risk, medium_dir).dropna(subset="reversed")
     assert area_under_curve(rows.reversed, rows.score) >= 0.7
