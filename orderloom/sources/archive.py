@@ -7,68 +7,69 @@ it gives back files that the feed readers take like any others.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from urllib.parse import unquote, unquote_plus
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
 from orderloom.schema import POSITION
-from orderloom.sources import files
-from orderloom.sources.lines import FileLayout
-from orderloom.sources.scratch import materialize, scratch_folder
+from orderloom.sources.lines import BYTE_ORDER_MARK, FileLayout
+from orderloom.sources.scratch import materialize_summary, scratch_folder
 
 # Many tasks share the writing of a long file, and a lone CR or LF inside a line survives.
-RESTORED_LAYOUT = FileLayout(line_end="\r\n", parts_of=("start", "file_name"))
+RESTORED_LAYOUT = FileLayout(line_end="\r\n", parts_of=("file_id",))
 
 NAMES = ("delivery", "file_name")
-# Keeps Spark from taking a folder name for a number, a date or null.
-_NAME_PREFIX = "@"
+# Keeps Spark from taking a folder name for a number.
+_ID_PREFIX = "@"
 
 
-def as_folder_name(name: str) -> Column:
-    return F.concat(F.lit(_NAME_PREFIX), F.url_encode(name))
+def delivery_id() -> Column:
+    """A folder name of fixed width for a delivery, whose own name may be too long or odd for a path."""
+    return F.concat(F.lit(_ID_PREFIX), F.sha2("delivery", 224)).alias("delivery_id")
 
 
-def from_folder_name(name: str) -> Column:
-    return F.url_decode(F.substr(name, F.lit(len(_NAME_PREFIX) + 1)))
+def writable_line() -> Column:
+    """``line_text``, after an empty line if it starts with a byte order mark, which is lost at the top of a file."""
+    line = F.col("line_text")
+    shielded = F.concat(F.lit(RESTORED_LAYOUT.line_end), line)
+    return F.when(line.startswith(BYTE_ORDER_MARK), shielded).otherwise(line).alias("line_text")
 
 
 @dataclass(frozen=True)
 class RestoredFiles:
-    """The files of an archive below ``root``, a folder per delivery, in which paths sort in reading order."""
+    """The files of an archive below ``root``, a folder per delivery, in which paths sort in reading order.
+
+    Folders are named by ids. ``names`` has each ``file_id`` with its ``delivery`` and ``file_name``.
+    """
 
-    spark: SparkSession
     root: str
+    names: DataFrame
 
     def delivery_folders(self) -> dict[str, str]:
         """The folder of each delivery, by the delivery's name."""
-        prefix = f"delivery={_NAME_PREFIX}"
-        folders = (name for name in files.names_in(self.spark, self.root) if name.startswith(prefix))
-        return {unquote_plus(unquote(name.removeprefix(prefix))): f"{self.root}/{name}" for name in folders}
+        deliveries = self.names.select("delivery", delivery_id()).distinct().collect()
+        return {name: f"{self.root}/delivery_id={folder}" for name, folder in deliveries}
 
-    @staticmethod
-    def with_names(records: DataFrame) -> DataFrame:
+    def with_names(self, records: DataFrame) -> DataFrame:
         """Give records that were read from ``root`` their original ``delivery`` and ``file_name``."""
-        no_files = F.lit(None).cast("string")
-        return records.withColumns({n: from_folder_name(n) if n in records.columns else no_files for n in NAMES})
+        return lookup(records, self.names.withColumnRenamed("file_id", "file"), "file")
 
 
 def restore_files(archive: DataFrame) -> RestoredFiles:
     """Write every line of an archive, unchanged and in order, to its file in a scratch folder."""
-    spark = archive.sparkSession
-    root = scratch_folder(spark, "restored").path
-    sortable = F.lpad(F.hex(F.min(POSITION).bitwiseXOR(-(2**63))), 16, "0")
-    starts = materialize(archive.groupBy(*NAMES).agg(sortable.alias("start")), "files")
-    folders = ["delivery", "start", "file_name"]
+    root = scratch_folder(archive.sparkSession, "restored").path
+    sortable = F.concat(F.lit(_ID_PREFIX), F.lpad(F.hex(F.min(POSITION).bitwiseXOR(-(2**63))), 16, "0"))
+    names = materialize_summary(archive.groupBy(*NAMES).agg(sortable.alias("file_id")), "files")
+    folders = ["delivery_id", "file_id"]
     (
-        lookup(archive, starts, NAMES)
+        lookup(archive, names, NAMES)
         .repartitionByRange(POSITION)
-        .withColumns({name: as_folder_name(name) for name in folders})
+        .select(delivery_id(), "file_id", POSITION, writable_line())
         .sortWithinPartitions(*folders, POSITION)
-        .select(*folders, "line_text")
+        .drop(POSITION)
         .write.mode("append")
         .partitionBy(*folders)
         .text(root, lineSep=RESTORED_LAYOUT.line_end)
     )
-    return RestoredFiles(spark, root)
+    return RestoredFiles(root, names)

@@ -18,7 +18,7 @@ from orderloom.operators.joins import lookup
 from orderloom.operators.running import sum_before, with_running
 from orderloom.schema import FLAG, ID, INT, POSITION, Table
 from orderloom.sources.lines import BROKEN_LINE, PLAIN_FILES, WRONG_HEADER, FileLayout, Paths, read_lines
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, materialize_summary
 
 # A field is either enclosed in quotes, with inner quotes doubled, or free of quotes and commas.
 FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
@@ -121,9 +121,11 @@ def _without_headers(lines: DataFrame, table: Table, with_wrong_headers: bool) -
     Positions cannot be compared between two scans, so the header is recognised by its content.
     Only a file that may repeat that content is looked at again, to give back all but the first copy.
     """
-    headers = materialize(_headers(lines, table), "headers")
+    headers = materialize_summary(_headers(lines, table), "headers")
     like_header = F.xxhash64("line_text") == F.col("header_hash")
     ordinary = lookup(lines, headers, "file").where(~like_header)
+    if headers.where("may_repeat").isEmpty():
+        return ordinary.select(*lines.columns, "width")
     copies = lookup(lines, headers.where("may_repeat"), "file").where(like_header)
     numbered = copies.withColumn("copy", F.row_number().over(Window.partitionBy("file").orderBy(POSITION)))
     repeats = numbered.where((F.col("copy") > 1) | (F.col("width").isNull() & with_wrong_headers))

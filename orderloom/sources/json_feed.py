@@ -11,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from orderloom.operators.frames import all_of, evaluated_once
 from orderloom.schema import ID, MONEY, TEXT, Table, struct_of
@@ -22,6 +22,12 @@ STANDARD_JSON = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
+# Spark's parser refuses a number of more characters than this.
+MAX_NUMBER_LENGTH = 1000
+
+# A JSON string, with the colon before it if it is a value; or a number after a colon.
+_STRING = r'(?:(:)[ \t\r\n]*+)?"((?:[^"\\]++|\\.)*+)"'
+_NUMBER = r"(:)[ \t\r\n]*+(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
 
 
 def read_jsonl(spark: SparkSession, paths: Paths, table: Table, layout: FileLayout = PLAIN_FILES) -> DataFrame:
@@ -36,32 +42,34 @@ def parse_jsonl(lines: DataFrame, table: Table) -> DataFrame:
     key takes its last value. Money may be a number or a string, and comes out as text.
 
     Most lines can be parsed straight into the feed's types. Only those where that might hide a
-    wrong type or lose a digit take the slower way through variants, which keep their token's type.
+    wrong type or lose a digit take a slower way: their numbers are put in quotes, and their
+    strings get a leading colon, so that every value can be read as text that still shows its type.
     """
-    direct = _from_only_object(table.feed_schema, lambda fields: fields.dropFields("_end"))
-    variants = struct_of(**dict.fromkeys(table.columns, VariantType()))
-    careful = _from_only_object(variants, lambda tokens: _checked_values(tokens, table))
+    direct = _from_only_object(F.col("line_text"), table.feed_schema, lambda fields: fields.dropFields("_end"))
+    marked = F.regexp_replace("line_text", f"{_STRING}|{_NUMBER}", '$1$3"$1$2$4"')
+    all_text = struct_of(**dict.fromkeys(table.columns, TEXT))
+    careful = _from_only_object(marked, all_text, lambda tokens: _checked_values(tokens, table))
     record = F.when(_needs_care(table), careful).otherwise(direct)
     parsed = evaluated_once(lines.where(F.col("line_text") != "").withColumn("record", record), "record")
     return parsed.select(*lines.columns, "record.*", F.when(F.col("record").isNull(), BROKEN_LINE).alias("problem"))
 
 
 def _needs_care(table: Table) -> Column:
-    """Whether a line has an escape that could disguise a key, or a column's key before an unusual token."""
+    """Whether a line may hide a key in an escape, may hold a huge number, or gives a column an unusual token."""
     usual = {TEXT: '"', ID: r"-?\d{1,18}\s*[,}]", MONEY: r'"|-?[\d.]{1,15}\s*[,}]'}
     unusual = "|".join(rf'{f.name}"\s*+:\s*+(?!null|{usual.get(f.dataType, usual[TEXT])})' for f in table.schema)
     line = F.col("line_text")
-    return line.contains("\\u") | line.rlike(f'"(?:{unusual})')
+    return line.contains("\\u") | (F.octet_length(line) > MAX_NUMBER_LENGTH) | line.rlike(f'"(?:{unusual})')
 
 
-def _from_only_object(schema: StructType, convert: Callable[[Column], Column]) -> Column:
+def _from_only_object(line: Column, schema: StructType, convert: Callable[[Column], Column]) -> Column:
     """``convert`` applied to the line's fields, or null unless the line is exactly one object.
 
     The line is parsed as the first element of an array whose second element holds its own hash.
     Trailing text either spoils that array or displaces the hash.
     """
     seal = F.hex(F.xxhash64("line_text"))
-    sealed = F.concat(F.lit('{"pair":['), "line_text", F.lit(',{"_end":"'), seal, F.lit('"}]}'))
+    sealed = F.concat(F.lit('{"pair":['), line, F.lit(',{"_end":"'), seal, F.lit('"}]}'))
     pair = ArrayType(StructType([*schema, *struct_of(_end=TEXT)]))
     envelope = F.from_json(sealed, struct_of(pair=pair, corrupt=TEXT), STANDARD_JSON)
 
@@ -74,21 +82,15 @@ def _from_only_object(schema: StructType, convert: Callable[[Column], Column]) -
 
 
 def _checked_values(tokens: Column, table: Table) -> Column:
-    """A struct of variants as the feed's types, or null if any has the wrong type."""
-    well_typed = all_of(_may_be(tokens[field.name], field.dataType) for field in table.schema)
-    return F.when(well_typed, F.struct(*(_value(tokens[f.name], f).alias(f.name) for f in table.schema)))
-
-
-def _may_be(token: Column, column_type: DataType) -> Column:
-    accepted = {ID: "BIGINT", MONEY: "STRING|BIGINT|DECIMAL|DOUBLE"}.get(column_type, "STRING")
-    return token.isNull() | F.schema_of_variant(token).rlike(f"^(VOID|{accepted})")
-
-
-def _value(token: Column, field: StructField) -> Column:
-    value = token.try_cast(ID if field.dataType == ID else TEXT)
-    if field.dataType != MONEY:
-        return value
-    # A variant holds a number with an exponent as a double, so its written digits are read again.
-    inexact = (F.schema_of_variant(token) == "DOUBLE") & F.abs(token.try_cast("double")).between(1e-30, 1e30)
-    exact = F.from_json("line_text", StructType([field]))[field.name]
-    return F.coalesce(F.when(inexact, exact.cast(TEXT)), value)
+    """A struct of marked tokens as the feed's types, or null if any has the wrong type."""
+    values = {field.name: _value(tokens[field.name], field.dataType) for field in table.schema}
+    well_typed = all_of(tokens[name].isNull() | value.isNotNull() for name, value in values.items())
+    return F.when(well_typed, F.struct(*(value.alias(name) for name, value in values.items())))
+
+
+def _value(token: Column, column_type: DataType) -> Column:
+    """The value of a marked token, null if the column cannot take its type."""
+    if column_type == ID:
+        return F.when(token.rlike(r"^-?\d+$"), token.try_cast(ID))
+    text = F.when(token.startswith(":"), F.substr(token, F.lit(2)))
+    return text.when(token.rlike(r"^-?\d"), token) if column_type == MONEY else text

@@ -15,6 +15,7 @@ Paths = str | Sequence[str]
 
 WRONG_HEADER = "wrong header"
 BROKEN_LINE = "broken line"
+BYTE_ORDER_MARK = "\ufeff"
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,10 @@ def with_source_order(scan: DataFrame) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, paths: Paths, layout: FileLayout = PLAIN_FILES) -> DataFrame:
-    """Lines of files, folders or globs: ``line_text``, ``src_pos``, ``file`` and any partition columns."""
+    """Lines of files, folders or globs: ``line_text``, ``src_pos``, ``file`` and any partition columns.
+
+    A byte order mark at the very start of a file names its encoding and is not text. Anywhere else it is.
+    """
     reader = spark.read.schema("value string")
     try:
         scan = reader.text([paths] if isinstance(paths, str) else list(paths), lineSep=layout.line_end)

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.sources import files
-from orderloom.sources.archive import RESTORED_LAYOUT, as_folder_name, from_folder_name
-from orderloom.sources.scratch import scratch_folder
+from orderloom.sources.archive import RESTORED_LAYOUT, delivery_id, writable_line
+from orderloom.sources.scratch import materialize_summary, scratch_folder
 from orderloom.streaming.job import StreamJob
 
 INSTALMENTS = 2
@@ -54,12 +54,13 @@ def backlog_of_lines(archive: DataFrame, instalments: int = INSTALMENTS) -> Back
     spark = archive.sparkSession
     folder = scratch_folder(spark, "backlog")
     line_end = RESTORED_LAYOUT.line_end
-    dealt = archive.select(_instalment(archive, instalments), as_folder_name("delivery").alias("delivery"), "line_text")
-    dealt.write.partitionBy("instalment", "delivery").text(f"{folder.path}/waiting", lineSep=line_end)
+    names = materialize_summary(archive.select("delivery").distinct().select("*", delivery_id()), "deliveries")
+    dealt = archive.select(_instalment(archive, instalments), delivery_id(), writable_line())
+    dealt.write.partitionBy("instalment", "delivery_id").text(f"{folder.path}/waiting", lineSep=line_end)
 
     def read_inbox(inbox: str) -> DataFrame:
-        lines = spark.readStream.text(inbox, lineSep=line_end)
-        return lines.select(from_folder_name("delivery").alias("delivery"), F.col("value").alias("line_text"))
+        lines = spark.readStream.text(inbox, lineSep=line_end).join(names, "delivery_id")
+        return lines.select("delivery", F.col("value").alias("line_text"))
 
     return Backlog(folder, read_inbox)
 

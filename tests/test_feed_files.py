@@ -14,11 +14,11 @@ from orderloom.functions.money import parse_money
 from orderloom.functions.text import MISSING_MARKERS
 from orderloom.operators.dedup import keep_first
 from orderloom.schema import CUSTOMERS, ORDER_ITEMS, ORDERS
-from orderloom.sources.archive import RESTORED_LAYOUT, RestoredFiles, restore_files
+from orderloom.sources.archive import RESTORED_LAYOUT, restore_files
 from orderloom.sources.csv_feed import read_csv
 from orderloom.sources.json_feed import parse_jsonl, read_jsonl
 from orderloom.sources.lines import FileLayout, read_lines
-from tests.support import damaged_copies, frame, settings, tuples, values
+from tests.support import damaged_copies, frame, physical_plan, settings, tuples, values
 
 CUSTOMER_HEADER = ",".join(CUSTOMERS.columns)
 ITEM_HEADER = ",".join(ORDER_ITEMS.columns)
@@ -187,8 +187,43 @@ def test_an_archive_is_restored_exactly_even_in_many_parts(spark):
     lines = [(7 * n - 99, *names[n // 100], f"line {n}" + ["", "\r", "\nmore"][n % 3]) for n in range(400)]
     with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "11"}):
         restored = restore_files(frame(spark, lines, "customer_csv_lines"))
-    read_back = RestoredFiles.with_names(read_lines(spark, restored.root, RESTORED_LAYOUT))
+    read_back = restored.with_names(read_lines(spark, restored.root, RESTORED_LAYOUT))
     by_delivery = sorted((line[1:] for line in lines), key=lambda line: line[0])
     assert tuples(read_back.orderBy("delivery", "src_pos").select("delivery", "file_name", "line_text")) == by_delivery
     assert len(read_back.inputFiles()) > read_back.select("file").distinct().count() == len(names)
     assert set(restored.delivery_folders()) == {delivery for delivery, _ in names}
+
+
+def test_names_too_long_for_a_path_are_restored(spark):
+    delivery, name = "доставка" * 25, "客户名单" * 50
+    restored = restore_files(frame(spark, [(1, delivery, name, "line")], "customer_csv_lines"))
+    lines = read_lines(spark, restored.delivery_folders()[delivery], RESTORED_LAYOUT)
+    assert tuples(restored.with_names(lines).select("delivery", "file_name", "line_text")) == [(delivery, name, "line")]
+
+
+def test_a_byte_order_mark_is_text_in_an_archive_but_not_at_the_top_of_a_file(spark, tmp_path):
+    def restored(*lines):
+        return restore_files(frame(spark, [(n, "d", "f", line) for n, line in enumerate(lines)], "item_csv_lines")).root
+
+    marked_csv = ("\ufeff" + ITEM_HEADER, "1,1,A,1,1,x")
+    assert values(read_csv(spark, restored(*marked_csv), ORDER_ITEMS, RESTORED_LAYOUT), "problem") == ["wrong header"]
+    records = read_jsonl(spark, restored("\ufeff{}", "\ufeff{}", "{}"), ORDERS, RESTORED_LAYOUT)
+    assert in_order(records, "problem") == [("broken line",), ("broken line",), (None,)]
+    assert values(read_csv(spark, write(tmp_path / "own.csv", *marked_csv), ORDER_ITEMS), "problem") == [None]
+
+
+def test_a_sound_csv_file_is_scanned_once_after_its_header_is_known(spark, tmp_path):
+    records = read_csv(spark, write(tmp_path / "items.csv", ITEM_HEADER, "1,1,A,1,1,x"), ORDER_ITEMS)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(records)
+    assert plan.count("FileScan text") == 1 and "hashpartitioning" not in plan
+
+
+def test_json_with_repeated_inner_keys_or_a_huge_number_is_sound(spark):
+    lines = ['{"order_id":{"a":1,"a":2},"order_id":5,"status":":x"}']
+    lines += ['{"order_id":-0,"total_amount":2.%s}' % ("5" * 1100)]
+    records = parse_jsonl(frame(spark, zip(lines), "line_text string"), ORDERS)
+    assert tuples(records.select("order_id", "status", parse_money(F.col("total_amount")), "problem")) == [
+        (5, ":x", None, None),
+        (0, None, Decimal("2.56"), None),
+    ]
