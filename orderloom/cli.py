@@ -7,22 +7,28 @@ import inspect
 import json
 import logging
 import pkgutil
+import re
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from importlib import import_module
 from pathlib import Path
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 import orderloom.queries
+from orderloom.operators.constraints import ConstraintError
 from orderloom.plans import catalog
 from orderloom.plans.delivery import Delivery, load_delivery
+from orderloom.plans.edits import Delete, Insert, Update
 from orderloom.plans.export import export_tables
 from orderloom.plans.incremental import upsert_extract
 from orderloom.plans.load import load_extract, load_summary
 from orderloom.plans.refresh import full_refresh
+from orderloom.plans.remediation import remediate
 from orderloom.reporting.document import REPORT_DATA, write_document
 from orderloom.reporting.narrative import report_path, write_report
+from orderloom.schema import TABLES
 from orderloom.session import build_session
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.jdbc import JdbcDatabase
@@ -31,9 +37,14 @@ from orderloom.sources.warehouse import Warehouse
 
 Outcome = DataFrame | dict[str, object] | None
 
+_TABLE_NAMED = {table.name: table for table in TABLES}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one command and print its outcome. Returns the exit status: 1 for a failed load, else 0."""
+    """Run one command and print its outcome.
+
+    Returns the exit status: 1 for a failed load or refused change, else 0.
+    """
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("orderloom").setLevel(logging.INFO)
@@ -113,10 +124,48 @@ def _export(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
     return load_summary(export_tables(warehouse.tables(), JdbcDatabase(args.url, properties, args.connections)))
 
 
+def _insert(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
+    """Add the rows of a query to a table, if they keep its rules."""
+    return _change(warehouse, Insert({_TABLE_NAMED[args.table]: _query(warehouse, args.query)}))
+
+
+def _update(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
+    """Give new values to the rows that meet a condition, if they keep the table's rules."""
+    return _change(warehouse, Update(_TABLE_NAMED[args.table], dict(args.set), args.where))
+
+
+def _delete(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
+    """Delete the rows that meet a condition, with their orders and lines."""
+    return _change(warehouse, Delete(_TABLE_NAMED[args.table], args.where))
+
+
+def _change(warehouse: Warehouse, change: Insert | Update | Delete) -> Outcome:
+    try:
+        return change.apply(warehouse)
+    except ConstraintError as error:
+        return {"status": "refused", "cause": str(error)}
+
+
+def _remediate(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
+    """Repair emails and statuses from a raw extract, and prices from earlier sales."""
+    raw = Dataset(warehouse.spark, args.data_dir).raw
+    return remediate(warehouse, raw.customers, raw.orders)
+
+
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
-    """Run a Spark SQL statement on the tables and views."""
+    """Run a Spark SQL query on the tables and views. Statements that write are refused."""
+    try:
+        return _query(warehouse, args.statement)
+    except ParseException as error:
+        hint = "only queries run here; the commands insert, update and delete change rows under the tables' rules"
+        return {"status": "refused", "cause": f"{hint}: {error.getMessage()}"}
+
+
+def _query(warehouse: Warehouse, statement: str) -> DataFrame:
+    """Only a query can stand in parentheses, so anything that would write fails to parse."""
     warehouse.spark.catalog.setCurrentDatabase(warehouse.database)
-    return warehouse.spark.sql(args.statement)
+    inspects = re.match(r"\s*(show|desc|describe)\s", statement, re.IGNORECASE)
+    return warehouse.spark.sql(statement if inspects else f"({statement.rstrip().rstrip(';')}\n)")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -149,6 +198,14 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("url", help="JDBC URL")
     export.add_argument("--properties", type=Path, help="JSON file of connection properties, such as the password")
     export.add_argument("--connections", type=int, default=JdbcDatabase.connections)
+    insert, update, delete = command("insert", _insert), command("update", _update), command("delete", _delete)
+    for change in (insert, update, delete):
+        change.add_argument("table", choices=list(_TABLE_NAMED))
+    insert.add_argument("query", help="SQL whose columns are named like the table's")
+    update.add_argument("--set", nargs=2, action="append", required=True, metavar=("COLUMN", "EXPRESSION"))
+    for change in (update, delete):
+        change.add_argument("--where", required=True, metavar="CONDITION")
+    command("remediate", _remediate).add_argument("data_dir")
     command("sql", _sql).add_argument("statement")
     query = commands.add_parser("query", help="Run any query of orderloom.queries on a data folder.")
     query.add_argument("name", choices=sorted(available_queries()), metavar="name", help="one of: %(choices)s")

@@ -10,14 +10,27 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.operators.frames import all_present, one_row_per_match, union_all
+from orderloom.functions.bitmaps import bit_of, word_of
+from orderloom.operators.frames import all_present, any_of, one_row_per_match, union_all
 from orderloom.operators.joins import orphans
-from orderloom.schema import Table
+from orderloom.schema import Rule, Table
+
+# The kinds of rule, in the order in which a database checks them.
+NOT_NULL, CHECK, PRIMARY_KEY, FOREIGN_KEY = KINDS = ("not_null", "check", "primary_key", "foreign_key")
 
 
 class ConstraintError(ValueError):
     """Rows break the rules of their table. The message names each rule, a count and an example."""
 
+    def __init__(self, message: str, rules: Iterable[str] = ()):
+        super().__init__(message)
+        self.rules = tuple(rules)
+
+    @property
+    def first_kind(self) -> str:
+        """The first of :data:`KINDS` among the broken rules."""
+        return min((next(filter(rule.endswith, KINDS), CHECK) for rule in self.rules), key=KINDS.index)
+
 
 def apply_defaults(rows: DataFrame, table: Table) -> DataFrame:
     """Add omitted columns that have a default. A null in a column that is present stays null."""
@@ -26,39 +39,44 @@ def apply_defaults(rows: DataFrame, table: Table) -> DataFrame:
 
 def null_conditions(table: Table) -> dict[str, Column]:
     """Per required column, a condition that holds where its value is absent."""
-    return {f"{name}_not_null": F.col(name).isNull() for name in table.required}
+    return {f"{name}_{NOT_NULL}": F.col(name).isNull() for name in table.required}
 
 
-def rule_conditions(table: Table) -> dict[str, Column]:
-    """Per value rule and code length, a condition that holds where a row breaks it."""
-    return {rule.name: ~F.expr(rule.predicate) for rule in table.all_rules}
+def rule_conditions(table: Table, rules: Iterable[Rule] | None = None) -> dict[str, Column]:
+    """Per rule, by default every value rule and code length, a condition that holds where a row breaks it."""
+    return {rule.name: ~F.expr(rule.predicate) for rule in (table.all_rules if rules is None else rules)}
 
 
 def check_rows(rows: DataFrame, table: Table, conditions: Mapping[str, Column] | None = None) -> DataFrame:
     """Violations that show in a single row; by default absent values, value rules and code lengths."""
     if conditions is None:
         conditions = null_conditions(table) | rule_conditions(table)
-    return _as_violations(one_row_per_match(rows, conditions, "rule"), table, F.col("rule"))
+    return as_violations(one_row_per_match(rows, conditions, "rule"), table, F.col("rule"))
 
 
 def check_primary_key(rows: DataFrame, table: Table, existing: DataFrame | None = None) -> DataFrame:
     """Keys that occur more than once in ``rows`` and the ``existing`` rows together."""
     keys = union_all(frame.select(*table.key) for frame in (rows, existing) if frame is not None)
     repeated = keys.where(all_present(table.key)).groupBy(*table.key).count().where(F.col("count") > 1)
-    return _as_violations(repeated, table, F.lit("primary_key"))
+    return as_violations(repeated, table, F.lit(PRIMARY_KEY))
 
 
 def check_foreign_key(rows: DataFrame, table: Table, parents: DataFrame) -> DataFrame:
     """Rows that name a parent which is not among ``parents``. A null names none."""
     link = table.parent.key
-    return _as_violations(orphans(rows.where(all_present(link)), parents, link), table, F.lit("foreign_key"))
+    return as_violations(orphans(rows.where(all_present(link)), parents, link), table, F.lit(FOREIGN_KEY))
 
 
 def violations(
-    rows: DataFrame, table: Table, parents: DataFrame | None = None, existing: DataFrame | None = None
+    rows: DataFrame,
+    table: Table,
+    parents: DataFrame | None = None,
+    existing: DataFrame | None = None,
+    rules: Iterable[Rule] | None = None,
 ) -> DataFrame:
     """Every rule that ``rows`` would break, given the rows of the parent table and those already loaded."""
-    checks = [check_rows(rows, table), check_primary_key(rows, table, existing)]
+    conditions = null_conditions(table) | rule_conditions(table, rules)
+    checks = [check_rows(rows, table, conditions), check_primary_key(rows, table, existing)]
     if table.parent is not None:
         checks.append(check_foreign_key(rows, table, parents))
     return union_all(checks)
@@ -69,9 +87,32 @@ def require_none(checks: Iterable[DataFrame]) -> None:
     per_rule = union_all(checks).groupBy("table_name", "rule").agg(F.count("*"), F.min("row_key")).collect()
     if per_rule:
         findings = (f"{table}: {rule} ({count}, such as {key})" for table, rule, count, key in sorted(per_rule))
-        raise ConstraintError("; ".join(findings))
+        raise ConstraintError("; ".join(findings), (found.rule for found in per_rule))
 
 
-def _as_violations(rows: DataFrame, table: Table, rule: Column) -> DataFrame:
+def require_sound(rows: DataFrame, table: Table, parents: DataFrame | None = None) -> None:
+    """Raise what :func:`violations` finds, but first see from a small summary whether there is anything.
+
+    Keys are packed 64 to a word before the shuffle, and repeat if a word has fewer bits than rows.
+    The lines of an order thus travel as one row, which also serves to look up their parent.
+    """
+    *leading, last = table.key
+    broken = any_of((null_conditions(table) | rule_conditions(table)).values())
+    faulty = (F.count("*") > F.bit_count(F.bit_or(bit_of(last)))) | (F.count_if(broken) > 0)
+    words = rows.groupBy(*leading, word_of(last)).agg(faulty.alias("faulty"))
+    if table.parent is not None:
+        link = list(table.parent.key)
+        present = parents.select(*link, F.lit(True).alias("present"))
+        if link == leading:
+            words = words.join(present, link, "left").withColumn("faulty", F.expr("faulty OR present IS NULL"))
+        else:
+            missing = rows.select(*link).distinct().join(present, link, "left_anti")
+            words = words.select("faulty").union(missing.select(F.lit(True)))
+    if words.where("faulty").count():
+        require_none([violations(rows, table, parents)])
+
+
+def as_violations(rows: DataFrame, table: Table, rule: Column) -> DataFrame:
+    """Rows of a table, reported as breaking a rule."""
     row_key = F.to_json(F.struct(*table.key), {"ignoreNullFields": "false"})
     return rows.select(F.lit(table.name).alias("table_name"), rule.alias("rule"), row_key.alias("row_key"))

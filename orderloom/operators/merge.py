@@ -7,17 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
 
-def merge_by_key(current: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``current`` after each incoming row has replaced the one with its key, or been added.
 
-    Keys must be unique and non-null on both sides. A row is replaced whole, nulls included. The
-    added column ``action`` is ``inserted``, ``updated`` if any value changed, or ``unchanged``.
+def changes_by_key(current: DataFrame, incoming: DataFrame, keys: Sequence[str], remember: Sequence[str]) -> DataFrame:
+    """The incoming rows that would change ``current`` if each replaced the row with its key, or were added.
+
+    Keys must be unique and non-null on both sides. Rows are compared whole, nulls equal. The added
+    column ``action`` is ``inserted`` or ``updated``, and ``old`` has the ``remember`` columns of a replaced row.
     """
-    values = F.struct(*(name for name in current.columns if name not in keys))
-    old, new = F.col("old"), F.col("new")
-    before, after = current.select(*keys, values.alias("old")), incoming.select(*keys, values.alias("new"))
-    both = before.join(after, list(keys), "full")
-    action = F.when(old.isNull(), "inserted").when(new != old, "updated").otherwise("unchanged")
-    merged = both.select(*keys, F.coalesce(new, old).alias("values"), action.alias("action"))
-    return merged.select(*keys, "values.*", "action").select(*current.columns, "action")
+    values = F.struct(*(name for name in incoming.columns if name not in keys))
+    before = current.select(*keys, values.alias("before"), F.struct(*remember).alias("old"))
+    changed = incoming.join(before, list(keys), "left").where(~values.eqNullSafe(F.col("before")))
+    action = F.when(F.col("old").isNull(), INSERTED).otherwise(UPDATED)
+    return changed.select(*incoming.columns, action.alias("action"), "old")

@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from orderloom.analytics import sales
+from orderloom.plans.saved_metrics import SAVED_DAILY_METRICS
 from orderloom.quality import tables as quality
 from orderloom.schema import TABLES, Frames
 from orderloom.sources.warehouse import Warehouse
@@ -55,8 +56,8 @@ def drop_views(warehouse: Warehouse) -> None:
 
 
 def reset(warehouse: Warehouse) -> None:
-    """Leave three empty tables and no views, whatever the state before."""
+    """Leave three empty tables, no views and no saved metrics, whatever the state before."""
     drop_views(warehouse)
-    for table in reversed(TABLES):
+    for table in (SAVED_DAILY_METRICS, *reversed(TABLES)):
         warehouse.drop_table(table)
     create_tables(warehouse)

@@ -1,8 +1,8 @@
 """From raw feed records to rows that the tables can take.
 
 Records pass through three states. *Raw* is as read. *Normalised* has the table's types and
-conventions, with no record dropped. *Clean* has one row per key and no orphans. The ``rejected_*``
-functions return the raw records that cleaning left out, each with its reason.
+conventions, with no record dropped. *Clean* has one row per key and no orphans. The ``sift_*``
+functions also return the raw records that cleaning leaves out, each with its reason.
 
 The order of steps is part of the result. Malformed emails become null before deduplication, so
 all customers without a valid email count as one; and the orders of a dropped duplicate are
@@ -12,22 +12,32 @@ discarded, not moved to the survivor.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.functions.bitmaps import bit_of, word_of
 from orderloom.functions.money import parse_money, repair_sign
 from orderloom.functions.text import clean_email, coerce_enum, fit_code, missing_to_null, pad_code
 from orderloom.functions.times import parse_utc, parse_utc_date
 from orderloom.operators.constraints import apply_defaults
 from orderloom.operators.dedup import keep_first, keep_last, keep_undisputed
-from orderloom.operators.frames import all_present, evaluated_once, first_true
+from orderloom.operators.frames import all_present, evaluated_once, first_true, union_all
 from orderloom.operators.joins import drop_orphans, flag_present, lookup, orphans
 from orderloom.schema import CUSTOMERS, DAY, INSTANT, MONEY, ORDER_ITEMS, ORDERS, POSITION, TEXT, Table
+from orderloom.sources.scratch import materialize, materialize_summary
 
 _PARSERS = {DAY: parse_utc_date, INSTANT: parse_utc, MONEY: parse_money}
 
 
+class Sifted(NamedTuple):
+    """A feed as its clean rows, and the raw records that are neither one of those nor a copy, with a ``reason``."""
+
+    clean: DataFrame
+    rejected: DataFrame
+
+
 def without_markers(raw: DataFrame) -> DataFrame:
     """Records of a CSV feed with null for the missing markers in their text columns."""
     return raw.withColumns({f.name: missing_to_null(f"`{f.name}`") for f in raw.schema if f.dataType == TEXT})
@@ -88,26 +98,20 @@ def usable_orders(raw: DataFrame) -> DataFrame:
 def unusable_orders(raw: DataFrame) -> DataFrame:
     """The raw records that :func:`usable_orders` leaves out, with the first ``reason`` that applies."""
     reason = first_true({**_order_faults(), "missing customer_id": F.col("customer_id").isNull()})
-    return evaluated_once(raw.withColumn("reason", reason), "reason").where(F.col("reason").isNotNull())
+    return _rejected(normalise_orders(_keeping_original(raw)).where(reason.isNotNull()), reason)
 
 
 def _order_faults() -> dict[str, Column]:
     return {
         "missing order_id": F.col("order_id").isNull(),
-        "bad order_ts": parse_utc(F.col("order_ts")).isNull(),
-        "bad total_amount": parse_money(F.col("total_amount")).isNull(),
+        "bad order_ts": F.col("order_ts").isNull(),
+        "bad total_amount": F.col("total_amount").isNull(),
     }
 
 
 def kept_order_ids(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The ids of :func:`clean_orders`, without the cost of carrying the other columns."""
-    return kept_order_positions(raw_orders, customers).select(*ORDERS.key)
-
-
-def kept_order_positions(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """The ids of :func:`clean_orders` with the ``src_pos`` of the record that each comes from."""
-    eligible = drop_orphans(usable_orders(raw_orders), customers, "customer_id")
-    return eligible.groupBy(*ORDERS.key).agg(F.max(POSITION).alias(POSITION))
+    return drop_orphans(usable_orders(raw_orders), customers, "customer_id").select(*ORDERS.key).distinct()
 
 
 def clean_orders(raw: DataFrame, customers: DataFrame) -> DataFrame:
@@ -120,6 +124,11 @@ def usable_order_items(raw: DataFrame) -> DataFrame:
     return normalise_order_items(without_markers(raw)).where(all_present(ORDER_ITEMS.required))
 
 
+def unusable_order_items(raw: DataFrame) -> DataFrame:
+    """The raw lines that :func:`usable_order_items` leaves out, with a ``reason``."""
+    return _incomplete(normalise_order_items(without_markers(_keeping_original(raw))))
+
+
 def clean_order_items(raw: DataFrame, orders: DataFrame) -> DataFrame:
     """The usable lines of the given orders, once each.
 
@@ -129,9 +138,11 @@ def clean_order_items(raw: DataFrame, orders: DataFrame) -> DataFrame:
     return drop_orphans(keep_undisputed(usable_order_items(raw), ORDER_ITEMS.key), orders, "order_id")
 
 
-def rejected_customers(raw: DataFrame, clean: DataFrame) -> DataFrame:
-    """The raw records that are not among the ``clean`` ones, with a ``reason``."""
-    left_out = flag_present(orphans(raw, clean, POSITION), first_per_email(raw), POSITION, "first_of_email")
+def sift_customers(raw: DataFrame) -> Sifted:
+    """:func:`clean_customers` and its rejects."""
+    firsts = materialize(first_per_email(raw, CUSTOMERS.columns), "customers")
+    identified = firsts.where(all_present(CUSTOMERS.key))
+    loaded = identified.groupBy(*CUSTOMERS.key).agg(F.max(POSITION).alias(POSITION))
     reason = first_true(
         {
             "duplicate email": ~F.col("first_of_email"),
@@ -139,38 +150,63 @@ def rejected_customers(raw: DataFrame, clean: DataFrame) -> DataFrame:
             "superseded": F.lit(True),
         }
     )
-    return left_out.select(*raw.columns, reason.alias("reason"))
+    left_out = flag_present(orphans(_keeping_original(raw), loaded, POSITION), firsts, POSITION, "first_of_email")
+    return Sifted(null_overlong_codes(keep_last(identified, CUSTOMERS.key), CUSTOMERS), _rejected(left_out, reason))
 
 
-def rejected_orders(raw: DataFrame, clean: DataFrame, raw_customers: DataFrame, customers: DataFrame) -> DataFrame:
-    """The raw records that are not among the ``clean`` ones, with the first ``reason`` that applies."""
+def sift_orders(raw: DataFrame, raw_customers: DataFrame, customers: DataFrame) -> Sifted:
+    """:func:`clean_orders` and its rejects, with the first reason that applies. The feed is parsed once."""
     sent = raw_customers.select("customer_id", F.lit(False).alias("kept"))
     standing = sent.unionByName(customers.select("customer_id", F.lit(True).alias("kept")))
-    per_customer = standing.groupBy("customer_id").agg(F.max("kept").alias("kept"))
-    left_out = lookup(orphans(raw, clean, POSITION), per_customer, "customer_id", "left")
-    reason = first_true(
-        {
-            **_order_faults(),
-            "unknown customer": F.col("kept").isNull(),
-            "duplicate customer": ~F.col("kept"),
-            "superseded": F.lit(True),
-        }
-    )
-    return left_out.select(*raw.columns, reason.alias("reason"))
+    standing = materialize_summary(standing.groupBy("customer_id").agg(F.max("kept").alias("kept")), "customers")
+    faults = {**_order_faults(), "unknown customer": F.col("kept").isNull(), "duplicate customer": ~F.col("kept")}
+    records = null_overlong_codes(normalise_orders(_keeping_original(raw)), ORDERS)
+    records = lookup(records, standing, "customer_id", "left").withColumn("reason", first_true(faults))
+    records = materialize(records, "orders")
+
+    eligible = records.where(F.col("reason").isNull())
+    versions = eligible.groupBy(*ORDERS.key).agg(F.max(POSITION).alias("latest"), F.count("*").alias("versions"))
+    resent = materialize_summary(versions.where(F.col("versions") > 1).drop("versions"), "resent")
+    versioned, superseded = lookup(eligible, resent, ORDERS.key, "left"), F.col(POSITION) < F.col("latest")
+    rejected = [
+        _rejected(records.where(F.col("reason").isNotNull()), F.col("reason")),
+        _rejected(versioned.where(superseded), F.lit("superseded")),
+    ]
+    return Sifted(versioned.where(~superseded.eqNullSafe(True)).select(*raw.columns), union_all(rejected))
+
+
+def sift_order_items(raw: DataFrame, orders: DataFrame) -> Sifted:
+    """:func:`clean_order_items` and its rejects, for ``orders`` with unique ids. The feed is parsed once.
+
+    A bitmap of each order's line numbers shows which orders are unknown or repeat a line. Only the
+    lines of the latter are compared with each other; all others go straight to the table or the rejects.
+    """
+    lines = materialize(normalise_order_items(without_markers(_keeping_original(raw))), "lines")
+    complete = lines.where(all_present(ORDER_ITEMS.required)).select("*", word_of("line_no"))
+    repeats = (F.count("*") > F.bit_count(F.bit_or(bit_of("line_no")))).alias("repeats")
+    known = orders.select("order_id", F.lit(True).alias("known"))
+    words = complete.groupBy("order_id", "word").agg(repeats).join(known, "order_id", "left")
+    suspects = words.where("repeats OR known IS NULL").select("order_id", "word", F.isnotnull("known").alias("known"))
+    suspects = materialize_summary(suspects, "suspects")
 
+    doubtful = materialize(lookup(complete, suspects, ["order_id", "word"]), "doubtful")
+    agreed = keep_undisputed(doubtful.where("known").select(*ORDER_ITEMS.columns), ORDER_ITEMS.key)
+    rejected = [
+        _incomplete(lines),
+        _rejected(doubtful.where(~F.col("known")), F.lit("unknown order")),
+        _rejected(orphans(doubtful.where("known"), agreed, ORDER_ITEMS.key), F.lit("conflicting line")),
+    ]
+    plain = orphans(complete, suspects, ["order_id", "word"]).select(*ORDER_ITEMS.columns)
+    return Sifted(plain.unionByName(agreed), union_all(rejected))
 
-def rejected_order_items(raw: DataFrame, clean: DataFrame, orders: DataFrame) -> DataFrame:
-    """The raw lines that are neither among the ``clean`` ones nor a copy of one, with a ``reason``."""
-    as_sent = raw.withColumn("as_sent", F.struct(*raw.columns))
-    lines = normalise_order_items(without_markers(as_sent))
-    lines = lines.select(*ORDER_ITEMS.key, "as_sent", all_present(ORDER_ITEMS.required).alias("complete"))
-    loaded = clean.select(*ORDER_ITEMS.key, F.lit(True).alias("loaded"))
-    left_out = lookup(lines, loaded, ORDER_ITEMS.key, "left").where(~F.col("complete") | F.col("loaded").isNull())
-    reason = first_true(
-        {
-            "incomplete line": ~F.col("complete"),
-            "unknown order": ~F.col("has_order"),
-            "conflicting line": F.lit(True),
-        }
-    )
-    return flag_present(left_out, orders, "order_id", "has_order").select("as_sent.*", reason.alias("reason"))
+
+def _keeping_original(raw: DataFrame) -> DataFrame:
+    return raw.withColumn("as_sent", F.struct(*raw.columns))
+
+
+def _rejected(records: DataFrame, reason: Column) -> DataFrame:
+    return records.select("as_sent.*", reason.alias("reason"))
+
+
+def _incomplete(lines: DataFrame) -> DataFrame:
+    return _rejected(lines.where(~all_present(ORDER_ITEMS.required)), F.lit("incomplete line"))

@@ -7,6 +7,7 @@ wrong header, a broken line, an unreadable time, or a kept row that breaks a rul
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -32,6 +33,8 @@ from orderloom.sources.lines import BROKEN_LINE, PLAIN_FILES, WRONG_HEADER, File
 from orderloom.sources.scratch import materialize, scratch_folder
 from orderloom.sources.warehouse import Staged, Warehouse
 
+log = logging.getLogger(__name__)
+
 UNREADABLE_TIME = "unreadable time"
 
 
@@ -48,7 +51,10 @@ class Delivery:
 
 @dataclass(frozen=True)
 class LoadReport:
-    """The outcome of a run: ``ok`` with the rows added to each table, or ``failed`` with the cause."""
+    """The outcome of a run: ``ok`` with the rows added to each table, or ``failed`` with the cause.
+
+    ``retry`` says that the delivery was not at fault, so that loading it again may succeed.
+    """
 
     status: str
     elapsed_seconds: float
@@ -56,23 +62,28 @@ class LoadReport:
     orders_loaded: int | None = None
     order_items_loaded: int | None = None
     cause: str | None = None
+    retry: bool = False
 
 
 def load_delivery(warehouse: Warehouse, delivery: Delivery) -> LoadReport:
     """Read, clean and check a delivery, and append it to the warehouse's tables, parents first.
 
     Orders and lines must find their parent within the delivery. Keys are also checked against
-    the rows already loaded, so loading the same delivery twice fails the second time.
+    the rows already loaded, so loading the same delivery twice fails the second time. Whatever makes
+    a run fail, a fault of the storage included, is reported as its cause and leaves the tables as they were.
     """
     started = time.perf_counter()
-    create_tables(warehouse)
     try:
+        create_tables(warehouse)
         with scratch_folder(warehouse.spark, "delivery") as scratch:
             staged = _stage_clean_rows(warehouse, _sound_records(delivery, scratch))
+        loaded = dict(row_counts({part.table.name: part.rows for part in staged}).collect())
         append_checked(warehouse, staged)
-    except (ConstraintError, FileNotFoundError) as error:
-        return LoadReport("failed", round(time.perf_counter() - started, 3), cause=str(error))
-    loaded = dict(row_counts({part.table.name: part.rows for part in staged}).collect())
+    except Exception as error:
+        refused = isinstance(error, ConstraintError | FileNotFoundError)
+        if not refused:
+            log.exception("the load broke off")
+        return LoadReport("failed", round(time.perf_counter() - started, 3), cause=str(error), retry=not refused)
     return LoadReport("ok", round(time.perf_counter() - started, 3), *(loaded[table.name] for table in TABLES))
 
 

@@ -4,61 +4,47 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.analytics.sales import daily_totals
-from orderloom.functions.times import MICROS_PER_DAY, utc_day
 from orderloom.operators.constraints import require_none, violations
 from orderloom.operators.frames import union_all
-from orderloom.operators.joins import drop_orphans, in_range_of, orphans
-from orderloom.operators.merge import merge_by_key
+from orderloom.operators.joins import in_range_of
+from orderloom.operators.merge import UNCHANGED, changes_by_key
 from orderloom.plans import cleaning
-from orderloom.schema import (
-    COUNT,
-    CUSTOMERS,
-    DAY,
-    MONEY,
-    ORDER_ITEMS,
-    ORDER_SUM,
-    ORDERS,
-    TABLES,
-    Frames,
-    Table,
-    struct_of,
-)
-from orderloom.sources.scratch import materialize
-from orderloom.sources.warehouse import Staged, Warehouse
-
-SAVED_DAILY_METRICS = Table(
-    "daily_metrics",
-    struct_of(date=DAY, orders_count=COUNT, total_revenue=ORDER_SUM, average_order_value=MONEY),
-    key=("date",),
-)
-
-
-def append_checked(warehouse: Warehouse, offers: Sequence[Staged]) -> None:
+from orderloom.plans.saved_metrics import commit
+from orderloom.schema import COUNT, CUSTOMERS, ORDER_ITEMS, ORDERS, TABLES, Frames, Table
+from orderloom.sources.warehouse import FILE, Staged, Warehouse
+
+
+def append_checked(warehouse: Warehouse, offers: Sequence[Staged], check_code_lengths: bool = True) -> None:
     """Append staged rows to their tables, parents first, as a database with constraints would.
 
-    If any row breaks a rule, ``ConstraintError`` is raised and no table changes. A parent may be
-    loaded already or be among the offers.
+    If any row breaks a rule, ``ConstraintError`` is raised. After that or any other failure, no
+    table has changed. A parent may be loaded already or be among the offers.
     """
     offered = {offer.table: offer.rows for offer in offers}
 
     def loaded_near(table: Table, rows: DataFrame) -> DataFrame:
         loaded = warehouse.read(table.name)
-        return loaded.where("false" if loaded.isEmpty() else in_range_of(rows, table.key[0]))
+        return loaded.where(in_range_of(rows, table.key[0]) if loaded.inputFiles() else "false")
 
     def check(table: Table, rows: DataFrame) -> DataFrame:
         parents = None
         if parent := table.parent:
             sources = (loaded_near(parent, rows), offered.get(parent))
             parents = union_all(source.select(*parent.key) for source in sources if source is not None)
-        return violations(rows, table, parents, existing=loaded_near(table, rows))
+        rules = table.all_rules if check_code_lengths else table.rules
+        return violations(rows, table, parents, loaded_near(table, rows), rules)
 
     require_none(check(table, rows) for table, rows in offered.items())
-    for offer in sorted(offers, key=lambda offer: TABLES.index(offer.table)):
-        warehouse.append(offer)
+    _append_all(warehouse, offers)
+
+
+def _append_all(warehouse: Warehouse, offers: Sequence[Staged]) -> None:
+    offered = {offer.table: offer for offer in offers}
+    amended = [warehouse.amend(table, offered[table]) for table in TABLES if table in offered]
+    commit(warehouse, amended, offered[ORDERS].rows if ORDERS in offered else None)
 
 
 def append_extract(warehouse: Warehouse, raw: Frames) -> DataFrame:
@@ -73,8 +59,7 @@ def append_extract(warehouse: Warehouse, raw: Frames) -> DataFrame:
 
     verdicts = union_all(_count_conflicts(warehouse, offer) for offer in offers).collect()
     if not any(verdict.key_conflicts for verdict in verdicts):
-        for offer in offers:
-            warehouse.append(offer)
+        _append_all(warehouse, offers)
     return union_all(
         warehouse.read(name).agg(
             F.lit(name).alias("table_name"),
@@ -110,58 +95,27 @@ def known_order_ids(raw_orders: DataFrame, customers: DataFrame, loaded_orders:
 def upsert(warehouse: Warehouse, table: Table, incoming: DataFrame, raw: DataFrame) -> DataFrame:
     """Merge rows cleaned from the feed ``raw`` into a table by key; return the table with each row's ``action``.
 
-    Only loaded rows within the feed's range of ids are shuffled. The others are copied as they are.
+    Only loaded rows within the feed's range of ids are compared. The new and changed rows are written,
+    and of the table only the buckets that held a changed row.
     """
-    loaded, at_stake = warehouse.read(table.name), in_range_of(raw, table.key[0])
-    untouched = loaded.where(~at_stake).withColumn("action", F.lit("unchanged"))
-    merged = merge_by_key(loaded.where(at_stake), incoming, table.key)
-    return warehouse.replace(table, untouched.unionByName(merged)).rows
+    nearby = warehouse.read_with_files(table).where(in_range_of(raw, table.key[0]))
+    remembered = [FILE, "order_ts"] if table is ORDERS else [FILE]
+    changes = warehouse.stage(table, changes_by_key(nearby, incoming.select(*table.columns), table.key, remembered))
+    replaced = changes.rows.where(F.col("old").isNotNull()).select(*table.key, "old.*")
+    merged = warehouse.amend(table, changes, removed=replaced)
+    order_times = changes.rows.select("order_ts").union(replaced.select("order_ts")) if table is ORDERS else None
+    commit(warehouse, [merged], order_times)
+    return merged.rows.drop("old").fillna({"action": UNCHANGED})
 
 
 def upsert_extract(warehouse: Warehouse, raw: Frames) -> DataFrame:
-    """Merge all three feeds, parents first, and any saved daily metrics; count rows per table and action.
+    """Merge all three feeds, parents first; count rows per table and action.
 
     Every step may be repeated without effect, so a run that stopped is finished by running it again.
     """
     customers = upsert(warehouse, CUSTOMERS, cleaning.clean_customers(raw.customers), raw.customers)
-    incoming = cleaning.clean_orders(raw.orders, customers)
-    if warehouse.exists(SAVED_DAILY_METRICS.name):
-        incoming = materialize(incoming, "orders")
-        refresh_daily_metrics(warehouse, incoming)
-    orders = upsert(warehouse, ORDERS, incoming, raw.orders)
+    orders = upsert(warehouse, ORDERS, cleaning.clean_orders(raw.orders, customers), raw.orders)
     order_items = upsert(warehouse, ORDER_ITEMS, cleaning.clean_order_items(raw.order_items, orders), raw.order_items)
     merged = Frames(customers, orders, order_items)._asdict()
     actions = union_all(rows.select(F.lit(name).alias("table_name"), "action") for name, rows in merged.items())
     return actions.groupBy("table_name", "action").agg(F.count("*").alias("row_count"))
-
-
-def save_daily_metrics(warehouse: Warehouse) -> None:
-    """Compute the ``daily_metrics`` table from all loaded orders.
-
-    Upserts keep it current. After any other change to the orders it has to be saved again.
-    """
-    warehouse.replace(SAVED_DAILY_METRICS, daily_totals(warehouse.read(ORDERS.name)))
-
-
-def refresh_daily_metrics(warehouse: Warehouse, incoming: DataFrame) -> DataFrame:
-    """Update the saved daily metrics for clean orders that are about to be merged into the orders table.
-
-    Only the days that those orders enter or leave are recomputed; one that is left without orders
-    goes. Call it before the merge, while the orders table still tells which days they leave.
-    ``incoming`` is read several times, so materialize it. Returns the table with a ``changed`` flag.
-    """
-    saved, figures = warehouse.read(SAVED_DAILY_METRICS.name), ["order_id", "order_ts", "total_amount"]
-    loaded, incoming = warehouse.read(ORDERS.name).select(*figures), incoming.select(*figures)
-    replaced = drop_orphans(loaded.where(in_range_of(incoming, "order_id")), incoming, "order_id")
-    # At most one value per calendar day, however many orders there are.
-    days = replaced.unionByName(incoming).agg(F.collect_set(F.unix_date(utc_day("order_ts")))).first()[0]
-
-    def touched(day: Column) -> Column:
-        return F.unix_date(day).isin(days)
-
-    since = F.col("order_ts") >= F.timestamp_micros(F.lit(min(days, default=0) * MICROS_PER_DAY))
-    staying = orphans(loaded.where(since & touched(utc_day("order_ts"))), incoming, "order_id")
-    recomputed = daily_totals(staying.unionByName(incoming))
-    unchanged = saved.withColumn("changed", F.lit(False))
-    compared = recomputed.join(unchanged, saved.columns, "left").fillna({"changed": True})
-    return warehouse.replace(SAVED_DAILY_METRICS, unchanged.where(~touched(F.col("date"))).unionByName(compared)).rows

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.frames import union_all
-from orderloom.operators.joins import lookup, orphans
+from orderloom.operators.joins import lookup
+from orderloom.plans.saved_metrics import commit
 from orderloom.schema import CUSTOMERS, ID, ORDERS, TABLES, Table
 from orderloom.session import concurrently
 from orderloom.sources.scratch import materialize
-from orderloom.sources.warehouse import Warehouse
+from orderloom.sources.warehouse import FILE, Warehouse
 
 _ID_COLUMNS = ("customer_id", "order_id", "line_no")
 
@@ -21,17 +22,15 @@ def cascade_delete(warehouse: Warehouse, table: Table, condition: Column | str)
     """Delete the rows of a table for which ``condition`` is true, and their children and grandchildren.
 
     Returns one row per deleted row: its ``table_name``, and the ids that lead down to it. Rows that
-    lacked a parent before are not touched.
+    lacked a parent before are not touched. Children are published first, so no reader meets a new orphan.
     """
-    rows = warehouse.read(table.name)
-    doomed = F.coalesce(F.expr(condition) if isinstance(condition, str) else condition, F.lit(False))
-    deleted, surviving = {table: _ids_of(rows.where(doomed))}, {table: rows.where(~doomed)}
+    deleted = {table: _noted(warehouse.read_with_files(table).where(condition))}
     for child in TABLES:
         if child.parent in deleted:
-            rows, link = warehouse.read(child.name), child.parent.key
-            deleted[child.parent] = parents = materialize(deleted[child.parent], "deleted")
-            deleted[child], surviving[child] = _ids_of(lookup(rows, parents, link)), orphans(rows, parents, link)
-    _replace_children_first(warehouse, surviving)
+            parents = deleted[child.parent].drop(FILE, "order_ts")
+            deleted[child] = _noted(lookup(warehouse.read_with_files(child), parents, child.parent.key))
+    writes = [partial(warehouse.amend, owner, removed=rows) for owner, rows in reversed(deleted.items())]
+    commit(warehouse, concurrently(warehouse.spark, writes), deleted.get(ORDERS))
     return union_all(_as_deleted(ids, owner) for owner, ids in deleted.items())
 
 
@@ -40,35 +39,25 @@ def merge_duplicate_customers(warehouse: Warehouse) -> DataFrame:
 
     Returns the moved orders with ``old_customer_id`` and ``new_customer_id``. Null emails never merge.
     """
-    customers, orders = warehouse.read(CUSTOMERS.name), warehouse.read(ORDERS.name)
-    accounts = customers.where(F.col("email").isNotNull()).select("customer_id", F.lower("email").alias("email"))
+    customers, orders = warehouse.read_with_files(CUSTOMERS), warehouse.read_with_files(ORDERS)
+    accounts = customers.where(F.col("email").isNotNull()).select("customer_id", F.lower("email").alias("email"), FILE)
     per_email = accounts.groupBy("email").agg(F.min("customer_id").alias("new_customer_id"), F.count("*").alias("held"))
-    shared = lookup(accounts, per_email.where(F.col("held") > 1), "email").select("customer_id", "new_customer_id")
-    moves = materialize(shared.where(F.col("customer_id") != F.col("new_customer_id")), "moves")
+    shared = lookup(accounts, per_email.where(F.col("held") > 1), "email").drop("email", "held")
+    folded = materialize(shared.where(F.col("customer_id") != F.col("new_customer_id")), "moves")
 
-    reassigned = lookup(orders, moves, "customer_id", "left")
-    _replace_children_first(
-        warehouse,
-        {
-            CUSTOMERS: orphans(customers, moves, "customer_id"),
-            ORDERS: reassigned.withColumn("customer_id", F.coalesce("new_customer_id", "customer_id")),
-        },
-    )
-    moved = lookup(orders, moves, "customer_id")
-    return moved.select("order_id", F.col("customer_id").alias("old_customer_id"), "new_customer_id")
+    handed_over = {"old_customer_id": F.col("customer_id"), "customer_id": F.col("new_customer_id")}
+    moved = warehouse.stage(ORDERS, lookup(orders, folded.drop(FILE), "customer_id").withColumns(handed_over))
+    # Orders go first, so that a reader never meets one without its customer. No day's metrics change.
+    warehouse.publish(warehouse.amend(ORDERS, moved, removed=moved.rows), warehouse.amend(CUSTOMERS, removed=folded))
+    return moved.rows.select("order_id", "old_customer_id", "new_customer_id")
 
 
-def _ids_of(rows: DataFrame) -> DataFrame:
-    return rows.select(*(name for name in _ID_COLUMNS if name in rows.columns))
+def _noted(doomed: DataFrame) -> DataFrame:
+    """What must be known of rows to delete them: their ids, their file and, for orders, their time."""
+    wanted = (*_ID_COLUMNS, FILE, "order_ts")
+    return materialize(doomed.select(*(name for name in wanted if name in doomed.columns)), "deleted")
 
 
 def _as_deleted(ids: DataFrame, table: Table) -> DataFrame:
     path = (name if name in ids.columns else F.lit(None).cast(ID).alias(name) for name in _ID_COLUMNS)
     return ids.select(F.lit(table.name).alias("table_name"), *path)
-
-
-def _replace_children_first(warehouse: Warehouse, parents_first: dict[Table, DataFrame]) -> None:
-    """Stage all tables, then publish them so that a reader never meets a new orphan."""
-    writes = [partial(warehouse.stage, table, rows.select(*table.columns)) for table, rows in parents_first.items()]
-    for staged in reversed(concurrently(warehouse.spark, writes)):
-        warehouse.publish(staged)

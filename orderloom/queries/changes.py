@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.plans import cleaning, incremental, maintenance
+from orderloom.plans import cleaning, incremental, maintenance, remediation, saved_metrics
 from orderloom.queries.warehouses import stored_warehouse
 from orderloom.schema import CUSTOMERS, ORDER_ITEMS, ORDERS
 from orderloom.sources.dataset import Dataset
@@ -48,9 +48,9 @@ def refresh_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saved daily metrics of the stored orders, after recomputing only the days that the extract touches."""
     data = Dataset(spark, data_dir)
     warehouse = stored_warehouse(data)
-    incremental.save_daily_metrics(warehouse)
+    saved_metrics.save_daily_metrics(warehouse)
     incoming = _incoming_orders(data).select("order_id", "order_ts", "total_amount")
-    return incremental.refresh_daily_metrics(warehouse, materialize(incoming, "orders"))
+    return saved_metrics.refresh_daily_metrics(warehouse, materialize(incoming, "orders"))
 
 
 def cascade_delete_customers(spark: SparkSession, data_dir: str, condition: str = "NOT is_active") -> DataFrame:
@@ -63,6 +63,12 @@ def merge_duplicate_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.merge_duplicate_customers(stored_warehouse(Dataset(spark, data_dir)))
 
 
+def remediate_quality_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill in missing emails, resolve unknown statuses and correct invalid prices; lists every changed value."""
+    data = Dataset(spark, data_dir)
+    return remediation.remediate(stored_warehouse(data), data.raw_customers, data.raw_orders)
+
+
 def _known_customers(data: Dataset) -> DataFrame:
     return incremental.known_customer_ids(data.raw_customers, data.stored_customers)
 

@@ -3,9 +3,11 @@
 from orderloom.queries.cleaning_sql import (
     ALONE_ON_ITS_LINE,
     KEPT_ROWS,
+    KNOWN_STATUSES,
     LATEST_PER_ORDER,
     STORED_ORDERS,
     daily_metrics_of,
+    email,
 )
 
 _INCOMING_ROWS = f"""{KEPT_ROWS}, {STORED_ORDERS},
@@ -88,3 +90,20 @@ MOVED_ORDERS = """
     ) USING (customer_id)
     WHERE customer_id <> new_customer_id
 """
+
+REPAIRED_VALUES = f"""
+    WITH timed AS (SELECT * FROM stored_order_items JOIN stored_orders USING (order_id))
+    SELECT 'customers' AS table_name, customer_id AS key_id, CAST(NULL AS BIGINT) AS line_no,
+           loaded.email AS old_value, arg_max(lower(sent.email), src_pos) AS new_value
+    FROM stored_customers loaded JOIN raw_customers sent USING (customer_id)
+    WHERE loaded.email IS NULL AND {email("sent.email")} IS NOT NULL GROUP BY ALL
+    UNION ALL
+    SELECT 'orders', order_id, NULL, loaded.status, arg_max(sent.status, src_pos)
+    FROM stored_orders loaded JOIN raw_orders sent USING (order_id)
+    WHERE loaded.status = 'unknown' AND sent.status IN {KNOWN_STATUSES} GROUP BY ALL
+    UNION ALL
+    SELECT 'order_items', line.order_id, line.line_no, CAST(line.unit_price AS VARCHAR),
+           CAST(arg_max(sale.unit_price, (sale.order_ts, sale.order_id, sale.line_no)) AS VARCHAR)
+    FROM timed line JOIN timed sale ON sale.sku = line.sku AND sale.order_ts <= line.order_ts
+    WHERE line.unit_price <= 0 AND sale.unit_price > 0 AND sale.quantity > 0 GROUP BY ALL
+"""

@@ -29,19 +29,19 @@ RUN_OUTCOME = struct_of(
 def read_customers_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the customer CSV files, or its problem: a wrong header or a broken line."""
     restored = restore_files(Dataset(spark, data_dir).customer_csv_lines)
-    return _listing(read_csv(spark, restored.root, CUSTOMERS, RESTORED_LAYOUT), CUSTOMERS)
+    return _listing(restored, read_csv(spark, restored.root, CUSTOMERS, RESTORED_LAYOUT), CUSTOMERS)
 
 
 def read_orders_jsonl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the order JSON Lines files, with broken lines flagged."""
     restored = restore_files(Dataset(spark, data_dir).order_jsonl_lines)
-    return _listing(read_jsonl(spark, restored.root, ORDERS, RESTORED_LAYOUT), ORDERS)
+    return _listing(restored, read_jsonl(spark, restored.root, ORDERS, RESTORED_LAYOUT), ORDERS)
 
 
 def read_order_items_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of the order item CSV files, or its problem: a wrong header or a broken line."""
     restored = restore_files(Dataset(spark, data_dir).item_csv_lines)
-    return _listing(read_csv(spark, restored.root, ORDER_ITEMS, RESTORED_LAYOUT), ORDER_ITEMS)
+    return _listing(restored, read_csv(spark, restored.root, ORDER_ITEMS, RESTORED_LAYOUT), ORDER_ITEMS)
 
 
 def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,6 +55,8 @@ def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
         paths = ([feed[name]] if name in feed else [] for feed in feeds)
         report = load_delivery(Warehouse.scratch(spark), Delivery(*paths, RESTORED_LAYOUT))
         log.log(logging.WARNING if report.cause else logging.INFO, "delivery %s: %s", name, report)
+        if report.retry:
+            raise RuntimeError(f"delivery {name} could not be judged: {report.cause}")
         return {"delivery": name, **vars(report)}
 
     outcomes = concurrently(spark, [partial(run, name) for name in sorted(set().union(*feeds))])
@@ -63,15 +65,15 @@ def etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file, its records and the faults that its sender has to mend before it can be loaded."""
-    roots = (restored.root for restored in _restore_all(Dataset(spark, data_dir)))
-    records = read_delivery(spark, Delivery(*roots, RESTORED_LAYOUT))
-    return audit_files(Frames(*map(RestoredFiles.with_names, records)), NAMES)
+    feeds = _restore_all(Dataset(spark, data_dir))
+    records = read_delivery(spark, Delivery(*(restored.root for restored in feeds), RESTORED_LAYOUT))
+    return audit_files(Frames(*map(RestoredFiles.with_names, feeds, records)), NAMES)
 
 
 def _restore_all(data: Dataset) -> list[RestoredFiles]:
     return concurrently(data.spark, [partial(restore_files, archive) for archive in data.archived_lines])
 
 
-def _listing(records: DataFrame, table: Table) -> DataFrame:
+def _listing(restored: RestoredFiles, records: DataFrame, table: Table) -> DataFrame:
     fields = [parse_money(F.col(f.name)).alias(f.name) if f.dataType == MONEY else f.name for f in table.schema]
-    return RestoredFiles.with_names(records).select(*NAMES, *fields, "problem")
+    return restored.with_names(records).select(*NAMES, *fields, "problem")

@@ -24,7 +24,7 @@ CENSUS = struct_of(stage=TEXT, customer_rows=COUNT, order_rows=COUNT, order_item
 def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers table after loading the raw feed: first record per email, last per id."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    load.check_and_publish(warehouse, [load.prepare_customers(warehouse, data.raw_customers)])
+    load.check_and_publish(warehouse, [load.prepare(warehouse, CUSTOMERS, cleaning.sift_customers(data.raw_customers))])
     return warehouse.read(CUSTOMERS.name)
 
 
@@ -32,7 +32,8 @@ def load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders table after loading the raw feed: the last usable record of each order of a kept customer."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     customers = materialize(cleaning.kept_customer_ids(data.raw_customers), "customer-ids")
-    load.check_and_publish(warehouse, [load.prepare_orders(warehouse, data.raw_orders, data.raw_customers, customers)])
+    feed = cleaning.sift_orders(data.raw_orders, data.raw_customers, customers)
+    load.check_and_publish(warehouse, [load.prepare(warehouse, ORDERS, feed, customers)])
     return warehouse.read(ORDERS.name)
 
 
@@ -40,30 +41,27 @@ def load_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order_items table after loading the raw feed: the complete, undisputed lines of kept orders."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     orders = _kept_order_ids(data)
-    load.check_and_publish(warehouse, [load.prepare_order_items(warehouse, data.raw_order_items, orders)])
+    feed = cleaning.sift_order_items(data.raw_order_items, orders)
+    load.check_and_publish(warehouse, [load.prepare(warehouse, ORDER_ITEMS, feed, orders)])
     return warehouse.read(ORDER_ITEMS.name)
 
 
 def quarantine_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of the customer feed: each record that a load leaves out, as sent, with its reason."""
-    raw = Dataset(spark, data_dir).raw_customers
-    return _quarantined(CUSTOMERS, cleaning.rejected_customers(raw, cleaning.clean_customers(raw)))
+    return _quarantined(CUSTOMERS, cleaning.sift_customers(Dataset(spark, data_dir).raw_customers).rejected)
 
 
 def quarantine_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of the order feed: each record that a load leaves out, as sent, with its reason."""
     data = Dataset(spark, data_dir)
     customers = cleaning.kept_customer_ids(data.raw_customers)
-    loaded = cleaning.kept_order_positions(data.raw_orders, customers)
-    return _quarantined(ORDERS, cleaning.rejected_orders(data.raw_orders, loaded, data.raw_customers, customers))
+    return _quarantined(ORDERS, cleaning.sift_orders(data.raw_orders, data.raw_customers, customers).rejected)
 
 
 def quarantine_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of the item feed: each line that a load leaves out, as sent, with its reason."""
     data = Dataset(spark, data_dir)
-    raw, orders = data.raw_order_items, _kept_order_ids(data)
-    loaded = cleaning.clean_order_items(raw, orders)
-    return _quarantined(ORDER_ITEMS, cleaning.rejected_order_items(raw, loaded, orders))
+    return _quarantined(ORDER_ITEMS, cleaning.sift_order_items(data.raw_order_items, _kept_order_ids(data)).rejected)
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +82,7 @@ def reset_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     stored, warehouse = Dataset(spark, data_dir).stored, Warehouse.scratch(spark)
 
     def append_stored() -> None:
-        for staged in concurrently(spark, [partial(warehouse.stage, *pair) for pair in zip(TABLES, stored)]):
-            warehouse.append(staged)
+        warehouse.append(*concurrently(spark, [partial(warehouse.stage, *pair) for pair in zip(TABLES, stored)]))
 
     def census(stage: str) -> dict[str, object]:
         rows = dict(row_counts(warehouse.tables()._asdict()).collect())

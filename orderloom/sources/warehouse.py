@@ -1,33 +1,41 @@
 """A database of the Spark catalog whose tables change by write, check, publish.
 
-Tables are external. New content is first staged in a folder of its own, where it can be checked,
-and then published by pointing the table at that folder in one catalog call. A write that dies
-halfway is therefore never seen, a job may read the very table that it replaces, and no call here
-deletes a file. :meth:`Warehouse.retired_folders` lists what housekeeping may remove.
+Tables are external. New rows are first staged in a folder of their own, where they can be checked,
+and then published by pointing the table at that folder, and at the earlier files that stay, in one
+catalog call. A folder that a table reads is never written to. A write that dies halfway is
+therefore never seen, a job may read the very table that it changes, and no call here deletes a
+file. :meth:`Warehouse.retired_folders` lists what housekeeping may remove.
 """
 
 from __future__ import annotations
 
 import atexit
 import re
+from contextlib import ExitStack
 from dataclasses import dataclass
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from orderloom.functions.text import sql_string
+from orderloom.operators.joins import orphans
 from orderloom.schema import TABLES, Frames, Table
 from orderloom.sources import files
+from orderloom.sources.buckets import glob_of, split_content
 from orderloom.sources.scratch import scratch_folder
 
+# The column in which a loaded row names the file that holds it.
+FILE = "source_file"
+
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows written for a table but not yet visible in it. They may have more columns than the table."""
+    """Content that is written for a table but not yet visible in it. Its rows may have more columns than the table."""
 
     table: Table
-    folder: str
+    path: str
     rows: DataFrame
 
 
@@ -64,6 +72,10 @@ class Warehouse:
         """A table or view as it is now; publishing later does not change the returned frame."""
         return self.spark.table(self.qualified(name))
 
+    def read_with_files(self, table: Table) -> DataFrame:
+        """A table's rows, each with its :data:`FILE`."""
+        return self.read(table.name).withColumn(FILE, F.col("_metadata.file_path"))
+
     def tables(self) -> Frames:
         return Frames(*(self.read(table.name) for table in TABLES))
 
@@ -86,14 +98,43 @@ class Warehouse:
         self.spark.sql(f"DROP VIEW IF EXISTS {self.qualified(name)}")
 
     def stage(self, table: Table, rows: DataFrame, label: str = "rows") -> Staged:
-        """Write rows to a new folder. :meth:`label_of` returns ``label`` once they are published."""
+        """Write rows to a new folder. :meth:`labels_of` includes ``label`` once they are published."""
         folder = self._new_folder(table, label)
         rows.write.format(table.file_format).mode("append").save(folder)
         return Staged(table, folder, self.spark.read.format(table.file_format).schema(rows.schema).load(folder))
 
-    def publish(self, staged: Staged) -> None:
-        """Make the staged rows the whole content of their table."""
-        self.attach(staged.table, staged.folder)
+    def amend(self, table: Table, added: Staged | None = None, removed: DataFrame | None = None) -> Staged:
+        """Stage what the table holds, with the ``added`` rows and without the ``removed`` ones.
+
+        ``removed`` has the key and :data:`FILE` of loaded rows, and is read twice. Only the buckets
+        of those files are written again; see :mod:`orderloom.sources.buckets`.
+        """
+        content = self.read(table.name).inputFiles() if self.exists(table.name) else []
+        # At most one row per file, and Spark holds the list of a table's files in any case.
+        touched = [] if removed is None else [row[FILE] for row in removed.select(FILE).distinct().collect()]
+        paths, rewritten = split_content(self.spark, content, touched, self.location)
+        reader = self.spark.read.schema(table.schema)
+        if rewritten:
+            rows = reader.parquet(*rewritten)
+            rows = orphans(rows, removed, table.key) if touched else rows.hint("rebalance")
+            paths.append(self.stage(table, rows).path)
+        if not paths:
+            return added or self.stage(table, reader.parquet())
+        rows = reader.parquet(*paths)
+        if added:
+            paths, rows = [*paths, added.path], rows.unionByName(added.rows, allowMissingColumns=True)
+        return Staged(table, glob_of(paths), rows)
+
+    def publish(self, *staged: Staged) -> None:
+        """Make each content the whole of its table, in the order given. If one fails, all are undone."""
+        with ExitStack() as undo:
+            for content in staged:
+                if self.exists(content.table.name):
+                    undo.callback(self._restore, content.table, self.folder_of(content.table))
+                else:
+                    undo.callback(self.drop_table, content.table)
+                self.attach(content.table, content.path)
+            undo.pop_all()
 
     def replace(self, table: Table, rows: DataFrame) -> Staged:
         """Stage rows and publish them at once."""
@@ -101,16 +142,9 @@ class Warehouse:
         self.publish(staged)
         return staged
 
-    def append(self, staged: Staged) -> None:
-        """Add staged rows to what their table holds. Attached files are copied first, never written to."""
-        table = staged.table
-        rows = staged.rows.select(*table.columns)
-        if not self.exists(table.name) or self.read(table.name).isEmpty():
-            self.publish(staged)
-        elif self._own_folder_name(table):
-            rows.write.insertInto(self.qualified(table.name))
-        else:
-            self.replace(table, self.read(table.name).unionByName(rows))
+    def append(self, *staged: Staged) -> None:
+        """Add staged rows to what their tables hold, to all or to none, without copying them."""
+        self.publish(*[self.amend(added.table, added) for added in staged])
 
     def attach(self, table: Table, path: str) -> None:
         """Make existing files the content of a table, which is created if need be, without copying them."""
@@ -121,17 +155,20 @@ class Warehouse:
             self.spark.sql(f"CREATE TABLE {name} ({_columns_ddl(table)}) USING {table.file_format} LOCATION {location}")
 
     def folder_of(self, table: Table) -> str:
+        """The path that the table reads: one folder, or a glob once the table has been amended."""
         return self._location_of(f"TABLE EXTENDED {self.qualified(table.name)}")
 
-    def label_of(self, table: Table) -> str | None:
-        """The label under which the table's content was staged, if it was."""
-        name = self._own_folder_name(table)
-        return name.rpartition("-")[0] if name else None
+    def labels_of(self, table: Table) -> set[str]:
+        """The labels under which the table's present content was staged."""
+        return {name.rpartition("-")[0] for name, in_use in self._own_folders(table).items() if in_use}
 
     def retired_folders(self, table: Table) -> list[str]:
-        """Folders written for the table that it does not read: earlier content and abandoned writes."""
-        home, current = self._home(table), self._own_folder_name(table)
-        return [f"{home}/{name}" for name in files.names_in(self.spark, home) if name != current]
+        """Folders written for the table of which it reads nothing: earlier content and abandoned writes."""
+        return [f"{self._home(table)}/{name}" for name, in_use in self._own_folders(table).items() if not in_use]
+
+    def _restore(self, table: Table, path: str) -> None:
+        if self.folder_of(table) != path:
+            self.attach(table, path)
 
     def _home(self, table: Table) -> str:
         return f"{self.location}/{table.name}"
@@ -139,11 +176,10 @@ class Warehouse:
     def _new_folder(self, table: Table, label: str) -> str:
         return files.NewFolder(self.spark, self._home(table), _checked_name(label)).path
 
-    def _own_folder_name(self, table: Table) -> str | None:
-        if not self.exists(table.name):
-            return None
-        home, _, name = self.folder_of(table).rpartition("/")
-        return name if home == self._home(table) else None
+    def _own_folders(self, table: Table) -> dict[str, bool]:
+        """Whether the table reads each folder in its home. Their names are unique, so its path tells."""
+        path = self.folder_of(table) if self.exists(table.name) else ""
+        return {name: name in path for name in files.names_in(self.spark, self._home(table))}
 
     def _location_of(self, subject: str) -> str:
         described = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE {subject}").collect()}

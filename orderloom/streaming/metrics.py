@@ -19,7 +19,7 @@ from orderloom.functions.times import utc_day
 from orderloom.operators.dedup import keep_last
 from orderloom.operators.frames import frame_of, sum_by
 from orderloom.plans import cleaning
-from orderloom.plans.incremental import SAVED_DAILY_METRICS
+from orderloom.plans.saved_metrics import SAVED_DAILY_METRICS
 from orderloom.schema import COUNT, DAY, ID, LINE_SUM, MONEY, ORDER_ITEMS, ORDER_SUM, ORDERS, POSITION, TEXT, struct_of
 from orderloom.streaming.job import StreamJob
 from orderloom.streaming.tables import BEFORE_FIRST_BATCH, RowFilter, StreamTable, named_in

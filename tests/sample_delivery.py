@@ -1,4 +1,4 @@
-"""A week of a small shop, with one of each defect that cleaning handles. Everyone in it is made up."""
+"""Some autumn days of a seed and tool shop, with each defect that cleaning handles. Everyone in it is made up."""
 
 import csv
 import json
@@ -6,40 +6,45 @@ import json
 from orderloom.plans.delivery import Delivery
 from orderloom.schema import CUSTOMERS, ORDER_ITEMS, ORDERS
 
-# Records in file order. All customers are active and all orders are in ZAR.
+# Records in file order.
 CUSTOMER_RECORDS = [
-    (1, "jane.doe@example.com", "Jane Doe", "2024-01-10", "ZA"),
-    (2, "JOHN.Smith@Example.com", "John Smith", "2024-02-15", "ZA"),
-    (3, "alex.null@example.com", "Alex Null", "2024-01-20", ""),
-    (4, "dup.email@EXAMPLE.com", "Dupe A", "2024-01-01", "ZA"),
-    (5, "dup.email@example.com", "Dupe B", "2024-02-01", "ZA"),
-    (6, "bademail", "No At Sign", "2024-01-05", "ZA"),
+    (58, "Odile.Marchetti@EXAMPLE.org", "Odile Marchetti", "Sep 4, 2025", "FR", "true"),
+    (21, "tobias at example.org", "Tobias Wrenfield", "2025/06/30", "IE", "true"),
+    (90, "k.oyelaran@example.net", 'Kemi "Kay" Oyelaran', "20250212", "N/A", "false"),
+    # Dropped: the first has 58's address, and the second is not the first without a valid one.
+    (14, "odile.marchetti@example.org", "O. Marchetti", "2025-10-02", "FR", "true"),
+    (33, "", "Walk-in", "", "", ""),
+    (47, "ruta@example.lt", "Rūta Žilinskė", "17/3/2025", "LT", "true"),
+    (62, "allotments@example.org", "Allotment Society, North", "2025-08-19", "NL", "true"),
+    (75, "window.shopper@example.net", "Never Buys", "2025-10-28", "AT", "true"),
 ]
 ORDER_RECORDS = [
-    (1001, 1, "2024-03-01T08:12:00+02:00", "placed", 250.50),
-    (1002, 2, "2024-03-01T09:00:00Z", "shipped", 120.00),
-    (1003, 999, "2024-03-02T10:00:00+02:00", "placed", 75.00),
-    (1004, 3, "2024-03-03 11:30:00", "processing", 60.00),
-    (1005, 4, "2024/03/04 12:00:00", "cancelled", 0.00),
-    (1006, 5, "2024-03-05T13:15:00+02:00", "refunded", 48.90),
-    (1007, 6, "2024-03-05T14:00:00Z", "shipped", 10.00),
-    (1008, 2, "2024-03-06T15:45:00Z", "placed", 220.00),
-    (1009, 1, "2024-03-07T09:20:00+02:00", "refunded", 250.50),
-    (1010, 3, "2024-03-07T10:00:00Z", "sasdf", 15.00),
+    (7305, 47, "2025-10-30T00:40:00+03:00", "shipped", 31.20, "EUR"),
+    (7311, 58, "10/29/2025 16:05", "placed", "18.455", "EUR"),
+    (7312, 62, "2025/10/29", "SHIPPED", 412, "EUR"),
+    # Dropped with customers 14 and 33, and for an unknown customer.
+    (7318, 14, "2025-10-30 09:00:00", "placed", 9.90, "EUR"),
+    (7319, 33, "2025-10-30 10:00:00", "placed", 4, "EUR"),
+    (7326, 8, "2025-10-31 11:00:00", "shipped", 77, "EUR"),
+    (7340, 21, "2025-10-31T19:30:00-05:00", "processing", 64.80, "USD"),
+    (7341, 47, "Nov 1, 2025", "refunded", -64.80, "EUR"),
+    (7355, 90, "20251103", "cancelled", 27.35, "EUR"),
+    (7360, 62, "2025-11-03T23:59:59Z", None, 100, "EUR"),
 ]
 ITEM_RECORDS = [
-    (1001, 1, "A-001", 1, "250.50", "Electronics"),
-    (1002, 1, "B-010", 2, "60.00", "Home"),
-    (1003, 1, "C-100", 1, "75.00", "Toys"),
-    (1004, 1, "D-222", 1, "60.00", "Books"),
-    (1004, 2, "D-333", 0, "45.00", "Books"),
-    (1005, 1, "E-777", 1, "0.00", "Electronics"),
-    (1006, 1, "F-900", 3, "16.30", "Beauty"),
-    (1007, 1, "G-321", 1, "10.00", "Stationery"),
-    (1008, 1, "H-654", 2, "110.00", "Sports"),
-    (1008, 2, "H-655", 1, "0.00", "Sports"),
-    (1009, 1, "A-001", 1, "250.50", "Electronics"),
-    (1010, 1, "I-111", 1, "-15.00", "Toys"),
+    (7312, 1, "SPADE-ASH", 8, "39.00", "Tools"),
+    (7312, 2, "TWINE-50", 25, "4.00", "Sundries"),
+    (7312, 5, "CATALOGUE", 25, "0", ""),
+    (7305, 1, "SEED-KALE", 12, "2.60", "Seeds"),
+    (7311, 1, "BULB-TULIP", 2, "-9.23", "Bulbs"),
+    # Dropped with their orders, and for an order that was never sent.
+    (7318, 1, "SEED-KALE", 3, "3.30", "Seeds"),
+    (7326, 1, "HOSE-20", 1, "77.00", "Tools"),
+    (7399, 1, "TWINE-50", 1, "4.00", "Sundries"),
+    (7340, 1, "CLOCHE", 3, "21.60", "Sundries"),
+    (7341, 1, "CLOCHE", -3, "21.60", "Sundries"),
+    (7360, 1, "SPADE-ASH", 2, "39.00", "Tools"),
+    (7360, 2, "SEED-KALE", 10, "2.20", "Seeds"),
 ]
 
 
@@ -47,9 +52,9 @@ def write_delivery(folder, customers=(), orders=(), order_items=()):
     """Write the three files, each with any further records at its end."""
     paths = [folder / name for name in ("people.csv", "purchases.jsonl", "lines.csv")]
     with paths[0].open("w", newline="") as file:
-        csv.writer(file).writerows([CUSTOMERS.columns, *((*r, "true") for r in (*CUSTOMER_RECORDS, *customers))])
+        csv.writer(file).writerows([CUSTOMERS.columns, *CUSTOMER_RECORDS, *customers])
     with paths[1].open("w") as file:
-        file.writelines(json.dumps(dict(zip(ORDERS.columns, (*r, "ZAR")))) + "\n" for r in (*ORDER_RECORDS, *orders))
+        file.writelines(json.dumps(dict(zip(ORDERS.columns, r))) + "\n" for r in (*ORDER_RECORDS, *orders))
     with paths[2].open("w", newline="") as file:
         csv.writer(file).writerows([ORDER_ITEMS.columns, *ITEM_RECORDS, *order_items])
     return Delivery(*map(str, paths))

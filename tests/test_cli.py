@@ -15,12 +15,21 @@ def test_from_files_to_report(spark, tmp_path, capsys):
     load = ["load-files", "--customers", files.customers, "--orders", files.orders, "--order-items", files.order_items]
     assert run("reset") == (0, '{"status": "ok"}\n')
     status, printed = run(*load)
-    assert (status, json.loads(printed)["orders_loaded"]) == (0, 8)
+    assert (status, json.loads(printed)["orders_loaded"]) == (0, 7)
     assert run(*load)[0] == 1
     run("create-views")
-    assert "501.00" in run("sql", "SELECT max(lifetime_spend) FROM vw_top_customers")[1]
+    assert "512.00" in run("sql", "SELECT max(lifetime_spend) FROM vw_top_customers")[1]
     assert json.loads(run("report")[1])["report_path"].endswith("db/report.md")
-    assert "**926.00**" in (tmp_path / "db" / "report.md").read_text(encoding="utf-8")
+    assert "**589.01**" in (tmp_path / "db" / "report.md").read_text(encoding="utf-8")
+
+    unchecked = ["INSERT INTO orders TABLE orders", "DROP TABLE orders", "FROM orders INSERT INTO orders SELECT *"]
+    assert [run("sql", statement)[0] for statement in unchecked] == [1, 1, 1]
+    assert "customer_id" in run("sql", "DESCRIBE customers")[1]
+    assert "primary_key" in run("insert", "customers", "SELECT 62 AS customer_id")[1]
+    assert run("update", "orders", "--set", "status", "'lost'", "--where", "true")[0] == 1
+    assert run("delete", "customers", "--where", "customer_id = 62")[0] == 0
+    counts = "SELECT (SELECT count(*) FROM orders) || ' and ' || count(*) FROM order_items; "
+    assert "5 and 4" in run("sql", counts)[1]
 
 
 def test_a_query_can_be_saved(spark, odd_dir, tmp_path):

@@ -9,10 +9,12 @@ import pytest
 
 from orderloom.plans import catalog
 from orderloom.plans.delivery import load_delivery
+from orderloom.queries.warehouses import stored_warehouse
 from orderloom.reporting.narrative import write_report
+from orderloom.schema import TABLES
 from orderloom.sources.warehouse import Warehouse
 from tests.sample_delivery import write_delivery
-from tests.support import tuples, utc, values
+from tests.support import contents, failing_once, tuples, utc, values
 
 
 @pytest.fixture(scope="module")
@@ -36,37 +38,45 @@ def loaded(first_load):
 
 def test_rows_loaded(first_load):
     warehouse, report = first_load
-    assert (report.status, report.customers_loaded, report.orders_loaded, report.order_items_loaded) == ("ok", 5, 8, 10)
+    assert (report.status, report.customers_loaded, report.orders_loaded, report.order_items_loaded) == ("ok", 6, 7, 9)
     assert report.elapsed_seconds > 0
-    assert [table.count() for table in warehouse.tables()] == [5, 8, 10]
+    assert [table.count() for table in warehouse.tables()] == [6, 7, 9]
 
 
 def test_daily_metrics(loaded):
-    days = [(1, 2, "370.50", "185.25"), (3, 1, 60, 60), (4, 1, 0, 0), (5, 1, 10, 10), (6, 1, 220, 220)]
-    days += [(7, 2, "265.50", "132.75")]
     assert tuples(loaded.read("vw_daily_metrics")) == [
-        (date(2024, 3, day), count, Decimal(revenue), Decimal(average)) for day, count, revenue, average in days
+        (date(2025, 10, 29), 3, Decimal("461.66"), Decimal("153.89")),
+        (date(2025, 11, 1), 2, 0, 0),
+        (date(2025, 11, 3), 2, Decimal("127.35"), Decimal("63.68")),
     ]
 
 
 def test_top_lists(loaded):
     customers = loaded.read("vw_top_customers")
-    assert tuples(customers.select("customer_id", "lifetime_spend")) == [(1, 501), (2, 340), (3, 75), (6, 10), (4, 0)]
-    assert values(customers, "email")[1::2] == ["john.smith@example.com", None]
-    earners = [("A-001", 501, 2), ("H-654", 220, 2), ("B-010", 120, 2), ("D-222", 60, 1), ("I-111", 15, 1)]
-    others = [("G-321", 10, 1), ("D-333", 0, 0), ("E-777", 0, 1), ("H-655", 0, 1)]
-    assert tuples(loaded.read("vw_top_skus")) == earners + others
+    assert values(customers, "customer_id") == [62, 21, 90, 58, 47]
+    assert list(map(str, values(customers, "lifetime_spend"))) == ["512.00", "64.80", "27.35", "18.46", "-33.60"]
+    assert values(customers, "email")[1::2] == [None, "odile.marchetti@example.org"]
+    assert [(sku, str(revenue), units) for sku, revenue, units in tuples(loaded.read("vw_top_skus"))] == [
+        ("SPADE-ASH", "390.00", 10),
+        ("TWINE-50", "100.00", 25),
+        ("SEED-KALE", "53.20", 22),
+        ("BULB-TULIP", "18.46", 2),
+        ("CATALOGUE", "0.00", 25),
+        ("CLOCHE", "0.00", 0),
+    ]
 
 
 def test_quality_views(loaded):
     assert loaded.read("vw_dq_duplicate_customers").isEmpty()
     assert loaded.read("vw_dq_orphaned_orders").isEmpty()
     assert sorted(tuples(loaded.read("vw_dq_invalid_order_items").select("order_id", "line_no", "reason"))) == [
-        (1004, 2, "invalid quantity"),
-        (1005, 1, "invalid unit_price"),
-        (1008, 2, "invalid unit_price"),
+        (7312, 5, "invalid unit_price"),
+        (7341, 1, "invalid quantity"),
+    ]
+    assert sorted(tuples(loaded.read("vw_dq_invalid_order_status"))) == [
+        (7312, 62, utc("2025-10-29 00:00"), "unknown"),
+        (7360, 62, utc("2025-11-03 23:59:59"), "unknown"),
     ]
-    assert tuples(loaded.read("vw_dq_invalid_order_status")) == [(1010, 3, utc("2024-03-07 10:00"), "unknown")]
 
 
 def test_the_report_quotes_the_figures(loaded, tmp_path):
@@ -74,21 +84,22 @@ def test_the_report_quotes_the_figures(loaded, tmp_path):
     text = Path(tmp_path, "report.md").read_text(encoding="utf-8")
     assert values(lines.orderBy("line_no"), "line") == text.splitlines()
     for phrase in (
-        "From 2024-03-01 to 2024-03-07, **8** orders on 6 days brought in **926.00**",
+        "From 2025-10-29 to 2025-11-03, **7** orders on 3 days brought in **589.01**",
+        "2025-11-03 | 2 | 127.35 | 63.68",
         "Quality findings number **4**",
-        "The top two customers hold **90.8%**",
-        "A-001 alone earns **54.1%**",
-        "Days without orders or revenue: **2**, including 2024-03-02 and 2024-03-04",
-        "SKUs that earned nothing: **3**",
-        "Customers without an email: **1**, including 6.",
+        "The top two customers hold **97.9%**",
+        "SPADE-ASH alone earns **69.4%**",
+        "Days without orders or revenue: **4**, including 2025-10-30 and 2025-11-02",
+        "SKUs that earned nothing: **2**",
+        "Customers without an email: **1**, including 21.",
     ):
         assert phrase in text
 
 
 def test_loading_the_same_files_again_fails_and_changes_nothing(loaded, delivery):
     report = load_delivery(loaded, delivery)
-    assert report.status == "failed" and "customers: primary_key (5" in report.cause
-    assert [table.count() for table in loaded.tables()] == [5, 8, 10]
+    assert report.status == "failed" and "customers: primary_key (6" in report.cause
+    assert [table.count() for table in loaded.tables()] == [6, 7, 9]
 
 
 def test_faults_of_files_fail_the_run_even_on_rows_that_would_be_dropped(warehouse, tmp_path):
@@ -108,10 +119,24 @@ def test_a_missing_file_fails_the_run(warehouse, delivery):
 def test_rules_apply_to_kept_rows_only_and_a_late_failure_leaves_no_parents(warehouse, tmp_path):
     delivery = write_delivery(
         tmp_path,
-        customers=[(1, "jane.doe@example.com", "Dropped Duplicate", "", "TOO LONG")],
-        orders=[(1001, 999, None, "placed", "free")],
-        order_items=[(1003, 1, "", 1, "1", ""), (1001, 2, "X", 1, "1e10", "")],
+        customers=[(47, "ruta@example.lt", "Dropped Duplicate", "", "TOO LONG", "")],
+        orders=[(7305, 999, None, "placed", "free")],
+        order_items=[(7326, 1, "", 1, "1", ""), (7305, 2, "X", 1, "1e10", "")],
     )
     report = load_delivery(warehouse, delivery)
-    assert report.cause == 'order_items: unit_price_not_null (1, such as {"order_id":1001,"line_no":2})'
+    assert report.cause == 'order_items: unit_price_not_null (1, such as {"order_id":7305,"line_no":2})'
     assert all(table.isEmpty() for table in warehouse.tables())
+
+
+@pytest.mark.parametrize("filled", [False, True])
+def test_a_fault_at_any_table_is_reported_changes_nothing_and_can_be_retried(warehouse, odd, delivery, filled):
+    warehouse = stored_warehouse(odd) if filled else warehouse
+    catalog.create_tables(warehouse)
+    before = contents(warehouse)
+    for table in TABLES:
+        with failing_once(warehouse, "attach", table):
+            report = load_delivery(warehouse, delivery)
+        assert (report.status, report.cause, report.retry) == ("failed", "storage is down", True)
+        assert contents(warehouse) == before
+    assert load_delivery(warehouse, delivery).status == "ok"
+    assert [(new - old).total() for old, new in zip(before, contents(warehouse))] == [6, 7, 9]

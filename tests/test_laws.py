@@ -54,8 +54,8 @@ def test_neither_partitioning_nor_email_case_matters(raw, clean):
 
 def test_kept_and_rejected_records_add_up_to_the_feed(raw, clean):
     rejected = (
-        cleaning.rejected_customers(raw.customers, clean.customers),
-        cleaning.rejected_orders(raw.orders, clean.orders, raw.customers, clean.customers),
+        cleaning.sift_customers(raw.customers).rejected,
+        cleaning.sift_orders(raw.orders, raw.customers, clean.customers).rejected,
     )
     for sent, kept, left_out in zip(raw, clean, rejected):
         assert sorted(values(kept, "src_pos") + values(left_out, "src_pos")) == sorted(values(sent, "src_pos"))

@@ -17,7 +17,7 @@ from orderloom.operators.dedup import keep_first, keep_last, keep_undisputed
 from orderloom.operators.edits import one_edit_pairs
 from orderloom.operators.itemsets import frequent_itemsets
 from orderloom.operators.joins import drop_orphans, flag_present, orphans
-from orderloom.operators.merge import merge_by_key
+from orderloom.operators.merge import changes_by_key
 from orderloom.operators.running import last_before, max_before, sum_before, with_row_number
 from orderloom.schema import CUSTOMERS, ORDERS
 from tests.support import bag, frame, tuples, utc, values
@@ -131,12 +131,10 @@ def test_kept_rows_and_orphans_add_up_and_null_keys_match_nothing(spark):
 def test_merge_replaces_whole_rows_and_compares_nulls_as_equal(spark):
     current = frame(spark, [(1, None), (2, "x"), (3, None), (4, "x")], "id int, v string")
     incoming = frame(spark, [(1, None), (2, None), (3, "x"), (5, None)], "id int, v string")
-    assert sorted(tuples(merge_by_key(current, incoming, ["id"]))) == [
-        (1, None, "unchanged"),
-        (2, None, "updated"),
-        (3, "x", "updated"),
-        (4, "x", "unchanged"),
-        (5, None, "inserted"),
+    assert sorted(tuples(changes_by_key(current, incoming, ["id"], remember=["v"]))) == [
+        (2, None, "updated", {"v": "x"}),
+        (3, "x", "updated", {"v": None}),
+        (5, None, "inserted", None),
     ]
 
 

@@ -13,22 +13,19 @@ from orderloom.operators.constraints import ConstraintError
 from orderloom.plans import catalog, cleaning, incremental, maintenance
 from orderloom.plans.export import export_tables, without_orphans
 from orderloom.plans.load import load_extract
+from orderloom.plans.saved_metrics import save_daily_metrics
 from orderloom.queries import loading_sql
 from orderloom.queries.warehouses import reporting_warehouse, stored_warehouse
-from orderloom.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, TABLES
+from orderloom.schema import CUSTOMERS, ORDERS, TABLES
 from orderloom.sources.jdbc import JdbcDatabase, rehearsal_database
 from orderloom.sources.warehouse import Warehouse
 from tests import odd_rows
-from tests.support import bag, frame, run_sql, tuples, utc, values
+from tests.support import bag, contents, frame, run_sql, tuples, utc, values
 
 SPARK_FAILURE = (PySparkException, Py4JJavaError)
 LOADED = (loading_sql.LOADED_CUSTOMERS, loading_sql.LOADED_ORDERS, loading_sql.LOADED_ORDER_ITEMS)
 
 
-def contents(warehouse):
-    return [bag(table) for table in warehouse.tables()]
-
-
 @pytest.fixture(autouse=True)
 def input_stays_untouched(odd_dir):
     before = {path: path.read_bytes() for path in Path(odd_dir).iterdir()}
@@ -54,7 +51,7 @@ def test_names_cannot_carry_sql_and_locations_may_hold_anything(spark, odd, tmp_
     warehouse = Warehouse(spark, "oddly_placed", str(tmp_path / "it's 100% here"))
     for _ in range(2):
         warehouse.append(warehouse.stage(CUSTOMERS, odd.stored_customers, "first"))
-    assert warehouse.label_of(CUSTOMERS) == "first"
+    assert warehouse.labels_of(CUSTOMERS) == {"first"}
     assert bag(warehouse.read("customers")) == bag(odd_rows.STORED_CUSTOMERS * 2)
 
 
@@ -70,7 +67,7 @@ def test_a_load_that_dies_in_a_write_shows_nothing_and_resumes(warehouse, odd):
     assert load_extract(warehouse, odd.raw, "june") == ["orders", "order_items"]
     assert load_extract(warehouse, odd.raw, "june") == []
     assert warehouse.folder_of(CUSTOMERS) == customers_folder
-    assert len(warehouse.retired_folders(ORDER_ITEMS)) == 1
+    assert len(warehouse.retired_folders(ORDERS)) == 1
     assert contents(warehouse) == [bag(run_sql(odd.folder, sql)) for sql in LOADED]
     quarantined = (
         loading_sql.QUARANTINED_CUSTOMERS,
@@ -114,7 +111,7 @@ def test_an_append_without_conflicts_goes_through_once(odd):
 
 def test_merging_an_extract_twice_changes_nothing_and_keeps_daily_metrics_true(odd):
     warehouse = stored_warehouse(odd)
-    incremental.save_daily_metrics(warehouse)
+    save_daily_metrics(warehouse)
     assert set(values(incremental.upsert_extract(warehouse, odd.raw), "action")) == {"inserted", "updated", "unchanged"}
     after_first = contents(warehouse), bag(warehouse.read("daily_metrics"))
     assert after_first[1] == bag(daily_totals(warehouse.read("orders")))
