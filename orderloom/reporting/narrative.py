@@ -10,27 +10,33 @@ import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderloom.analytics import sales, trends
-from orderloom.functions.money import average_sql
-from orderloom.operators.frames import frame_of, sum_by
+from orderloom.functions.money import or_zero
+from orderloom.operators.frames import frame_of
 from orderloom.plans import catalog
 from orderloom.reporting import figures
 from orderloom.reporting.markdown import CELL_SEPARATOR, header_lines
 from orderloom.schema import INT, TEXT, struct_of
 from orderloom.session import concurrently
 from orderloom.sources import files
+from orderloom.sources.scratch import materialize
 from orderloom.sources.warehouse import Warehouse
 
 REPORT_LINES = struct_of(line_no=INT, line=TEXT)
 
-MONTHS_SHOWN = 3
-LEADERS_SHOWN = 5
-LABEL_WORDS = 4
-LABEL_LENGTH = 40
+MAX_WORDS = 600
+DAYS_SHOWN = 7
+# Stands in for a value that would take the report over its length. No value is ever shown in part.
+SEE_DATA = "(see data)"
+
+# Encloses each value from the data until the length of the whole report is known.
+_MARK = "\x1f"
+_MARKED_VALUE = re.compile(f"{_MARK}[^{_MARK}]*{_MARK}")
 
 
 @dataclass(frozen=True)
@@ -53,7 +59,7 @@ class ReportFacts:
     headline: Row
     best_day: Row | None
     last_weeks: Row
-    recent_months: list[Row]
+    recent_days: list[Row]
     top_customers: list[Row]
     top_skus: list[Row]
     customer_share: float | None
@@ -72,39 +78,41 @@ def report_path(warehouse: Warehouse) -> str:
     return f"{warehouse.location}/report.md"
 
 
-def write_report(warehouse: Warehouse, path: str | None = None) -> DataFrame:
-    """Save the report as one Markdown file, and return its numbered lines."""
-    text = compose_report(gather_facts(warehouse))
+def write_report(
+    warehouse: Warehouse, path: str | None = None, days: int = DAYS_SHOWN, leaders: int = sales.TOP_N
+) -> DataFrame:
+    """Save the report, with that many latest ``days`` and ``leaders``, as one Markdown file; return its lines."""
+    text = compose_report(gather_facts(warehouse, days, leaders))
     files.write_text(warehouse.spark, path or report_path(warehouse), text)
     lines = [{"line_no": number, "line": line} for number, line in enumerate(text.splitlines(), 1)]
     return frame_of(warehouse.spark, lines, REPORT_LINES)
 
 
-def gather_facts(warehouse: Warehouse) -> ReportFacts:
-    """Query the views and tables. No query here returns more than :data:`LEADERS_SHOWN` rows."""
-    view = {each: warehouse.read(each.name) for each in catalog.VIEWS}
+def gather_facts(warehouse: Warehouse, days: int = DAYS_SHOWN, leaders: int = sales.TOP_N) -> ReportFacts:
+    """Query the views, and totals per day, customer and SKU that are computed once. No table is scanned over thrice."""
+    view = {each: warehouse.read(each.name) for each in (catalog.DAILY_METRICS, *catalog.QUALITY_VIEWS)}
     customers, orders, order_items = warehouse.tables()
-    daily = view[catalog.DAILY_METRICS]
-    months = sum_by(daily.select(F.trunc("date", "month").alias("month"), "orders_count", "total_revenue"), ["month"])
-    months = months.withColumn("average", F.expr(average_sql("total_revenue", "orders_count")))
+    totals = (view[catalog.DAILY_METRICS], _accounts(customers, orders), sales.sku_sales(order_items))
+    daily, accounts, skus = concurrently(warehouse.spark, [partial(materialize, rows, "totals") for rows in totals])
+    spenders, strangers = accounts.where("known"), accounts.where(F.col("known").isNull())
     figure_queries = {
         "headline": figures.headline(daily),
         "best_day": daily.orderBy(F.desc("total_revenue"), "date").limit(1),
         "last_weeks": figures.last_two_weeks(daily),
-        "recent_months": months.orderBy(F.desc("month")).limit(MONTHS_SHOWN),
-        "top_customers": _leaders(view[catalog.TOP_CUSTOMERS], "lifetime_spend", "customer_id"),
-        "top_skus": _leaders(view[catalog.TOP_SKUS], "total_revenue", "sku"),
-        "customer_share": figures.top_share(sales.lifetime_spend(customers, orders), "lifetime_spend", 2),
-        "sku_share": figures.top_share(sales.sku_sales(order_items), "total_revenue", 1),
+        "recent_days": daily.orderBy(F.desc("date")).limit(days),
+        "top_customers": spenders.orderBy(F.desc("lifetime_spend"), "customer_id").limit(leaders),
+        "top_skus": skus.orderBy(F.desc("total_revenue"), "sku").limit(leaders),
+        "customer_share": figures.top_share(spenders, "lifetime_spend", 2),
+        "sku_share": figures.top_share(skus, "total_revenue", 1),
     }
     finding_queries = {
         "duplicate_emails": _extent(view[catalog.DUPLICATE_CUSTOMERS], "normalised_email"),
-        "orphaned_orders": _extent(view[catalog.ORPHANED_ORDERS], "order_id"),
+        "orphaned_orders": strangers.agg(or_zero(F.sum("orders")), F.min("first_order"), F.max("last_order")),
         "invalid_lines": _extent(view[catalog.INVALID_ORDER_ITEMS], "order_id"),
         "unknown_statuses": _extent(view[catalog.INVALID_ORDER_STATUS], "order_id"),
         "missing_emails": _extent(figures.customers_missing_email(customers), "customer_id"),
         "silent_days": _extent(trends.daily_anomalies(daily), "date"),
-        "worthless_skus": _extent(figures.zero_revenue_skus(order_items), "sku"),
+        "worthless_skus": _extent(skus.where(F.col("total_revenue") == 0), "sku"),
     }
     queries = figure_queries | finding_queries
     rows = dict(zip(queries, concurrently(warehouse.spark, [query.collect for query in queries.values()])))
@@ -112,7 +120,7 @@ def gather_facts(warehouse: Warehouse) -> ReportFacts:
         headline=rows["headline"][0],
         best_day=next(iter(rows["best_day"]), None),
         last_weeks=rows["last_weeks"][0],
-        recent_months=rows["recent_months"][::-1],
+        recent_days=rows["recent_days"][::-1],
         top_customers=rows["top_customers"],
         top_skus=rows["top_skus"],
         customer_share=rows["customer_share"][0].share,
@@ -122,7 +130,10 @@ def gather_facts(warehouse: Warehouse) -> ReportFacts:
 
 
 def compose_report(facts: ReportFacts) -> str:
-    """The report as Markdown, in fewer than 600 words whatever the facts."""
+    """The report as Markdown, in fewer than 600 words for tables of the default lengths.
+
+    Names and codes are shown whole. Only if that is too long do the wordiest give way to :data:`SEE_DATA`.
+    """
     blocks = [
         "# Orders and Data Quality Report",
         "## Executive Summary",
@@ -133,12 +144,29 @@ def compose_report(facts: ReportFacts) -> str:
         *_quality_findings(facts),
         "## Notable Observations",
         "\n".join(f"- {observation}" for observation in _observations(facts)) or "Nothing stands out.",
+        "The data document lists all days, values and findings.",
     ]
-    return "\n\n".join(blocks) + "\n"
+    text = "\n\n".join(blocks) + "\n"
+    for value in sorted(dict.fromkeys(_MARKED_VALUE.findall(text)), key=_words, reverse=True):
+        if _words(text) >= MAX_WORDS and _words(value) > _words(SEE_DATA):
+            text = text.replace(value, SEE_DATA)
+    return text.replace(_MARK, "")
+
 
+def _words(text: str) -> int:
+    """The larger of two usual ways to count."""
+    return max(len(text.replace(_MARK, "").split()), len(re.findall(r"\w+", text)))
 
-def _leaders(view: DataFrame, measure: str, key: str) -> DataFrame:
-    return view.orderBy(F.desc(measure), key).limit(LEADERS_SHOWN)
+
+def _accounts(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Totals per customer id among the orders; ``known`` is true, or null if there is no such customer."""
+    totals = orders.groupBy("customer_id").agg(
+        F.sum("total_amount").alias("lifetime_spend"),
+        F.count("*").alias("orders"),
+        F.min("order_id").alias("first_order"),
+        F.max("order_id").alias("last_order"),
+    )
+    return totals.join(customers.select("customer_id", "full_name", F.lit(True).alias("known")), "customer_id", "left")
 
 
 def _extent(findings: DataFrame, key: str) -> DataFrame:
@@ -175,12 +203,12 @@ def _summary(facts: ReportFacts) -> str:
 
 
 def _key_metrics(facts: ReportFacts) -> Iterable[str]:
-    yield "### Order trends"
+    yield f"### Daily trends: latest {len(facts.recent_days)} of {facts.headline.days_with_orders:,} trading days"
     yield _table(
-        ["Month", "Orders", "Revenue", "Average order"],
+        ["Day", "Orders", "Revenue", "Average"],
         [
-            (f"{m.month:%Y-%m}", f"{m.orders_count:,}", _money(m.total_revenue), _money(m.average))
-            for m in facts.recent_months
+            (str(day.date), f"{day.orders_count:,}", _money(day.total_revenue), _money(day.average_order_value))
+            for day in facts.recent_days
         ],
     )
     if best := facts.best_day:
@@ -212,7 +240,7 @@ def _quality_findings(facts: ReportFacts) -> Iterable[str]:
 def _observations(facts: ReportFacts) -> Iterable[str]:
     if facts.customer_share is not None:
         yield f"The top two customers hold **{facts.customer_share:.1%}** of all customer spend."
-    if facts.sku_share is not None:
+    if facts.sku_share is not None and facts.top_skus:
         yield f"{_label(facts.top_skus[0].sku)} alone earns **{facts.sku_share:.1%}** of line revenue."
     advice = (
         ("Days without orders or revenue", facts.silent_days, "Check whether their ingestion failed."),
@@ -235,7 +263,6 @@ def _money(amount: Decimal) -> str:
 
 
 def _label(value: object) -> str:
-    """A value from the data for display: on one line, abbreviated if long, and inert as Markdown."""
+    """A whole value from the data for display: on one line, inert as Markdown, and marked."""
     whole = " ".join(str(value).split()) if value is not None else "NULL"
-    shown = " ".join(whole.split(" ")[:LABEL_WORDS])[:LABEL_LENGTH]
-    return re.sub(r"([\\`*_\[\]<>|])", r"\\\1", shown) + ("…" if shown != whole else "")
+    return _MARK + re.sub(r"([\\`*_\[\]<>|])", r"\\\1", whole) + _MARK

@@ -8,10 +8,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import Row
 
-from orderloom.queries import reports
+from orderloom.analytics.sales import TOP_N
+from orderloom.queries import reports, sales
 from orderloom.queries.warehouses import reporting_warehouse
 from orderloom.reporting.document import REPORT_DATA, write_document
-from orderloom.reporting.narrative import LEADERS_SHOWN, MONTHS_SHOWN, Finding, ReportFacts, compose_report
+from orderloom.reporting.narrative import DAYS_SHOWN, SEE_DATA, Finding, ReportFacts, compose_report
 from tests.support import tuples, values
 
 HEADINGS = ["## Executive Summary", "## Key Metrics", "## Data Quality Findings", "## Notable Observations"]
@@ -51,6 +52,18 @@ def test_the_report_has_four_parts_and_stays_short(spark, request, folder):
         assert "1 | Ann \\| Trade Desk | 41.00" in lines
 
 
+def test_the_report_shows_the_latest_days_and_both_top_tens_whole(spark, medium_dir):
+    lines = values(reports.report_narrative(spark, medium_dir), "line")
+    first_cells = [line.split(" | ")[0] for line in lines]
+    shown = [
+        *values(sales.daily_metrics(spark, medium_dir), "date")[-DAYS_SHOWN:],
+        *values(sales.top_customers(spark, medium_dir), "customer_id"),
+        *values(sales.top_skus(spark, medium_dir), "sku"),
+    ]
+    assert len(shown) == 27 and all(str(key) in first_cells for key in shown)
+    assert not any("…" in line or SEE_DATA in line for line in lines)
+
+
 def test_the_report_stays_short_when_every_check_fails_and_every_name_is_long():
     day, many, much, name = date(2024, 1, 1), 10**12, Decimal(10**15), "a b " * 1000
     totals = {"orders_count": many, "total_revenue": much}
@@ -58,9 +71,9 @@ def test_the_report_stays_short_when_every_check_fails_and_every_name_is_long():
         Row(first_day=day, last_day=day, days_with_orders=9999, **totals),
         Row(date=day, **totals),
         Row(last_orders=many, last_revenue=much, previous_orders=many, previous_revenue=much),
-        [Row(month=day, average=much, **totals)] * MONTHS_SHOWN,
-        [Row(customer_id=many, full_name=name, lifetime_spend=much)] * LEADERS_SHOWN,
-        [Row(sku=name, total_revenue=much, units_sold=many)] * LEADERS_SHOWN,
+        [Row(date=day, average_order_value=much, **totals)] * DAYS_SHOWN,
+        [Row(customer_id=many, full_name=name, lifetime_spend=much)] * TOP_N,
+        [Row(sku=name, total_revenue=much, units_sold=many)] * TOP_N,
         0.5,
         0.5,
         *[Finding(many, name, name.upper())] * 7,
