@@ -8,6 +8,7 @@ from orderloom.sources.dataset import Dataset
 from orderloom.sources.scratch import scratch_folder
 from orderloom.streaming.alerts import QualityAlerts
 from orderloom.streaming.ingest import CustomerDedup, ItemRelease, OrderFileIngest, OrderUpsert
+from orderloom.streaming.load import ReferenceLoad
 from orderloom.streaming.metrics import DailyMetrics, TopCustomers, TopSkus
 from orderloom.streaming.replay import backlog_of_lines, backlog_of_records, replay
 
@@ -36,6 +37,13 @@ def stream_release_items(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(ItemRelease(spark, _job_folder(spark)), *backlogs)
 
 
+def stream_load_with_references(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all three tables after streaming the three feeds in, with children awaiting their parents."""
+    loaded = replay(ReferenceLoad(spark, _job_folder(spark)), *map(backlog_of_records, Dataset(spark, data_dir).raw))
+    values = ("email", "order_ts", "status", "total_amount", "sku", "quantity", "unit_price", "category")
+    return loaded.select("table_name", "customer_id", "order_id", "line_no", *values)
+
+
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily metrics that follow new, late and corrected orders."""
     return replay(DailyMetrics(spark, _job_folder(spark)), backlog_of_records(Dataset(spark, data_dir).raw_orders))

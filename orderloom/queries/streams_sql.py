@@ -2,6 +2,7 @@
 
 from orderloom.queries.cleaning_sql import (
     KEPT_CUSTOMERS,
+    KEPT_ROWS,
     LATEST_PER_ORDER,
     USABLE_ITEMS,
     USABLE_ORDERS,
@@ -38,6 +39,17 @@ CURRENT_ORDERS = f"""
 
 RELEASED_ITEMS = "SELECT * FROM raw_order_items WHERE order_id IN (SELECT order_id FROM raw_orders)"
 
+ROWS_OF_ALL_TABLES = f"""
+    WITH {KEPT_ROWS}
+    SELECT table_name, customer_id, order_id, line_no, email, order_ts, status, total_amount,
+           sku, quantity, unit_price, category
+    FROM (
+        SELECT 'customers' AS table_name, * FROM kept_customers
+        UNION ALL BY NAME SELECT 'orders' AS table_name, * FROM kept_orders
+        UNION ALL BY NAME SELECT 'order_items' AS table_name, * FROM kept_items
+    )
+"""
+
 CURRENT_DAILY_METRICS = f"WITH {_LATEST_ORDERS} {daily_metrics_of('latest_orders')}"
 
 CURRENT_TOP_CUSTOMERS = f"""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.operators.dedup import keep_last
-from orderloom.operators.joins import orphans
+from orderloom.operators.joins import drop_orphans, in_range_of, orphans
 from orderloom.plans import cleaning
 from orderloom.schema import COUNT, ID, ORDER_ITEMS, ORDERS, POSITION, TEXT, struct_of
 from orderloom.session import concurrently
@@ -117,14 +117,15 @@ class ItemRelease(StreamJob):
     """Hold raw order lines back until any record of their order has arrived, however long that takes.
 
     Start it with the order stream and the item stream. A stream-stream join without a time limit
-    would keep every line in state for ever and send all lines of a hot order to one task. Here a
-    line leaves ``waiting`` as soon as it is released, and only the ids of arrived orders are kept.
+    would keep every line in state for ever and send all lines of a hot order to one task. Here early
+    lines are appended to ``held``, which each batch probes with just the orders that are new in it.
+    Released lines leave that table when it is compacted.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.arrived = StreamTable(spark, f"{folder}/arrived", struct_of(order_id=ID), DataFrame.distinct)
-        self.waiting = StreamTable(spark, f"{folder}/waiting", ORDER_ITEMS.feed_schema)
+        self.arrived = StreamTable(spark, f"{folder}/arrived", struct_of(order_id=ID))
+        self.held = StreamTable(spark, f"{folder}/waiting", ORDER_ITEMS.feed_schema, still_needed=self._without_order)
         self.released = StreamTable(spark, f"{folder}/released", ORDER_ITEMS.feed_schema)
 
     def transform(self, orders: DataFrame, order_items: DataFrame) -> DataFrame:
@@ -133,11 +134,21 @@ class ItemRelease(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.where(F.col("order_id").isNotNull())
-        self.arrived.add(batch_id, batch.where(~F.col("is_line")).select("order_id").distinct())
-        lines = batch.where("is_line").select(*ORDER_ITEMS.columns).unionByName(self.waiting.read(before=batch_id))
-        arrived = self.arrived.read(only=named_in(lines, "order_id"))
-        waiting = self.waiting.replace(batch_id, orphans(lines, arrived, "order_id"))
-        self.released.add(batch_id, orphans(lines, waiting.select("order_id").distinct(), "order_id"))
+        sent = batch.where(~F.col("is_line")).select("order_id").distinct()
+        lines = batch.where("is_line").select(*ORDER_ITEMS.columns)
+        earlier = self.arrived.read(before=batch_id, only=named_in(batch, "order_id"))
+        new = self.arrived.add(batch_id, orphans(sent, earlier, "order_id"))
+        early = self.held.add(batch_id, orphans(lines, earlier.union(new), "order_id"))
+        on_time = orphans(lines, early.select("order_id").distinct(), "order_id")
+        freed = drop_orphans(self.held.read(before=batch_id).where(in_range_of(new, "order_id")), new, "order_id")
+        self.released.add(batch_id, on_time.unionByName(freed))
 
     def result(self) -> DataFrame:
         return self.released.read()
+
+    def waiting(self) -> DataFrame:
+        """The lines whose order has not arrived yet."""
+        return self._without_order(self.held.read())
+
+    def _without_order(self, lines: DataFrame) -> DataFrame:
+        return orphans(lines, self.arrived.read(only=named_in(lines, "order_id")), "order_id")

@@ -39,6 +39,10 @@ class _Commit(NamedTuple):
         return cls(int(first), int(last), marker.rpartition("-")[0])
 
 
+# The marker and data folder of each commit that this process has written and not yet removed.
+_written: dict[_Commit, tuple[NewFolder, NewFolder]] = {}
+
+
 class StreamTable:
     """A table that batches add to or replace, without ever rewriting all of it.
 
@@ -47,6 +51,10 @@ class StreamTable:
 
     Every 16 batches their folders are compacted into one, every 256 those, and so on. A reader thus
     opens few folders, and a row is rewritten only a few times however long the stream runs.
+    ``still_needed`` may leave out rows at such a compaction.
+
+    Superseded folders are removed if this process wrote them. Those of earlier runs are never
+    removed here; :meth:`retired_folders` lists them for housekeeping.
     """
 
     def __init__(
@@ -56,17 +64,22 @@ class StreamTable:
         schema: StructType,
         combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         compact_every: int = COMPACT_EVERY,
+        still_needed: RowFilter = lambda rows: rows,
     ):
         self.spark = spark
         self.folder = folder
         self.schema = schema
         self.combine = combine
         self.compact_every = compact_every
-        self._written: dict[_Commit, tuple[NewFolder, NewFolder]] = {}
+        self.still_needed = still_needed
 
     def exists(self) -> bool:
         return bool(self._live())
 
+    def next_batch(self) -> int:
+        """The first batch that the table does not reflect."""
+        return max((commit.last for commit in self._commits()), default=BEFORE_FIRST_BATCH) + 1
+
     def read(self, before: float = math.inf, only: RowFilter | None = None) -> DataFrame:
         """The content now or before a batch. ``only`` may select whole keys, so that just these are combined."""
         rows = self._scan(self._live(before))
@@ -80,13 +93,19 @@ class StreamTable:
             span *= self.compact_every
         if span > 1:
             first = batch_id + 1 - span
-            self._write(first, batch_id, self.combine(self._scan(c for c in self._live() if c.first >= first)))
+            rows = self.combine(self._scan(commit for commit in self._live() if commit.first >= first))
+            self._write(first, batch_id, self.still_needed(rows))
         return written
 
     def replace(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole content as of this batch. Returns a scan of them."""
         return self._write(BEFORE_FIRST_BATCH, batch_id, rows)
 
+    def retired_folders(self) -> list[str]:
+        """The markers and data folders, in the order in which to remove them, that no replay or reader needs."""
+        retired = self._superseded().items()
+        return [f"{self.folder}/{name}" for commit, marker in retired for name in (f"_commits/{marker}", commit.folder)]
+
     def _scan(self, commits: Iterable[_Commit]) -> DataFrame:
         paths = [f"{self.folder}/{commit.folder}" for commit in commits]
         rows = self.spark.read.schema(self.schema).parquet(*paths)
@@ -98,29 +117,37 @@ class StreamTable:
         rows.to(self.schema).write.mode("append").parquet(data.path)
         marker = NewFolder(self.spark, f"{self.folder}/_commits", data.name)
         commit = _Commit.from_marker(marker.name)
-        self._written[commit] = (marker, data)
-        self._remove_superseded(before=last - self.compact_every)
-        return self._scan([commit])
-
-    def _live(self, before: float = math.inf) -> list[_Commit]:
-        """The fewest commits that cover every batch before the given one exactly once, newest first."""
-        commits = map(_Commit.from_marker, names_in(self.spark, f"{self.folder}/_commits"))
-        live = []
-        for commit in sorted(commits, key=lambda c: (-c.last, c.first)):
-            if commit.last < before:
-                live.append(commit)
-                before = commit.first
-        return live
-
-    def _remove_superseded(self, before: int) -> None:
-        """Remove this object's own folders that were superseded so long ago that no replay or reader needs them."""
-        old = {commit for commit in self._written if commit.last < before}
-        for commit in old.difference(self._live(before) if old else ()):
-            for folder in self._written.pop(commit):
+        _written[commit] = (marker, data)
+        for superseded in self._superseded():
+            for folder in _written.pop(superseded, ()):
                 folder.remove()
+        return self._scan([commit])
 
+    def _commits(self) -> dict[_Commit, str]:
+        return {_Commit.from_marker(marker): marker for marker in names_in(self.spark, f"{self.folder}/_commits")}
 
-def named_in(batch: DataFrame, column: str) -> RowFilter:
-    """A filter for the rows of a large table whose ``column`` holds a value that a batch names."""
-    in_range, keys = in_range_of(batch, column), batch.select(column).distinct()
-    return lambda rows: drop_orphans(rows.where(in_range), keys, column)
+    def _live(self, before: float = math.inf) -> list[_Commit]:
+        return _covering(self._commits(), before)
+
+    def _superseded(self) -> dict[_Commit, str]:
+        """The commits that were replaced more than ``compact_every`` batches ago, with their markers."""
+        commits = self._commits()
+        horizon = max((commit.last for commit in commits), default=0) - self.compact_every
+        needed = _covering(commits, horizon)
+        return {commit: marker for commit, marker in commits.items() if commit.last < horizon and commit not in needed}
+
+
+def _covering(commits: Iterable[_Commit], before: float) -> list[_Commit]:
+    """The fewest commits that cover every batch before the given one exactly once, newest first."""
+    live = []
+    for commit in sorted(commits, key=lambda c: (-c.last, c.first)):
+        if commit.last < before:
+            live.append(commit)
+            before = commit.first
+    return live
+
+
+def named_in(batch: DataFrame, *columns: str) -> RowFilter:
+    """A filter for the rows of a large table whose ``columns`` hold values that a batch names."""
+    in_range, keys = in_range_of(batch, columns[0]), batch.select(*columns).distinct()
+    return lambda rows: drop_orphans(rows.where(in_range), keys, columns)

@@ -7,10 +7,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orderloom.operators.frames import sum_by
-from orderloom.queries import streams_sql
-from orderloom.schema import COUNT, TEXT, struct_of
+from orderloom.plans import cleaning
+from orderloom.quality.tables import table_violations
+from orderloom.queries import loading_sql, streams_sql
+from orderloom.schema import COUNT, ORDER_ITEMS, ORDERS, TABLES, TEXT, Frames, struct_of
+from orderloom.streaming import tables
 from orderloom.streaming.alerts import QualityAlerts
 from orderloom.streaming.ingest import CustomerDedup, ItemRelease, OrderFileIngest, OrderUpsert, order_file_stream
+from orderloom.streaming.load import ReferenceLoad
 from orderloom.streaming.metrics import DailyMetrics, TopCustomers, TopSkus
 from orderloom.streaming.replay import backlog_of_lines, backlog_of_records, replay
 from orderloom.streaming.tables import StreamTable
@@ -69,7 +73,61 @@ def test_lines_wait_for_their_order(spark, odd, tmp_path):
     job = ItemRelease(spark, str(tmp_path))
     released = run_with_a_crash(job, in_thirds(odd.raw_orders), in_thirds(odd.raw_order_items))
     assert released == expected(odd, streams_sql.RELEASED_ITEMS)
-    assert sorted(values(job.waiting.read(), "order_id")) == [-1, 11, 11, 104, 104]
+    assert sorted(values(job.waiting(), "order_id")) == [-1, 11, 11, 104, 104]
+
+
+def test_a_batch_does_not_rewrite_the_waiting_lines_and_compaction_forgets_released_ones(spark, tmp_path):
+    job = ItemRelease(spark, str(tmp_path))
+    job.held.compact_every = 4
+
+    def run(batch_id, orders, lines):
+        orders = frame(spark, zip(orders), "order_id long")
+        lines = frame(spark, [(order_id, 1, "A", 1, "1", None) for order_id in lines], "raw_order_items")
+        job.write_batch(job.transform(orders, lines), batch_id)
+        written = spark.read.parquet(f"{tmp_path}/waiting/batches_{batch_id}_{batch_id}-*")
+        return sorted(values(written, "order_id")), sorted(values(job.result(), "order_id"))
+
+    assert run(0, [], [1, 1, 2]) == ([1, 1, 2], [])
+    assert run(1, [9], [3]) == ([3], [])
+    assert run(2, [1], [9]) == ([], [1, 1, 9])
+    assert run(3, [1, 3], []) == run(3, [1, 3], []) == ([], [1, 1, 3, 9])
+    assert values(job.held.read(), "order_id") == [2]
+
+
+def test_three_streams_end_in_the_tables_of_a_batch_load(spark, odd, tmp_path):
+    job = ReferenceLoad(spark, str(tmp_path))
+    run_with_a_crash(job, *map(in_thirds, odd.raw))
+    loaded = (loading_sql.LOADED_CUSTOMERS, loading_sql.LOADED_ORDERS, loading_sql.LOADED_ORDER_ITEMS)
+    assert [bag(rows) for rows in job.tables()] == [expected(odd, sql) for sql in loaded]
+    assert sorted(values(job.held_back(ORDERS), "order_id")) == [21, 22, 42, 44, 49]
+    assert values(job.held_back(ORDER_ITEMS).where("order_id = 40"), "line_no") == [2, 2]
+    set_aside = dict(tuples(job.quarantine.read().groupBy("feed").count()))
+    assert set_aside == {"customers": 1, "orders": 6, "order_items": 9}
+
+
+def test_children_wait_for_their_parent_and_leave_with_it(spark, tmp_path):
+    job, seen = ReferenceLoad(spark, str(tmp_path)), ([], [], [])
+    versions = [(5, 70, 2, "20240101", None, "1", None), (6, 70, 1, "20240102", None, "2", None)]
+    # The addresses are made up. Customer 3 arrives last but stood first in the feed, and so displaces customer 1.
+    batches = [
+        ([], versions, [(70, 1, "A", 1, "1", "")]),
+        ([(8, 1, "a@example.com", None, None, None, None)], [], []),
+        ([(4, 3, "A@example.com", None, None, None, None)], [], []),
+        ([(9, 2, "b@example.com", None, None, None, None)], [], [(70, 2, "B", 1, "1", ""), (70, 1, "A", 2, "1", "")]),
+    ]
+
+    def feeds(records):
+        return Frames(*(frame(spark, rows, f"raw_{table.name}") for table, rows in zip(TABLES, records)))
+
+    sizes = []
+    for batch_id, records in enumerate(batches):
+        job.write_batch(job.transform(*feeds(records)), batch_id)
+        seen = [old + new for old, new in zip(seen, records)]
+        sizes.append([rows.count() for rows in job.tables()])
+    assert sizes == [[0, 0, 0], [1, 1, 1], [1, 0, 0], [2, 1, 1]]
+    assert table_violations(job.tables()).isEmpty()
+    orders = cleaning.clean_orders(feeds(seen).orders, job.tables().customers)
+    assert bag(job.tables().orders) == bag(orders.select(*ORDERS.columns))
 
 
 def test_daily_metrics_with_a_compaction_in_the_replayed_batch(spark, odd, tmp_path):
@@ -135,3 +193,32 @@ def test_a_merged_table_counts_replayed_batches_once_and_does_not_pile_up_folder
     assert tuples(table.read(before=9)) == [("a", 111_111_111)]
     kept = sorted(path.name.split("-")[0] for path in Path(tmp_path).glob("batches_*"))
     assert kept == ["batches_0_7", "batches_10_10", "batches_8_8", "batches_8_9", "batches_9_9"]
+
+
+def test_folders_stay_bounded_across_job_objects_and_those_of_earlier_runs_are_listed(spark, tmp_path, monkeypatch):
+    schema = struct_of(total=COUNT)
+
+    def replace_in(batches):
+        for batch_id in batches:
+            table = StreamTable(spark, str(tmp_path), schema, compact_every=2)
+            table.replace(batch_id, frame(spark, [(batch_id,)], schema))
+        return table
+
+    assert replace_in(range(12)).retired_folders() == []
+    of_first_run = {str(path) for path in tmp_path.glob("**/batches_*")}
+    assert len(of_first_run) == 2 * 4
+
+    # A restarted process remembers nothing.
+    monkeypatch.setattr(tables, "_written", {})
+    table = replace_in(range(12, 20))
+    assert set(table.retired_folders()) == of_first_run and tuples(table.read()) == [(19,)]
+
+
+def test_a_marked_line_is_broken_wherever_it_lands(spark, tmp_path):
+    line = '{"order_id": %d, "customer_id": 2, "order_ts": "20240101", "total_amount": 3}'
+    delivery = "поставка" * 25
+    archive = [(n, delivery, "a", "\ufeff" * (n < 6) + line % n) for n in range(7)]
+    job = OrderFileIngest(spark, str(tmp_path))
+    loaded = replay(job, backlog_of_lines(frame(spark, archive, "order_jsonl_lines")))
+    assert tuples(loaded.select("delivery", "order_id")) == [(delivery, 6)]
+    assert values(job.quarantine.read(), "reason") == ["broken line"] * 6
