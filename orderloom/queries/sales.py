@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.analytics import baskets, customers, products, sales, sketches, trends
+from orderloom.analytics import baskets, currencies, customers, products, sales, sketches, trends
 from orderloom.sources.dataset import Dataset
 
 
@@ -51,6 +51,12 @@ def net_revenue_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.net_revenue_by_currency(Dataset(spark, data_dir).stored_orders)
 
 
+def revenue_in_base_currency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue in US dollars, each order converted at the latest rate on or before its day."""
+    data = Dataset(spark, data_dir)
+    return currencies.revenue_in_base_currency(data.stored_orders, data.exchange_rates)
+
+
 def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """All customers ranked by spend, with their cumulative share of it."""
     data = Dataset(spark, data_dir)

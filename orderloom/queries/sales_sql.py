@@ -110,3 +110,18 @@ FREQUENT_SKU_SETS = f"""
     SELECT skus, CAST(len(skus) AS INT) AS set_size, count(*) AS orders_count
     FROM contained WHERE len(skus) > 1 GROUP BY skus
 """
+
+DAILY_BASE_REVENUE = f"""
+    WITH {STORED_ORDERS},
+    converted AS (
+        SELECT CAST(order_ts AS DATE) AS date, total_amount, CASE WHEN currency = 'USD' THEN 1 ELSE (
+            SELECT arg_max(rate, (rate_date, rate_id)) FROM exchange_rates quote
+            WHERE quote.currency = o.currency AND rate > 0 AND rate_date <= CAST(o.order_ts AS DATE)
+        ) END AS factor
+        FROM loaded_orders o
+    )
+    SELECT date, count(*) AS orders_count, count(*) - count(factor) AS unconverted_orders,
+           CAST(coalesce(sum(round(CAST(total_amount AS DECIMAL(20, 2)) * factor, 2)), 0) AS DECIMAL(33, 2))
+               AS base_revenue
+    FROM converted GROUP BY date
+"""

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DecimalType, StructType
 
-from orderloom.schema import CUSTOMERS, ID, ORDER_ITEMS, ORDERS, TEXT, Frames, Table, struct_of
+from orderloom.schema import CUSTOMERS, DAY, ID, ORDER_ITEMS, ORDERS, TEXT, Frames, Table, struct_of
 
 LINE_ARCHIVE = struct_of(src_pos=ID, delivery=TEXT, file_name=TEXT, line_text=TEXT)
+QUOTES = struct_of(rate_id=ID, currency=TEXT, rate_date=DAY, rate=DecimalType(12, 6))
 
 
 def _with_position(table: Table) -> StructType:
@@ -35,6 +36,7 @@ class Dataset:
     * ``stored_*``: the tables as earlier loads left them.
     * ``raw_*``: an extract that is split into fields but not cleaned.
     * ``*_lines``: archived deliveries, one row per line of each file.
+    * ``exchange_rates``: quotes of a currency for a day, numbered in order of arrival.
     """
 
     stored_customers = _ParquetTable(CUSTOMERS.schema)
@@ -46,6 +48,7 @@ class Dataset:
     customer_csv_lines = _ParquetTable(LINE_ARCHIVE)
     order_jsonl_lines = _ParquetTable(LINE_ARCHIVE)
     item_csv_lines = _ParquetTable(LINE_ARCHIVE)
+    exchange_rates = _ParquetTable(QUOTES)
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark

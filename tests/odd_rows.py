@@ -123,6 +123,20 @@ RAW_ORDER_ITEMS = [
     (104, 1, "C", 1, "2", "Pots"),
 ]
 
+_QUOTES = [
+    (9, "EUR", "2023-03-25", "1.100000"),
+    (4, "EUR", "2023-03-25", "7.000000"),
+    (5, "EUR", "2023-03-26", "1.000500"),
+    (10, "EUR", "2023-03-26", "0"),
+    (11, "EUR", "2023-04-01", "-2"),
+    (12, "EUR", "2023-04-09", None),
+    (13, "EUR", "2024-01-01", "3"),
+    (14, "eur", "2023-04-01", "0.101000"),
+    (15, "€", "2023-01-01", "1"),
+    (16, "USD", "2023-01-01", "0.9"),
+]
+EXCHANGE_RATES = [(n, code, date.fromisoformat(day), rate and Decimal(rate)) for n, code, day, rate in _QUOTES]
+
 _CUSTOMERS = "customer_id,email,full_name,signup_date,country_code"
 _ITEMS = "order_id,line_no,sku,quantity,unit_price,category"
 _ORDER = '{"order_id": %s, "customer_id": %s, "order_ts": "%s", "status": "placed", "total_amount": %s}'
@@ -175,4 +189,5 @@ TABLES = {
     "customer_csv_lines": CUSTOMER_CSV_LINES,
     "order_jsonl_lines": ORDER_JSONL_LINES,
     "item_csv_lines": ITEM_CSV_LINES,
+    "exchange_rates": EXCHANGE_RATES,
 }

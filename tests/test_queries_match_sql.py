@@ -48,6 +48,7 @@ STATEMENTS = {
     changes.refresh_daily_metrics: changes_sql.UPDATED_DAILY_METRICS,
     changes.cascade_delete_customers: changes_sql.DELETED_ROWS,
     changes.merge_duplicate_customers: changes_sql.MOVED_ORDERS,
+    changes.remediate_quality_findings: changes_sql.REPAIRED_VALUES,
     sales.daily_metrics: sales_sql.DAILY_METRICS,
     sales.top_customers: sales_sql.TOP_CUSTOMERS,
     sales.top_skus: sales_sql.TOP_SKUS,
@@ -56,6 +57,7 @@ STATEMENTS = {
     sales.sku_sales: sales_sql.SKU_SALES,
     sales.daily_order_trends: sales_sql.DAILY_ORDER_TRENDS,
     sales.net_revenue_by_currency: sales_sql.NET_REVENUE_BY_CURRENCY,
+    sales.revenue_in_base_currency: sales_sql.DAILY_BASE_REVENUE,
     sales.spend_concentration: sales_sql.SPEND_CONCENTRATION,
     sales.signup_cohort_retention: sales_sql.SIGNUP_COHORT_RETENTION,
     sales.revenue_by_month_country_category: sales_sql.REVENUE_ROLLUP,
@@ -102,6 +104,7 @@ STATEMENTS = {
     streams.stream_customer_dedup: streams_sql.SURVIVING_CUSTOMERS,
     streams.stream_order_upsert: streams_sql.CURRENT_ORDERS,
     streams.stream_release_items: streams_sql.RELEASED_ITEMS,
+    streams.stream_load_with_references: streams_sql.ROWS_OF_ALL_TABLES,
     streams.stream_daily_metrics: streams_sql.CURRENT_DAILY_METRICS,
     streams.stream_top_customers: streams_sql.CURRENT_TOP_CUSTOMERS,
     streams.stream_top_skus: streams_sql.CURRENT_TOP_SKUS,
