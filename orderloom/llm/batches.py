@@ -64,7 +64,8 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The runs of an array between consecutive offsets, as binary values that share its memory."""
-    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * data.itemsize), pa.py_buffer(data)]
+    byte_offsets = np.ascontiguousarray(offsets if data.itemsize == 1 else offsets * data.itemsize, np.int64)
+    buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 

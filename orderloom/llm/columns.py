@@ -21,8 +21,8 @@ def unpack_row(rows: DataFrame, added: Sequence[str]) -> DataFrame:
 
 
 def text_or_empty() -> Column:
-    """The ``text`` column, with null read as the empty text."""
-    return F.coalesce("text", F.lit("")).alias("text")
+    """The ``text`` column, with null read as the empty text and bytes that are not UTF-8 as U+FFFD."""
+    return F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text")
 
 
 def document_key() -> Column:

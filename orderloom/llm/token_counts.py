@@ -77,7 +77,10 @@ class _PrefixCounter:
         added = sorted((token.content for token in tokenizer.get_added_tokens_decoder().values()), key=len)
         self._added = re.compile("|".join(map(re.escape, reversed(added))) or "(?!)")
         self._may_follow = lru_cache(maxsize=1 << 18)(self._stays_apart)
-        self.memory = WordMemory(lambda words: [array("i", self._word_counts(word)).tobytes() for word in words])
+        self.memory = WordMemory(self._count_words)
+
+    def _count_words(self, words: pa.Array) -> pa.Array:
+        return pa.array([array("i", self._word_counts(word)).tobytes() for word in words.to_pylist()], pa.binary())
 
     def _stays_apart(self, previous: str, token: str) -> bool:
         return [part.value for part in self._merge(previous + token)] == ([previous, token] if previous else [token])

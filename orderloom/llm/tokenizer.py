@@ -9,22 +9,25 @@ from __future__ import annotations
 
 import json
 import os
-from array import array
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from orderloom.llm.batches import binary_array, flat_bytes
+from orderloom.llm.batches import binary_array, flat_bytes, offsets_of
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# About 100 MB in each Python worker.
-MAX_REMEMBERED_WORDS = 600_000
-MAX_REMEMBERED_BYTES = 48
+# What each Python worker may spend on words and their results.
+MAX_REMEMBERED_BYTES = 96 << 20
+_SLOT_BITS = 23
+_WORDS_PER_CALL = 32
 
 # The last byte but one of every white-space character beyond ASCII.
 _MAY_BE_SPACE = np.isin(np.arange(256), [0xC2, 0x9A, 0xA0, 0x80, 0x81])
@@ -59,6 +62,7 @@ def encodes_words_apart(definition: str) -> bool:
         and not splitter.get("add_prefix_space")
         and model.get("type") == "BPE"
         and not any(model.get(extra) for extra in model_extras)
+        and set(ByteLevel.alphabet()) <= model["vocab"].keys()
         and all(
             token["content"].split() == [token["content"]]
             and not (token["lstrip"] or token["rstrip"] or token["single_word"])
@@ -75,57 +79,119 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, text_offsets = flat_bytes(texts)
     is_cut = np.zeros(len(data) + 1, bool)
     spaces = np.flatnonzero((data[2:] == 0x20) | (data[2:] == 0x0A)) + 2
-    previous = data[spaces - 1]
-    is_cut[spaces] = (previous > 0x20) & ((previous < 0x80) | ~_MAY_BE_SPACE[data[spaces - 2]])
+    is_cut[spaces] = _follows_non_space(data, spaces)
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
     return binary_array(data, cuts), np.searchsorted(cuts, text_offsets)
 
 
+def _follows_non_space(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    previous = data[places - 1]
+    return (previous > 0x20) & ((previous < 0x80) | ~_MAY_BE_SPACE[data[places - 2]])
+
+
+class _ByteStrings:
+    """A list of byte strings that grows in place. It starts with the empty one."""
+
+    def __init__(self) -> None:
+        self.count = 1
+        self._data, self._offsets = np.zeros(0, np.uint8), np.zeros(2, np.int64)
+
+    @property
+    def size(self) -> int:
+        return self._offsets[self.count] + 8 * self.count
+
+    def extend(self, values: pa.Array) -> None:
+        data, offsets = flat_bytes(values)
+        end = self._offsets[self.count]
+        self._data = _written_at(self._data, end, data)
+        self._offsets = _written_at(self._offsets, self.count, offsets + end)
+        self.count += len(values)
+
+    def take(self, entries: np.ndarray) -> pa.Array:
+        return binary_array(self._data, self._offsets[: self.count + 1]).take(entries)
+
+
+def _written_at(buffer: np.ndarray, start: int, values: np.ndarray) -> np.ndarray:
+    if start + len(values) > len(buffer):
+        buffer = np.concatenate((buffer[:start], np.empty(len(values) + start // 4, buffer.dtype)))
+    buffer[start : start + len(values)] = values
+    return buffer
+
+
 class WordMemory:
-    """Remembers, within a fixed size, the bytes that a costly function gives for words."""
+    """Remembers, within a fixed size, the bytes that a costly function gives for words.
 
-    def __init__(self, compute: Callable[[list[str]], list[bytes]]):
+    A word's hash names a slot, and the slot an entry. That entry is used only if it is for the very same word.
+    """
+
+    def __init__(self, compute: Callable[[pa.Array], pa.Array]):
         self._compute = compute
-        self._known: dict[bytes, bytes] = {}
+        self._entries = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._words, self._results = _ByteStrings(), _ByteStrings()
 
     def look_up(self, words: pa.Array) -> pa.Array:
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        results = list(map(self._known.get, distinct))
-        missing = [at for at, result in enumerate(results) if result is None]
-        for at, result in zip(missing, self._compute([distinct[at].decode(errors="replace") for at in missing])):
-            results[at] = result
-            if len(distinct[at]) <= MAX_REMEMBERED_BYTES:
-                self._known[distinct[at]] = result
-        if len(self._known) > MAX_REMEMBERED_WORDS:
+        while self._words.count > 1 and self._words.size + self._results.size > MAX_REMEMBERED_BYTES:
             # Frequent words turn up early, so the latest arrivals make room.
-            for _ in range(len(self._known) - MAX_REMEMBERED_WORDS * 3 // 4):
-                self._known.popitem()
-        return pa.array(results, pa.large_binary()).take(coded.indices)
+            self._words.count = self._results.count = self._words.count * 3 // 4
+            self._entries[self._entries >= self._words.count] = 0
+        slots = _slots_of(words)
+        entries = self._entries[slots]
+        missing = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
+        new = words.take(missing).dictionary_encode()
+        results = self._compute(new.dictionary.cast(pa.large_string()))
+        entries[missing] = self._entries[slots[missing]] = self._words.count + new.indices.to_numpy()
+        self._words.extend(new.dictionary)
+        self._results.extend(results)
+        return self._results.take(entries)
+
+
+def _slots_of(words: pa.Array) -> np.ndarray:
+    """A multiplicative hash of the first and last eight bytes of each non-empty word."""
+    data, offsets = flat_bytes(words)
+    eight_bytes_at = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    starts, lengths = offsets[:-1], np.diff(offsets)
+    beyond = (8 * np.maximum(8 - lengths, 0)).view(np.uint64)
+    first, last = eight_bytes_at[starts] << beyond, eight_bytes_at[np.maximum(starts, offsets[1:] - 8)] << beyond
+    mixed = first * np.uint64(0x9E3779B97F4A7C15) + last
+    return ((mixed ^ mixed >> 32) * np.uint64(0x9E3779B97F4A7C15) >> 64 - _SLOT_BITS).view(np.int64)
 
 
 class Encoder:
     """Encodes texts without adding special tokens; the string of one inside a text becomes that token."""
 
     def __init__(self, definition: str):
-        self._by_word = WordMemory(self._encode_each) if encodes_words_apart(definition) else None
+        self._memory = WordMemory(self._encode_words) if encodes_words_apart(definition) else None
         self._tokenizer = load_tokenizer(definition)
+        sizes = {token_id: len(token) for token, token_id in self._tokenizer.get_vocab().items()}
+        sizes |= {n: len(token.content.encode()) for n, token in self._tokenizer.get_added_tokens_decoder().items()}
+        self._token_bytes = np.bincount(list(sizes), list(sizes.values())).astype(np.int64)
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null texts end to end, each followed by ``end_id``, and the offsets that delimit them."""
-        if self._by_word:
+        if self._memory:
             words, word_offsets = cut_words(texts)
-            data, offsets = flat_bytes(self._by_word.look_up(words))
-            offsets = offsets[word_offsets]
+            data, offsets = flat_bytes(self._memory.look_up(words))
+            ids, offsets = data.view(np.uint32), offsets[word_offsets] // 4
         else:
-            data, offsets = flat_bytes(pa.array(self._encode_each(texts.to_pylist()), pa.large_binary()))
-        offsets = offsets // 4
-        return np.insert(data.view(np.uint32), offsets[1:], end_id), offsets + np.arange(len(offsets))
-
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+            ids, offsets = self._ask_library(texts)
+        return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words that would be cut apart again are encoded in a row, which halves the library's time."""
+        data, bounds = flat_bytes(words)
+        joinable = np.isin(data[bounds[:-1]], (0x20, 0x0A)) & _follows_non_space(data, bounds[1:])
+        data, bounds = flat_bytes(words.filter(joinable))
+        ids, _ = self._ask_library(binary_array(data, np.append(bounds[::_WORDS_PER_CALL], bounds[-1])))
+        together = binary_array(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), bounds))
+        alone = binary_array(*self._ask_library(words.filter(~joinable)))
+        places = np.where(joinable, np.cumsum(joinable), len(together) + np.cumsum(~joinable)) - 1
+        return pa.concat_arrays([together, alone]).take(places)
+
+    def _ask_library(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        strings = texts.cast(pa.large_string()).to_pylist()
+        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(ids), np.uint32), offsets_of(list(map(len, ids)))
 
 
 @lru_cache(maxsize=1)

@@ -30,7 +30,7 @@ def encoded(encoder, texts):
 
 
 def test_encoding_by_word_gives_the_ids_of_whole_texts_even_while_forgetting(monkeypatch):
-    monkeypatch.setattr(tokenizer, "MAX_REMEMBERED_WORDS", 100)
+    monkeypatch.setattr(tokenizer, "MAX_REMEMBERED_BYTES", 5000)
     encoder = tokenizer.Encoder(tokenizer.read_definition())
     for texts in (TRICKY_TEXTS, TRICKY_TEXTS[::-1], [""], ["", ""]):
         assert encoded(encoder, texts) == [[*library_ids(text), 7] for text in texts]
