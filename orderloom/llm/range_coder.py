@@ -19,8 +19,8 @@ import zlib
 
 import numpy as np
 
-MAX_BLOCK_IDS = 1 << 20
-ID_LIMIT = 1 << 24
+MAX_BLOCK_IDS = 1 << 21
+ID_LIMIT = 1 << 20
 
 _MARK = b"TRC1"
 _ENVELOPE = struct.Struct("<4sI")
@@ -45,6 +45,7 @@ class _Mixture:
 
     Row 0 of the two-row arrays belongs to order 1 and row 1 to order 2. A context's slot holds a guess
     and its confidence, which rises with each hit and falls with each miss until the guess is replaced.
+    ``x >> 31`` is a mask of all ones where ``x`` is negative, which is much faster to apply than a condition.
     """
 
     def __init__(self, symbols: int, lanes: int):
@@ -81,25 +82,27 @@ class _Mixture:
             symbols = np.arange(len(self._counts), dtype=np.min_scalar_type(len(self._counts)))
             self._symbol_at = np.repeat(symbols, self._frequencies)
         places = self._cumulative.take(self._guesses) * self._base_weight
-        second_is_lower = self._guesses[1] < self._guesses[0]
-        places[0] += self._masses[1] * second_is_lower
-        places[1] += self._masses[0] * ~second_is_lower
+        second_is_lower = self._guesses[1] - self._guesses[0] >> 31
+        places[0] += self._masses[1] & second_is_lower
+        places[1] += self._masses[0] & ~second_is_lower
         passed = np.minimum(np.maximum(targets - places, 0), self._masses)
-        return self._symbol_at.take((targets - passed[0] - passed[1]) // self._base_weight).astype(np.int32)
+        ranks = (targets - passed[0] - passed[1]) / self._base_weight
+        return self._symbol_at.take(ranks.astype(np.intp)).astype(np.int32)
 
     def observe(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Learn from the symbols that came; returns the start and size that their intervals had."""
-        hits = self._guesses == symbols
-        below, own = self._masses * (self._guesses < symbols), self._masses * hits
+        distances = self._guesses - symbols
+        hits = (distances == 0).astype(np.int32)
+        below, own = self._masses & distances >> 31, self._masses * hits
         index = symbols.astype(np.intp)
         starts = self._cumulative.take(index) * self._base_weight + below[0] + below[1]
         sizes = self._frequencies.take(index) * self._base_weight + own[0] + own[1]
 
         confidences = np.minimum(self._confidences + hits + hits - 1, _MAX_CONFIDENCE)
-        replaced = confidences < 0
-        guesses = self._guesses + (symbols - self._guesses) * replaced
+        replaced = confidences >> 31
+        slots = self._guesses - (distances & replaced) << _CONFIDENCE_BITS | confidences - replaced
         # Where lanes share a context, the last one wins.
-        self._slots.put(self._contexts, guesses << _CONFIDENCE_BITS | confidences + replaced)
+        self._slots[self._contexts.ravel()] = slots.ravel()
         self._contexts[1] = (self._contexts[0] * 40503 + index) & (1 << _CONTEXT_BITS) - 1
         self._contexts[0] = index + (1 << _CONTEXT_BITS)
 

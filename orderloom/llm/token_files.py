@@ -22,7 +22,10 @@ from orderloom.llm.tokenizer import encoder_for, read_definition
 
 _RUN = "offset long, n_tokens long, doc_ids array<long>, lengths array<long>, blocks array<binary>"
 
-# A row is about a megabyte, so the writer must weigh its row group after every row.
+# Enough text to nearly fill a block.
+_RUN_TEXT_BYTES = 2 * MAX_BLOCK_IDS
+
+# A row is over a megabyte, so the writer must weigh its row group after every row.
 _WRITER_OPTIONS = {
     "compression": "none",
     "parquet.enable.dictionary": "false",
@@ -61,7 +64,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
 def _encode_runs(definition: str, end_id: int, batches: Batches) -> Batches:
     written = 0
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, _RUN_TEXT_BYTES):
         ids, offsets = encoder_for(definition).encode(batch["text"], end_id)
         blocks = [encode_block(share) for share in np.array_split(ids, -(-len(ids) // MAX_BLOCK_IDS))]
         yield pa.record_batch(

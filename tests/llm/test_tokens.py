@@ -49,8 +49,8 @@ def test_a_block_decodes_to_its_ids(count, alphabet, seed):
     assert np.array_equal(decode_block(encode_block(ids)), ids)
 
 
-def test_a_full_block_of_distinct_ids_decodes():
-    ids = np.random.default_rng(0).permutation(MAX_BLOCK_IDS).astype(np.uint32) * 16 + 15
+def test_a_full_block_of_all_possible_ids_decodes():
+    ids = np.random.default_rng(0).permutation(MAX_BLOCK_IDS).astype(np.uint32) % ID_LIMIT
     assert np.array_equal(decode_block(encode_block(ids)), ids)
 
 
