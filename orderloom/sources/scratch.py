@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +15,8 @@ from orderloom.sources.files import NewFolder, size_of
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 8 << 20
 
+_step_folder: ContextVar[NewFolder | None] = ContextVar("step_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's checkpoint folder. Only a single-process session may do without one."""
@@ -32,6 +37,17 @@ def scratch_folder(spark: SparkSession, label: str) -> NewFolder:
     return folder
 
 
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block what this thread materializes in it, unless that is placed ``within`` a folder."""
+    with scratch_folder(spark, "step") as folder:
+        token = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(token)
+
+
 def materialize(rows: DataFrame, label: str, within: NewFolder | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return a scan of it.
 
@@ -41,7 +57,7 @@ def materialize(rows: DataFrame, label: str, within: NewFolder | None = None) ->
 
     The table lasts as long as the application, or as the scratch folder that it is placed ``within``.
     """
-    spark = rows.sparkSession
+    spark, within = rows.sparkSession, within or _step_folder.get()
     path = (NewFolder(spark, within.path, label) if within else scratch_folder(spark, label)).path
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
