@@ -16,7 +16,7 @@ from orderloom.llm.jaccard_join import JaccardJoin
 from orderloom.llm.line_templates import TemplateTree
 from orderloom.llm.packing import pack_documents, unpack_pieces
 from orderloom.llm.queries import SEQUENCE_END_ID, SEQUENCE_TOKENS, read_table
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, scratch_folder, short_lived_tables
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +55,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to shared storage and read by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to ``documents``.
+
+    Each result is written to shared storage, read by the next stage, and removed once that has finished.
+    """
+    docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        folder = scratch_folder(spark, name)
+        with short_lived_tables(spark):
+            docs = materialize(stage(spark, docs, sf_dir), "result", folder)
+        if previous:
+            previous.remove()
+        previous = folder
     return docs

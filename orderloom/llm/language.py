@@ -97,7 +97,7 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per document its ``doc_id``, the likeliest ``lang_pred``, its calibrated ``score`` and whether it is ``accepted``.
+    """Per ``doc_id`` the likeliest ``lang_pred``, its calibrated ``score`` and whether it is ``accepted``.
 
     A text that is null or has no letter is ``und`` with a score of 0, as is every text if the model
     knows no language. Ties go to the language that sorts first. Only the text is looked at; repeated
@@ -105,7 +105,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty())
-    return map_batches(texts, partial(_predict, shared), "doc_id long, lang_pred string, score double, accepted boolean")
+    schema = "doc_id long, lang_pred string, score double, accepted boolean"
+    return map_batches(texts, partial(_predict, shared), schema)
 
 
 def _sample_passages(labelled: DataFrame, training: Training) -> list[tuple[str, list[str]]]:

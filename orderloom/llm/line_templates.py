@@ -78,7 +78,7 @@ class TemplateTree:
         return unpack_row(self._cut(documents), ["text", "n_lines", "n_dropped_lines"])
 
     def clean_documents(self, documents: DataFrame) -> DataFrame:
-        """:meth:`drop_recurring_lines` with just the input's columns, and without the documents that it leaves blank."""
+        """:meth:`drop_recurring_lines` with just the input's columns, and without documents that it leaves blank."""
         left = self._cut(documents).where((F.col("n_dropped_lines") == 0) | F.col("text").rlike(r"\S"))
         return left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 

@@ -61,7 +61,7 @@ def pack_documents(
 
 
 def unpack_pieces(sequences: DataFrame) -> DataFrame:
-    """One row per piece of packed sequences, with its ``sequence_id`` and the ``ids`` that the sequence holds for it."""
+    """One row per piece of packed sequences, with its ``sequence_id`` and its share of that sequence's ``ids``."""
     own_ids = F.col("ids").substr((4 * F.col("offset") + 1).cast("int"), (4 * F.col("length")).cast("int"))
     pieces = sequences.select("sequence_id", "ids", F.inline("pieces"))
     return pieces.select("doc_id", "start", "length", own_ids.alias("ids"), "doc_tokens", "sequence_id", "offset")

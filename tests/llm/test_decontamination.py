@@ -44,7 +44,8 @@ def test_findings_equal_brute_force_with_one_automaton_or_several(spark, max_aut
     given, benchmark = with_clashing_columns(documents(spark, enumerate(texts))), frame(spark, items, ITEMS)
     found = find_contamination(given, benchmark, window=4, max_automaton_text=max_automaton_text)
     assert "Exchange" not in physical_plan(found)
-    assert [row[1:] for row in found.orderBy("doc_id").collect()] == [finding_by_brute_force(t, items, 4) for t in texts]
+    expected = [finding_by_brute_force(text, items, 4) for text in texts]
+    assert [row[1:] for row in found.orderBy("doc_id").collect()] == expected
 
 
 def test_questions_and_answers_are_found_where_they_stand_in_a_long_text(spark):

@@ -43,7 +43,8 @@ def test_small_and_split_leaves_give_the_brute_force_result(spark, max_leaf_byte
     tokens = ["a", "a", "a", "b", "b", "c", "é", "v2", "x@y", "<*>"]
 
     def line():
-        return rng.choice(["", " "]) + "".join(t + rng.choice("   \t") for t in rng.choices(tokens, k=rng.randint(0, 8)))
+        chosen = rng.choices(tokens, k=rng.randint(0, 8))
+        return rng.choice(["", " "]) + "".join(token + rng.choice("   \t") for token in chosen)
 
     rows = list(enumerate([*ODD_TEXTS, *("\n".join(line() for _ in range(rng.randint(1, 9))) for _ in range(200))]))
     tree = TemplateTree(min_documents=3, max_leaf_bytes=max_leaf_bytes)
@@ -58,7 +59,8 @@ def test_variable_fields_are_generalised_and_prose_is_left_alone(spark):
     # A made-up footer, with a different name, date and count in each document.
     footers = [f"Posted by {prose(rng, 1)} on 2024-03-0{n} with {n} replies today" for n in range(8)]
     given = documents(spark, [(n, f"{bodies[n]}\n{footers[n]}") for n in range(8)])
-    assert tuples(TemplateTree().recurring_templates(given)) == [("Posted by <*> on <*> with <*> replies today", 8, 8, 0)]
+    template = "Posted by <*> on <*> with <*> replies today"
+    assert tuples(TemplateTree().recurring_templates(given)) == [(template, 8, 8, 0)]
     expected = [(0, f"{bodies[0]}\n{footers[0]}", 5, 0), *((n, bodies[n], 5, 1) for n in range(1, 8))]
     assert bag(TemplateTree().drop_recurring_lines(given)) == bag(expected)
 
