@@ -42,7 +42,6 @@ class Training:
     Attributes:
         max_documents: Bounds the sample, which is shared evenly between the languages.
         held_back_share: The sampled documents that serve for calibration instead of training.
-        target_precision: The share of accepted predictions that must be right on those documents.
     """
 
     max_documents: int = 4000
@@ -50,7 +49,6 @@ class Training:
     epochs: int = 3
     learning_rate: float = 1.0
     held_back_share: float = 0.2
-    target_precision: float = 0.999
     seed: int = 0
 
 
@@ -61,7 +59,6 @@ class LanguageModel:
     Attributes:
         sharpness, length_power: Logits are scaled by ``sharpness * subwords ** length_power``, since an average
             of many subwords is surer than one of few. Lengths count up to ``calibrated_subwords``.
-        threshold: The score below which a prediction is rejected.
     """
 
     languages: Sequence[str]
@@ -70,7 +67,6 @@ class LanguageModel:
     sharpness: float = 1.0
     length_power: float = 0.0
     calibrated_subwords: int = 1
-    threshold: float = 0.5
 
     def probabilities(self, logits: np.ndarray, subwords: np.ndarray) -> np.ndarray:
         scale = self.sharpness * np.minimum(subwords, self.calibrated_subwords) ** self.length_power
@@ -93,12 +89,15 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
             examples = held_back if number <= training.held_back_share * len(documents) else learned
             examples += ((subwords, label) for subwords in map(_subwords_of, passages) if len(subwords))
     model = _descend(languages, learned, training)
-    return _calibrate(model, held_back, training.target_precision) if held_back else model
+    return _calibrate(model, held_back) if held_back else model
 
 
-def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(documents: DataFrame, model: LanguageModel, min_score: float = 0.9) -> DataFrame:
     """Per ``doc_id`` the likeliest ``lang_pred``, its calibrated ``score`` and whether it is ``accepted``.
 
+    The score is the chance of being right, so rejecting those below ``min_score`` bounds the risk of every
+    accepted prediction (Chow, 1970). That rejects ambiguous fragments and scripts that the model has not seen.
+
     A text that is null or has no letter is ``und`` with a score of 0, as is every text if the model
     knows no language. Ties go to the language that sorts first. Only the text is looked at; repeated
     rows give repeated rows, and no rows give no rows.
@@ -106,7 +105,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
     texts = documents.select(F.col("doc_id").cast("long"), text_or_empty())
     schema = "doc_id long, lang_pred string, score double, accepted boolean"
-    return map_batches(texts, partial(_predict, shared), schema)
+    return map_batches(texts, partial(_predict, shared, min_score), schema)
 
 
 def _sample_passages(labelled: DataFrame, training: Training) -> list[tuple[str, list[str]]]:
@@ -149,8 +148,8 @@ def _descend(languages: Sequence[str], examples: list[tuple[np.ndarray, int]], t
     return LanguageModel(languages, embeddings, weights)
 
 
-def _calibrate(model: LanguageModel, examples: list[tuple[np.ndarray, int]], precision: float) -> LanguageModel:
-    """Fit the scale of the logits by cross-entropy, then the lowest threshold that reaches the precision."""
+def _calibrate(model: LanguageModel, examples: list[tuple[np.ndarray, int]]) -> LanguageModel:
+    """Choose the scale of the logits that gives the lowest cross-entropy on examples that the model has not seen."""
     logits = np.array([model.embeddings[subwords].mean(axis=0) for subwords, _ in examples], float) @ model.weights
     lengths, labels = np.array([(len(subwords), label) for subwords, label in examples]).T
     # Targets are smoothed as in Platt scaling, or a sample without a mistake would ask for certainty.
@@ -160,16 +159,7 @@ def _calibrate(model: LanguageModel, examples: list[tuple[np.ndarray, int]], pre
         replace(model, sharpness=sharpness, length_power=power, calibrated_subwords=lengths.max())
         for sharpness, power in product(np.geomspace(0.01, 100, 41), (0.0, 0.25, 0.5, 0.75, 1.0))
     )
-    model = max(candidates, key=lambda one: (targets * np.log(one.probabilities(logits, lengths) + 1e-300)).sum())
-
-    scores = model.probabilities(logits, lengths).max(axis=1)
-    surest_first = np.argsort(-scores, kind="stable")
-    right_so_far = np.cumsum((logits.argmax(axis=1) == labels)[surest_first])
-    precise = np.flatnonzero(right_so_far >= precision * np.arange(1, len(scores) + 1))
-    accepted = precise[-1] + 1 if len(precise) else 0
-    if accepted == len(scores):
-        return model
-    return replace(model, threshold=max(model.threshold, np.nextafter(scores[surest_first[accepted]], 2)))
+    return max(candidates, key=lambda one: (targets * np.log(one.probabilities(logits, lengths) + 1e-300)).sum())
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -211,7 +201,7 @@ def _subwords_of(text: str) -> np.ndarray:
     return buckets[buckets != _NO_SUBWORD]
 
 
-def _predict(shared: Broadcast, batches: Batches) -> Batches:
+def _predict(shared: Broadcast, min_score: float, batches: Batches) -> Batches:
     model: LanguageModel = shared.value
     names = pa.array([*model.languages, UNDETERMINED])
     # The model is linear, so the embeddings can be projected before they are averaged. The last column counts.
@@ -224,7 +214,8 @@ def _predict(shared: Broadcast, batches: Batches) -> Batches:
             sums = _sum_per_text(table, points, starts)[readable]
             probabilities = model.probabilities(sums[:, :-1] / sums[:, -1:], sums[:, -1])
             choices[readable], scores[readable] = probabilities.argmax(axis=1), probabilities.max(axis=1)
-        results = {"lang_pred": names.take(choices), "score": scores, "accepted": scores >= model.threshold}
+        accepted = (scores >= min_score) & (choices < len(model.languages))
+        results = {"lang_pred": names.take(choices), "score": scores, "accepted": accepted}
         yield pa.record_batch({"doc_id": batch["doc_id"], **results})
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.llm import queries
 from orderloom.llm.language import Training, identify_languages, train_language_model
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
-from tests.support import bag, frame, tuples
+from tests.support import bag, frame, tuples, values
 
 LABELLED = "text string, lang string"
 
@@ -48,6 +48,12 @@ def test_scores_of_single_words_are_calibrated_and_rejection_removes_mistakes(sp
     assert right[accepted].mean() > 0.97 and right[~accepted].mean() < right[accepted].mean() - 0.05
 
 
+def test_whole_documents_are_accepted_and_unseen_scripts_are_not(spark, corpus, model):
+    assert np.mean(values(identify_languages(corpus.where("doc_id >= 600"), model), "accepted")) > 0.97
+    foreign = documents(spark, enumerate(["日本語のテキストです" * 50, "это совсем другой язык " * 50]))
+    assert values(identify_languages(foreign, model), "accepted") == [False, False]
+
+
 def test_odd_texts_have_a_defined_language(spark, model):
     texts = [*ODD_TEXTS, "12 + 3 = 15!", "́"]
     rows = [*enumerate(texts), (None, "the"), (None, "the")]
