@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.frames import sum_by, union_all
 from orderloom.operators.joins import drop_orphans, lookup
+from orderloom.session import shuffle_width
 from orderloom.sources.scratch import materialize
 
 # Once tails are this short, listing all their subsets costs less than a pass for each further size.
 SHORT_TAIL = 12
 FEW_SUBSETS = 64
+# The projections of a longer tail are made in tiles of this many, each in any task.
+TILE = 64
 
 
 def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
@@ -37,7 +40,7 @@ def frequent_itemsets(members: DataFrame, min_baskets: int) -> DataFrame:
         longest, subsets_per_row = state.agg(F.max(F.size("tail")), F.avg(F.pow(2.0, F.size("tail")))).first()
         if longest is None or (longest <= SHORT_TAIL and subsets_per_row <= FEW_SUBSETS):
             return union_all([*found, _count_all_subsets(state).where(F.col("baskets") >= min_baskets)])
-        grown = _grow_prefixes(state)
+        grown = _grow_prefixes(_in_tiles(state, longest))
         counted = sum_by(grown.select("prefix", F.explode("tail").alias("item"), "baskets"), ["prefix", "item"])
         level = materialize(counted.where(F.col("baskets") >= min_baskets), "itemsets")
         found.append(level.select(F.array_append("prefix", F.col("item")).alias("items"), "baskets"))
@@ -58,10 +61,20 @@ def _merged(state: DataFrame) -> DataFrame:
     return state.where(F.size("tail") > 1).groupBy("prefix", "tail").agg(F.sum("baskets").alias("baskets"))
 
 
-def _grow_prefixes(state: DataFrame) -> DataFrame:
-    """Move each item of a tail in turn to the prefix, keeping the items after it as the new tail."""
-    return state.select("*", F.posexplode("tail").alias("index", "item")).select(
+def _in_tiles(state: DataFrame, longest: int) -> DataFrame:
+    """Each row once per tile of its tail, with the tile's ``first`` index. Only rows of several tiles are shuffled."""
+    tiles = state.withColumn("first", F.explode(F.sequence(F.lit(0), F.size("tail") - 1, F.lit(TILE))))
+    if longest <= TILE:
+        return tiles
+    is_long = F.size("tail") > TILE
+    dealt = tiles.where(is_long).repartition(shuffle_width(state.sparkSession), "prefix", "tail", "first")
+    return tiles.where(~is_long).unionByName(dealt)
+
+
+def _grow_prefixes(tiles: DataFrame) -> DataFrame:
+    """Move each item of a tile in turn to the prefix, keeping the items after it as the new tail."""
+    return tiles.select("*", F.posexplode(F.slice("tail", F.col("first") + 1, TILE)).alias("index", "item")).select(
         F.array_append("prefix", F.col("item")).alias("prefix"),
-        F.slice("tail", F.col("index") + 2, F.size("tail")).alias("tail"),
+        F.slice("tail", F.col("first") + F.col("index") + 2, F.size("tail")).alias("tail"),
         "baskets",
     )

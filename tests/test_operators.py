@@ -100,7 +100,10 @@ def test_frequent_pairs_are_exact_with_baskets_far_larger_than_a_tile(spark, min
     assert bag(frequent_pairs(members_of(spark, baskets), min_baskets, tile=4)) == bag(expected)
 
 
-def test_frequent_itemsets_of_every_size(spark):
+@pytest.mark.parametrize("limits", [{}, {"TILE": 2, "SHORT_TAIL": 3}])
+def test_frequent_itemsets_of_every_size(spark, monkeypatch, limits):
+    for name, value in limits.items():
+        monkeypatch.setattr(f"orderloom.operators.itemsets.{name}", value)
     rng = random.Random(4)
     baskets = [list("abcdef")] * 4 + [rng.sample("abcdefghijkl", rng.randint(1, 6)) for _ in range(60)]
     subsets = Counter(s for basket in baskets for size in range(2, 7) for s in combinations(sorted(basket), size))
