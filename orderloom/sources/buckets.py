@@ -46,13 +46,13 @@ def split_content(spark: SparkSession, content: Iterable[str], touched: Iterable
         kept = {name for name in names if same_store and name[:width] not in lost}
         rewritten += (f"{folder}/{name}" for name in names - kept)
         if kept:
-            buckets = f"/{_one_of({_escape(name[:width]) + '*' * (len(name) >= width) for name in kept})}"
-            staying[folder] = (_escape(folder) + (buckets if lost else ""), kept)
+            buckets = f"/{_one_of({escape(name[:width]) + '*' * (len(name) >= width) for name in kept})}"
+            staying[folder] = (escape(folder) + (buckets if lost else ""), kept)
 
     while staying and len(glob_of([glob for glob, _ in staying.values()])) > MAX_GLOB_LENGTH:
         for folder in sorted(staying, key=lambda path: files.size_of(spark, path))[: (len(staying) + 1) // 2]:
             rewritten += (f"{folder}/{name}" for name in staying.pop(folder)[1])
-    return Split([glob for glob, _ in staying.values()], [_escape(path) for path in rewritten])
+    return Split([glob for glob, _ in staying.values()], [escape(path) for path in rewritten])
 
 
 def glob_of(globs: Sequence[str]) -> str:
@@ -80,5 +80,6 @@ def _one_of(globs: Collection[str]) -> str:
     return f"{{{','.join(sorted(globs))}}}" if len(globs) > 1 else next(iter(globs))
 
 
-def _escape(path: str) -> str:
+def escape(path: str) -> str:
+    """The glob that matches just this path."""
     return re.sub(r"([\\{}\[\]*?,])", r"\\\1", path)

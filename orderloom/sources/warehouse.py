@@ -23,7 +23,7 @@ from orderloom.functions.text import sql_string
 from orderloom.operators.joins import orphans
 from orderloom.schema import TABLES, Frames, Table
 from orderloom.sources import files
-from orderloom.sources.buckets import glob_of, split_content
+from orderloom.sources.buckets import escape, glob_of, split_content
 from orderloom.sources.scratch import scratch_folder
 
 # The column in which a loaded row names the file that holds it.
@@ -117,12 +117,12 @@ class Warehouse:
         if rewritten:
             rows = reader.parquet(*rewritten)
             rows = orphans(rows, removed, table.key) if touched else rows.hint("rebalance")
-            paths.append(self.stage(table, rows).path)
+            paths.append(escape(self.stage(table, rows).path))
         if not paths:
             return added or self.stage(table, reader.parquet())
         rows = reader.parquet(*paths)
         if added:
-            paths, rows = [*paths, added.path], rows.unionByName(added.rows, allowMissingColumns=True)
+            paths, rows = [*paths, escape(added.path)], rows.unionByName(added.rows, allowMissingColumns=True)
         return Staged(table, glob_of(paths), rows)
 
     def publish(self, *staged: Staged) -> None:

@@ -48,7 +48,7 @@ def test_reset_is_repeatable_and_leaves_empty_typed_tables(odd):
 def test_names_cannot_carry_sql_and_locations_may_hold_anything(spark, odd, tmp_path):
     with pytest.raises(ValueError):
         Warehouse(spark, "x`; DROP DATABASE y")
-    warehouse = Warehouse(spark, "oddly_placed", str(tmp_path / "it's 100% here"))
+    warehouse = Warehouse(spark, "oddly_placed", str(tmp_path / "it's 100%, here"))
     for _ in range(2):
         warehouse.append(warehouse.stage(CUSTOMERS, odd.stored_customers, "first"))
     assert warehouse.labels_of(CUSTOMERS) == {"first"}
