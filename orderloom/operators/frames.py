@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,6 +28,16 @@ def row_counts(frames: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(counts)
 
 
+def counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, Callable[[], int]]:
+    """The same rows, and a function that tells, once they have been written, how many met the condition.
+
+    The count is taken during that write, so it costs no job of its own.
+    """
+    seen = Observation()
+    count = F.count("*") if condition is None else F.count_if(condition)
+    return rows.observe(seen, count.alias("rows")), lambda: seen.get["rows"]
+
+
 def sum_by(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, with every other column summed under its own name."""
     return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in rows.columns if name not in keys))

@@ -98,7 +98,7 @@ def usable_orders(raw: DataFrame) -> DataFrame:
 def unusable_orders(raw: DataFrame) -> DataFrame:
     """The raw records that :func:`usable_orders` leaves out, with the first ``reason`` that applies."""
     reason = first_true({**_order_faults(), "missing customer_id": F.col("customer_id").isNull()})
-    return _rejected(normalise_orders(_keeping_original(raw)).where(reason.isNotNull()), reason)
+    return _rejected(normalise_orders(raw.select("*", _as_sent(raw))).where(reason.isNotNull()), reason)
 
 
 def _order_faults() -> dict[str, Column]:
@@ -126,7 +126,7 @@ def usable_order_items(raw: DataFrame) -> DataFrame:
 
 def unusable_order_items(raw: DataFrame) -> DataFrame:
     """The raw lines that :func:`usable_order_items` leaves out, with a ``reason``."""
-    return _incomplete(normalise_order_items(without_markers(_keeping_original(raw))))
+    return _incomplete(normalise_order_items(without_markers(raw.select("*", _as_sent(raw)))))
 
 
 def clean_order_items(raw: DataFrame, orders: DataFrame) -> DataFrame:
@@ -150,7 +150,8 @@ def sift_customers(raw: DataFrame) -> Sifted:
             "superseded": F.lit(True),
         }
     )
-    left_out = flag_present(orphans(_keeping_original(raw), loaded, POSITION), firsts, POSITION, "first_of_email")
+    left_out = orphans(raw, loaded, POSITION)
+    left_out = flag_present(left_out, firsts, POSITION, "first_of_email").select("*", _as_sent(raw))
     return Sifted(null_overlong_codes(keep_last(identified, CUSTOMERS.key), CUSTOMERS), _rejected(left_out, reason))
 
 
@@ -160,9 +161,8 @@ def sift_orders(raw: DataFrame, raw_customers: DataFrame, customers: DataFrame)
     standing = sent.unionByName(customers.select("customer_id", F.lit(True).alias("kept")))
     standing = materialize_summary(standing.groupBy("customer_id").agg(F.max("kept").alias("kept")), "customers")
     faults = {**_order_faults(), "unknown customer": F.col("kept").isNull(), "duplicate customer": ~F.col("kept")}
-    records = null_overlong_codes(normalise_orders(_keeping_original(raw)), ORDERS)
-    records = lookup(records, standing, "customer_id", "left").withColumn("reason", first_true(faults))
-    records = materialize(records, "orders")
+    records = normalise_orders(lookup(raw, standing, "customer_id", "left").select("*", _as_sent(raw)))
+    records = materialize(null_overlong_codes(records, ORDERS).withColumn("reason", first_true(faults)), "orders")
 
     eligible = records.where(F.col("reason").isNull())
     versions = eligible.groupBy(*ORDERS.key).agg(F.max(POSITION).alias("latest"), F.count("*").alias("versions"))
@@ -178,30 +178,31 @@ def sift_orders(raw: DataFrame, raw_customers: DataFrame, customers: DataFrame)
 def sift_order_items(raw: DataFrame, orders: DataFrame) -> Sifted:
     """:func:`clean_order_items` and its rejects, for ``orders`` with unique ids. The feed is parsed once.
 
-    A bitmap of each order's line numbers shows which orders are unknown or repeat a line. Only the
-    lines of the latter are compared with each other; all others go straight to the table or the rejects.
+    A bitmap of each order's line numbers, which need no parsing, shows which orders are unknown or repeat a
+    line. Only the lines of the latter are compared with each other; all others go straight to table or rejects.
     """
-    lines = materialize(normalise_order_items(without_markers(_keeping_original(raw))), "lines")
-    complete = lines.where(all_present(ORDER_ITEMS.required)).select("*", word_of("line_no"))
-    repeats = (F.count("*") > F.bit_count(F.bit_or(bit_of("line_no")))).alias("repeats")
-    known = orders.select("order_id", F.lit(True).alias("known"))
-    words = complete.groupBy("order_id", "word").agg(repeats).join(known, "order_id", "left")
-    suspects = words.where("repeats OR known IS NULL").select("order_id", "word", F.isnotnull("known").alias("known"))
-    suspects = materialize_summary(suspects, "suspects")
-
-    doubtful = materialize(lookup(complete, suspects, ["order_id", "word"]), "doubtful")
-    agreed = keep_undisputed(doubtful.where("known").select(*ORDER_ITEMS.columns), ORDER_ITEMS.key)
+    numbered = raw.where(all_present(ORDER_ITEMS.key)).groupBy("order_id", word_of("line_no"))
+    words = numbered.agg((F.count("*") > F.bit_count(F.bit_or(bit_of("line_no")))).alias("repeats"))
+    words = words.join(orders.select("order_id", F.lit(True).alias("known")), "order_id", "left")
+    doubt = first_true({"unknown order": F.col("known").isNull(), "conflicting line": F.col("repeats")})
+    doubts = materialize_summary(words.select("order_id", "word", doubt.alias("doubt")).dropna(), "doubts")
+
+    lines = lookup(raw.select("*", word_of("line_no")), doubts, ["order_id", "word"], "left").drop("word")
+    lines = materialize(normalise_order_items(without_markers(lines.select("*", _as_sent(raw)))), "lines")
+    complete, doubt = lines.where(all_present(ORDER_ITEMS.required)), F.col("doubt")
+    compared = complete.where(doubt == "conflicting line")
+    agreed = keep_undisputed(compared.select(*ORDER_ITEMS.columns), ORDER_ITEMS.key)
     rejected = [
         _incomplete(lines),
-        _rejected(doubtful.where(~F.col("known")), F.lit("unknown order")),
-        _rejected(orphans(doubtful.where("known"), agreed, ORDER_ITEMS.key), F.lit("conflicting line")),
+        _rejected(complete.where(doubt == "unknown order"), doubt),
+        _rejected(orphans(compared, agreed, ORDER_ITEMS.key), doubt),
     ]
-    plain = orphans(complete, suspects, ["order_id", "word"]).select(*ORDER_ITEMS.columns)
+    plain = complete.where(doubt.isNull()).select(*ORDER_ITEMS.columns)
     return Sifted(plain.unionByName(agreed), union_all(rejected))
 
 
-def _keeping_original(raw: DataFrame) -> DataFrame:
-    return raw.withColumn("as_sent", F.struct(*raw.columns))
+def _as_sent(raw: DataFrame) -> Column:
+    return F.struct(*raw.columns).alias("as_sent")
 
 
 def _rejected(records: DataFrame, reason: Column) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.text import MISSING_MARKERS
 from orderloom.operators.constraints import ConstraintError, require_none
 from orderloom.operators.dedup import keep_first
-from orderloom.operators.frames import row_counts, union_all
+from orderloom.operators.frames import counting, union_all
 from orderloom.operators.joins import drop_orphans
 from orderloom.plans import cleaning
 from orderloom.plans.catalog import create_tables
@@ -76,15 +76,14 @@ def load_delivery(warehouse: Warehouse, delivery: Delivery) -> LoadReport:
     try:
         create_tables(warehouse)
         with scratch_folder(warehouse.spark, "delivery") as scratch:
-            staged = _stage_clean_rows(warehouse, _sound_records(delivery, scratch))
-        loaded = dict(row_counts({part.table.name: part.rows for part in staged}).collect())
+            staged, loaded = _stage_clean_rows(warehouse, _sound_records(delivery, scratch))
         append_checked(warehouse, staged)
     except Exception as error:
         refused = isinstance(error, ConstraintError | FileNotFoundError)
         if not refused:
             log.exception("the load broke off")
         return LoadReport("failed", round(time.perf_counter() - started, 3), cause=str(error), retry=not refused)
-    return LoadReport("ok", round(time.perf_counter() - started, 3), *(loaded[table.name] for table in TABLES))
+    return LoadReport("ok", round(time.perf_counter() - started, 3), *loaded)
 
 
 def read_delivery(spark: SparkSession, delivery: Delivery) -> Frames:
@@ -132,19 +131,22 @@ def _minding_time(records: DataFrame, column: str, normalise: Callable[[DataFram
 
 def _sound_records(delivery: Delivery, scratch: NewFolder) -> Frames:
     """Parse the files once, and fail before anything is shuffled if they have faults."""
-    feeds = read_delivery(scratch.spark, delivery)
-    records = Frames(*concurrently(scratch.spark, [partial(materialize, feed, "records", scratch) for feed in feeds]))
-    require_none(map(file_faults, records, TABLES))
+    spark = scratch.spark
+    feeds, faults = zip(*(counting(feed, F.col("problem").isNotNull()) for feed in read_delivery(spark, delivery)))
+    records = Frames(*concurrently(spark, [partial(materialize, feed, "records", scratch) for feed in feeds]))
+    if any(count() for count in faults):
+        require_none(map(file_faults, records, TABLES))
     return records
 
 
-def _stage_clean_rows(warehouse: Warehouse, records: Frames) -> list[Staged]:
-    def stage(table: Table, rows: DataFrame, parent: Staged | None = None) -> Staged:
-        if parent:
-            link = parent.table.key
-            rows = drop_orphans(rows, parent.rows.select(*link).distinct(), link)
-        return warehouse.stage(table, rows.select(*table.columns), "delivery")
-
-    customers = stage(CUSTOMERS, keep_first(records.customers.select(POSITION, *CUSTOMERS.columns), ["email"]))
-    orders = stage(ORDERS, records.orders, customers)
-    return [customers, orders, stage(ORDER_ITEMS, records.order_items, orders)]
+def _stage_clean_rows(warehouse: Warehouse, records: Frames) -> tuple[list[Staged], list[int]]:
+    """The rows to load into each table, and how many they are."""
+    customers = keep_first(records.customers.select(POSITION, *CUSTOMERS.columns), ["email"])
+    staged, counts = [], []
+    for table, rows in zip(TABLES, records._replace(customers=customers)):
+        if table.parent:
+            rows = drop_orphans(rows, staged[-1].rows.select(*table.parent.key).distinct(), table.parent.key)
+        rows, count = counting(rows.select(*table.columns))
+        staged.append(warehouse.stage(table, rows, "delivery"))
+        counts.append(count())
+    return staged, counts

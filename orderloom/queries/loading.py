@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.operators.frames import frame_of, row_counts
 from orderloom.plans import catalog, cleaning, load, refresh
 from orderloom.plans.export import export_tables
+from orderloom.plans.saved_metrics import commit
 from orderloom.schema import COUNT, CUSTOMERS, INT, ORDER_ITEMS, ORDERS, TABLES, TEXT, Table, struct_of
 from orderloom.session import concurrently
 from orderloom.sources.dataset import Dataset
@@ -24,7 +25,7 @@ CENSUS = struct_of(stage=TEXT, customer_rows=COUNT, order_rows=COUNT, order_item
 def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers table after loading the raw feed: first record per email, last per id."""
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
-    load.check_and_publish(warehouse, [load.prepare(warehouse, CUSTOMERS, cleaning.sift_customers(data.raw_customers))])
+    commit(warehouse, load.prepare(warehouse, CUSTOMERS, cleaning.sift_customers(data.raw_customers)))
     return warehouse.read(CUSTOMERS.name)
 
 
@@ -33,7 +34,7 @@ def load_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     customers = materialize(cleaning.kept_customer_ids(data.raw_customers), "customer-ids")
     feed = cleaning.sift_orders(data.raw_orders, data.raw_customers, customers)
-    load.check_and_publish(warehouse, [load.prepare(warehouse, ORDERS, feed, customers)])
+    commit(warehouse, load.prepare(warehouse, ORDERS, feed, customers))
     return warehouse.read(ORDERS.name)
 
 
@@ -42,7 +43,7 @@ def load_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Dataset(spark, data_dir), Warehouse.scratch(spark)
     orders = _kept_order_ids(data)
     feed = cleaning.sift_order_items(data.raw_order_items, orders)
-    load.check_and_publish(warehouse, [load.prepare(warehouse, ORDER_ITEMS, feed, orders)])
+    commit(warehouse, load.prepare(warehouse, ORDER_ITEMS, feed, orders))
     return warehouse.read(ORDER_ITEMS.name)
 
 

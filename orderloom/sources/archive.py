@@ -22,6 +22,8 @@ RESTORED_LAYOUT = FileLayout(line_end="\r\n", parts_of=("file_id",))
 NAMES = ("delivery", "file_name")
 # Keeps Spark from taking a folder name for a number.
 _ID_PREFIX = "@"
+# A file's id ends in this much of its name, in ASCII, so that a person can tell which file a fault is in.
+_HINT_LENGTH = 60
 
 
 def delivery_id() -> Column:
@@ -60,7 +62,8 @@ def restore_files(archive: DataFrame) -> RestoredFiles:
     """Write every line of an archive, unchanged and in order, to its file in a scratch folder."""
     root = scratch_folder(archive.sparkSession, "restored").path
     sortable = F.concat(F.lit(_ID_PREFIX), F.lpad(F.hex(F.min(POSITION).bitwiseXOR(-(2**63))), 16, "0"))
-    names = materialize_summary(archive.groupBy(*NAMES).agg(sortable.alias("file_id")), "files")
+    hint = F.left(F.regexp_replace("file_name", r"[^\w.-]", "_"), F.lit(_HINT_LENGTH))
+    names = materialize_summary(archive.groupBy(*NAMES).agg(F.concat_ws("-", sortable, hint).alias("file_id")), "files")
     folders = ["delivery_id", "file_id"]
     (
         lookup(archive, names, NAMES)

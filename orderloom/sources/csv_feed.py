@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.text import MISSING_MARKERS, matches_wholly, missing_to_null
-from orderloom.operators.frames import any_of, evaluated_once
+from orderloom.operators.frames import any_of, counting, evaluated_once
 from orderloom.operators.joins import lookup
 from orderloom.operators.running import sum_before, with_running
 from orderloom.schema import FLAG, ID, INT, POSITION, Table
@@ -121,10 +121,11 @@ def _without_headers(lines: DataFrame, table: Table, with_wrong_headers: bool) -
     Positions cannot be compared between two scans, so the header is recognised by its content.
     Only a file that may repeat that content is looked at again, to give back all but the first copy.
     """
-    headers = materialize_summary(_headers(lines, table), "headers")
+    headers, files_with_repeats = counting(_headers(lines, table), F.col("may_repeat"))
+    headers = materialize_summary(headers, "headers")
     like_header = F.xxhash64("line_text") == F.col("header_hash")
     ordinary = lookup(lines, headers, "file").where(~like_header)
-    if headers.where("may_repeat").isEmpty():
+    if not files_with_repeats():
         return ordinary.select(*lines.columns, "width")
     copies = lookup(lines, headers.where("may_repeat"), "file").where(like_header)
     numbered = copies.withColumn("copy", F.row_number().over(Window.partitionBy("file").orderBy(POSITION)))

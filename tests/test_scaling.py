@@ -1,5 +1,6 @@
 """Properties of the physical plans on which large inputs depend."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -8,8 +9,9 @@ from pyspark.sql import functions as F
 from orderloom.operators.joins import lookup
 from orderloom.operators.running import with_row_number
 from orderloom.plans import cleaning
-from orderloom.queries import sales, table_quality
-from orderloom.sources.scratch import materialize, shared_folder
+from orderloom.queries import loading, reports, sales, table_quality
+from orderloom.sources import scratch
+from orderloom.sources.scratch import materialize, materialize_summary, shared_folder, short_lived_tables
 from tests.support import physical_plan, settings, values
 
 # Makes a few thousand rows behave like a table that is too large to broadcast or to give to one task.
@@ -29,6 +31,20 @@ def half_on_one_key(spark):
         yield spark.range(0, 20_000, numPartitions=8).select(F.xxhash64("id").alias("id"), key.alias("key"))
 
 
+@pytest.fixture
+def plans_run(spark, monkeypatch):
+    """Gathers the plan of every frame that is written or collected."""
+    plans, frame_class = [], type(spark.range(0))
+
+    def noting(action):
+        return lambda rows: plans.append(physical_plan(rows)) or action(rows)
+
+    monkeypatch.setattr(frame_class, "write", property(noting(frame_class.write.fget)))
+    monkeypatch.setattr(frame_class, "collect", noting(frame_class.collect))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000", "spark.sql.debug.maxToStringFields": "100"}):
+        yield plans
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_even_when_the_other_side_was_just_grouped(half_on_one_key, how):
     joined = lookup(half_on_one_key, half_on_one_key.groupBy("key").count(), "key", how)
@@ -64,6 +80,33 @@ def test_cleaning_parses_each_time_once_and_reduces_before_it_shuffles(odd):
     assert "partial_max_by" in plan
 
 
+def test_a_load_parses_its_feed_once_for_table_and_quarantine(spark, odd_dir, plans_run):
+    loading.load_orders(spark, odd_dir)
+    assert "".join(plans_run).count("yyyyMMdd") == 1
+    loading.load_order_items(spark, odd_dir)
+    assert "".join(plans_run).count("abs(unit_price") == 1
+
+
+def test_the_report_scans_no_table_more_than_three_times(spark, odd_dir, plans_run):
+    reports.report_narrative(spark, odd_dir)
+    scans = ["".join(plans_run).count(f"stored_{name}.parquet") for name in ("customers", "orders", "order_items")]
+    assert scans == [3, 3, 2]
+
+
+def test_a_summary_is_broadcast_only_while_it_is_small(half_on_one_key, monkeypatch):
+    monkeypatch.setattr(scratch, "MAX_BROADCAST_BYTES", 50_000)
+    for keys, broadcast in ((100, True), (20_000, False)):
+        summary = materialize_summary(half_on_one_key.sparkSession.range(keys).toDF("key"), "test")
+        assert ("BroadcastHashJoin" in physical_plan(lookup(half_on_one_key, summary, "key"))) == broadcast
+
+
+def test_the_tables_of_a_step_go_when_it_ends(spark):
+    with short_lived_tables(spark):
+        inner = materialize(spark.range(3), "test").inputFiles()
+    outer = materialize(spark.range(3), "test").inputFiles()
+    assert [Path(paths[0].removeprefix("file:")).exists() for paths in (inner, outer)] == [False, True]
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     paths = materialize(spark.range(3), "test").inputFiles()
     assert paths and all(shared_folder(spark).removeprefix("file:") in path for path in paths)
