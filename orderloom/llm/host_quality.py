@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.columns import text_or_empty, unpack_row, whole_row
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, orphans
 from orderloom.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -98,9 +98,15 @@ def judge_documents(
 def keep_good_documents(
     documents: DataFrame, origin: str = "source", rules: Rules = Rules(), min_pass_ratio: float = 0.5
 ) -> DataFrame:
-    """The documents that :func:`judge_documents` keeps, with all their columns unchanged."""
-    wrapped = documents.select(whole_row(), "text", F.col(origin).alias("origin"))
-    return judge_documents(wrapped, "origin", rules, min_pass_ratio, ["row"]).where("kept").select("row.*")
+    """The documents that :func:`judge_documents` keeps, with all their columns unchanged.
+
+    A verdict follows from text and origin, so a digest of those finds the rejected rows again and no text is stored.
+    """
+    halves = (F.xxhash64(F.lit(half), F.isnull("text"), "text", origin) for half in ("high", "low"))
+    digest = F.struct(*halves).cast("struct<high:long,low:long>").alias("digest")
+    judged = judge_documents(documents.select(digest, "text", origin), origin, rules, min_pass_ratio, ["digest"])
+    rejected = materialize(judged.where(~F.col("kept")).select("digest").distinct(), "rejected")
+    return orphans(documents.select(digest, whole_row()), rejected, "digest").select("row.*")
 
 
 def host_of(origin: Column) -> Column:
