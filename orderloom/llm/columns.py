@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+KEY_TYPE = "struct<doc_id:long,digest:long>"
+
 
 def whole_row() -> Column:
     """All input columns as one struct named ``row``."""
@@ -27,4 +29,5 @@ def text_or_empty() -> Column:
 
 def document_key() -> Column:
     """A never-null ``key`` that orders documents by ``doc_id``, nulls first, and tells apart texts under one id."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("digest")).alias("key")
+    # With the very type that it has when read back, a join needs no cast that would hide its partitioning.
+    return F.struct("doc_id", F.xxhash64("text")).cast(KEY_TYPE).alias("key")

@@ -28,14 +28,13 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from orderloom.llm.batches import Batches, map_batches, run_bounds, text_slices, whole_groups
-from orderloom.llm.columns import document_key, text_or_empty, whole_row
+from orderloom.llm.columns import KEY_TYPE, document_key, text_or_empty, whole_row
 from orderloom.llm.minhash import Banding, ngram_sets, similarities
 from orderloom.operators.components import connected_components
 from orderloom.operators.joins import lookup
 from orderloom.session import shuffle_width
 from orderloom.sources.scratch import materialize
 
-_KEY = "struct<doc_id:long,digest:long>"
 # A block is its crowd's label above its number within the crowd.
 _LABEL_BITS, _NUMBER_BITS = 40, 24
 
@@ -107,7 +106,7 @@ class JaccardJoin:
     def _sketches(self, documents: DataFrame) -> DataFrame:
         """Per document the 128-bit fingerprint of its set as ``node``, the set's size and its buckets."""
         sketch = partial(_sketch, self.words, self.banding)
-        schema = f"key {_KEY}, node binary, n_grams long, buckets array<long>"
+        schema = f"key {KEY_TYPE}, node binary, n_grams long, buckets array<long>"
         return materialize(map_batches(documents.select(document_key(), text_or_empty()), sketch, schema), "sketches")
 
     def _tiles(self, documents: DataFrame, sets: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.batches import Batches, map_batches, offsets_of, run_bounds, whole_groups
-from orderloom.llm.columns import document_key, unpack_row, whole_row
+from orderloom.llm.columns import KEY_TYPE, document_key, unpack_row, whole_row
 from orderloom.operators.frames import evaluated_once
 from orderloom.operators.joins import lookup
 from orderloom.session import shuffle_width
@@ -110,7 +110,7 @@ class TemplateTree:
         # Lines of a large leaf are scattered, and pass through the tasks as they are.
         group = F.when(F.col("large"), F.xxhash64("key", "line_no")).otherwise(F.col("leaf"))
         groups = routed.withColumn("group", group).repartition("group").sortWithinPartitions("large", "group")
-        schema = "key struct<doc_id:long,digest:long>, line_no int, leaf long, large boolean, line string"
+        schema = f"key {KEY_TYPE}, line_no int, leaf long, large boolean, line string"
         seen = materialize(map_batches(groups, partial(_generalise_small_leaves, self), schema), "leaves")
         finished = seen.where(F.col("large").isNull()).withColumnRenamed("line", "template")
         return finished.unionByName(self._generalise_large_leaves(seen.where("large"))).drop("large")
