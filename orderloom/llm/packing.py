@@ -23,6 +23,8 @@ from orderloom.llm.tokenizer import encoder_for, read_definition
 
 _PIECE = "struct<doc_id:long,start:long,length:long,doc_tokens:long,offset:long>"
 _IDS_PER_BATCH = 1 << 20
+# The count rises by at least one in this many windows.
+_WINDOWS_PER_RISE = 200
 
 # A document's place in its pool, the ids of it that come before the piece, and the piece's length.
 Piece = tuple[int, int, int]
@@ -112,7 +114,8 @@ def plan_windows(lengths: Sequence[int], capacity: int, max_padding: float) -> l
 
     A long document first fills whole windows. The remainders are differenced into the fewest
     windows that could hold them, and the count rises for as long as a window exceeds the capacity.
-    Once it would pass ``max_padding``, the excess of each such window is cut loose instead.
+    Once it would pass ``max_padding``, such windows are cut to capacity instead, and what was cut
+    off is differenced again with the rest.
     """
     full: list[list[Piece]] = []
     loose: list[Piece] = []
@@ -123,21 +126,38 @@ def plan_windows(lengths: Sequence[int], capacity: int, max_padding: float) -> l
             loose.append((document, filled, length - filled))
 
     count = -(-sum(size for _, _, size in loose) // capacity)
-    most = int(min(count + max_padding * max(count + len(full), 1), len(loose)))
+    spare = int(min(max_padding * max(count + len(full), 1), len(loose)))
     while True:
-        windows = difference([size for _, _, size in loose], count)
-        overfull = [(load - capacity, items) for load, items in windows if load > capacity]
-        if not overfull:
-            return full + [sorted(loose[item] for item in items) for _, items in windows]
-        if count < most:
-            count = min(most, count + -(-sum(excess for excess, _ in overfull) // capacity))
+        dealt = difference([size for _, _, size in loose], count)
+        windows = [(load - capacity, sorted(loose[item] for item in items)) for load, items in dealt]
+        overflow = sum(excess for excess, _ in windows if excess > 0)
+        if not overflow:
+            return full + [pieces for _, pieces in windows]
+        if spare:
+            more = min(spare, max(-(-overflow // capacity), count // _WINDOWS_PER_RISE))
+            count, spare = count + more, spare - more
             continue
-        for excess, items in overfull:
-            longest = max(items, key=lambda item: loose[item][2])
-            document, start, size = loose[longest]
-            if kept := max(size - excess, size // 2):
-                loose[longest] = (document, start, kept)
-                loose.append((document, start + kept, size - kept))
+        loose = []
+        for excess, pieces in windows:
+            if excess < 0:
+                loose += pieces
+            else:
+                loose += _cut_off(pieces, excess)
+                full.append(pieces)
+                count -= 1
+
+
+def _cut_off(pieces: list[Piece], excess: int) -> list[Piece]:
+    """Take ``excess`` ids out of a window, first from a document that is cut already, else from the longest."""
+    pieces.sort(key=lambda piece: (piece[1] > 0, piece[2]))
+    taken = []
+    while excess:
+        document, start, size = pieces.pop()
+        kept = max(size - excess, 0)
+        pieces += [(document, start, kept)] if kept else []
+        taken.append((document, start + kept, size - kept))
+        excess -= size - kept
+    return taken
 
 
 def _pools(
