@@ -27,8 +27,14 @@ _supplied: WeakSet[SparkContext] = WeakSet()
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` that also works where the library is not installed on the executors."""
+
+    def run_task(batches: Batches) -> Batches:
+        yield from function(batches)
+        # The worker lives on, and would hold this memory while other stages need it.
+        pa.default_memory_pool().release_unused()
+
     _supply_library(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(run_task, schema)
 
 
 def _supply_library(spark: SparkSession) -> None:

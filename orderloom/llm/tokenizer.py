@@ -25,7 +25,7 @@ from orderloom.llm.batches import binary_array, flat_bytes, offsets_of
 DEFAULT_FILE = "byte_bpe_50k.json"
 
 # What each Python worker may spend on words and their results.
-MAX_REMEMBERED_BYTES = 96 << 20
+MAX_REMEMBERED_BYTES = 64 << 20
 _SLOT_BITS = 23
 _WORDS_PER_CALL = 32
 
