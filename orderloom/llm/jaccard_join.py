@@ -8,7 +8,7 @@
    returns a count and one edge per set, never its pairs.
 
 A crowd of n different texts that are all alike has n squared links, and counting them takes that
-long. The work is spread evenly over tiles of a million pairs, each mostly one matrix product.
+long. The work is spread evenly over tiles of up to a million pairs, each mostly a matrix product.
 
 Documents need a ``doc_id`` and a ``text``. A null or wordless text is similar to nothing. Repeated
 rows are copies of each other, a null id is the lowest id, and no rows give no rows.
@@ -16,6 +16,7 @@ rows are copies of each other, a null id is the lowest id, and no rows give no r
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -146,7 +147,7 @@ class JaccardJoin:
             labelled = lookup(candidates, best_label(labelled, step), step)
         loads = sets.groupBy("tag").agg(F.sum(load).alias("load"))
         crowds = materialize(best_label(labelled, "tag").join(loads, "tag"), "crowds")
-        counts = crowds.groupBy("label").agg(F.ceil(F.sum("load") / self.block_ngrams).alias("n_blocks"))
+        counts = crowds.groupBy("label").agg(F.ceil(F.sum("load") / self._block_load(crowds)).alias("n_blocks"))
         block = F.shiftleft("label", _NUMBER_BITS) + F.pmod("tag", "n_blocks")
         blocks = lookup(crowds, counts, "label").select("tag", block.alias("block"))
 
@@ -155,6 +156,13 @@ class JaccardJoin:
         others = F.array_distinct(F.flatten(F.collect_list("others"))).alias("others")
         return lookup(placed, touched, "bucket").groupBy("tag", "block").agg(others)
 
+    def _block_load(self, crowds: DataFrame) -> float:
+        """The largest block, within the limit and not tiny, at which no tile is more than one task's share of pairs."""
+        loads = crowds.groupBy("label").agg(F.sum("load").alias("load"))
+        pairs = (loads.agg(F.sum(F.pow("load", 2))).first()[0] or 0) / 2
+        fair = math.sqrt(pairs / shuffle_width(crowds.sparkSession))
+        return min(max(fair, self.block_ngrams / 16), self.block_ngrams)
+
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     sets = (
