@@ -84,14 +84,15 @@ class TemplateTree:
 
     def _cut(self, documents: DataFrame) -> DataFrame:
         lines = self._line_templates(documents).withColumn("template", F.xxhash64("template"))
-        lines = materialize(lines, "templates")
+        uses = lines.groupBy("leaf", "template", "key").agg(F.collect_set("line_no").alias("line_nos"))
+        uses = materialize(uses, "templates")
         recurring = (
-            lines.groupBy("leaf", "template")
-            .agg(F.count_distinct("key").alias("n_documents"), F.min("key").alias("first"))
+            uses.groupBy("leaf", "template")
+            .agg(F.count("*").alias("n_documents"), F.min("key").alias("first"))
             .where(F.col("n_documents") >= self.min_documents)
         )
-        repeats = lookup(lines, recurring, ["leaf", "template"]).where(F.col("key") != F.col("first"))
-        dropped = repeats.groupBy("key").agg(F.collect_set("line_no").alias("dropped"))
+        repeats = lookup(uses, recurring, ["leaf", "template"]).where(F.col("key") != F.col("first"))
+        dropped = repeats.groupBy("key").agg(F.flatten(F.collect_list("line_nos")).alias("dropped"))
 
         joined = lookup(documents.select(document_key(), whole_row()), dropped, "key", "left")
         kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), "dropped")
