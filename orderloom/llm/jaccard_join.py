@@ -24,6 +24,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -90,11 +91,7 @@ class JaccardJoin:
         sets = _distinct_sets(sketches)
         tiles = self._tiles(documents, sets)
         found = map_batches(tiles, partial(_count_links, self), "node binary, root binary, links long")
-        found = materialize(found, "links")
-
-        counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-        components = connected_components(found.select("node", "root"))
-        linked = materialize(sets.select("node", "key").join(counts, "node").join(components, "node"), "linked")
+        linked = materialize(sets.select("node", "key").join(_connect(materialize(found, "links")), "node"), "linked")
         linked = lookup(linked.drop("key"), linked.groupBy("component").agg(F.min("key").alias("leader")), "component")
         per_set = sets.select("node", F.col("key").alias("original"), "copies").join(linked, "node", "left")
         return lookup(sketches.select("key", "node"), per_set, "node", "left").select(
@@ -173,6 +170,19 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     return materialize(sets.withColumn("tag", F.xxhash64("node")), "sets")
 
 
+def _connect(found: DataFrame) -> DataFrame:
+    """Per ``node`` of the tiles' results, all its ``links`` and its ``component``.
+
+    Nearly all members of a class agree on their lowest root, so few edges remain to be contracted.
+    """
+    anchors = found.groupBy("node").agg(F.min("root").alias("anchor"), F.sum("links").alias("links"))
+    anchors = materialize(anchors, "anchors")
+    reached = found.join(anchors, "node").select("root", "anchor").distinct().toDF("node", "other")
+    merged = connected_components(lookup(reached, anchors, "node").select("anchor", "other"))
+    labelled = lookup(anchors, merged.withColumnRenamed("node", "anchor"), "anchor", "left")
+    return labelled.select("node", "links", F.coalesce("component", "anchor").alias("component"))
+
+
 def _sketch(words: int, banding: Banding, batches: Batches) -> Batches:
     for batch in text_slices(batches):
         sets = list(ngram_sets(batch["text"], words))
@@ -207,8 +217,12 @@ def _count_links(join: JaccardJoin, batches: Batches) -> Batches:
             np.add.at(links[rows], left, copies[rows][right])
             np.add.at(links[rows], right, copies[rows][left])
             roots[rows] = rows.start + _lowest_connected(rows.stop - rows.start, left, right)
-        nodes = tiles["node"]
-        yield pa.record_batch({"node": nodes, "root": nodes.take(roots), "links": links}).filter(links > 0)
+        # A group is named after its lowest node, so that different tiles tend to give it the same name.
+        nodes, lowest = tiles["node"], np.full(tiles.num_rows, tiles.num_rows)
+        ascending = pc.sort_indices(nodes).to_numpy()
+        np.minimum.at(lowest, roots[ascending], np.arange(tiles.num_rows))
+        named = nodes.take(ascending[lowest[roots]])
+        yield pa.record_batch({"node": nodes, "root": named, "links": links}).filter(links > 0)
 
 
 def _list_links(join: JaccardJoin, batches: Batches) -> Batches:
