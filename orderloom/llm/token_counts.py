@@ -12,15 +12,15 @@ The counts are stored per document. Budgets and truncations are then plain colum
 from __future__ import annotations
 
 import re
-from array import array
 from functools import lru_cache, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.batches import Batches, flat_bytes, map_batches, offsets_of, text_slices
+from orderloom.llm.batches import Batches, binary_array, flat_bytes, map_batches, text_slices
 from orderloom.llm.columns import text_or_empty
 from orderloom.llm.tokenizer import WordMemory, cut_words, encodes_words_apart, load_tokenizer, read_definition
 
@@ -80,7 +80,12 @@ class _PrefixCounter:
         self.memory = WordMemory(self._count_words)
 
     def _count_words(self, words: pa.Array) -> pa.Array:
-        return pa.array([array("i", self._word_counts(word)).tobytes() for word in words.to_pylist()], pa.binary())
+        """Per byte of each word, by how much it changes the count; that takes less room than the count."""
+        _, bounds = flat_bytes(words)
+        counts = np.fromiter(chain.from_iterable(map(self._word_counts, words.to_pylist())), np.int32)
+        steps = np.diff(counts, prepend=0)
+        steps[bounds[:-1]] = counts[bounds[:-1]]
+        return binary_array(steps.astype(np.int16), bounds)
 
     def _stays_apart(self, previous: str, token: str) -> bool:
         return [part.value for part in self._merge(previous + token)] == ([previous, token] if previous else [token])
@@ -141,14 +146,11 @@ def _count(definition: str, batches: Batches) -> Batches:
 
 
 def _prefix_table(counter: _PrefixCounter, texts: pa.Array) -> pa.Array:
-    """Add to the counts within each word the tokens of the text's earlier words, and keep one per character."""
+    """Add up the steps of each text's bytes, and keep the sum at the end of every character."""
     data, first_byte = flat_bytes(texts)
-    words, first_word = cut_words(texts)
-    _, word_bounds = flat_bytes(words)
-    within = flat_bytes(counter.memory.look_up(words))[0].view(np.int32)
-    earlier = offsets_of(within[word_bounds[1:] - 1])
-    earlier = earlier[:-1] - earlier[first_word[:-1]].repeat(np.diff(first_word))
-    counts = within + earlier.astype(np.int32).repeat(np.diff(word_bounds))
+    steps, _ = flat_bytes(counter.memory.look_up(cut_words(texts)[0]))
+    totals = np.cumulative_sum(steps.view(np.int16), dtype=np.int32, include_initial=True)
+    counts = totals[1:] - totals[first_byte[:-1]].repeat(np.diff(first_byte))
 
     continues = data & 0xC0 == 0x80
     first_character = first_byte - np.searchsorted(np.flatnonzero(continues), first_byte)
