@@ -22,7 +22,7 @@ SYMBOL = r"[#*$%&|<>]"
 WINDOW_WORDS = 3
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
-# The documents of one host are spread over this many join keys.
+# The documents of one host are spread over up to this many join keys, by the task that read them.
 HOST_SALTS = 4096
 
 
@@ -84,7 +84,7 @@ def judge_documents(
     row = whole_row() if carry is None else F.struct(*carry).alias("row")
     texts = documents.select(row, host_of(F.col(origin)).alias("host"), text_or_empty())
     failed = F.array_compact(F.array(*(F.when(fails, name) for name, fails in rules.failures().items())))
-    salt = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(HOST_SALTS)).cast("short")
+    salt = (F.spark_partition_id() % HOST_SALTS).cast("short")
     measured = materialize(measure_texts(texts).withColumns({"failed_rules": failed, "salt": salt}), "measures")
 
     verdicts = materialize(_salted_verdicts(measured, min_pass_ratio), "verdicts")
