@@ -13,11 +13,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from orderloom.llm.columns import text_or_empty
 from orderloom.sources.files import absolute, write_bytes
 from orderloom.sources.scratch import scratch_folder
 
 Batches = Iterator[pa.RecordBatch]
+Arrays = Iterator[pa.Array]
 
 # Working arrays take some tens of bytes per byte of text.
 SLICE_BYTES = 2 << 20
@@ -37,6 +40,17 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
     return rows.mapInArrow(run_task, schema)
 
 
+def filter_texts(rows: DataFrame, keeps: Callable[[Arrays], Arrays]) -> DataFrame:
+    """The rows for whose ``text`` the function gives true. Only texts go to Python, and only flags come back."""
+
+    def run_task(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from keeps(texts)
+        pa.default_memory_pool().release_unused()
+
+    _supply_library(rows.sparkSession)
+    return rows.where(F.arrow_udf(run_task, "boolean")(text_or_empty()))
+
+
 def _supply_library(spark: SparkSession) -> None:
     if spark.sparkContext in _supplied:
         return

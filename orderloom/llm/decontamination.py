@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import string
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import ahocorasick
@@ -19,12 +19,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.batches import Batches, map_batches, offsets_of, text_slices
+from orderloom.llm.batches import Arrays, Batches, filter_texts, map_batches, offsets_of, text_slices
 from orderloom.llm.columns import text_or_empty
 from orderloom.sources.scratch import materialize
 
 Item = tuple[str | None, bytes]
 
+MAX_AUTOMATON_TEXT = 500_000
+
 _WORD_BYTES = {*(string.ascii_letters + string.digits).encode(), *range(0x80, 0x100)}
 _SPACE = ord(" ")
 _NORMALISE = bytes(byte if byte in _WORD_BYTES else _SPACE for byte in range(256)).lower()
@@ -46,7 +48,7 @@ def find_contamination(
     benchmark: DataFrame,
     fields: Sequence[str] = ("text",),
     window: int = 10,
-    max_automaton_text: int = 500_000,
+    max_automaton_text: int = MAX_AUTOMATON_TEXT,
 ) -> DataFrame:
     """One row per document (``doc_id``, ``text``) with what it shares with the benchmark.
 
@@ -64,31 +66,49 @@ def find_contamination(
     words but is not listed, and items that share an id are listed once. Repeated documents give
     repeated rows, and other columns are ignored.
     """
-    spark = documents.sparkSession
-    state = documents.select(
+
+    def scan(rows: DataFrame, items: Broadcast, last: bool) -> DataFrame:
+        carried, schema = ([], _FINDINGS) if last else (["text"], f"{_FINDINGS}, text string")
+        return map_batches(rows, partial(_scan, items, window, carried), schema)
+
+    nothing_found = documents.select(
         F.col("doc_id").cast("long"),
         F.lit(0).cast("long").alias("n_hit"),
         F.array().cast("array<string>").alias("item_ids"),
         F.array().cast(_SPANS).alias("spans"),
         text_or_empty(),
     )
-    shares = _benchmark_shares(benchmark, fields, max_automaton_text)
-    items = spark.sparkContext.broadcast(next(shares))
-    for share in shares:
-        scanned = map_batches(state, partial(_scan, items, window, ["text"]), f"{_FINDINGS}, text string")
-        state = materialize(scanned, "scanned")
-        items.destroy()
-        items = spark.sparkContext.broadcast(share)
-    return map_batches(state, partial(_scan, items, window, []), _FINDINGS)
+    return _scan_per_share(nothing_found, _benchmark_shares(benchmark, fields, max_automaton_text), scan)
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, fields: Sequence[str] = ("text",), window: int = 10
+    documents: DataFrame,
+    benchmark: DataFrame,
+    fields: Sequence[str] = ("text",),
+    window: int = 10,
+    max_automaton_text: int = MAX_AUTOMATON_TEXT,
 ) -> DataFrame:
-    """The documents, unchanged, under whose id :func:`find_contamination` finds nothing. Null is an id like others."""
-    findings = find_contamination(documents, benchmark, fields, window)
-    leaked = materialize(findings.where(F.col("n_hit") > 0).select("doc_id"), "leaked")
-    return documents.join(leaked, documents["doc_id"].eqNullSafe(leaked["doc_id"]), "left_anti")
+    """The rows, with all their columns unchanged, in whose text :func:`find_contamination` would find nothing.
+
+    Each row is judged where it is read and by its text alone, so a clean row stays even if its id is null or
+    shared with a contaminated one. Null and empty texts are clean, repeated rows stay repeated, and no rows
+    give no rows.
+    """
+    shares = _benchmark_shares(benchmark, fields, max_automaton_text)
+    return _scan_per_share(documents, shares, lambda rows, items, _: filter_texts(rows, partial(_clean, items, window)))
+
+
+def _scan_per_share(
+    rows: DataFrame, shares: Iterator[list[Item]], scan: Callable[[DataFrame, Broadcast, bool], DataFrame]
+) -> DataFrame:
+    """Chain ``scan(rows, share, is_last)``. All scans but the last are written, so a task holds one automaton."""
+    broadcast = rows.sparkSession.sparkContext.broadcast
+    items = broadcast(next(shares))
+    for share in shares:
+        rows = materialize(scan(rows, items, False), "scanned")
+        items.destroy()
+        items = broadcast(share)
+    return scan(rows, items, True)
 
 
 def _benchmark_shares(benchmark: DataFrame, fields: Sequence[str], max_bytes: int) -> Iterator[list[Item]]:
@@ -126,6 +146,14 @@ def _automaton(items: Sequence[Item], window: int) -> ahocorasick.Automaton:
     return automaton
 
 
+def _clean(items: Broadcast, window: int, batches: Arrays) -> Arrays:
+    """Whether each text is free of one share of the benchmark. A scan ends at its first match."""
+    automaton = _automaton(items.value, window)
+    for texts in batches:
+        spaced = (_spaced(text.as_py().translate(_NORMALISE).split()) for text in texts.cast(pa.large_binary()))
+        yield pa.array([not (len(automaton) and any(automaton.iter(words))) for words in spaced], pa.bool_())
+
+
 def _scan(items: Broadcast, window: int, carried: Sequence[str], batches: Batches) -> Batches:
     """Add the occurrences of one share of the benchmark to what earlier scans have found."""
     automaton = _automaton(items.value, window)

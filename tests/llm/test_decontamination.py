@@ -7,7 +7,7 @@ import pytest
 from orderloom.llm import queries, queries_sql
 from orderloom.llm.decontamination import drop_contaminated, find_contamination
 from tests.llm.corpus import ODD_TEXTS, corpus_sql, documents, prose, with_clashing_columns
-from tests.support import bag, frame, physical_plan
+from tests.support import bag, frame, physical_plan, tuples
 
 ITEMS = "item_id long, text string"
 
@@ -47,6 +47,10 @@ def test_findings_equal_brute_force_with_one_automaton_or_several(spark, max_aut
     expected = [finding_by_brute_force(text, items, 4) for text in texts]
     assert [row[1:] for row in found.orderBy("doc_id").collect()] == expected
 
+    kept = drop_contaminated(given, benchmark, window=4, max_automaton_text=max_automaton_text)
+    assert "Exchange" not in physical_plan(kept)
+    assert bag(kept) == bag([row for row in tuples(given) if not expected[row[0]][1]])
+
 
 def test_questions_and_answers_are_found_where_they_stand_in_a_long_text(spark):
     # A made-up quiz item.
@@ -55,6 +59,7 @@ def test_questions_and_answers_are_found_where_they_stand_in_a_long_text(spark):
     (found,) = find_contamination(documents(spark, [(1, text)]), quiz, ["ask", "answer"]).collect()
     assert [text[start:end] for start, end in found.spans] == ["WHICH river -- runs\nby Köln", "THE  rhine"]
     assert (found.n_hit, found.item_ids) == (7, ["q"])
+    assert drop_contaminated(documents(spark, [(1, text)]), quiz, ["ask", "answer"]).count() == 0
 
 
 def test_only_contaminated_documents_are_dropped(spark):
@@ -65,6 +70,12 @@ def test_only_contaminated_documents_are_dropped(spark):
     assert drop_contaminated(documents(spark, []), benchmark).count() == 0
 
 
+def test_a_clean_row_stays_when_it_shares_its_id_with_a_contaminated_one(spark):
+    clean, leaked = [(1, "clean"), (None, "also clean"), (None, None)], [(1, "secret answer"), (None, "secret answer")]
+    kept = drop_contaminated(documents(spark, clean + leaked), frame(spark, [(1, "secret answer")], ITEMS))
+    assert bag(kept) == bag(clean)
+
+
 def test_the_query_matches_its_sql(spark, medium_dir):
     overlap = queries.benchmark_overlap(spark, medium_dir)
     assert bag(overlap) == bag(corpus_sql(medium_dir, queries_sql.BENCHMARK_OVERLAP))
