@@ -9,6 +9,8 @@
 
 A crowd of n different texts that are all alike has n squared links, and counting them takes that
 long. The work is spread evenly over tiles of up to a million pairs, each mostly a matrix product.
+Keeping one document per class needs no counts. It can skip pairs that are connected already, and
+such a crowd then takes a number of tiles in proportion to n.
 
 Documents need a ``doc_id`` and a ``text``. A null or wordless text is similar to nothing. Repeated
 rows are copies of each other, a null id is the lowest id, and no rows give no rows.
@@ -33,7 +35,7 @@ from orderloom.llm.batches import Batches, map_batches, run_bounds, text_slices,
 from orderloom.llm.columns import KEY_TYPE, document_key, text_or_empty, whole_row
 from orderloom.llm.minhash import Banding, ngram_sets, similarities
 from orderloom.operators.components import connected_components
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import drop_orphans, lookup
 from orderloom.session import shuffle_width
 from orderloom.sources.scratch import materialize
 
@@ -68,7 +70,9 @@ class JaccardJoin:
         The class is the lowest id among the documents connected by links. ``n_links`` counts the other
         documents that are similar, copies included, and ``copy_of`` is the lowest id with the same set.
         """
-        classified = self._classify(documents)
+        sketches = self._sketches(documents)
+        sets = _distinct_sets(sketches)
+        classified = _classify(sketches, sets, self._connect_all(documents, sets))
         class_id, copy_of = F.col("leader.doc_id").alias("class_id"), F.col("original.doc_id").alias("copy_of")
         return classified.select("key.doc_id", class_id, "n_links", copy_of)
 
@@ -77,29 +81,22 @@ class JaccardJoin:
 
         The ids are those that :meth:`classes` gives as ``copy_of``, the lower one first.
         """
-        tiles = self._tiles(documents, _distinct_sets(self._sketches(documents)))
+        tiles = self._all_tiles(documents, _distinct_sets(self._sketches(documents)))
         return map_batches(tiles, partial(_list_links, self), "doc_id long, other_id long, similarity double")
 
-    def keep_one_per_class(self, documents: DataFrame) -> DataFrame:
-        """Of each class the document with the lowest id, once, with all its columns."""
-        leaders = self._classify(documents).where(F.col("key") == F.col("leader")).select("key")
-        kept = documents.select(document_key(), whole_row()).join(leaders, "key", "left_semi")
-        return kept.dropDuplicates(["key"]).select("row.*")
+    def keep_one_per_class(self, documents: DataFrame, skip_connected: bool = False) -> DataFrame:
+        """Of each class the document with the lowest id, once, with all its columns.
 
-    def _classify(self, documents: DataFrame) -> DataFrame:
+        ``skip_connected`` leaves out pairs that other links have connected, at the same recall. That takes
+        a second pass over the candidates, so it is meant for corpora with very large crowds of near copies.
+        """
+        connect = self._connect_sparingly if skip_connected else self._connect_all
         sketches = self._sketches(documents)
         sets = _distinct_sets(sketches)
-        tiles = self._tiles(documents, sets)
-        found = map_batches(tiles, partial(_count_links, self), "node binary, root binary, links long")
-        linked = materialize(sets.select("node", "key").join(_connect(materialize(found, "links")), "node"), "linked")
-        linked = lookup(linked.drop("key"), linked.groupBy("component").agg(F.min("key").alias("leader")), "component")
-        per_set = sets.select("node", F.col("key").alias("original"), "copies").join(linked, "node", "left")
-        return lookup(sketches.select("key", "node"), per_set, "node", "left").select(
-            "key",
-            F.coalesce("leader", "original", "key").alias("leader"),
-            F.coalesce("original", "key").alias("original"),
-            (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
-        )
+        classified = _classify(sketches, sets, connect(documents, sets))
+        leaders = classified.where(F.col("key") == F.col("leader")).select("key")
+        kept = documents.select(document_key(), whole_row()).join(leaders, "key", "left_semi")
+        return kept.dropDuplicates(["key"]).select("row.*")
 
     def _sketches(self, documents: DataFrame) -> DataFrame:
         """Per document the 128-bit fingerprint of its set as ``node``, the set's size and its buckets."""
@@ -107,24 +104,48 @@ class JaccardJoin:
         schema = f"key {KEY_TYPE}, node binary, n_grams long, buckets array<long>"
         return materialize(map_batches(documents.select(document_key(), text_or_empty()), sketch, schema), "sketches")
 
-    def _tiles(self, documents: DataFrame, sets: DataFrame) -> DataFrame:
-        """Each candidate's text once per tile, sorted by tile with the sets of the lower block first."""
-        visitors = sets.select("tag", "key", "node", "copies").join(self._blocks_to_meet(sets), "tag").drop("tag")
-        texts = documents.select(document_key(), "text").join(visitors, "key").dropDuplicates(["key"])
-        visits = texts.withColumn("others", F.explode("others"))
-        low, high = F.least("block", "others"), F.greatest("block", "others")
-
-        # The tiles of one crowd are numbered through, which deals them round the tasks in turn.
-        width = shuffle_width(documents.sparkSession)
-        row, column = (block.bitwiseAND((1 << _NUMBER_BITS) - 1) for block in (high, low))
-        first_task = F.hash(F.shiftright(low, _NUMBER_BITS), F.shiftright(high, _NUMBER_BITS))
-        task = F.pmod(first_task + F.shiftright(row * (row + 1), 1) + column, F.lit(width)).cast("int")
-        dealt = visits.repartitionById(width, task).sortWithinPartitions(low, high, "block")
-        tile, in_high = F.xxhash64(low, high).alias("tile"), (F.col("block") > low).alias("in_high")
-        return dealt.select(tile, in_high, "key.doc_id", "node", "copies", "text")
-
-    def _blocks_to_meet(self, sets: DataFrame) -> DataFrame:
-        """Per ``tag`` of a candidate, its ``block`` and the blocks of all that share a bucket with it, as ``others``.
+    def _all_tiles(self, documents: DataFrame, sets: DataFrame) -> DataFrame:
+        """The tiles that hold every pair of sets with a common bucket exactly once."""
+        candidates, crowds = self._crowds(sets)
+        blocks = _into_blocks(crowds, self._block_load(crowds)).select("tag", "block")
+        placed = materialize(candidates.join(blocks, "tag"), "blocks").withColumn("settled", F.lit(None).cast("long"))
+        return _tiles(_with_texts(_blocks_to_meet(placed), sets, documents))
+
+    def _links(self, tiles: DataFrame) -> DataFrame:
+        found = map_batches(tiles, partial(_count_links, self), "node binary, root binary, links long")
+        return materialize(found, "links")
+
+    def _connect_all(self, documents: DataFrame, sets: DataFrame) -> DataFrame:
+        return _connect(self._links(self._all_tiles(documents, sets)))
+
+    def _connect_sparingly(self, documents: DataFrame, sets: DataFrame) -> DataFrame:
+        """The components that all tiles would give, from as few as it takes; ``links`` are incomplete.
+
+        First each block meets only itself and its two neighbours in the crowd, which connects a crowd
+        of near copies. Then all pairs that share a bucket and are still apart are verified.
+        """
+        candidates, crowds = self._crowds(sets)
+        block_load = self._block_load(crowds)
+        block, number = F.col("block"), F.pmod("tag", "n_blocks")
+        has_previous, has_next = (number > 0).cast("long"), (number + 1 < F.col("n_blocks")).cast("long")
+        neighbours = F.sequence(block - has_previous, block + has_next)
+        chained = _into_blocks(crowds, block_load).withColumn("others", neighbours)
+        visitors = materialize(_with_texts(chained, sets, documents), "visitors")
+        connected = materialize(_connect(self._links(_tiles(visitors))), "connected")
+
+        component = F.xxhash64(F.coalesce("component", "node")).alias("component")
+        members = visitors.join(connected, "node", "left").select("tag", "label", "load", "block", component)
+        undecided = materialize(_in_divided_buckets(candidates, members), "undecided")
+        if undecided.isEmpty():
+            return connected
+        regrouped = _settle_large_components(drop_orphans(members, undecided, "tag"), block_load)
+        blocks = _into_blocks(regrouped, block_load).select("tag", "block", "settled")
+        meetings = _blocks_to_meet(materialize(undecided.join(blocks, "tag"), "blocks"))
+        found = self._links(_tiles(visitors.drop("block", "others").join(meetings, "tag")))
+        return _connect(found.unionByName(connected.withColumnRenamed("component", "root")))
+
+    def _crowds(self, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The ``tag`` and ``bucket`` of sets in shared buckets; and per tag, its ``load`` and its crowd's ``label``.
 
         A crowd is labelled after the largest bucket within two steps. Labels and tags only decide
         which task compares a pair, so it does no harm if they collide.
@@ -143,15 +164,7 @@ class JaccardJoin:
         for step in ("tag", "bucket"):
             labelled = lookup(candidates, best_label(labelled, step), step)
         loads = sets.groupBy("tag").agg(F.sum(load).alias("load"))
-        crowds = materialize(best_label(labelled, "tag").join(loads, "tag"), "crowds")
-        counts = crowds.groupBy("label").agg(F.ceil(F.sum("load") / self._block_load(crowds)).alias("n_blocks"))
-        block = F.shiftleft("label", _NUMBER_BITS) + F.pmod("tag", "n_blocks")
-        blocks = lookup(crowds, counts, "label").select("tag", block.alias("block"))
-
-        placed = materialize(candidates.join(blocks, "tag"), "blocks")
-        touched = placed.groupBy("bucket").agg(F.collect_set("block").alias("others"))
-        others = F.array_distinct(F.flatten(F.collect_list("others"))).alias("others")
-        return lookup(placed, touched, "bucket").groupBy("tag", "block").agg(others)
+        return candidates, materialize(best_label(labelled, "tag").join(loads, "tag"), "crowds")
 
     def _block_load(self, crowds: DataFrame) -> float:
         """The largest block, within the limit and not tiny, at which no tile is more than one task's share of pairs."""
@@ -170,6 +183,73 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
     return materialize(sets.withColumn("tag", F.xxhash64("node")), "sets")
 
 
+def _into_blocks(crowds: DataFrame, block_load: float) -> DataFrame:
+    """Add each set's ``block``, and the ``n_blocks`` that the sets with its ``label`` fill."""
+    counts = crowds.groupBy("label").agg(F.ceil(F.sum("load") / block_load).alias("n_blocks"))
+    block = F.shiftleft("label", _NUMBER_BITS) + F.pmod("tag", "n_blocks")
+    return lookup(crowds, counts, "label").withColumn("block", block)
+
+
+def _blocks_to_meet(placed: DataFrame) -> DataFrame:
+    """Per ``tag`` of a candidate, its ``block`` and the blocks of all that share a bucket with it, as ``others``.
+
+    Sets that are ``settled`` in the same component need not meet.
+    """
+    touched = placed.groupBy("bucket", F.col("settled").alias("owner")).agg(F.collect_set("block").alias("others"))
+    apart = F.coalesce(F.col("settled") != F.col("owner"), F.lit(True))
+    others = F.array_distinct(F.flatten(F.collect_list("others"))).alias("others")
+    return lookup(placed, touched, "bucket").where(apart).groupBy("tag", "block").agg(others)
+
+
+def _in_divided_buckets(candidates: DataFrame, members: DataFrame) -> DataFrame:
+    """The candidates of buckets that hold several components and have not been verified within one block."""
+    divided = (F.min("component") != F.max("component")) & (F.min("block") != F.max("block"))
+    buckets = candidates.join(members, "tag").groupBy("bucket").agg(divided.alias("divided"))
+    return drop_orphans(candidates, buckets.where("divided"), "bucket")
+
+
+def _settle_large_components(members: DataFrame, block_load: float) -> DataFrame:
+    """A component that exceeds a block is ``settled`` and becomes a ``label``, so the rest of its crowd closes up."""
+    members = materialize(members, "members")
+    loads = members.groupBy("component").agg(F.sum("load").alias("load"))
+    large = loads.where(F.col("load") > block_load).select("component", F.col("component").alias("settled"))
+    settled = lookup(members, large, "component", "left")
+    return materialize(settled.withColumn("label", F.coalesce("settled", "label")), "settled")
+
+
+def _with_texts(tagged: DataFrame, sets: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add the ``key``, ``node``, ``copies`` and ``text`` of the set under each ``tag``."""
+    named = sets.select("tag", "key", "node", "copies").join(tagged, "tag")
+    return documents.select(document_key(), "text").join(named, "key").dropDuplicates(["key"])
+
+
+def _tiles(visitors: DataFrame) -> DataFrame:
+    """Each text once per block that it meets, sorted by tile with the sets of the lower block first."""
+    visits = visitors.select("key.doc_id", "node", "copies", "text", "block", F.explode("others").alias("other"))
+    low, high = F.least("block", "other"), F.greatest("block", "other")
+
+    # The tiles of one crowd are numbered through, which deals them round the tasks in turn.
+    width = shuffle_width(visitors.sparkSession)
+    row, column = (block.bitwiseAND((1 << _NUMBER_BITS) - 1) for block in (high, low))
+    first_task = F.hash(F.shiftright(low, _NUMBER_BITS), F.shiftright(high, _NUMBER_BITS))
+    task = F.pmod(first_task + F.shiftright(row * (row + 1), 1) + column, F.lit(width)).cast("int")
+    dealt = visits.repartitionById(width, task).sortWithinPartitions(low, high, "block")
+    tile, in_high = F.xxhash64(low, high).alias("tile"), (F.col("block") > low).alias("in_high")
+    return dealt.select(tile, in_high, "doc_id", "node", "copies", "text")
+
+
+def _classify(sketches: DataFrame, sets: DataFrame, connected: DataFrame) -> DataFrame:
+    linked = materialize(sets.select("node", "key").join(connected, "node"), "linked")
+    linked = lookup(linked.drop("key"), linked.groupBy("component").agg(F.min("key").alias("leader")), "component")
+    per_set = sets.select("node", F.col("key").alias("original"), "copies").join(linked, "node", "left")
+    return lookup(sketches.select("key", "node"), per_set, "node", "left").select(
+        "key",
+        F.coalesce("leader", "original", "key").alias("leader"),
+        F.coalesce("original", "key").alias("original"),
+        (F.coalesce("links", F.lit(0)) + F.coalesce(F.col("copies") - 1, F.lit(0))).alias("n_links"),
+    )
+
+
 def _connect(found: DataFrame) -> DataFrame:
     """Per ``node`` of the tiles' results, all its ``links`` and its ``component``.
 

@@ -5,11 +5,11 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from orderloom.llm import queries
+from orderloom.llm import jaccard_join, queries
 from orderloom.llm.jaccard_join import JaccardJoin
 from orderloom.llm.minhash import Banding, similarities
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
-from tests.support import bag, tuples
+from tests.support import bag, tuples, values
 
 
 def ngrams(text):
@@ -84,17 +84,45 @@ def test_pairs_are_the_links_between_different_sets(spark, rows):
     assert any(similarity == 0.8 for *_, similarity in expected)
 
 
-def test_one_document_of_each_class_stays_whatever_the_ids(spark):
+@pytest.mark.parametrize("skip_connected", [False, True])
+def test_one_document_of_each_class_stays_whatever_the_ids(spark, skip_connected):
     rng = random.Random(3)
     first, second, long = prose(rng, 80), prose(rng, 80), prose(rng, 300_000)
     staying = [(None, first), (2, second), (2, long), (7, None), (8, "")]
     going = [(1, f"{first} more"), (2, second), (5, f"more {long}")]
-    kept = JaccardJoin().keep_one_per_class(with_clashing_columns(documents(spark, going + staying)))
+    kept = JaccardJoin().keep_one_per_class(with_clashing_columns(documents(spark, going + staying)), skip_connected)
     assert bag(kept) == bag(with_clashing_columns(documents(spark, staying)))
 
 
+def test_skipping_connected_pairs_keeps_the_leaders_of_brute_force(spark, rows):
+    # Each whole tail hangs on to the crowd by one link, which neighbouring blocks will mostly miss.
+    rng = random.Random(4)
+    base, tails = prose(rng, 104), [prose(rng, 34).split() for _ in range(12)]
+    texts = [f"{base} {' '.join(tail[:length])}" for tail in tails for length in (1, 10, 34)]
+    given = [*rows, *enumerate(texts, len(rows))]
+    kept = JaccardJoin(block_sets=3).keep_one_per_class(documents(spark, given), skip_connected=True)
+    assert sorted(values(kept, "doc_id")) == sorted({class_id for _, class_id, *_ in classes_by_brute_force(given)})
+
+
+def test_a_crowd_of_near_copies_is_reduced_without_comparing_all_its_pairs(spark, monkeypatch):
+    rng, deal, visits = random.Random(5), jaccard_join._tiles, []
+
+    def counted(visitors):
+        visits.append(deal(visitors).count())
+        return deal(visitors)
+
+    monkeypatch.setattr(jaccard_join, "_tiles", counted)
+    base = prose(rng, 100)
+    texts = [*(f"{base} {n}" for n in range(1000)), *(f"{base} {prose(rng, 40)}" for _ in range(5))]
+    kept = JaccardJoin(block_sets=16).keep_one_per_class(documents(spark, enumerate(texts)), skip_connected=True)
+    assert sorted(values(kept, "doc_id")) == [0, *range(1000, 1005)]
+    # With all tiles, each text would visit over 60 blocks.
+    assert len(visits) == 2 and sum(visits) < 6 * len(texts)
+
+
 def test_no_documents_give_no_classes(spark):
     assert JaccardJoin().classes(documents(spark, [])).count() == 0
+    assert JaccardJoin().keep_one_per_class(documents(spark, []), skip_connected=True).count() == 0
 
 
 def test_the_query_equals_brute_force(spark, small_dir):
