@@ -30,7 +30,7 @@ DAILY_METRICS = DAILY_TOTALS + "ORDER BY date"
 # Orders are summed before the join, so a customer with millions of them joins as one row.
 LIFETIME_SPEND = """
     SELECT customer_id, email, full_name, lifetime_spend
-    FROM (SELECT customer_id, sum(total_amount) AS lifetime_spend FROM {orders} GROUP BY customer_id)
+    FROM (SELECT customer_id, sum(total_amount) AS lifetime_spend FROM {orders} GROUP BY customer_id) AS spend
     JOIN {customers} USING (customer_id)
 """
 TOP_CUSTOMERS = LIFETIME_SPEND + "ORDER BY lifetime_spend DESC, customer_id LIMIT {n}"

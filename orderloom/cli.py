@@ -21,7 +21,7 @@ from orderloom.operators.constraints import ConstraintError
 from orderloom.plans import catalog
 from orderloom.plans.delivery import Delivery, load_delivery
 from orderloom.plans.edits import Delete, Insert, Update
-from orderloom.plans.export import export_tables
+from orderloom.plans.export import export_tables, export_views
 from orderloom.plans.incremental import upsert_extract
 from orderloom.plans.load import load_extract, load_summary
 from orderloom.plans.refresh import full_refresh
@@ -121,7 +121,10 @@ def _report(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
 def _export(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
     """Append the tables to a relational database."""
     properties = json.loads(args.properties.read_text()) if args.properties else {}
-    return load_summary(export_tables(warehouse.tables(), JdbcDatabase(args.url, properties, args.connections)))
+    database = JdbcDatabase(args.url, properties, args.connections)
+    if args.views:
+        export_views(warehouse.spark, database)
+    return load_summary(export_tables(warehouse.tables(), database))
 
 
 def _insert(warehouse: Warehouse, args: argparse.Namespace) -> Outcome:
@@ -198,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("url", help="JDBC URL")
     export.add_argument("--properties", type=Path, help="JSON file of connection properties, such as the password")
     export.add_argument("--connections", type=int, default=JdbcDatabase.connections)
+    export.add_argument("--views", action="store_true", help="also define the seven views; PostgreSQL only")
     insert, update, delete = command("insert", _insert), command("update", _update), command("delete", _delete)
     for change in (insert, update, delete):
         change.add_argument("table", choices=list(_TABLE_NAMED))

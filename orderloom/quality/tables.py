@@ -31,8 +31,8 @@ INVALID_LINE = "quantity <= 0 OR unit_price <= 0"
 
 INVALID_ORDER_ITEMS = f"""
     SELECT order_id, line_no, sku, quantity, unit_price,
-           'invalid ' || concat_ws(' and ', if(quantity <= 0, 'quantity', NULL),
-                                            if(unit_price <= 0, 'unit_price', NULL)) AS reason
+           'invalid ' || concat_ws(' and ', CASE WHEN quantity <= 0 THEN 'quantity' END,
+                                            CASE WHEN unit_price <= 0 THEN 'unit_price' END) AS reason
     FROM {{order_items}}
     WHERE {INVALID_LINE}
 """

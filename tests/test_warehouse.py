@@ -3,6 +3,7 @@
 from decimal import Decimal
 from pathlib import Path
 
+import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -11,12 +12,13 @@ from pyspark.sql import functions as F
 from orderloom.analytics.sales import daily_totals
 from orderloom.operators.constraints import ConstraintError
 from orderloom.plans import catalog, cleaning, incremental, maintenance
-from orderloom.plans.export import export_tables, without_orphans
+from orderloom.plans.export import export_tables, export_views, view_statements, without_orphans
 from orderloom.plans.load import load_extract
 from orderloom.plans.saved_metrics import save_daily_metrics
 from orderloom.queries import loading_sql
 from orderloom.queries.warehouses import reporting_warehouse, stored_warehouse
 from orderloom.schema import CUSTOMERS, ORDERS, TABLES
+from orderloom.sources.dataset import Dataset
 from orderloom.sources.jdbc import JdbcDatabase, rehearsal_database
 from orderloom.sources.warehouse import Warehouse
 from tests import odd_rows
@@ -161,6 +163,35 @@ def test_the_exported_tables_enforce_keys_and_references(spark, odd):
             database.append(odd.stored_orders.where("customer_id = 99"), ORDERS)
 
 
+@pytest.mark.parametrize("folder", ["odd_dir", "small_dir"])
+def test_the_exported_views_give_the_rows_of_the_warehouse_views(spark, request, folder):
+    # DuckDB stands in for PostgreSQL, whose grammar it shares.
+    data_dir = request.getfixturevalue(folder)
+    stored = Dataset(spark, data_dir).stored
+    with duckdb.connect() as database:
+        database.execute("SET TimeZone = 'Pacific/Auckland'")
+        for table in TABLES:
+            database.execute(f"CREATE TABLE {table.name} AS FROM '{data_dir}/stored_{table.name}.parquet'")
+        # A product of decimals cannot overflow in PostgreSQL; DuckDB needs the room declared.
+        database.execute("ALTER TABLE order_items ALTER unit_price TYPE DECIMAL(28, 2)")
+        for statement in view_statements() * 2:
+            database.execute(statement)
+        for view in catalog.VIEWS:
+            exported, expected = database.sql(f"FROM {view.name}").to_arrow_table(), view.over(stored)
+            assert (exported.column_names, bag(exported)) == (expected.columns, bag(expected))
+
+
+def test_exported_statements_take_effect_together_or_not_at_all(spark):
+    define = "CREATE VIEW answer (n) AS VALUES 42"
+    with rehearsal_database(spark) as database:
+        with pytest.raises(SPARK_FAILURE, match="already exists"):
+            database.execute(spark, [define, define])
+        database.execute(spark, [define])
+        assert tuples(database.read(spark, "answer")) == [(42,)]
+        with pytest.raises(ValueError, match="postgresql only"):
+            export_views(spark, database)
+
+
 def test_column_types_follow_the_database_and_secrets_stay_out_of_logs():
     # The address and the password are made up for the test.
     database = JdbcDatabase("jdbc:postgresql://db.invalid/shop", {"password": "not-a-real-one"})
