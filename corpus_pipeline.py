@@ -7,6 +7,8 @@ docstrings say, and an empty table passes through every stage.
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,14 +27,18 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_template_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut recurring lines, drop the documents that this leaves blank, and bring ``n_chars`` up to date."""
-    kept = TemplateTree().clean_documents(docs)
-    return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
+    """Cut the lines that five documents share. Passages that fewer share are cut by the next stage."""
+    return _cut_lines(docs, TemplateTree(max_short_tokens=sys.maxsize))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each group of copies and near copies."""
-    return JaccardJoin().keep_one_per_class(docs)
+    """Keep the document with the lowest id of each group of copies and near copies, then cut shared passages.
+
+    The order matters: a copy that had lost its passages would no longer resemble its original, and its
+    short lines would stay as a document of their own.
+    """
+    originals = materialize(JaccardJoin().keep_one_per_class(docs), "originals")
+    return _cut_lines(originals, TemplateTree(min_documents=sys.maxsize))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +74,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         previous = folder
     return docs
+
+
+def _cut_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Cut recurring lines, drop the documents that this leaves blank, and bring ``n_chars`` up to date."""
+    kept = tree.clean_documents(docs)
+    return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept

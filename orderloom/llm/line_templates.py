@@ -37,6 +37,7 @@ WILDCARD = "<*>"
 _VARIABLE_TOKEN = r"(?<![^ ])[^ ]*?(?:[0-9@]|://)[^ ]*"
 # What a line costs a task besides its text, in bytes.
 _LINE_OVERHEAD = 100
+_MIN_PASSAGE_DOCUMENTS = 2
 
 
 @dataclass(frozen=True)
@@ -48,12 +49,15 @@ class TemplateTree:
         similarity_percent: The share of its further tokens that a line must have in common with its template.
         min_documents: In how many documents a template must occur to count as recurring.
         max_leaf_bytes: The largest leaf that one task generalises. It has no effect on the result.
+        max_short_tokens: A template of more tokens is a passage. Passages do not coincide by chance, so two
+            documents are enough for one to recur.
     """
 
     depth: int = 2
     similarity_percent: int = 60
     min_documents: int = 5
     max_leaf_bytes: int = 8 << 20
+    max_short_tokens: int = 50
 
     def __post_init__(self) -> None:
         if self.depth < 1 or not 0 <= self.similarity_percent <= 100:
@@ -66,7 +70,7 @@ class TemplateTree:
             F.count_distinct("key").alias("n_documents"),
             F.count("*").alias("n_lines"),
             F.min("key")["doc_id"].alias("first_doc_id"),
-        ).where(F.col("n_documents") >= self.min_documents)
+        ).where(self._recurs(F.col("n_documents"), _spaces("template") + 1))
 
     def drop_recurring_lines(self, documents: DataFrame) -> DataFrame:
         """Every row with those lines cut from its ``text``, and with ``n_lines`` and ``n_dropped_lines``.
@@ -82,14 +86,21 @@ class TemplateTree:
         left = self._cut(documents).where((F.col("n_dropped_lines") == 0) | F.col("text").rlike(r"\S"))
         return left.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
+    def _recurs(self, n_documents: Column | np.ndarray, n_tokens: Column | np.ndarray) -> Column | np.ndarray:
+        """Whether that many documents make a template of that many tokens a recurring one."""
+        shared_passage = (n_tokens > self.max_short_tokens) & (n_documents >= _MIN_PASSAGE_DOCUMENTS)
+        return shared_passage | (n_documents >= self.min_documents)
+
     def _cut(self, documents: DataFrame) -> DataFrame:
-        lines = self._line_templates(documents).withColumn("template", F.xxhash64("template"))
-        uses = lines.groupBy("leaf", "template", "key").agg(F.collect_set("line_no").alias("line_nos"))
+        lines = self._line_templates(documents).withColumn("n_tokens", _spaces("template") + 1)
+        lines = lines.withColumn("template", F.xxhash64("template"))
+        uses = lines.groupBy("leaf", "template", "n_tokens", "key").agg(F.collect_set("line_no").alias("line_nos"))
         uses = materialize(uses, "templates")
         recurring = (
-            uses.groupBy("leaf", "template")
+            uses.groupBy("leaf", "template", "n_tokens")
             .agg(F.count("*").alias("n_documents"), F.min("key").alias("first"))
-            .where(F.col("n_documents") >= self.min_documents)
+            .where(self._recurs(F.col("n_documents"), F.col("n_tokens")))
+            .drop("n_tokens")
         )
         repeats = lookup(uses, recurring, ["leaf", "template"]).where(F.col("key") != F.col("first"))
         dropped = repeats.groupBy("key").agg(F.flatten(F.collect_list("line_nos")).alias("dropped"))
@@ -121,8 +132,7 @@ class TemplateTree:
         split = documents.select(document_key(), F.split("text", "\n").alias("lines"))
         lines = split.select("key", F.posexplode("lines").alias("line_no", "line"))
         lines = evaluated_once(lines.withColumn("line", _masked(F.col("line"))), "line").where(F.col("line") != "")
-        spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" ")))
-        return lines.withColumn("leaf", F.xxhash64(spaces, F.substring_index("line", " ", self.depth)))
+        return lines.withColumn("leaf", F.xxhash64(_spaces("line"), F.substring_index("line", " ", self.depth)))
 
     def _large_leaves(self, lines: DataFrame) -> DataFrame:
         """The leaves that exceed ``max_leaf_bytes`` or one task's share of all lines."""
@@ -150,6 +160,10 @@ class TemplateTree:
         return lookup(lines.drop("line"), templates, ["leaf", "variant"]).drop("variant")
 
 
+def _spaces(column: str) -> Column:
+    return F.octet_length(column) - F.octet_length(F.replace(column, F.lit(" ")))
+
+
 def _masked(line: Column) -> Column:
     """The line's tokens joined by single spaces, the variable ones masked. Most lines need neither step."""
     spaced = F.trim(F.regexp_replace(line, r"\s+", " "))
@@ -161,11 +175,14 @@ def _masked(line: Column) -> Column:
 
 def _generalise_small_leaves(tree: TemplateTree, batches: Batches) -> Batches:
     for batch in whole_groups(batches, "group"):
-        sizes = np.diff(run_bounds(batch["group"].to_numpy()))
+        bounds = run_bounds(batch["group"].to_numpy())
+        sizes = np.diff(bounds)
         large = batch["large"].is_valid().to_numpy(zero_copy_only=False)
         lines = batch.select(["key", "line_no", "leaf", "large", "line"])
         yield lines.filter(large)
-        lines = lines.filter(~large & np.repeat(sizes >= tree.min_documents, sizes))
+        # The lines of a leaf have equally many tokens, and cannot stand in more documents than there are lines.
+        n_tokens = pc.count_substring(batch["line"].take(bounds[:-1]), " ").to_numpy() + 1
+        lines = lines.filter(~large & np.repeat(tree._recurs(sizes, n_tokens), sizes))
         if lines.num_rows:
             templates = _templates(tree, lines["leaf"].to_numpy(), lines["line"])
             yield pa.record_batch([*lines.columns[:-1], templates], schema=lines.schema)

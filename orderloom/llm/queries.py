@@ -62,7 +62,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def without_template_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the lines whose template five or more documents share."""
+    """Every document's text without the lines whose template five documents share, or two if it has over 50 words."""
     return TemplateTree().drop_recurring_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
 
 

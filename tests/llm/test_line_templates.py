@@ -32,7 +32,8 @@ def texts_by_brute_force(rows, tree):
 
     def stays(doc_id, line):
         found_in = holders[template_of.get(line)]
-        return len(found_in) < tree.min_documents or doc_id == min(found_in)
+        needed = 2 if len(tokens_of(line)) > 50 else tree.min_documents
+        return len(found_in) < needed or doc_id == min(found_in)
 
     return [(n, text and "\n".join(line for line in text.split("\n") if stays(n, line))) for n, text in rows]
 
@@ -65,6 +66,19 @@ def test_variable_fields_are_generalised_and_prose_is_left_alone(spark):
     assert bag(TemplateTree().drop_recurring_lines(given)) == bag(expected)
 
 
+@pytest.mark.parametrize("max_leaf_bytes", [8 << 20, 0])
+def test_a_long_passage_recurs_from_two_documents(spark, max_leaf_bytes):
+    rng = random.Random(4)
+    twice, thrice, just_long, just_short, own = (prose(rng, words) for words in (60, 60, 51, 50, 60))
+    shared = [twice] * 2 + [thrice] * 3 + [just_long] * 4 + [just_short] * 4 + [f"{own}\n{own}"]
+    bodies = [prose(rng, 200) for _ in shared]
+    rows = [(n, f"{bodies[n]}\n{line}") for n, line in enumerate(shared)]
+    expected = [(n, bodies[n] if n in (1, 3, 4, 6, 7, 8) else text) for n, text in rows]
+    tree, given = TemplateTree(max_leaf_bytes=max_leaf_bytes), documents(spark, rows)
+    assert bag(tree.drop_recurring_lines(given).select("doc_id", "text")) == bag(expected)
+    assert bag(tree.recurring_templates(given)) == bag([(twice, 2, 2, 0), (thrice, 3, 3, 2), (just_long, 4, 4, 5)])
+
+
 def test_cleaning_keeps_columns_and_copes_with_odd_ids_and_many_lines(spark):
     many = "\n".join(["share this", prose(random.Random(3), 2)] * 30_000)
     rows = [(None, "share this"), (1, "share this"), (2, "own\nshare this"), (2, "share this\nother"), (3, many)]

@@ -39,6 +39,20 @@ def test_every_stage_removes_its_own_kind_of_document(spark, tmp_path):
     assert b"".join(piece.ids for piece in pieces) == np.array(ids, "<u4").tobytes()
 
 
+def test_a_shared_passage_is_packed_once_and_copies_leave_no_remnant(spark, tmp_path):
+    rng = random.Random(2)
+    twice, thrice, bodies = prose(rng, 60), prose(rng, 60), [prose(rng, 120) for _ in range(5)]
+    original = f"{prose(rng, 100)}\n{prose(rng, 30)}"
+    texts = [(n, f"{bodies[n]}\n{passage}") for n, passage in enumerate([twice] * 2 + [thrice] * 3)]
+    texts += [(5, original), (6, original), (7, f"{original} again")]
+    pieces = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, texts, prose(rng, 15))).collect()
+    expected = [texts[0], (1, bodies[1]), texts[2], (3, bodies[3]), (4, bodies[4]), texts[5]]
+    packed = {}
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        packed.setdefault(piece.doc_id, []).extend(np.frombuffer(piece.ids, "<u4").tolist())
+    assert packed == {n: [*library_ids(text), 1] for n, text in expected}
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     packed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], "question"))
     assert packed.count() == 0 and {"doc_id", "ids", "sequence_id", "offset"} <= set(packed.columns)
