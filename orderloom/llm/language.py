@@ -3,6 +3,7 @@
 A text's subwords are the runs of one to four characters of its lower-cased words, word ends
 included, hashed into a fixed number of embeddings. The model is trained by stochastic gradient
 descent on a bounded sample, calibrated on documents held back from it, and applied to whole texts.
+A sampled document serves as a whole, and also in excerpts, which teach the model about short texts.
 """
 
 from __future__ import annotations
@@ -13,11 +14,12 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import cache, partial
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from orderloom.llm.batches import Batches, map_batches, offsets_of, text_slices
@@ -25,8 +27,6 @@ from orderloom.llm.columns import text_or_empty
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 500
-# The lengths of the passages that each sampled document gives, each from a random place in its text.
-PASSAGE_CHARACTERS = (5, 16, 48, 256)
 
 _LONGEST_SUBWORD = 4
 _BUCKET_BITS = 16
@@ -42,6 +42,8 @@ class Training:
     Attributes:
         max_documents: Bounds the sample, which is shared evenly between the languages.
         held_back_share: The sampled documents that serve for calibration instead of training.
+        excerpt_characters: The lengths of the excerpts that each sampled document gives besides its whole text,
+            each from a random place in it.
     """
 
     max_documents: int = 4000
@@ -50,6 +52,16 @@ class Training:
     learning_rate: float = 1.0
     held_back_share: float = 0.2
     seed: int = 0
+    excerpt_characters: tuple[int, ...] = (5, 16, 48, 256)
+
+
+class _Example(NamedTuple):
+    """A text of ``subwords`` subwords as the share of them in each bucket, which bounds its size in memory."""
+
+    buckets: np.ndarray
+    shares: np.ndarray
+    subwords: int
+    label: int
 
 
 @dataclass(frozen=True)
@@ -79,15 +91,19 @@ def train_language_model(labelled: DataFrame, training: Training = Training()) -
     Rows without a language or without a letter are left out, and repeated rows count once. If none
     is left, the model knows no language.
     """
-    sample = _sample_passages(labelled, training)
+    sample = _sample_bags(labelled, training)
     languages = sorted({lang for lang, _ in sample})
-    learned: list[tuple[np.ndarray, int]] = []
-    held_back: list[tuple[np.ndarray, int]] = []
+    learned: list[_Example] = []
+    held_back: list[_Example] = []
     for label, language in enumerate(languages):
-        documents = [passages for lang, passages in sample if lang == language]
-        for number, passages in enumerate(documents, 1):
+        documents = [bags for lang, bags in sample if lang == language]
+        for number, bags in enumerate(documents, 1):
             examples = held_back if number <= training.held_back_share * len(documents) else learned
-            examples += ((subwords, label) for subwords in map(_subwords_of, passages) if len(subwords))
+            examples += (
+                _Example(np.frombuffer(buckets, "<u2"), np.frombuffer(shares, "<f4"), subwords, label)
+                for buckets, shares, subwords in bags
+                if subwords
+            )
     model = _descend(languages, learned, training)
     return _calibrate(model, held_back) if held_back else model
 
@@ -108,8 +124,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel, min_score: fl
     return map_batches(texts, partial(_predict, shared, min_score), schema)
 
 
-def _sample_passages(labelled: DataFrame, training: Training) -> list[tuple[str, list[str]]]:
-    """Languages with the passages of at most ``max_documents`` documents, in a fixed random order."""
+def _sample_bags(labelled: DataFrame, training: Training) -> list[tuple[str, list[Row]]]:
+    """At most ``max_documents`` documents in a fixed random order: the language, and the bags of text and excerpts."""
     usable = labelled.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     usable = usable.withColumn("digest", F.xxhash64(F.lit(training.seed), "text"))
     counts = usable.groupBy("lang").agg(F.approx_count_distinct("digest")).take(MAX_LANGUAGES + 1)
@@ -120,46 +136,66 @@ def _sample_passages(labelled: DataFrame, training: Training) -> list[tuple[str,
     # A document's expected rank in its language, if those were sorted by hash.
     documents_in = F.create_map(*(F.lit(value) for count in counts for value in count))
     rank = F.shiftrightunsigned("digest", 1) / 2.0**63 * documents_in[F.col("lang")]
-    passages = (
+    excerpts = (
         F.substring("text", 1 + F.pmod(F.hash("digest", F.lit(n)), F.greatest(F.length("text") - n + 1, F.lit(1))), n)
-        for n in PASSAGE_CHARACTERS
+        for n in training.excerpt_characters
     )
     drawn = usable.where(rank < training.max_documents / len(counts))
-    drawn = drawn.select(rank.alias("rank"), "lang", F.array(*passages).alias("passages")).distinct()
-    return [(row.lang, row.passages) for row in drawn.orderBy("rank", "lang").take(training.max_documents)]
+    drawn = drawn.select(rank.alias("rank"), "lang", "digest", text_or_empty()).distinct()
+    drawn = drawn.select("rank", "lang", "text", F.array(*excerpts).cast("array<string>").alias("excerpts"))
+    schema = "rank double, lang string, bags array<struct<buckets:binary,shares:binary,subwords:long>>"
+    counted = map_batches(drawn, _count_subwords, schema)
+    return [(row.lang, row.bags) for row in counted.orderBy("rank", "lang").take(training.max_documents)]
+
+
+def _count_subwords(batches: Batches) -> Batches:
+    for batch in text_slices(batches):
+        texts = zip(batch["text"].to_pylist(), batch["excerpts"].to_pylist())
+        bags = [[_bag_of(part) for part in (text, *excerpts)] for text, excerpts in texts]
+        yield pa.record_batch({"rank": batch["rank"], "lang": batch["lang"], "bags": bags})
 
 
-def _descend(languages: Sequence[str], examples: list[tuple[np.ndarray, int]], training: Training) -> LanguageModel:
+def _descend(languages: Sequence[str], examples: list[_Example], training: Training) -> LanguageModel:
     """One gradient step per example, at a rate that falls linearly to zero."""
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((_NO_SUBWORD + 1, training.dimensions), np.float32)
     weights = random.normal(size=(training.dimensions, len(languages))).astype(np.float32)
-    bags = [np.unique(subwords, return_counts=True) for subwords, _ in examples]
-    bags = [(buckets, (counts / counts.sum()).astype(np.float32)) for buckets, counts in bags]
     order = np.concatenate([random.permutation(len(examples)) for _ in range(training.epochs)])
     for example, rate in zip(order, np.linspace(training.learning_rate, 0, len(order), False, dtype=np.float32)):
-        buckets, shares = bags[example]
+        buckets, shares, _, label = examples[example]
         vectors = embeddings.take(buckets, axis=0)
         average = shares @ vectors
         error = _softmax(average @ weights)
-        error[examples[example][1]] -= 1
+        error[label] -= 1
         embeddings[buckets] = vectors - np.outer(shares, rate * (weights @ error))
         weights -= np.outer(average, rate * error)
     return LanguageModel(languages, embeddings, weights)
 
 
-def _calibrate(model: LanguageModel, examples: list[tuple[np.ndarray, int]]) -> LanguageModel:
+def _calibrate(model: LanguageModel, examples: list[_Example]) -> LanguageModel:
     """Choose the scale of the logits that gives the lowest cross-entropy on examples that the model has not seen."""
-    logits = np.array([model.embeddings[subwords].mean(axis=0) for subwords, _ in examples], float) @ model.weights
-    lengths, labels = np.array([(len(subwords), label) for subwords, label in examples]).T
+    logits = np.array([one.shares @ model.embeddings[one.buckets] for one in examples], float) @ model.weights
+    lengths, labels = np.array([(one.subwords, one.label) for one in examples]).T
     # Targets are smoothed as in Platt scaling, or a sample without a mistake would ask for certainty.
     doubt = 1 / (len(examples) + 2)
     targets = np.eye(len(model.languages))[labels] * (1 - doubt) + doubt / len(model.languages)
+    # The length beyond which a text gets no surer is fitted too, or mere length would make any script certain.
+    limits = np.quantile(lengths, (0.5, 0.75, 0.9, 1.0), method="lower")
     candidates = (
-        replace(model, sharpness=sharpness, length_power=power, calibrated_subwords=lengths.max())
-        for sharpness, power in product(np.geomspace(0.01, 100, 41), (0.0, 0.25, 0.5, 0.75, 1.0))
+        replace(model, sharpness=sharpness, length_power=power, calibrated_subwords=limit)
+        for sharpness, power, limit in product(np.geomspace(0.01, 100, 41), (0.0, 0.25, 0.5, 0.75, 1.0), limits)
     )
-    return max(candidates, key=lambda one: (targets * np.log(one.probabilities(logits, lengths) + 1e-300)).sum())
+
+    def likelihood(one: LanguageModel) -> float:
+        return (targets * np.log(one.probabilities(logits, lengths) + 1e-300)).sum()
+
+    best = max(candidates, key=likelihood)
+    # From a word to a whole text, one step of the power changes the scale severalfold, so the grid is only a start.
+    for reach in 0.5 ** np.arange(5):
+        steps = np.linspace(-reach, reach, 9)
+        nearby = product(np.clip(best.sharpness * 3**steps, 0.01, 100), np.clip(best.length_power + steps / 4, 0, 1))
+        best = max((replace(best, sharpness=scale, length_power=power) for scale, power in nearby), key=likelihood)
+    return best
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -196,9 +232,22 @@ def _subword_buckets(points: np.ndarray) -> Iterator[np.ndarray]:
         yield np.where(unbroken & touches_word, hashes >> 32 - _BUCKET_BITS, _NO_SUBWORD)
 
 
-def _subwords_of(text: str) -> np.ndarray:
-    buckets = np.concatenate(list(_subword_buckets(_code_points([text])[0])))
-    return buckets[buckets != _NO_SUBWORD]
+def _windows(points: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Runs of a fixed number of characters with their starts. They overlap so that each subword begins in one."""
+    for begin in range(0, len(points) - _LONGEST_SUBWORD + 1, _CHARACTERS_PER_STEP):
+        yield begin, points[begin : begin + _CHARACTERS_PER_STEP + _LONGEST_SUBWORD - 1]
+
+
+def _bag_of(text: str) -> dict[str, bytes | int]:
+    """The buckets that the text's subwords fall in, the share of each, and the number of subwords."""
+    counts = np.zeros(_NO_SUBWORD + 1, np.int64)
+    for _, window in _windows(_code_points([text])[0]):
+        for buckets in _subword_buckets(window):
+            np.add.at(counts, buckets, 1)
+    buckets = np.flatnonzero(counts[:_NO_SUBWORD] > 0)
+    subwords = int(counts[buckets].sum())
+    shares = (counts[buckets] / subwords).astype("<f4")
+    return {"buckets": buckets.astype("<u2").tobytes(), "shares": shares.tobytes(), "subwords": subwords}
 
 
 def _predict(shared: Broadcast, min_score: float, batches: Batches) -> Batches:
@@ -222,8 +271,7 @@ def _predict(shared: Broadcast, min_score: float, batches: Batches) -> Batches:
 def _sum_per_text(table: np.ndarray, points: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The sum of the table's rows over all subwords of each text, a fixed number of characters at a time."""
     sums = np.zeros((len(starts), table.shape[1]))
-    for begin in range(0, len(points) - _LONGEST_SUBWORD + 1, _CHARACTERS_PER_STEP):
-        window = points[begin : begin + _CHARACTERS_PER_STEP + _LONGEST_SUBWORD - 1]
+    for begin, window in _windows(points):
         vectors = sum(table.take(buckets, axis=0) for buckets in _subword_buckets(window))
         texts = slice(np.searchsorted(starts, begin, "right") - 1, np.searchsorted(starts, begin + len(vectors)))
         sums[texts] += np.add.reduceat(vectors, np.maximum(starts[texts] - begin, 0))

@@ -70,6 +70,25 @@ def test_the_whole_of_a_long_text_counts(spark, corpus, model):
     assert predicted.first().lang_pred == "fr"
 
 
+def test_training_and_calibration_read_whole_texts(spark):
+    # Made-up languages that differ only in how their long texts end.
+    endings = {"greek": "ξένες λέξεις ", "russian": "другой язык "}
+    opening = "common words " * 3000
+    rows = [(f"{opening}{'a' * n} {ending}", lang) for lang, ending in endings.items() for n in range(5)]
+    with_endings = train_language_model(frame(spark, rows, LABELLED))
+    predicted = identify_languages(documents(spark, enumerate(endings.values())), with_endings)
+    assert bag(predicted.select("doc_id", "lang_pred")) == bag(list(enumerate(endings)))
+    assert all(score > 0.5 for score in values(predicted, "score"))
+
+    whole_only = train_language_model(frame(spark, rows, LABELLED), Training(excerpt_characters=()))
+    assert whole_only.calibrated_subwords > 3 * len(opening)
+
+
+def test_length_alone_does_not_get_an_unseen_script_accepted(spark, model):
+    foreign = documents(spark, enumerate(["日本語のテキストです" * 20_000, "это совсем другой язык " * 20_000]))
+    assert values(identify_languages(foreign, model), "accepted") == [False, False]
+
+
 def test_the_sample_is_bounded_and_reaches_a_rare_language(spark):
     rows = [(f"common words {'a' * n}", "big") for n in range(300)] + [("ξένες λέξεις", "rare")] * 2
     model = train_language_model(frame(spark, rows, LABELLED), Training(max_documents=10, epochs=20))
