@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.bitmaps import bit_of, word_of
 from orderloom.operators.frames import all_present, any_of, one_row_per_match, union_all
-from orderloom.operators.joins import orphans
+from orderloom.operators.spread import spread_groups, spread_join
 from orderloom.schema import Rule, Table
 
 # The kinds of rule, in the order in which a database checks them.
@@ -57,14 +57,15 @@ def check_rows(rows: DataFrame, table: Table, conditions: Mapping[str, Column] |
 def check_primary_key(rows: DataFrame, table: Table, existing: DataFrame | None = None) -> DataFrame:
     """Keys that occur more than once in ``rows`` and the ``existing`` rows together."""
     keys = union_all(frame.select(*table.key) for frame in (rows, existing) if frame is not None)
-    repeated = keys.where(all_present(table.key)).groupBy(*table.key).count().where(F.col("count") > 1)
-    return as_violations(repeated, table, F.lit(PRIMARY_KEY))
+    counts = spread_groups(keys.where(all_present(table.key)), table.key, F.count("*").alias("count"))
+    return as_violations(counts.where(F.col("count") > 1), table, F.lit(PRIMARY_KEY))
 
 
 def check_foreign_key(rows: DataFrame, table: Table, parents: DataFrame) -> DataFrame:
     """Rows that name a parent which is not among ``parents``. A null names none."""
     link = table.parent.key
-    return as_violations(orphans(rows.where(all_present(link)), parents, link), table, F.lit(FOREIGN_KEY))
+    orphaned = spread_join(rows.where(all_present(link)), parents.select(*link), link, "left_anti")
+    return as_violations(orphaned, table, F.lit(FOREIGN_KEY))
 
 
 def violations(
