@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.analytics.sales import TOP_N
 from orderloom.functions.times import utc_day
 from orderloom.models.period import Period
-from orderloom.operators.joins import drop_orphans, lookup
+from orderloom.operators.joins import lookup
 from orderloom.operators.running import with_row_number
+from orderloom.operators.spread import Spread, spread_groups, spread_join
 from orderloom.quality.products import main_categories
 from orderloom.schema import Frames
 from orderloom.session import shuffle_width
-from orderloom.sources.scratch import materialize
+from orderloom.sources.scratch import materialize, materialize_summary
 
 # Everyone's taste weighs as much as this many SKUs of a customer's own.
 PRIOR_SKUS = 6
@@ -28,52 +31,74 @@ def sku_recommendations(tables: Frames, period: Period, n: int = TOP_N) -> DataF
     the whole catalogue. Someone who knows k SKUs of a ranking finds ``n`` new ones among its first
     k + n, so the exact best come from the heads of their categories' rankings and the overall one.
     """
-    earlier = tables.orders.where(period.starts_after(utc_day("order_ts")))
-    buyers = drop_orphans(earlier, tables.customers, "customer_id").select("order_id", "customer_id")
-    lines = lookup(tables.order_items.where(F.col("quantity") > 0), buyers, "order_id")
-    known = materialize(lines.groupBy("customer_id", "sku").agg(F.max("category").alias("category")), "purchases")
-
+    known = _purchases(tables, period)
     popularity = known.groupBy("sku").agg(F.count("*").alias("buyers"))
     skus = materialize(main_categories(known).join(popularity, "sku"), "skus")
     # A shelf is a list of one category, which may be null, or the empty list for the whole catalogue.
     category = F.array("category")
     shelved = skus.select("sku", "buyers", F.explode(F.array(category, F.slice(category, 1, 0))).alias("shelf"))
-    tastes = lookup(known, shelved, "sku").groupBy("customer_id", "shelf").agg(F.count("*").alias("known_skus"))
-    is_category = F.size("shelf") > 0
+    on_shelves = lookup(known, shelved, "sku")
+    tastes = materialize(Spread.of(known.select("customer_id"), fan_out=2).run(_tastes, on_shelves), "tastes")
+
+    # A known SKU comes up as itself and as a place on two shelves, and each taste adds n more places.
+    all_buyers = max(known.count(), 1)
+    spread = Spread.of(known.select("customer_id"), fan_out=3 + n * tastes.count() / all_buyers)
+    scored = _scored_heads(tastes, shelved, all_buyers, n, spread.tasks)
+    candidates = scored.unionByName(known.select("customer_id", "sku"), allowMissingColumns=True)
+    return spread.run(partial(_suggestions, n=n), tastes.where(F.size("shelf") == 0), candidates)
+
+
+def _purchases(tables: Frames, period: Period) -> DataFrame:
+    """Each ``customer_id`` and ``sku`` that they bought before the period, once, with a ``category``."""
+    earlier = tables.orders.where(period.starts_after(utc_day("order_ts"))).select("order_id", "customer_id")
+    buyers = spread_join(earlier, tables.customers.select("customer_id"), ["customer_id"], "left_semi")
+    lines = spread_join(tables.order_items.where(F.col("quantity") > 0), materialize(buyers, "buyers"), ["order_id"])
+    lines = materialize(lines.select("customer_id", "sku", "category"), "lines")
+    return materialize(spread_groups(lines, ["customer_id", "sku"], F.max("category").alias("category")), "purchases")
 
-    best = _best_new_skus(_scored_heads(tastes, shelved, known.count(), n), known, n)
-    return (
-        tastes.where(~is_category)
-        .join(best, "customer_id", "left")
-        .select("customer_id", "known_skus", F.coalesce("skus", F.array()).alias("suggested_skus"))
-    )
 
+def _tastes(on_shelves: DataFrame) -> DataFrame:
+    return on_shelves.groupBy("customer_id", "shelf").agg(F.count("*").alias("known_skus"))
 
-def _scored_heads(tastes: DataFrame, shelved: DataFrame, all_buyers: int, n: int) -> DataFrame:
+
+def _scored_heads(tastes: DataFrame, shelved: DataFrame, all_buyers: int, n: int, tasks: int) -> DataFrame:
     """For each customer and shelf, the first ``known_skus + n`` SKUs of that shelf with their ``score``.
 
-    Places beyond the end of a shelf have neither.
+    Places beyond the end of a shelf have neither. Most places lie in the first block of their shelf.
+    Those blocks stay small however many SKUs there are, so they are joined apart, usually without a shuffle.
     """
     shelf_sizes = shelved.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers"))
     ranked = lookup(with_row_number(shelved, ["shelf"], [-F.col("buyers"), "sku"], "rank"), shelf_sizes, "shelf")
-    wanted = with_ranks(tastes, F.col("known_skus") + n)
+    ranked, in_first_block = materialize(ranked, "ranks"), F.col("rank") <= RANKS_PER_BLOCK
     own_taste = F.when(F.size("shelf") > 0, F.col("known_skus") / F.col("shelf_buyers")).otherwise(0.0)
-    score = F.col("buyers") * (own_taste + PRIOR_SKUS / max(all_buyers, 1))
-    # Spark's size estimate ignores the explode; a left join rules out broadcasting that side.
-    return lookup(wanted, ranked, ["shelf", "rank"], "left").select("customer_id", "sku", score.alias("score"))
+    score = F.col("buyers") * (own_taste + PRIOR_SKUS / all_buyers)
+
+    def scored(wanted: DataFrame, places: DataFrame) -> DataFrame:
+        # Spark's size estimate ignores the explode; a left join rules out broadcasting that side.
+        return lookup(wanted, places, ["shelf", "rank"], "left").select("customer_id", "sku", score.alias("score"))
+
+    last = F.col("known_skus") + n
+    near = with_ranks(tastes, F.least(last, F.lit(RANKS_PER_BLOCK)), tasks)
+    far = with_ranks(tastes.where(last > RANKS_PER_BLOCK), last, tasks).where(~in_first_block)
+    first_blocks = materialize_summary(ranked.where(in_first_block), "first-ranks")
+    return scored(near, first_blocks).unionByName(scored(far, ranked))
 
 
-def with_ranks(rows: DataFrame, last: Column) -> DataFrame:
+def with_ranks(rows: DataFrame, last: Column, min_tasks: int = 1) -> DataFrame:
     """Each row once per ``rank`` from 1 to ``last``. Blocks of ranks are dealt over the tasks before they expand."""
     blocks = rows.withColumn("rank", F.explode(F.sequence(F.lit(1), last, F.lit(RANKS_PER_BLOCK))))
-    dealt = blocks.repartition(shuffle_width(rows.sparkSession), *blocks.columns)
+    dealt = blocks.repartition(max(shuffle_width(rows.sparkSession), min_tasks), *blocks.columns)
     return dealt.withColumn("rank", F.explode(F.sequence("rank", F.least(F.col("rank") + RANKS_PER_BLOCK - 1, last))))
 
 
-def _best_new_skus(scored: DataFrame, known: DataFrame, n: int) -> DataFrame:
+def _suggestions(customers: DataFrame, candidates: DataFrame, n: int) -> DataFrame:
+    with_best = customers.join(_best_new_skus(candidates, n), "customer_id", "left")
+    return with_best.select("customer_id", "known_skus", F.coalesce("skus", F.array()).alias("suggested_skus"))
+
+
+def _best_new_skus(candidates: DataFrame, n: int) -> DataFrame:
     """Each customer's ``n`` best ``skus``. A pair that occurs without a score, as known ones do, is ruled out."""
-    pair = ["customer_id", "sku"]
-    merged = scored.unionByName(known.select(*pair), allowMissingColumns=True).groupBy(*pair)
+    merged = candidates.groupBy("customer_id", "sku")
     new = merged.agg(F.max("score").alias("score"), F.max(F.col("score").isNull()).alias("out")).where(~F.col("out"))
     place = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "sku"))
     best = new.withColumn("place", place).where(F.col("place") <= n)

@@ -1,10 +1,13 @@
 """The rows that one task holds stay bounded as the tables grow, and results stay the same."""
 
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.models import suggestions
+from orderloom.models.period import Period
 from orderloom.operators import spread
 from orderloom.quality.tables import table_violations
 from orderloom.schema import TABLES, Frames
@@ -46,3 +49,18 @@ def test_hot_and_null_keys_are_grouped_and_joined_exactly_and_fill_no_task(spark
     for how in ("inner", "left_semi", "left_anti"):
         assert bag(spread.spread_join(rows, narrow, ["key"], how)) == bag(rows.join(narrow, "key", how))
     assert rows_of_largest_task(spread.by_key(lambda part: part, ["key"], rows)) < 1.5 * ROWS_PER_TASK
+
+
+def test_suggestions_are_the_same_when_each_task_holds_few_customers(spark, monkeypatch):
+    # Each customer buys five SKUs, except the first, who buys all 1,500.
+    columns = {"order_id": "id", "customer_id": "if(id < 2000, id % 400, 0)", "category": "id % 3"}
+    tables = generated_tables(spark, (400, 3_500, 3_500), sku="if(id < 2000, id % 21, id % 1500)", **columns)
+    period = Period(date(2023, 7, 1), months=6)
+    with monkeypatch.context() as in_one_block:
+        in_one_block.setattr(suggestions, "RANKS_PER_BLOCK", 2_000)
+        expected = bag(suggestions.sku_recommendations(tables, period))
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", ROWS_PER_TASK)
+    monkeypatch.setattr(suggestions, "RANKS_PER_BLOCK", 2)
+    suggested = suggestions.sku_recommendations(tables, period)
+    assert bag(suggested) == expected and expected.total() == 400
+    assert rows_of_largest_task(suggested) < 40
