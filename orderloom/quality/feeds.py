@@ -11,6 +11,7 @@ from orderloom.functions.bitmaps import bit_of, word_of
 from orderloom.operators.constraints import rule_conditions
 from orderloom.operators.frames import all_present, one_row_per_match, union_all
 from orderloom.operators.joins import lookup
+from orderloom.operators.spread import spread_groups
 from orderloom.plans.cleaning import without_markers
 from orderloom.schema import ID, POSITION, TABLES, Frames, Table
 from orderloom.sources.scratch import materialize_summary
@@ -83,11 +84,10 @@ def screen_for_missing_orders(orders: DataFrame, order_items: DataFrame) -> Data
 
 
 def _rows_per_key(key: Sequence[str], **frames: DataFrame) -> DataFrame:
-    """Per non-null key, its rows in each named frame. One aggregation does it, so hot keys cost nothing."""
-    tagged = union_all(
-        rows.where(all_present(key)).select(*key, F.lit(name).alias("side")) for name, rows in frames.items()
-    )
-    return tagged.groupBy(*key).agg(*(F.count_if(F.col("side") == name).alias(name) for name in frames))
+    """Per non-null key, its rows in each named frame. One aggregation does it, in tasks of bounded size."""
+    tagged = union_all(rows.select(*key, F.lit(side).alias("side")) for side, rows in enumerate(frames.values()))
+    counts = (F.count_if(F.col("side") == side).alias(name) for side, name in enumerate(frames))
+    return spread_groups(tagged.where(all_present(key)), key, *counts)
 
 
 def _name_of(table: Table) -> Column:

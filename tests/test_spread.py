@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderloom.models import suggestions
 from orderloom.models.period import Period
 from orderloom.operators import spread
+from orderloom.quality.feeds import missing_parents, repeated_keys
 from orderloom.quality.tables import table_violations
 from orderloom.schema import TABLES, Frames
 from tests.support import bag, values
@@ -64,3 +65,12 @@ def test_suggestions_are_the_same_when_each_task_holds_few_customers(spark, monk
     suggested = suggestions.sku_recommendations(tables, period)
     assert bag(suggested) == expected and expected.total() == 400
     assert rows_of_largest_task(suggested) < 40
+
+
+@pytest.mark.parametrize("size", [2_000, 8_000])
+@pytest.mark.parametrize("check", [repeated_keys, missing_parents])
+def test_the_keys_of_feeds_are_counted_in_tasks_that_do_not_grow(spark, small_tasks, check, size):
+    tables = generated_tables(spark, (0, 0, size), order_id="id", line_no="1")
+    found = check(tables, tables)
+    assert bag(found.select("table_name", "incoming_rows", "stored_rows")) == {("order_items", 1, 1): size}
+    assert rows_of_largest_task(found) < ROWS_PER_TASK
