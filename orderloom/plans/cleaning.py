@@ -29,6 +29,7 @@ from orderloom.schema import CUSTOMERS, DAY, INSTANT, MONEY, ORDER_ITEMS, ORDERS
 from orderloom.sources.scratch import materialize, materialize_summary
 
 _PARSERS = {DAY: parse_utc_date, INSTANT: parse_utc, MONEY: parse_money}
+_INCOMPLETE = "incomplete line"
 
 
 class Sifted(NamedTuple):
@@ -95,10 +96,15 @@ def usable_orders(raw: DataFrame) -> DataFrame:
     return null_overlong_codes(normalise_orders(raw), ORDERS).where(all_present(ORDERS.required))
 
 
+def judged_orders(raw: DataFrame) -> DataFrame:
+    """Every order record, normalised and ``as_sent``, with the first ``reason`` for which it is unusable, if any."""
+    reason = first_true({**_order_faults(), "missing customer_id": F.col("customer_id").isNull()})
+    return null_overlong_codes(normalise_orders(raw.select("*", _as_sent(raw))), ORDERS).withColumn("reason", reason)
+
+
 def unusable_orders(raw: DataFrame) -> DataFrame:
     """The raw records that :func:`usable_orders` leaves out, with the first ``reason`` that applies."""
-    reason = first_true({**_order_faults(), "missing customer_id": F.col("customer_id").isNull()})
-    return _rejected(normalise_orders(raw.select("*", _as_sent(raw))).where(reason.isNotNull()), reason)
+    return _rejected(judged_orders(raw).where(F.col("reason").isNotNull()), F.col("reason"))
 
 
 def _order_faults() -> dict[str, Column]:
@@ -124,9 +130,15 @@ def usable_order_items(raw: DataFrame) -> DataFrame:
     return normalise_order_items(without_markers(raw)).where(all_present(ORDER_ITEMS.required))
 
 
+def judged_order_items(raw: DataFrame) -> DataFrame:
+    """Every line, normalised and ``as_sent``, with a ``reason`` if it is unusable."""
+    lines = normalise_order_items(without_markers(raw.select("*", _as_sent(raw))))
+    return lines.withColumn("reason", F.when(~all_present(ORDER_ITEMS.required), _INCOMPLETE))
+
+
 def unusable_order_items(raw: DataFrame) -> DataFrame:
     """The raw lines that :func:`usable_order_items` leaves out, with a ``reason``."""
-    return _incomplete(normalise_order_items(without_markers(raw.select("*", _as_sent(raw)))))
+    return _incomplete(judged_order_items(raw))
 
 
 def clean_order_items(raw: DataFrame, orders: DataFrame) -> DataFrame:
@@ -210,4 +222,4 @@ def _rejected(records: DataFrame, reason: Column) -> DataFrame:
 
 
 def _incomplete(lines: DataFrame) -> DataFrame:
-    return _rejected(lines.where(~all_present(ORDER_ITEMS.required)), F.lit("incomplete line"))
+    return _rejected(lines.where(~all_present(ORDER_ITEMS.required)), F.lit(_INCOMPLETE))

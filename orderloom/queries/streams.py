@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.session import concurrently
 from orderloom.sources.dataset import Dataset
 from orderloom.sources.scratch import scratch_folder
 from orderloom.streaming.alerts import QualityAlerts
@@ -39,7 +42,8 @@ def stream_release_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_load_with_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of all three tables after streaming the three feeds in, with children awaiting their parents."""
-    loaded = replay(ReferenceLoad(spark, _job_folder(spark)), *map(backlog_of_records, Dataset(spark, data_dir).raw))
+    backlogs = concurrently(spark, [partial(backlog_of_records, feed) for feed in Dataset(spark, data_dir).raw])
+    loaded = replay(ReferenceLoad(spark, _job_folder(spark)), *backlogs)
     values = ("email", "order_ts", "status", "total_amount", "sku", "quantity", "unit_price", "category")
     return loaded.select("table_name", "customer_id", "order_id", "line_no", *values)
 

@@ -4,29 +4,34 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from orderloom.operators.dedup import keep_first, keep_last
 from orderloom.operators.frames import all_present, union_all
-from orderloom.operators.joins import drop_orphans, flag_present
+from orderloom.operators.joins import drop_orphans, flag_present, in_range_of, lookup, orphans
+from orderloom.operators.spread import spread_join
 from orderloom.plans import cleaning
 from orderloom.schema import CUSTOMERS, FLAG, ID, ORDER_ITEMS, ORDERS, POSITION, TABLES, TEXT, Frames, Table, struct_of
 from orderloom.session import concurrently
 from orderloom.sources.files import NewFolder
-from orderloom.sources.scratch import materialize, scratch_folder
+from orderloom.sources.scratch import materialize, materialize_summary, scratch_folder
 from orderloom.streaming.job import StreamJob
 from orderloom.streaming.tables import StreamTable, named_in
 
+# More keys than this are not broadcast, so picking them out of a range would cost more than reading all of it.
+MAX_KEYS_BY_NAME = 1_000_000
+
 
 class ReferenceLoad(StreamJob):
     """Keep the tables that a batch load of all records so far would give. Start it with the three raw streams.
 
-    Usable records are logged. For every key, a state table says which record stands and whether it
+    Records are parsed once and logged. Per key, a state table says which record stands and whether it
     is ``loaded``. A batch rewrites the state of the keys that it names, and of the children of any
     parent that came or went with it. So a child waits for its parent without limit, and goes again
-    if an earlier record displaces that parent. Unusable records go to ``quarantine`` as JSON.
+    if an earlier record displaces that parent. A line waits in the log alone until its order is first
+    loaded. Unusable records go to ``quarantine`` as JSON.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -37,12 +42,13 @@ class ReferenceLoad(StreamJob):
 
         self.records = {
             CUSTOMERS: table("customer_records", CUSTOMERS, src_pos=ID, email_key=TEXT),
-            ORDERS: table("order_records", ORDERS, src_pos=ID),
-            ORDER_ITEMS: table("line_records", ORDER_ITEMS),
+            ORDERS: table("order_records", ORDERS, src_pos=ID, record=TEXT, reason=TEXT),
+            ORDER_ITEMS: table("line_records", ORDER_ITEMS, record=TEXT, reason=TEXT),
         }
+        # A state that follows a loaded one ``replaces`` it. Parents also note having ``moved`` in or out.
         self.states = {
-            of: table(of.name, of, partial(keep_last, keys=of.key, order="batch"), loaded=FLAG, moved=FLAG, batch=ID)
-            for of in TABLES
+            of: table(of.name, of, partial(_newest, of), loaded=FLAG, replaces=FLAG, batch=ID, **marks)
+            for of, marks in ((CUSTOMERS, {"moved": FLAG}), (ORDERS, {"moved": FLAG}), (ORDER_ITEMS, {}))
         }
         self.quarantine = StreamTable(spark, f"{folder}/quarantine", struct_of(feed=TEXT, record=TEXT, reason=TEXT))
 
@@ -52,27 +58,31 @@ class ReferenceLoad(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         raw = Frames(*(batch.where(F.col(of.name).isNotNull()).select(f"{of.name}.*") for of in TABLES))
-        first = cleaning.null_overlong_codes(cleaning.first_per_email(raw.customers, CUSTOMERS.columns), CUSTOMERS)
-        writes = [
-            partial(self.records[CUSTOMERS].add, batch_id, first.withColumn("email_key", F.nvl("email", F.lit("")))),
-            partial(self.records[ORDERS].add, batch_id, cleaning.usable_orders(raw.orders)),
-            partial(self.records[ORDER_ITEMS].add, batch_id, cleaning.usable_order_items(raw.order_items)),
-            partial(self.quarantine.add, batch_id, _unusable(raw)),
-        ]
-        customers, orders, lines, _ = concurrently(self.spark, writes)
         with scratch_folder(self.spark, "batch") as scratch:
-            moved_customers = self._settle_customers(batch_id, customers, scratch)
-            moved_orders = self._settle_orders(batch_id, orders, moved_customers, scratch)
-            self._settle_lines(batch_id, lines, moved_orders, scratch)
+            # Spark pushes no filter into a batch: each use reads all three feeds, so each feed gets just one.
+            writes = [
+                partial(materialize, raw.customers, "customers", scratch),
+                partial(self.records[ORDERS].add, batch_id, _with_record(cleaning.judged_orders(raw.orders))),
+                partial(
+                    self.records[ORDER_ITEMS].add, batch_id, _with_record(cleaning.judged_order_items(raw.order_items))
+                ),
+            ]
+            arrived = Frames(*concurrently(self.spark, writes))
+            set_aside = partial(self.quarantine.add, batch_id, _unusable(arrived))
+            settle_customers = partial(self._settle_customers, batch_id, arrived.customers, scratch)
+            _, moved_customers = concurrently(self.spark, [set_aside, settle_customers])
+            moved_orders = self._settle_orders(batch_id, _usable(ORDERS, arrived.orders), moved_customers, scratch)
+            self._settle_lines(batch_id, _usable(ORDER_ITEMS, arrived.order_items), moved_orders, scratch)
 
     def tables(self) -> Frames:
         """The three typed tables as of the last batch that has reached all of them."""
-        return Frames(*(self._state(of).where("loaded").select(*of.columns) for of in TABLES))
+        before = self.states[ORDER_ITEMS].next_batch()
+        return Frames(*(self._loaded(of, before) for of in TABLES))
 
     def held_back(self, table: Table) -> DataFrame:
         """The distinct usable records whose key is not loaded: they await their parent, or conflict with each other."""
-        records = self.records[table].read().select(*table.columns)
-        return drop_orphans(records, self._state(table).where(~F.col("loaded")), table.key).distinct()
+        records = _usable(table, self.records[table].read()).select(*table.columns)
+        return orphans(records, self._loaded(table, self.states[ORDER_ITEMS].next_batch()), table.key).distinct()
 
     def result(self) -> DataFrame:
         """The rows of all three tables, each with its ``table_name`` and null in the columns that it lacks."""
@@ -81,57 +91,114 @@ class ReferenceLoad(StreamJob):
         )
         return customers.unionByName(orders, allowMissingColumns=True).unionByName(lines, allowMissingColumns=True)
 
-    def _state(self, table: Table) -> DataFrame:
-        return self.states[table].read(before=self.states[ORDER_ITEMS].next_batch())
+    def _loaded(self, table: Table, before: int) -> DataFrame:
+        """A table's rows before a batch. Few are ever replaced, so leaving those out beats combining every key."""
+        states = self.states[table].changes(before)
+        replaced = states.where(_replaces()).groupBy(*table.key).agg(F.max("batch").alias("replaced_in"))
+        rows = lookup(states.where("loaded"), materialize_summary(replaced, "replaced"), table.key, "left")
+        return rows.where("replaced_in IS NULL OR replaced_in <= batch").select(*table.columns)
 
-    def _settle_customers(self, batch_id: int, arrived: DataFrame, scratch: NewFolder) -> DataFrame:
+    def _settle_customers(self, batch_id: int, raw: DataFrame, scratch: NewFolder) -> DataFrame:
+        first = cleaning.null_overlong_codes(cleaning.first_per_email(raw, CUSTOMERS.columns), CUSTOMERS)
+        arrived = self.records[CUSTOMERS].add(batch_id, first.withColumn("email_key", F.nvl("email", F.lit(""))))
         records = self.records[CUSTOMERS].read()
         ids = drop_orphans(records, arrived, "email_key").select("customer_id").dropna().distinct()
         ids = materialize(ids, "ids", scratch)
         rivals = drop_orphans(records, drop_orphans(records, ids, "customer_id"), "email_key")
         standing = keep_last(keep_first(rivals, ["email_key"]), CUSTOMERS.key)
         state = ids.join(standing, "customer_id", "left").withColumn("loaded", F.col(POSITION).isNotNull())
-        return self._write_state(batch_id, CUSTOMERS, state, ids)
+        before = self.states[CUSTOMERS].read(before=batch_id, only=named_in(ids, "customer_id")).where("loaded")
+        return self._write_state(batch_id, CUSTOMERS, flag_present(state, before, "customer_id", "was_loaded"))
 
     def _settle_orders(self, batch_id: int, arrived: DataFrame, moved: DataFrame, scratch: NewFolder) -> DataFrame:
-        of_moved = self.records[ORDERS].read(before=batch_id, only=named_in(moved, "customer_id"))
-        named = named_in(arrived.unionByName(of_moved), "order_id")
-        versions = materialize(self.records[ORDERS].read(only=named), "versions", scratch)
-        customers = self.states[CUSTOMERS].read(only=named_in(versions, "customer_id")).where("loaded")
-        ranked = flag_present(versions, customers, "customer_id", "loaded")
-        state = keep_last(ranked.withColumn("rank", F.struct("loaded", POSITION)), ORDERS.key, "rank")
-        return self._write_state(batch_id, ORDERS, state, versions)
+        logged = _usable(ORDERS, self.records[ORDERS].read(before=batch_id))
+        of_moved = materialize(named_in(moved, "customer_id")(logged).select("order_id"), "ids", scratch)
+        named = named_in(arrived.select("order_id").union(of_moved), "order_id")
+        earlier = materialize(named(logged).select(*ORDERS.columns, POSITION), "versions", scratch)
+        versions = _with_arrivals(earlier, arrived)
+        judged = lookup(versions, self._parents(batch_id, CUSTOMERS, versions, scratch), "customer_id", "left")
+        loaded, was_loaded = (F.col(name).eqNullSafe(True) for name in ("has_parent", "had_parent"))
+        state = judged.groupBy("order_id").agg(
+            F.max_by(_values(ORDERS), F.struct(loaded, POSITION)).alias("standing"),
+            F.max(loaded).alias("loaded"),
+            F.max(was_loaded & ~F.col("new")).alias("was_loaded"),
+        )
+        return self._write_state(batch_id, ORDERS, state.select("*", "standing.*"))
 
     def _settle_lines(self, batch_id: int, arrived: DataFrame, moved: DataFrame, scratch: NewFolder) -> None:
-        of_moved = self.records[ORDER_ITEMS].read(before=batch_id, only=named_in(moved, "order_id"))
-        keys = materialize(arrived.unionByName(of_moved).select(*ORDER_ITEMS.key), "keys", scratch)
-        line = F.struct(*ORDER_ITEMS.columns)
-        lines = (
-            self.records[ORDER_ITEMS]
-            .read(only=named_in(keys, *ORDER_ITEMS.key))
+        orders = self._parents(batch_id, ORDERS, arrived.select("order_id").union(moved.select("order_id")), scratch)
+        earlier = _usable(ORDER_ITEMS, self.records[ORDER_ITEMS].read(before=batch_id))
+        versions = _with_arrivals(earlier, arrived).where(in_range_of(orders, "order_id"))
+        line, touched = _values(ORDER_ITEMS), F.col("new") | (F.col("has_parent") != F.col("had_parent"))
+        join = lookup if orders.count() <= MAX_KEYS_BY_NAME else spread_join
+        state = (
+            join(versions, orders, ["order_id"])
             .groupBy(*ORDER_ITEMS.key)
-            .agg(F.min(line).alias("line"), (F.min(line) == F.max(line)).alias("undisputed"))
+            .agg(
+                F.min(line).alias("line"),
+                ((F.min(line) == F.max(line)) & F.max("has_parent")).alias("loaded"),
+                F.max(F.col("had_parent") & ~F.col("new")).alias("replaces"),
+                F.max(touched).alias("touched"),
+            )
+            .where("touched")
         )
-        orders = self.states[ORDERS].read(only=named_in(keys, "order_id")).where("loaded")
-        loaded = (F.col("undisputed") & F.col("has_order")).alias("loaded")
-        state = flag_present(lines, orders, "order_id", "has_order").select("line.*", loaded)
-        self._write_state(batch_id, ORDER_ITEMS, state, keys)
-
-    def _write_state(self, batch_id: int, table: Table, state: DataFrame, keys: DataFrame) -> DataFrame:
-        """Record the new state of some keys, and return the rows that have moved into or out of the table."""
-        before = self.states[table].read(before=batch_id, only=named_in(keys, *table.key)).where("loaded")
-        marks = {"moved": F.col("loaded") != F.col("was_loaded"), "batch": F.lit(batch_id)}
-        marked = flag_present(state, before, table.key, "was_loaded").withColumns(marks)
-        return self.states[table].add(batch_id, marked).where("moved")
-
-
-def _unusable(raw: Frames) -> DataFrame:
-    rejected = Frames(
-        raw.customers.where(~all_present(CUSTOMERS.key)).withColumn("reason", F.lit("missing customer_id")),
-        cleaning.unusable_orders(raw.orders),
-        cleaning.unusable_order_items(raw.order_items),
-    )
+        self.states[ORDER_ITEMS].add(batch_id, state.select("*", "line.*", F.lit(batch_id).alias("batch")))
+
+    def _parents(self, batch_id: int, table: Table, children: DataFrame, scratch: NewFolder) -> DataFrame:
+        """Keys that are loaded (``has_parent``) or were till now (``had_parent``): at least those of ``children``."""
+        (key,) = table.key
+        count, low, high = children.agg(F.count(key), F.min(key), F.max(key)).first()
+
+        def wanted(states: DataFrame) -> DataFrame:
+            nearby = states.where(F.col(key).between(low, high))
+            return drop_orphans(nearby, children.select(key).distinct(), key) if count <= MAX_KEYS_BY_NAME else nearby
+
+        state = self.states[table].read(only=wanted)
+        was_loaded = F.col("loaded") != (F.col("moved") & (F.col("batch") == batch_id))
+        parents = state.select(*table.key, F.col("loaded").alias("has_parent"), was_loaded.alias("had_parent"))
+        return materialize(parents.where("has_parent OR had_parent"), "parents", scratch)
+
+    def _write_state(self, batch_id: int, table: Table, state: DataFrame) -> DataFrame:
+        """Record the new state of some parents, and return those that have moved into or out of the table."""
+        was_loaded = F.col("was_loaded")
+        marks = {"moved": F.col("loaded") != was_loaded, "replaces": was_loaded, "batch": F.lit(batch_id)}
+        return self.states[table].add(batch_id, state.withColumns(marks)).where("moved")
+
+
+def _newest(table: Table, states: DataFrame) -> DataFrame:
+    """Each key's state of the latest batch. Columns are picked one by one, so a reader pays only for those it uses."""
+    picked = {name: F.max_by(name, "batch") for name in states.columns if name not in table.key}
+    picked |= {"batch": F.max("batch"), "replaces": F.max(_replaces())}
+    return states.groupBy(*table.key).agg(*(value.alias(name) for name, value in picked.items()))
+
+
+def _replaces() -> Column:
+    """Whether a state may follow a loaded one, as any may that was written without the mark."""
+    return F.coalesce("replaces", F.lit(True))
+
+
+def _values(table: Table) -> Column:
+    return F.struct(*(name for name in table.columns if name not in table.key))
+
+
+def _with_arrivals(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The records of both, each saying whether it is ``new``."""
+    return earlier.withColumn("new", F.lit(False)).union(arrived.select(*earlier.columns, F.lit(True)))
+
+
+def _with_record(judged: DataFrame) -> DataFrame:
+    return judged.withColumn("record", F.when(F.col("reason").isNotNull(), F.to_json("as_sent")))
+
+
+def _usable(table: Table, records: DataFrame) -> DataFrame:
+    return records.where(all_present(table.required))
+
+
+def _unusable(arrived: Frames) -> DataFrame:
+    """The rows for the quarantine, from raw customers and from logged orders and lines."""
+    customers = arrived.customers.where(~all_present(CUSTOMERS.key))
+    customers = customers.select(F.to_json(F.struct("*")).alias("record"), F.lit("missing customer_id").alias("reason"))
     return union_all(
-        rows.select(F.lit(of.name).alias("feed"), F.to_json(F.struct(*sent.columns)).alias("record"), "reason")
-        for of, sent, rows in zip(TABLES, raw, rejected)
+        rows.where(F.col("reason").isNotNull()).select(F.lit(of.name).alias("feed"), "record", "reason")
+        for of, rows in zip(TABLES, arrived._replace(customers=customers))
     )

@@ -82,9 +82,13 @@ class StreamTable:
 
     def read(self, before: float = math.inf, only: RowFilter | None = None) -> DataFrame:
         """The content now or before a batch. ``only`` may select whole keys, so that just these are combined."""
-        rows = self._scan(self._live(before))
+        rows = self.changes(before)
         return self.combine(only(rows) if only else rows)
 
+    def changes(self, before: float = math.inf) -> DataFrame:
+        """The rows that :meth:`read` would combine."""
+        return self._scan(self._live(before))
+
     def add(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Append or merge a batch's rows. Returns a scan of them, which spares computing them again."""
         written = self._write(batch_id, batch_id, rows)

@@ -12,6 +12,7 @@ from orderloom.plans import cleaning
 from orderloom.queries import loading, reports, sales, table_quality
 from orderloom.sources import scratch
 from orderloom.sources.scratch import materialize, materialize_summary, shared_folder, short_lived_tables
+from orderloom.streaming.load import ReferenceLoad
 from tests.support import physical_plan, settings, values
 
 # Makes a few thousand rows behave like a table that is too large to broadcast or to give to one task.
@@ -87,6 +88,15 @@ def test_a_load_parses_its_feed_once_for_table_and_quarantine(spark, odd_dir, pl
     assert "".join(plans_run).count("abs(unit_price") == 1
 
 
+def test_a_streamed_batch_is_read_and_parsed_once_per_feed(spark, odd, tmp_path, plans_run):
+    job = ReferenceLoad(spark, str(tmp_path))
+    # Like the batch of a running stream, a checkpoint takes no filters.
+    job.write_batch(job.transform(*odd.raw).localCheckpoint(), 0)
+    assert "".join(plans_run).count("Scan ExistingRDD") == 3
+    # Once for signup dates, once for order times.
+    assert "".join(plans_run).count("yyyyMMdd") == 2
+
+
 def test_the_report_scans_no_table_more_than_three_times(spark, odd_dir, plans_run):
     reports.report_narrative(spark, odd_dir)
     scans = ["".join(plans_run).count(f"stored_{name}.parquet") for name in ("customers", "orders", "order_items")]

@@ -1,24 +1,26 @@
 """Streaming jobs give the same result however their input is batched and wherever they are stopped."""
 
+import random
 from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from orderloom.operators.frames import sum_by
 from orderloom.plans import cleaning
 from orderloom.quality.tables import table_violations
 from orderloom.queries import loading_sql, streams_sql
 from orderloom.schema import COUNT, ORDER_ITEMS, ORDERS, TABLES, TEXT, Frames, struct_of
-from orderloom.streaming import tables
+from orderloom.streaming import load, tables
 from orderloom.streaming.alerts import QualityAlerts
 from orderloom.streaming.ingest import CustomerDedup, ItemRelease, OrderFileIngest, OrderUpsert, order_file_stream
 from orderloom.streaming.load import ReferenceLoad
 from orderloom.streaming.metrics import DailyMetrics, TopCustomers, TopSkus
 from orderloom.streaming.replay import backlog_of_lines, backlog_of_records, replay
 from orderloom.streaming.tables import StreamTable
-from tests.support import bag, frame, run_sql, tuples, values
+from tests.support import bag, frame, run_sql, tuples, values, write_dataset
 
 
 def run_with_a_crash(job, *backlogs):
@@ -130,6 +132,30 @@ def test_children_wait_for_their_parent_and_leave_with_it(spark, tmp_path):
     assert bag(job.tables().orders) == bag(orders.select(*ORDERS.columns))
 
 
+def test_the_tables_equal_a_batch_load_after_every_batch_while_records_displace_others(spark, tmp_path, monkeypatch):
+    pick = random.Random(3).randrange
+    # The addresses are made up. Positions fall, so that later batches displace loaded customers.
+    feeds = {
+        "raw_customers": [(-n, pick(12), f"{pick(10)}@example.com", None, None, None, None) for n in range(24)],
+        "raw_orders": [(n * 7 % 80, pick(40), pick(12), "20240101", None, str(n), None) for n in range(80)],
+        "raw_order_items": [(pick(40), pick(3), "A", 1, "1112x"[pick(5)], None) for _ in range(240)],
+    }
+    job = ReferenceLoad(spark, str(tmp_path / "job"))
+    for table in (*job.records.values(), *job.states.values()):
+        table.compact_every = 2
+    loaded = (loading_sql.LOADED_CUSTOMERS, loading_sql.LOADED_ORDERS, loading_sql.LOADED_ORDER_ITEMS)
+    for batch_id, keys_by_name in ((0, 0), (1, 1_000), (1, 0), (2, 1_000), (3, 0)):
+        monkeypatch.setattr(load, "MAX_KEYS_BY_NAME", keys_by_name)
+        seen = {name: rows[: len(rows) // 4 * (batch_id + 1)] for name, rows in feeds.items()}
+        batch = (frame(spark, seen[name][-len(rows) // 4 :], name) for name, rows in feeds.items())
+        job.write_batch(job.transform(*batch), batch_id)
+        so_far = write_dataset(tmp_path / "seen", **seen)
+        assert [bag(rows) for rows in job.tables()] == [bag(run_sql(so_far, sql)) for sql in loaded]
+    unusable = cleaning.unusable_order_items(frame(spark, feeds["raw_order_items"], "raw_order_items"))
+    as_sent = F.to_json(F.struct(*ORDER_ITEMS.columns))
+    assert bag(job.quarantine.read()) == bag(unusable.select(F.lit("order_items"), as_sent, "reason"))
+
+
 def test_daily_metrics_with_a_compaction_in_the_replayed_batch(spark, odd, tmp_path):
     job = DailyMetrics(spark, str(tmp_path))
     job.ledger.versions.compact_every = 2
