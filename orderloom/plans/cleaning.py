@@ -25,6 +25,7 @@ from orderloom.operators.constraints import apply_defaults
 from orderloom.operators.dedup import keep_first, keep_last, keep_undisputed
 from orderloom.operators.frames import all_present, evaluated_once, first_true, union_all
 from orderloom.operators.joins import drop_orphans, flag_present, lookup, orphans
+from orderloom.operators.spread import Spread
 from orderloom.schema import CUSTOMERS, DAY, INSTANT, MONEY, ORDER_ITEMS, ORDERS, POSITION, TEXT, Table
 from orderloom.sources.scratch import materialize, materialize_summary
 
@@ -146,8 +147,13 @@ def clean_order_items(raw: DataFrame, orders: DataFrame) -> DataFrame:
 
     The feed has no order of arrival, so where records of one line differ none can be preferred
     and the line is left out.
+
+    Only the keys of the lines are joined to the orders. Whole lines are thus shuffled once, by
+    their key, and are already in place for a later join on it.
     """
-    return drop_orphans(keep_undisputed(usable_order_items(raw), ORDER_ITEMS.key), orders, "order_id")
+    keys = raw.select(*ORDER_ITEMS.key).where(all_present(ORDER_ITEMS.key))
+    undisputed = Spread.of(keys).run(lambda lines: keep_undisputed(lines, ORDER_ITEMS.key), usable_order_items(raw))
+    return orphans(undisputed, orphans(keys, orders, "order_id"), ORDER_ITEMS.key)
 
 
 def sift_customers(raw: DataFrame) -> Sifted:

@@ -24,7 +24,7 @@ from orderloom.operators.joins import orphans
 from orderloom.schema import TABLES, Frames, Table
 from orderloom.sources import files
 from orderloom.sources.buckets import escape, glob_of, split_content
-from orderloom.sources.scratch import scratch_folder
+from orderloom.sources.scratch import materialize_summary, scratch_folder
 
 # The column in which a loaded row names the file that holds it.
 FILE = "source_file"
@@ -116,7 +116,11 @@ class Warehouse:
         reader = self.spark.read.schema(table.schema)
         if rewritten:
             rows = reader.parquet(*rewritten)
-            rows = orphans(rows, removed, table.key) if touched else rows.hint("rebalance")
+            if touched:
+                # The removed keys are usually few, and the rows that stay are then copied without a shuffle.
+                rows = orphans(rows, materialize_summary(removed.select(*table.key), "removed"), table.key)
+            else:
+                rows = rows.hint("rebalance")
             paths.append(escape(self.stage(table, rows).path))
         if not paths:
             return added or self.stage(table, reader.parquet())

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
 from orderloom.operators.running import with_row_number
-from orderloom.plans import cleaning
+from orderloom.plans import cleaning, incremental
 from orderloom.queries import loading, reports, sales, table_quality
+from orderloom.queries.warehouses import stored_warehouse
+from orderloom.schema import ORDER_ITEMS
 from orderloom.sources import scratch
 from orderloom.sources.scratch import materialize, materialize_summary, shared_folder, short_lived_tables
 from orderloom.streaming.load import ReferenceLoad
@@ -97,6 +99,15 @@ def test_a_streamed_batch_is_read_and_parsed_once_per_feed(spark, odd, tmp_path,
     assert "".join(plans_run).count("yyyyMMdd") == 2
 
 
+def test_an_upsert_shuffles_incoming_lines_once_and_copies_the_others_without_a_shuffle(spark, odd, plans_run):
+    with settings(spark, AS_IF_LARGE):
+        incoming = cleaning.clean_order_items(odd.raw_order_items, odd.stored_orders)
+        incremental.upsert(stored_warehouse(odd), ORDER_ITEMS, incoming, odd.raw_order_items)
+    # A plan begins with the way of its main rows, from the result down to their scan.
+    merge, copy = (plan.partition("FileScan")[0] for plan in plans_run if "stored_order_items.parquet" in plan)
+    assert (merge.count("Exchange"), copy.count("Exchange")) == (1, 0)
+
+
 def test_the_report_scans_no_table_more_than_three_times(spark, odd_dir, plans_run):
     reports.report_narrative(spark, odd_dir)
     scans = ["".join(plans_run).count(f"stored_{name}.parquet") for name in ("customers", "orders", "order_items")]
